@@ -1,0 +1,45 @@
+"""Batch counts from which count tables are built."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.operators.counting import count_words, explode_words
+from wordtide.sources.count_store import CountStore
+
+UNFILED = "unfiled"
+CATEGORY_PREFIX = "category-"
+
+
+def store_category_counts(
+    messages: DataFrame, channels: DataFrame, store: CountStore, prefix: str = CATEGORY_PREFIX
+) -> None:
+    """Replace a family of count tables with one table per channel category, ``<prefix><category>``.
+
+    Messages of channels that are unknown or have no category count as ``unfiled``.
+    """
+    filed = messages.join(channels.select("channel_id", "category"), "channel_id", "left")
+    table_name = F.concat(F.lit(prefix), F.coalesce("category", F.lit(UNFILED)))
+    store.replace_family(prefix, count_words(filed, table_name.alias("table_name")))
+
+
+def read_category_counts(store: CountStore, prefix: str = CATEGORY_PREFIX) -> DataFrame:
+    """All tables of ``store_category_counts`` together, as ``(category, word, total)``."""
+    category = F.substr("table_name", F.lit(len(prefix) + 1))
+    return store.read_family(prefix).select(category.alias("category"), "word", "total")
+
+
+def count_archives(archives: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the ``text`` of several archives in one shuffle: ``<name>_total`` and ``total``."""
+    labelled = [
+        texts.select(F.lit(number).alias("archive"), F.col("text").alias("content"))
+        for number, texts in enumerate(archives.values())
+    ]
+    per_archive = [
+        F.count_if(F.col("archive") == number).alias(f"{name}_total")
+        for number, name in enumerate(archives)
+    ]
+    words = explode_words(reduce(DataFrame.union, labelled), "archive")
+    return words.groupBy("word").agg(*per_archive, F.count("*").alias("total"))

@@ -1,16 +1,21 @@
 """Folding the spellings of a word into one base form."""
 
+import sys
 import unicodedata
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Tasks get this module's code along with their work, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def split_at_white_space(text: Column | str) -> Column:
     """The pieces between Unicode white space of any kind, no-break spaces included."""
-    return F.split(text, r"\p{IsWhite_Space}")
+    return F.split(F.regexp_replace(text, r"\p{IsWhite_Space}", " "), " ")
 
 
 def base_form(word: Column | str) -> Column:
@@ -19,18 +24,17 @@ def base_form(word: Column | str) -> Column:
     Spark has no Unicode normalisation, so this runs in Python. Apply it to distinct words, after
     counting, rather than to every occurrence.
     """
+    # Without the marking, the optimizer evaluates the call again for each filter on its result.
+    return F.arrow_udf(_fold_all, StringType()).asNondeterministic()(word)
 
-    # Both functions are local so that they are shipped by value and executors need no install.
-    def fold(spelling: str | None) -> str | None:
-        if spelling is None:
-            return None
-        folded = unicodedata.normalize("NFC", spelling).lower()
-        if folded.isalnum():
-            return folded
-        return folded.strip("".join(c for c in set(folded) if unicodedata.category(c)[0] == "P"))
 
-    def fold_all(spellings: pa.Array) -> pa.Array:
-        return pa.array(map(fold, spellings.to_pylist()), spellings.type)
+def _fold_all(spellings: pa.Array) -> pa.Array:
+    folded = [spelling and _fold(spelling) for spelling in spellings.to_pylist()]
+    return pa.array(folded, spellings.type)
 
-    # Without the marking, the optimizer evaluates the call again for each filter on its result.
-    return F.arrow_udf(fold_all, StringType()).asNondeterministic()(word)
+
+def _fold(spelling: str) -> str:
+    folded = unicodedata.normalize("NFC", spelling).lower()
+    if folded.isalnum():
+        return folded
+    return folded.strip("".join(c for c in set(folded) if unicodedata.category(c).startswith("P")))

@@ -41,11 +41,11 @@ class UpdateFormat:
         return (
             F.when(self._is_plain(text), _accepted(word, total))
             .when(text.isNull(), _rejected("undecodable"))
-            .otherwise(bind(object_fields(text), self._judge))
+            .otherwise(bind(bind(object_fields(text), self._pick), _validate))
         )
 
     def field_types(self, payload: Column) -> Column:
-        """A payload's top-level fields as ``array<struct<name, type>>``; null if it is no object."""
+        """A payload's top-level fields as ``array<struct<name, type>>``; null for a non-object."""
         text = from_strict_utf8(payload)
         usual = F.array(
             _typed(F.lit(self.word_field), F.lit("string")),
@@ -61,27 +61,32 @@ class UpdateFormat:
             rf'"\Q{self.total_field}\E":[1-9][0-9]{{0,17}}\}}\z'
         )
 
-    def _judge(self, fields: Column) -> Column:
-        word = field_named(fields, self.word_field)
-        total = field_named(fields, self.total_field)
-        word_text = F.when((word["type"] == "string") | _is_integer(word), word["value"])
-        total_number = F.when(_is_integer(total), total["value"].try_cast("long"))
-        is_malformed = (
-            fields.isNull()
-            | ((word["type"] != "null") & word_text.isNull())
-            | ((total["type"] != "null") & total_number.isNull())
-        )
-        return (
-            F.when(is_malformed, _rejected("malformed"))
-            .when(word_text.isNull() | (word_text == ""), _rejected("missing_word"))
-            .when(total_number.isNull(), _rejected("missing_count"))
-            .otherwise(_accepted(word_text, total_number))
-        )
+    def _pick(self, fields: Column) -> Column:
+        word = field_named(fields, self.word_field).alias("word")
+        total = field_named(fields, self.total_field).alias("total")
+        return F.when(fields.isNotNull(), F.struct(word, total))
 
 
 DEFAULT_FORMAT = UpdateFormat()
 
 
+def _validate(picked: Column) -> Column:
+    word, total = picked["word"], picked["total"]
+    word_text = F.when((word["type"] == "string") | _is_integer(word), word["value"])
+    total_number = F.when(_is_integer(total), total["value"].try_cast("long"))
+    is_malformed = (
+        picked.isNull()
+        | ((word["type"] != "null") & word_text.isNull())
+        | ((total["type"] != "null") & total_number.isNull())
+    )
+    return (
+        F.when(is_malformed, _rejected("malformed"))
+        .when(word_text.isNull() | (word_text == ""), _rejected("missing_word"))
+        .when(total_number.isNull(), _rejected("missing_count"))
+        .otherwise(_accepted(word_text, total_number))
+    )
+
+
 def _is_integer(field: Column) -> Column:
     return (field["type"] == "number") & field["value"].rlike(r"^-?[0-9]+\z")
 
@@ -95,8 +100,4 @@ def _accepted(word: Column, total: Column) -> Column:
 
 
 def _rejected(status: str) -> Column:
-    return F.struct(
-        F.lit(status).alias("status"),
-        F.lit(None).cast("string").alias("word"),
-        F.lit(None).cast("long").alias("total"),
-    )
+    return F.expr(f"struct('{status}' AS status, string(NULL) AS word, bigint(NULL) AS total)")

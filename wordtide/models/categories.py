@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import leader
-from wordtide.operators.skew import hot_keys, salted_join
+from wordtide.operators.skew import HotKeys
 from wordtide.sources.scratch import materialize
 
 _SMOOTHING = 10.0
@@ -37,21 +37,22 @@ def channel_features(messages: DataFrame) -> DataFrame:
 def train(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn ``(word, category, evidence)`` from the channels in ``(channel_id, category)`` rows."""
     uses = materialize(
-        features.join(labels, "channel_id").groupBy("word", "category").agg(F.sum("use").alias("use"))
+        features.join(labels, "channel_id")
+        .groupBy("word", "category")
+        .agg(F.sum("use").alias("use"))
     )
-    all_use = uses.agg(F.sum("use")).scalar()
-    sizes = uses.groupBy("category").agg(F.sum("use").alias("size"))
-    priors = sizes.select("category", (F.col("size") / all_use).alias("share"))
-    evidence = F.log1p(F.col("use") / (F.col("share") * _SMOOTHING * _FIXED_POINT))
-    weighed = uses.join(materialize(priors), "category")
+    sizes = materialize(uses.groupBy("category").agg(F.sum("use").alias("size")))
+    share = F.col("size") / sizes.agg(F.sum("size")).scalar()
+    evidence = F.log1p(F.col("use") / (share * _SMOOTHING * _FIXED_POINT))
+    weighed = uses.join(sizes, "category")
     return weighed.select("word", "category", _fixed(evidence).alias("evidence"), "use")
 
 
 def predict(features: DataFrame, model: DataFrame) -> DataFrame:
     """``(channel_id, predicted)`` for each channel that has a word known to the model."""
-    hot = hot_keys(model.groupBy("word").agg(F.sum("use").alias("use")), "word", "use")
+    hot = HotKeys.of(model.groupBy("word").agg(F.sum("use").alias("use")), "word", "use")
     return (
-        salted_join(features, model.drop("use"), "word", hot, spread_by="channel_id")
+        hot.join(features, model.drop("use"), "word", spread_by="channel_id")
         .groupBy("channel_id", "category")
         .agg(F.sum(F.col("use") * F.col("evidence")).alias("score"))
         .groupBy("channel_id")
@@ -72,18 +73,17 @@ def suggest_categories(messages: DataFrame, channels: DataFrame, test_one_in: in
         .when(F.col("channel_id") % test_one_in == 0, "test")
         .otherwise("train")
     )
-    active = channels.join(features.select("channel_id").distinct(), "channel_id").select(
-        "channel_id", "category", split.alias("split")
-    )
-    labels = active.where(F.col("split") == "train").select("channel_id", "category")
-    predictions = active.join(predict(features, train(features, labels)), "channel_id", "left")
-    return predictions.withColumn("predicted", F.coalesce("predicted", _commonest(active)))
+    known = channels.select("channel_id", "category", split.alias("split"))
+    model = train(features, known.where(F.col("split") == "train").drop("split"))
+    active = known.join(features.select("channel_id").distinct(), "channel_id")
+    suggestions = materialize(active.join(predict(features, model), "channel_id", "left"))
+    return suggestions.withColumn("predicted", F.coalesce("predicted", _commonest(suggestions)))
 
 
 def evaluate(suggestions: DataFrame) -> Evaluation:
     """Score ``suggest_categories`` on its test channels, against always guessing the commonest."""
     tests = suggestions.where(F.col("split") == "test").withColumn("guess", _commonest(suggestions))
-    shares = [F.avg((F.col(name) == F.col("category")).cast("int")) for name in ("predicted", "guess")]
+    shares = [F.expr(f"avg(int({answer} = category))") for answer in ("predicted", "guess")]
     return Evaluation(*tests.agg(F.count("*"), *shares).first())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.counting import count_neighbours
 from wordtide.operators.graphs import both_directions
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms
-from wordtide.operators.skew import hot_keys, salted_join
+from wordtide.operators.skew import HotKeys
 from wordtide.reports.clouds import top_words
 from wordtide.sources.scratch import materialize
 
@@ -24,13 +24,14 @@ def word_vectors(texts: DataFrame, min_meetings: int = 2) -> DataFrame:
     A pair seen fewer than ``min_meetings`` times is no evidence: for two rare words a single
     meeting would look like the strongest tie of all.
     """
-    edges = both_directions(materialize(count_neighbours(texts))).toDF("word", "context", "strength")
+    links = materialize(count_neighbours(texts))
+    edges = both_directions(links).toDF("word", "context", "strength")
     margins = materialize(edges.groupBy("word").agg(F.sum("strength").alias("word_strength")))
-    hot = hot_keys(margins, "word", "word_strength")
+    hot = HotKeys.of(margins, "word", "word_strength")
     pairs = edges.where(F.col("strength") >= min_meetings)
-    pairs = salted_join(pairs, margins, "word", hot, spread_by="context")
+    pairs = hot.join(pairs, margins, "word", spread_by="context")
     contexts = margins.toDF("context", "context_strength")
-    pairs = salted_join(pairs, contexts, "context", hot, spread_by="word")
+    pairs = hot.join(pairs, contexts, "context", spread_by="word")
     all_strength = margins.agg(F.sum("word_strength")).scalar()
     by_chance = F.col("word_strength") / all_strength * F.col("context_strength")
     affinity = F.floor(F.log(F.col("strength") / by_chance) * _FIXED_POINT + 0.5)
@@ -47,11 +48,11 @@ def nearest_words(vectors: DataFrame, words: DataFrame, size: int = 10) -> DataF
         F.count("*").alias("n_contexts"),
     )
     # Affinity is symmetric, so a word's number of contexts is also its number of rows as a context.
-    hot = hot_keys(lengths, "word", "n_contexts")
+    hot = HotKeys.of(lengths, "word", "n_contexts")
     wanted = vectors.join(words, "word", "left_semi")
     others = vectors.toDF("similar_word", "context", "other_affinity")
     products = (
-        salted_join(others, wanted, "context", hot, spread_by="similar_word")
+        hot.join(others, wanted, "context", spread_by="similar_word")
         .where(F.col("word") != F.col("similar_word"))
         .groupBy("word", "similar_word")
         .agg(

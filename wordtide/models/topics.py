@@ -6,12 +6,13 @@ and clustered with k-means. The clouds of the topics are then drawn from all wor
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_words
@@ -44,11 +45,15 @@ def channel_topics(
     )
     normalized = Normalizer(inputCol="point", outputCol="features").transform(points)
     directions = materialize(normalized.drop("point").sortWithinPartitions("channel_id"))
+    if len(directions.select("features").distinct().take(2)) == 1:
+        return directions.select("channel_id", F.lit(1).alias("topic"))
     clustered = KMeans(k=n_topics, seed=seed).fit(directions).transform(directions)
     return clustered.select("channel_id", (F.col("prediction") + 1).alias("topic"))
 
 
-def topic_clouds(messages: DataFrame, n_topics: int = N_TOPICS, size: int = CLOUD_SIZE) -> DataFrame:
+def topic_clouds(
+    messages: DataFrame, n_topics: int = N_TOPICS, size: int = CLOUD_SIZE
+) -> DataFrame:
     """A weighted cloud per topic, of the words that most set its channels apart from the others.
 
     ``n_channels`` of the topic's channels use a word, ``total`` times in all. Its ``score`` is
@@ -64,7 +69,8 @@ def topic_clouds(messages: DataFrame, n_topics: int = N_TOPICS, size: int = CLOU
     sizes = uses.groupBy("topic").agg(F.sum("n_channels").alias("size"))
     share = F.col("size") / F.sum("size").over(Window.partitionBy())
     expected = F.col("share") * F.sum("n_channels").over(Window.partitionBy("word"))
-    scored = uses.join(F.broadcast(sizes.select("topic", share.alias("share"))), "topic").withColumn(
+    shares = sizes.select("topic", share.alias("share"))
+    scored = uses.join(F.broadcast(shares), "topic").withColumn(
         "score", F.col("n_channels") * F.log(F.col("n_channels") / expected)
     )
     clouds = with_weights(top_terms(scored, "score", size, by=["topic"]), "score", by=["topic"])
@@ -74,7 +80,9 @@ def topic_clouds(messages: DataFrame, n_topics: int = N_TOPICS, size: int = CLOU
 def _profiles(counts: DataFrame, n_features: int) -> DataFrame:
     """``(channel_id, feature, value)``: damped counts, scaled by the mass of row and column."""
     damped = counts.select("channel_id", "word", F.sqrt("total").alias("use"))
-    spread = damped.groupBy("word").agg(F.count("*").alias("n_channels"), F.sum("use").alias("mass"))
+    spread = damped.groupBy("word").agg(
+        F.count("*").alias("n_channels"), F.sum("use").alias("mass")
+    )
     features = top_terms(spread, "n_channels", n_features)
     channel_mass = F.sum("use").over(Window.partitionBy("channel_id")) + _MASS_PRIOR
     return damped.join(F.broadcast(features), "word").select(
@@ -86,16 +94,23 @@ def _profiles(counts: DataFrame, n_features: int) -> DataFrame:
 
 def _principal_directions(profiles: DataFrame, n_features: int, n_directions: int) -> DataFrame:
     """Each ``feature``'s ``loadings`` on the directions along which channels differ most."""
-    sparse = F.map_from_entries(F.collect_list(F.struct("feature", "value")))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(n_features - 1)),
-        lambda feature: F.coalesce(F.try_element_at("sparse", feature), F.lit(0.0)),
-    )
-    vectors = profiles.groupBy("channel_id").agg(sparse.alias("sparse"))
-    rows = MLUtils.convertVectorColumnsFromML(vectors.select(array_to_vector(dense).alias("row")))
-    _, ascending = np.linalg.eigh(RowMatrix(rows).computeGramianMatrix().toArray())
+    entries = F.sort_array(F.collect_list(F.struct("feature", "value")))
+    vectors = profiles.groupBy("channel_id").agg(entries.alias("entries"))
+    dense = vectors.select(array_to_vector(_dense(F.col("entries"), n_features)).alias("row"))
+    products = RowMatrix(MLUtils.convertVectorColumnsFromML(dense)).computeGramianMatrix()
+    _, ascending = np.linalg.eigh(products.toArray())
     # The strongest direction is the average profile, which all channels share.
     directions = ascending[:, ::-1][:, 1 : n_directions + 1]
-    return profiles.sparkSession.createDataFrame(
-        list(enumerate(directions.tolist())), "feature int, loadings array<double>"
-    )
+    loadings = pa.table({"feature": np.arange(n_features), "loadings": directions.tolist()})
+    return profiles.sparkSession.createDataFrame(loadings)
+
+
+def _dense(entries: Column, length: int) -> Column:
+    """Sorted ``(feature, value)`` entries as an array of all features, with zeros in between."""
+
+    def up_to(entry: Column, i: Column) -> Column:
+        start = F.coalesce(F.get(entries, i - 1)["feature"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(0.0), entry["feature"] - start), entry["value"])
+
+    n_trailing = length - 1 - F.element_at(entries, -1)["feature"]
+    return F.concat(F.flatten(F.transform(entries, up_to)), F.array_repeat(F.lit(0.0), n_trailing))

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.skew import hot_keys, salted_join
+from wordtide.operators.graph_shortcuts import attach_locally, climb_range
+from wordtide.operators.skew import HotKeys, every_salt, one_salt
 from wordtide.sources.scratch import materialize
 
 _JUMPS_PER_PASS = 3
@@ -27,52 +28,46 @@ def both_directions(links: DataFrame) -> DataFrame:
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
-    """Follow ``(node, parent)`` rows of a forest to the top: ``(node, root, depth)`` for each.
+    """Follow ``(node, parent)`` rows, ``parent < node``, to the top: ``(node, root, depth)``.
 
-    Each node repeatedly takes over the pointer of the ancestor that it points at, so the distance
-    covered grows fourfold per pass and a chain of a million takes ten passes. A pass works only on
-    the nodes still under way and those that they point at.
+    Nodes are first sorted into ranges and followed within each, which settles nearly all whose
+    parents are near. Each of the others then repeatedly takes over the pointer of the ancestor
+    that it points at, so the ranges crossed grow fourfold per pass. A pass works only on the nodes
+    still under way and those that they point at.
     """
-    pointers = materialize(
-        parents.select(
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("long").alias("depth"),
-            F.lit(False).alias("arrived"),
-        )
+    node_type = parents.schema["node"].dataType.simpleString()
+    climbed = parents.repartitionByRange("node").mapInArrow(
+        climb_range, f"node {node_type}, root {node_type}, depth long, arrived boolean"
     )
-    arrivals = []
-    while True:
-        under_way = pointers.where(~F.col("arrived"))
-        targets = under_way.select(F.col("root").alias("node"))
+    pointers = materialize(climbed)
+    arrivals = [pointers.where("arrived")]
+    while not (under_way := pointers.where("NOT arrived")).isEmpty():
+        targets = under_way.select(F.col("root").alias("node")).distinct()
         signposts = pointers.where("arrived").join(targets, "node", "left_semi")
         for _ in range(_JUMPS_PER_PASS):
             under_way = _jump(under_way, pointers)
-        written = materialize(
-            under_way.withColumn("moved", F.lit(True)).unionByName(
-                signposts.withColumn("moved", F.lit(False))
-            )
-        )
-        arrivals.append(written.where(F.col("moved") & F.col("arrived")))
+        moved = under_way.withColumn("moved", F.lit(True))
+        written = materialize(moved.unionByName(signposts, allowMissingColumns=True))
+        arrivals.append(written.where("moved AND arrived").drop("moved"))
         pointers = written.drop("moved")
-        if pointers.where(~F.col("arrived")).isEmpty():
-            return reduce(DataFrame.union, arrivals).select("node", "root", "depth")
+    return reduce(DataFrame.union, arrivals).drop("arrived")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``node`` the smallest node that it is connected to, as ``component``.
 
-    In a pass every node attaches to its smallest neighbour, if that is smaller, and each resulting
-    tree is contracted into its root. Two passes at least halve the nodes that still have links.
+    In a pass every node attaches to the smallest node that some task finds it connected to, and
+    each resulting tree is contracted into its root. Two passes at least halve the nodes that still
+    have links.
     """
     links = materialize(links)
+    node_type = links.schema["a"].dataType.simpleString()
     forests = []
-    while True:
-        attachments = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+    while not forests or not links.isEmpty():
+        offers = links.mapInArrow(attach_locally, f"node {node_type}, parent {node_type}")
+        attachments = offers.groupBy("node").agg(F.min("parent").alias("parent"))
         forests.append(find_roots(attachments).drop("depth"))
         links = materialize(_contract(links, forests[-1]))
-        if links.isEmpty():
-            break
     members = forests[0]
     if len(forests) > 1:
         parents = reduce(DataFrame.union, forests).withColumnRenamed("root", "parent")
@@ -84,34 +79,36 @@ def connected_components(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, n_iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over links with a ``strength``: ``(node, n_neighbours, score)``.
 
-    Scores start at 1 and keep adding up to the number of nodes. A hub's edges are spread over many
-    tasks, and what is sent to a hub is added up before the shuffle.
+    Scores start at 1 and keep adding up to the number of nodes. The edges are shuffled once per
+    pass, a hub's to many tasks, and what is sent to a hub is added up before it is shuffled.
     """
     edges = both_directions(materialize(links))
     degree = [F.count("*").alias("n_neighbours"), F.sum("strength").alias("node_strength")]
     nodes = materialize(edges.groupBy("node").agg(*degree))
-    hubs = hot_keys(nodes, "node", "n_neighbours")
+    n_salts = HotKeys.of(nodes, "node", "n_neighbours").n_salts("node")
+    # Left to the optimizer, the null checks would differ by iteration and defeat shuffle reuse.
+    known_ends = edges.where("node IS NOT NULL AND neighbour IS NOT NULL")
+    salted_edges = known_ends.withColumn("salt", one_salt(n_salts, "neighbour"))
+    offer = [every_salt(n_salts).alias("salt"), F.expr("score / node_strength AS rate")]
+    new_score = (F.expr("sum(rate * strength)") * damping + (1 - damping)).alias("score")
     scores = nodes.withColumn("score", F.lit(1.0))
     for iteration in range(n_iterations):
         if iteration and iteration % _ITERATIONS_PER_PASS == 0:
             scores = materialize(scores)
-        rates = scores.select("node", (F.col("score") / F.col("node_strength")).alias("rate"))
-        received = F.sum(F.col("rate") * F.col("strength"))
-        scores = (
-            salted_join(edges, rates, "node", hubs, spread_by="neighbour")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(*degree, (received * damping + (1 - damping)).alias("score"))
-        )
+        # A hash join spares sorting the edges in every iteration.
+        rates = scores.select("node", *offer).hint("shuffle_hash")
+        received = salted_edges.join(rates, ["node", "salt"]).groupBy("neighbour")
+        scores = received.agg(*degree, new_score).withColumnRenamed("neighbour", "node")
     return scores.drop("node_strength")
 
 
 def _jump(nodes: DataFrame, pointers: DataFrame) -> DataFrame:
     onward = pointers.toDF("root", "next_root", "next_depth", "next_arrived")
-    return nodes.join(onward, "root", "left").select(
+    return nodes.join(onward, "root", "left").selectExpr(
         "node",
-        F.coalesce("next_root", "root").alias("root"),
-        (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-        F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
+        "coalesce(next_root, root) AS root",
+        "depth + coalesce(next_depth, 0) AS depth",
+        "coalesce(next_arrived, true) AS arrived",
     )
 
 

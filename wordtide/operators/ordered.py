@@ -5,30 +5,32 @@ first cut into slices of the ordering column that hold about equally many rows.
 a key and slice, and a second window, over a row or two per slice, carries values across.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.literals import array_of
 from wordtide.session import shuffle_partitions
 
 SLICE = "slice"
 
+_MAX_SKETCH_SIZE = 2**16 - 1
+
 
 def with_slice(rows: DataFrame, order: str, n_slices: int | None = None) -> DataFrame:
-    """Add ``slice``, a number that never falls as a numeric ordering column rises.
+    """Add ``slice``, a number that never falls as an integer ordering column rises.
 
     This scans that column once to find the boundaries, so call it on rows that are cheap to read.
     The boundaries affect only how evenly work is shared, never a result.
     """
     n_slices = max(n_slices or shuffle_partitions(rows.sparkSession), 2)
-    shares = [i / n_slices for i in range(1, n_slices)]
-    bounds = rows.agg(F.percentile_approx(order, shares, 10 * n_slices)).first()[0] or [0]
-    splits = [-math.inf, *sorted(set(map(float, bounds))), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=order, outputCol=SLICE).transform(rows)
-    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
+    shares = array_of(i / n_slices for i in range(1, n_slices))
+    # Unlike ``percentile_approx``, this sketch keeps all 64 bits of a value.
+    sketch = F.kll_sketch_agg_bigint(order, min(100 * n_slices, _MAX_SKETCH_SIZE))
+    quantiles = F.when(F.count(order) > 0, F.kll_sketch_get_quantile_bigint(sketch, shares))
+    bounds = rows.agg(quantiles).first()[0] or [0]
+    return rows.withColumn(SLICE, _n_bounds_reached(F.col(order), sorted(set(bounds))))
 
 
 def with_previous(
@@ -73,3 +75,15 @@ def with_sums_from_top(
     return sliced.join(carried, [*keys, SLICE]).withColumns(
         {name: F.col(name) + F.sum(amount).over(in_slice) for name, amount in amounts.items()}
     )
+
+
+def _n_bounds_reached(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds are at most a value, by binary search."""
+    bound_array = array_of(bounds)
+    steps = F.lit([2**bit for bit in reversed(range(len(bounds).bit_length()))])
+
+    def advance(n_reached: Column, step: Column) -> Column:
+        is_reached = F.get(bound_array, n_reached + step - 1) <= value
+        return F.when(is_reached, n_reached + step).otherwise(n_reached)
+
+    return F.aggregate(steps, F.lit(0), advance)

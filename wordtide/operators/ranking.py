@@ -69,7 +69,9 @@ def leader(term: str, metric: str) -> Column:
     return F.min(F.when(F.col(term).isNotNull(), rank))["term"]
 
 
-def top_terms_per_step(spans: DataFrame, metric: str = "total", size: int = CLOUD_SIZE) -> DataFrame:
+def top_terms_per_step(
+    spans: DataFrame, metric: str = "total", size: int = CLOUD_SIZE
+) -> DataFrame:
     """Rank words at every step, given rows that hold from ``first_step`` until before ``end_step``.
 
     Copying each row to each of its steps would take vocabulary times steps rows. Instead a span is

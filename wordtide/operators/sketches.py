@@ -10,61 +10,42 @@ from wordtide.sources.schemas import LONG, TEXT, schema_of
 
 @dataclass(frozen=True)
 class CountMin:
-    """A count-min sketch per group (Cormode and Muthukrishnan, 2005), held as table rows.
+    """A count-min sketch per period (Cormode and Muthukrishnan, 2005), held as table rows.
 
     A word adds to one of ``width`` counters in each of ``depth`` layers, and its estimate is the
-    lowest of them: never too low, and too high by more than a share e of the group's occurrences
+    lowest of them: never too low, and too high by more than a share e of the period's occurrences
     with probability at most ``(e * width) ** -depth``. For the defaults and e = 1/10,000 that is
-    below 0.06%. A table row holds ``block_width`` counters, so no sketch passes through one task.
+    below 0.05%. Each counter is a row, so no sketch has to pass through one task.
     """
 
-    depth: int = 4
-    width: int = 2**16
-    block_width: int = 2**8
-
-    def summarize(self, counts: DataFrame, group: str) -> DataFrame:
-        """Sketch ``(group, word, total)`` rows as ``(group, layer, block, counters, block_total)``.
-
-        Every block of every group gets a row, so a lookup finds an answer for unused words too.
-        """
-        cells = (
-            counts.select(group, "total", self._cells("word"))
-            .groupBy(group, "layer", "block", "cell")
-            .agg(F.sum("total").alias("total"))
-        )
-        used_blocks = cells.groupBy(group, "layer", "block").agg(
-            F.map_from_entries(F.collect_list(F.struct("cell", "total"))).alias("counters"),
-            F.sum("total").alias("block_total"),
+    depth: int = 3
+    width: int = 2**17
+
+    def summarize(self, occurrences: DataFrame, period: str) -> DataFrame:
+        """Sketch ``(period, word)`` occurrences as ``(period, counter, total)``."""
+        hits = occurrences.select(period, self._counters_of("word"))
+        return hits.groupBy(period, "counter").agg(F.count("*").alias("total"))
+
+    def look_up(self, sketches: DataFrame, words: DataFrame, period: str) -> DataFrame:
+        """Estimate distinct words in every period: ``(period, word, estimate, n_occurrences)``."""
+        first_layer = sketches.where(F.col("counter") < self.width)
+        sizes = first_layer.groupBy(period).agg(F.sum("total").alias("n_occurrences"))
+        # One entry per period of the calendar, whatever the volume.
+        calendar = sizes.agg(F.collect_list(F.struct(period, "n_occurrences"))).scalar()
+        questions = words.select("word", self._counters_of("word")).select("*", F.inline(calendar))
+        return (
+            questions.join(sketches, [period, "counter"], "left")
+            .groupBy(period, "word", "n_occurrences")
+            .agg(F.min(F.coalesce("total", F.lit(0))).alias("estimate"))
+            .select(period, "word", "estimate", "n_occurrences")
         )
-        last_block = (self.width - 1) // self.block_width
-        all_blocks = (
-            counts.select(group)
-            .distinct()
-            .withColumn("layer", F.explode(F.sequence(F.lit(0), F.lit(self.depth - 1))))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last_block))))
-        )
-        return all_blocks.join(used_blocks, [group, "layer", "block"], "left")
-
-    def look_up(self, sketches: DataFrame, words: DataFrame, group: str) -> DataFrame:
-        """Estimate distinct words in every group: ``(group, word, estimate, n_occurrences)``."""
-        counter = F.coalesce(F.try_element_at("counters", F.col("cell")), F.lit(0))
-        estimates = (
-            words.select("word", self._cells("word"))
-            .join(sketches, ["layer", "block"])
-            .groupBy(group, "word")
-            .agg(F.min(counter).alias("estimate"))
-        )
-        first_layer = sketches.where(F.col("layer") == 0)
-        sizes = first_layer.groupBy(group).agg(F.sum("block_total").alias("n_occurrences"))
-        return estimates.join(sizes, group)
-
-    def _cells(self, word: str) -> Column:
-        def cell_in(layer: int) -> Column:
-            cell = F.pmod(F.xxhash64(F.lit(layer), word), F.lit(self.width)).cast("int")
-            block = (cell / self.block_width).cast("int")
-            return F.struct(F.lit(layer).alias("layer"), block.alias("block"), cell.alias("cell"))
 
-        return F.inline(F.array(*map(cell_in, range(self.depth))))
+    def _counters_of(self, word: str) -> Column:
+        counters = [
+            F.pmod(F.xxhash64(F.lit(layer), word), F.lit(self.width)) + layer * self.width
+            for layer in range(self.depth)
+        ]
+        return F.explode(F.array(*counters)).alias("counter")
 
 
 @dataclass(frozen=True)

@@ -1,41 +1,60 @@
 """Joins on a key, such as a word, of which a few values hold much of the data."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.literals import sql_list
 from wordtide.session import shuffle_partitions
 
 
-def hot_keys(table: DataFrame, key: str, frequency: str) -> DataFrame:
-    """Decide over how many tasks to spread each frequent key of a table with one row per key.
-
-    The key in place r holds at most 1/r of the rows, so with P shuffle partitions P/r salts bring
-    it down to one task's fair share, and keys past place P need none. The result therefore has at
-    most P rows of two numbers each, however large the table and its keys are.
-    """
-    n_tasks = shuffle_partitions(table.sparkSession)
-    order = [F.desc(frequency), F.asc("_key_hash")]
-    hashed = table.select(F.xxhash64(key).alias("_key_hash"), frequency)
-    place = F.row_number().over(Window.orderBy(*order))
-    hottest = hashed.orderBy(*order).limit(n_tasks)
-    return hottest.select("_key_hash", F.ceil(n_tasks / place).alias("_n_salts"))
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, spread_by: str
-) -> DataFrame:
-    """Inner join in which the rows of each hot key are spread by the hash of another column.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the most frequent keys, hottest first, and the number of tasks to share.
 
-    ``hot`` comes from ``hot_keys``. Only the hot keys' rows of ``table`` are copied, once per salt.
+    The key in place r holds at most 1/r of the rows, so with P tasks P/r salts bring it down to one
+    task's fair share, and keys past place P need none. So P numbers describe any amount of data.
     """
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(key))
-        return hashed.join(F.broadcast(hot), "_key_hash", "left")
 
-    one_salt = F.pmod(F.xxhash64(spread_by), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    spread = with_salt_count(rows).select(*rows.columns, one_salt.alias("_salt"))
-    copied = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
-    return spread.join(copied, [key, "_salt"]).drop("_salt")
+    hashes: tuple[int, ...]
+    n_tasks: int
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str, frequency: str) -> "HotKeys":
+        """Find the hot keys in a table with one row per key. This reads the table."""
+        n_tasks = shuffle_partitions(table.sparkSession)
+        hashed = table.select(F.xxhash64(key), frequency)
+        hottest = hashed.orderBy(F.desc(frequency)).take(n_tasks)
+        return cls(tuple(row[0] for row in hottest), n_tasks)
+
+    def n_salts(self, key: str) -> Column:
+        """Over how many tasks a row's key is spread, looked up in tiers of doubling size."""
+        tiers = []
+        for tier in range(len(self.hashes).bit_length()):
+            first_place = 2**tier
+            hashes = sql_list(self.hashes[first_place - 1 : 2 * first_place - 1])
+            n_salts = math.ceil(self.n_tasks / first_place)
+            tiers.append(f"WHEN xxhash64(`{key}`) IN ({hashes}) THEN {n_salts}")
+        return F.expr(f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else "1")
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+        """Inner join in which the ``rows`` of each hot key are spread by another column's hash.
+
+        Only the hot keys' rows of ``table`` are copied, once per salt.
+        """
+        n_salts = self.n_salts(key)
+        spread = rows.withColumn("_salt", one_salt(n_salts, spread_by))
+        copied = table.withColumn("_salt", every_salt(n_salts))
+        return spread.join(copied, [key, "_salt"]).drop("_salt")
+
+
+def one_salt(n_salts: Column, spread_by: str) -> Column:
+    """A row's salt. It depends on the row alone, so a task that is run again picks the same."""
+    return F.pmod(F.xxhash64(spread_by), n_salts).cast("int")
+
+
+def every_salt(n_salts: Column) -> Column:
+    """A generator of one row per salt."""
+    return F.explode(F.sequence(F.lit(0), n_salts - 1))

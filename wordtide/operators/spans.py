@@ -21,7 +21,7 @@ def span_pieces(
     gap: timedelta,
     amounts: Mapping[str, Column],
 ) -> DataFrame:
-    """Reduce events to one ``(keys, first_at, last_at, amounts)`` row per period of the gap's length.
+    """Reduce events to one ``(keys, first_at, last_at, amounts)`` row per gap-long period.
 
     Events of one such period always share a span. So however many events a key has, it is left
     with no more rows than the calendar has periods.

@@ -46,7 +46,8 @@ WITH {CHAT},
 texts AS (
     SELECT false AS is_muted, content FROM chat
     UNION ALL SELECT true, word FROM word_lists WHERE list_name = 'muted'),
-pieces AS (SELECT is_muted, unnest(string_split_regex(content, '[\t-\r\x85\pZ]')) AS piece FROM texts),
+pieces AS (
+    SELECT is_muted, unnest(string_split_regex(content, '[\t-\r\x85\pZ]')) AS piece FROM texts),
 cleaned AS (
     SELECT is_muted, regexp_replace(lower(nfc_normalize(piece)), '^\pP+|\pP+$', '', 'g') AS word
     FROM pieces),
@@ -127,7 +128,7 @@ shared AS (
     WHERE word <> companion GROUP BY ALL),
 scores AS (
     SELECT shared.*, n_shared / (own.n + other.n - n_shared) AS overlap
-    FROM shared JOIN sizes own ON own.word = shared.word JOIN sizes other ON other.word = companion),
+    FROM shared JOIN sizes own USING (word) JOIN sizes other ON other.word = companion),
 {top("scores", "overlap", 10, by="word", term="companion")}
 SELECT word, companion, place, n_shared, overlap FROM top
 """

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.operators.counting import count_words
+from wordtide import maintenance
 from wordtide.operators.messages import without_own
 from wordtide.operators.updates import latest_totals
 from wordtide.plans.inputs import counted_messages, main_counts
 from wordtide.plans.sql_parts import CHAT, LOG, MAIN_COUNTS, top
-from wordtide.reports import recounts
 from wordtide.sources.count_store import CountStore
 from wordtide.sources.keyed_table import KeyedTable
 from wordtide.sources.landed import read_table, stream_table
@@ -43,7 +42,8 @@ def live_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIVE_WORD_CLOUD_SQL = f"""
-WITH {CHAT}, counts AS (SELECT word, count(*) AS total FROM chat_words GROUP BY word), {top("counts")}
+WITH {CHAT}, counts AS (SELECT word, count(*) AS total FROM chat_words GROUP BY word),
+{top("counts")}
 SELECT word, place, total, weight FROM top
 """
 
@@ -54,8 +54,8 @@ def stream_from_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CountStore(work / "counts").table()
     table.replace(main_counts(spark, data_dir))
     message_log = landed_log(spark, data_dir, "message_log")
-    job = table_counter(message_log, table, work / "checkpoint", "earliest", from_stored_totals=True)
-    job.drain()
+    checkpoint = work / "checkpoint"
+    table_counter(message_log, table, checkpoint, "earliest", from_stored_totals=True).drain()
     return table.read()
 
 
@@ -72,11 +72,8 @@ def stream_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     message_log = FileLog(work / "message-log", MESSAGE_LOG)
     table = CountStore(work / "counts").table()
     replay = replay_table(spark, data_dir, "chat_messages", "seq", work / "replay")
-    replay.run(
-        collector(
-            replay.stream(), message_log, work / "unsent", work / "collector", each_message_once=True
-        )
-    )
+    unsent, checkpoint = work / "unsent", work / "collector"
+    replay.run(collector(replay.stream(), message_log, unsent, checkpoint, each_message_once=True))
     table_counter(message_log, table, work / "counter", start="earliest").drain()
     return table.read()
 
@@ -88,9 +85,9 @@ SELECT word, count(*) AS total FROM (SELECT unnest(words) AS word FROM firsts) G
 
 
 def rebuild_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recount the whole chat in one batch, replace the count table with it, and return the table."""
+    """Recount the whole chat in one batch, replace the count table with that, and return it."""
     table = CountStore(new_workspace(spark)).table()
-    table.replace(count_words(counted_messages(spark, data_dir)))
+    maintenance.rebuild_table(counted_messages(spark, data_dir), table)
     return table.read()
 
 
@@ -104,8 +101,8 @@ def category_count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one count table per channel category and return them all."""
     store = CountStore(new_workspace(spark))
     channels = read_table(spark, data_dir, "channels")
-    recounts.store_category_counts(counted_messages(spark, data_dir), channels, store)
-    return recounts.read_category_counts(store)
+    maintenance.rebuild_category_tables(counted_messages(spark, data_dir), channels, store)
+    return maintenance.read_category_tables(store)
 
 
 CATEGORY_COUNT_TABLES_SQL = f"""
@@ -118,9 +115,9 @@ FROM chat_words LEFT JOIN channels USING (channel_id) GROUP BY 1, 2
 def import_text_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count documents and dialogues, without the assistant's turns, into one table."""
     dialogues = without_own(read_table(spark, data_dir, "conversations"), "assistant", "role")
-    archives = {"document": read_table(spark, data_dir, "documents"), "conversation": dialogues}
+    documents = read_table(spark, data_dir, "documents", spread=True)
     table = KeyedTable(new_workspace(spark), ["word"])
-    table.replace(recounts.count_archives(archives))
+    maintenance.import_archives({"document": documents, "conversation": dialogues}, table)
     return table.read()
 
 

@@ -8,7 +8,6 @@ from wordtide.models import categories, similarity, topics
 from wordtide.plans.inputs import counted_messages
 from wordtide.plans.sql_parts import CHAT, CHAT_CLOUD, neighbours, top
 from wordtide.sources.landed import read_table
-from wordtide.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -17,7 +16,7 @@ def channel_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a category for every channel from its words, and log the held-out accuracy."""
     channels = read_table(spark, data_dir, "channels")
     messages = counted_messages(spark, data_dir)
-    suggestions = materialize(categories.suggest_categories(messages, channels))
+    suggestions = categories.suggest_categories(messages, channels)
     logger.info("channel categories: %s", categories.evaluate(suggestions))
     return suggestions
 
@@ -36,8 +35,8 @@ SIMILAR_WORDS_SQL = f"""
 WITH {CHAT}, {CHAT_CLOUD}, {neighbours("chat")},
 affinities AS (
     SELECT a AS word, b AS context, strength,
-           round(1000 * ln(strength * sum(strength) OVER () / sum(strength) OVER (PARTITION BY a)
-                           / sum(strength) OVER (PARTITION BY b)))::BIGINT AS affinity
+           (1000 * ln(strength * sum(strength) OVER () / sum(strength) OVER (PARTITION BY a)
+                      / sum(strength) OVER (PARTITION BY b)))::BIGINT AS affinity
     FROM edges),
 vectors AS (
     SELECT *, sqrt(sum(affinity * affinity) OVER (PARTITION BY word)) AS norm

@@ -7,7 +7,6 @@ from wordtide.operators.messages import decode_messages, without_own
 from wordtide.plans.sql_parts import CHAT, LOG, top
 from wordtide.sources.landed import read_table, stream_table
 from wordtide.sources.scratch import new_workspace
-from wordtide.sources.segments import AppendTable
 from wordtide.streaming import alerts, sessions, windows
 from wordtide.streaming.replay import replay_table
 
@@ -24,7 +23,8 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_HOURLY_COUNTS_SQL = f"""
 WITH {CHAT}
 SELECT date_trunc('hour', sent_at) AS hour_start, word, count(*) AS total,
-       count(*) FILTER (received_at > date_trunc('hour', sent_at) + INTERVAL 70 MINUTE) AS late_total
+       count(*) FILTER (received_at > date_trunc('hour', sent_at) + INTERVAL 70 MINUTE)
+           AS late_total
 FROM chat_words GROUP BY 1, 2
 """
 
@@ -105,9 +105,10 @@ FROM numbered LEFT JOIN leaders USING (channel_id, burst) GROUP BY channel_id, b
 def stream_word_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record with which each word's running total reached 1, 10, 100 and so on."""
     work = new_workspace(spark)
-    events = AppendTable(work / "milestones", alerts.MILESTONES)
+    events = alerts.milestones_table(work / "milestones")
     replay = replay_table(spark, data_dir, "message_log", "log_offset", work / "replay")
-    replay.run(alerts.word_milestones(decode_messages(replay.stream()), events, work / "checkpoint"))
+    texts = decode_messages(replay.stream())
+    replay.run(alerts.word_milestones(texts, events, work / "checkpoint"))
     return events.read()
 
 
@@ -126,7 +127,7 @@ FROM running JOIN milestones ON total >= milestone GROUP BY word, milestone
 def stream_watched_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, with channel and server, for each message and watched word in it."""
     work = new_workspace(spark)
-    raised = AppendTable(work / "alerts", alerts.ALERTS)
+    raised = alerts.alerts_table(work / "alerts")
     watched = listed_words(read_table(spark, data_dir, "word_lists"), "watched")
     channels = read_table(spark, data_dir, "channels")
     replay = replay_table(spark, data_dir, "chat_messages", "seq", work / "replay")

@@ -69,7 +69,9 @@ FAMILY = "family AS (SELECT * FROM stored_counts WHERE starts_with(table_name, '
 MAIN_COUNTS = "main_counts AS (SELECT word, total FROM stored_counts WHERE table_name = 'words')"
 
 
-def top(source: str, metric: str = "total", size: int | str = 50, by: str = "", term: str = "word") -> str:
+def top(
+    source: str, metric: str = "total", size: int | str = 50, by: str = "", term: str = "word"
+) -> str:
     """The expression ``top``: the best showable terms of a relation, with place and weight."""
     group = f"PARTITION BY {by}" if by else ""
     return f"""

@@ -32,7 +32,8 @@ def cloud_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOUD_TIMELINE_SQL = f"""
 WITH {LOG},
 hours AS (SELECT DISTINCT date_trunc('hour', logged_at) AS hour_start FROM log_records),
-hourly AS (SELECT date_trunc('hour', logged_at) AS used, word, count(*) AS n FROM log_words GROUP BY ALL),
+hourly AS (
+    SELECT date_trunc('hour', logged_at) AS used, word, count(*) AS n FROM log_words GROUP BY ALL),
 counts AS (
     SELECT hour_start, word, sum(n)::BIGINT AS total
     FROM hours JOIN hourly ON used <= hour_start GROUP BY ALL),

@@ -1,17 +1,15 @@
 """Queries that write, load, compact and examine update logs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordtide.operators import updates
+from wordtide import maintenance
 from wordtide.plans.sql_parts import UPDATES, top
 from wordtide.reports import update_log
 from wordtide.sources.count_store import CountStore
 from wordtide.sources.landed import read_table
 from wordtide.sources.logs import FileLog, landed_log
 from wordtide.sources.schemas import UPDATE_LOG
-from wordtide.sources.scratch import materialize, new_workspace
-from wordtide.sources.segments import AppendTable
+from wordtide.sources.scratch import new_workspace
 from wordtide.streaming.loader import loader
 
 
@@ -32,10 +30,9 @@ SELECT word, arg_max(total, log_offset) AS total FROM updates GROUP BY word
 
 def encode_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every stored total to a new update log and return the JSON text of each."""
-    counts = read_table(spark, data_dir, "stored_counts").where(F.col("total").isNotNull())
-    records = updates.encode_updates(counts)
-    FileLog(new_workspace(spark), UPDATE_LOG).append(records)
-    return records.select("table_name", "word", F.col("payload").cast("string"))
+    log = FileLog(new_workspace(spark), UPDATE_LOG)
+    sent = maintenance.republish_counts(read_table(spark, data_dir, "stored_counts"), log)
+    return sent.drop("total")
 
 
 ENCODE_COUNT_UPDATES_SQL = """
@@ -46,10 +43,7 @@ FROM stored_counts WHERE total IS NOT NULL
 
 def parse_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each update record's word and total, or why it is rejected; the rejects are set aside."""
-    parsed = materialize(updates.screen_updates(read_table(spark, data_dir, "update_log")))
-    rejects = AppendTable(new_workspace(spark), updates.REJECTED_UPDATES)
-    rejects.append(updates.rejected_updates(parsed))
-    return parsed.select("log_offset", "status", "word", "total")
+    return maintenance.screen_log(read_table(spark, data_dir, "update_log"), new_workspace(spark))
 
 
 PARSE_COUNT_UPDATES_SQL = f"""
@@ -77,9 +71,8 @@ FROM update_fields GROUP BY ALL
 
 def compact_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each word's newest valid record to a new log and tell how many it stands for."""
-    survivors = materialize(update_log.surviving_records(read_table(spark, data_dir, "update_log")))
-    FileLog(new_workspace(spark), UPDATE_LOG).append(survivors)
-    return survivors.select("word", "total", "log_offset", "run_no", "batch_no", "n_dropped")
+    target = FileLog(new_workspace(spark), UPDATE_LOG)
+    return maintenance.compact_log(read_table(spark, data_dir, "update_log"), target)
 
 
 COMPACT_UPDATE_LOG_SQL = f"""
@@ -105,10 +98,8 @@ QUALIFY total < previous_total
 
 def recover_totals_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up what each counter run reached, store that as a count table, and flag stale words."""
-    recovered = materialize(update_log.recovered_totals(read_table(spark, data_dir, "update_log")))
     table = CountStore(new_workspace(spark)).table()
-    table.replace(recovered.select("word", F.col("recovered_total").alias("total")))
-    return recovered
+    return maintenance.recover_table(read_table(spark, data_dir, "update_log"), table)
 
 
 RECOVER_TOTALS_ACROSS_RUNS_SQL = f"""

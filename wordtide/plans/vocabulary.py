@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.functions.clock import utc_date
-from wordtide.operators.counting import count_words, listed_words
+from wordtide.operators.counting import explode_words, listed_words
 from wordtide.operators.messages import decode_messages
 from wordtide.operators.sketches import CountMin, FrequentWords
 from wordtide.plans.inputs import counted_messages, logged_texts
 from wordtide.plans.sql_parts import LOG
 from wordtide.reports import vocabulary
+from wordtide.sources.keyed_table import KeyedTable
 from wordtide.sources.landed import read_table, stream_table
-from wordtide.sources.scratch import materialize, new_workspace
+from wordtide.sources.scratch import new_workspace
 from wordtide.streaming.summaries import frequent_words, summary_table
 
 _GROWTH = """
 debuts AS (
     SELECT hour_start, count(*) AS n_new, sum(strlen(word)) AS n_bytes
-    FROM (SELECT word, date_trunc('hour', min(logged_at)) AS hour_start FROM log_words GROUP BY word)
+    FROM (SELECT word, date_trunc('hour', min(logged_at)) AS hour_start FROM log_words GROUP BY 1)
     GROUP BY hour_start),
 hours AS (
     SELECT date_trunc('hour', logged_at) AS hour_start, sum(len(words))::BIGINT AS n_occurrences
@@ -56,9 +57,10 @@ SELECT n_points, factor, exponent, factor * pow(10 * last_n, exponent) AS foreca
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's words and estimate the daily and all-time vocabulary from them."""
-    sketches = materialize(vocabulary.daily_sketches(logged_texts(spark, data_dir)))
-    return vocabulary.estimated_sizes(sketches)
+    """Store a sketch of each day's words and estimate the daily and all-time vocabulary."""
+    sketches = KeyedTable(new_workspace(spark), ["log_date"])
+    sketches.upsert(vocabulary.daily_sketches(logged_texts(spark, data_dir)))
+    return vocabulary.estimated_sizes(sketches.read())
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +76,11 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's counts and look up how often the watched words were used."""
     sketch = CountMin()
-    counts = count_words(logged_texts(spark, data_dir), utc_date("logged_at").alias("log_date"))
-    sketches = materialize(sketch.summarize(counts, "log_date"))
+    words = explode_words(logged_texts(spark, data_dir), utc_date("logged_at").alias("log_date"))
+    sketches = KeyedTable(new_workspace(spark), ["log_date", "counter"])
+    sketches.replace(sketch.summarize(words, "log_date"))
     watched = listed_words(read_table(spark, data_dir, "word_lists"), "watched")
-    return sketch.look_up(sketches, watched, "log_date")
+    return sketch.look_up(sketches.read(), watched, "log_date")
 
 
 def approx_word_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.spelling import base_form, split_at_white_space
 from wordtide.operators.counting import count_phrases, count_words
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, word_cloud
-from wordtide.operators.skew import hot_keys, salted_join
+from wordtide.operators.skew import HotKeys
 from wordtide.sources.scratch import materialize
 
 
@@ -17,7 +17,9 @@ def top_words(messages: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
     return top_terms(count_words(messages), size=size).select("word", "place", "total")
 
 
-def clouds_per_channel(messages: DataFrame, channels: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
+def clouds_per_channel(
+    messages: DataFrame, channels: DataFrame, size: int = CLOUD_SIZE
+) -> DataFrame:
     """A weighted cloud for every channel with words; ``channel_name`` is null if it is unknown."""
     clouds = word_cloud(count_words(messages, "channel_id"), size=size, by=["channel_id"])
     named = clouds.join(channels.select("channel_id", "channel_name"), "channel_id", "left")
@@ -53,9 +55,9 @@ def keywords_per_server(messages: DataFrame, channels: DataFrame, size: int = 10
     """Each server's words with the highest ``score``: use there times that server's share of it."""
     servers = channels.where(F.col("server_id").isNotNull()).select("channel_id", "server_id")
     counts = materialize(count_words(messages.join(servers, "channel_id"), "server_id"))
-    overall = counts.groupBy("word").agg(F.sum("total").alias("overall_total"))
-    hot = hot_keys(overall, "word", "overall_total")
-    scored = salted_join(counts, overall, "word", hot, spread_by="server_id").withColumn(
+    overall = materialize(counts.groupBy("word").agg(F.sum("total").alias("overall_total")))
+    hot = HotKeys.of(overall, "word", "overall_total")
+    scored = hot.join(counts, overall, "word", spread_by="server_id").withColumn(
         "score", F.col("total").cast("double") * F.col("total") / F.col("overall_total")
     )
     top = top_terms(scored, "score", size, by=["server_id"])

@@ -66,11 +66,12 @@ def hidden_words(stored: DataFrame) -> DataFrame:
         "table_name", "total", (F.col("n_at_least") - F.col("n_words")).alias("n_higher")
     )
     hidden = stored.where(~fits_cloud("word")).join(standing, ["table_name", "total"], "left")
-    return hidden.select("table_name", "word", F.length("word").alias("n_chars"), "total", "n_higher")
+    n_chars = F.length("word").alias("n_chars")
+    return hidden.select("table_name", "word", n_chars, "total", "n_higher")
 
 
 def frequency_spectrum(counts: DataFrame) -> DataFrame:
-    """Per positive total: the words with that total, with at least it, and their share of all use."""
+    """Per positive total: the words with it, those with at least it, and their share of use."""
     used = counts.where(F.col("total") > 0)
     levels = with_slice(used, "total").groupBy(SLICE, "total").agg(F.count("*").alias("n_words"))
     exact_total = F.col("total").cast("decimal(19, 0)")

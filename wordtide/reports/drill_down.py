@@ -1,8 +1,9 @@
 """What lies behind the words of the cloud: who uses them, with what, and in which messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.literals import sql_list
 from wordtide.functions.text import preview, split_words
 from wordtide.operators.counting import explode_words
 from wordtide.operators.ranking import CLOUD_SIZE, leader, top_terms
@@ -11,7 +12,7 @@ from wordtide.sources.scratch import materialize
 
 
 def word_authors(messages: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
-    """For each cloud word: its use by bots, its number of authors and the author who uses it most."""
+    """For each cloud word: its use by bots, its number of authors and who uses it most."""
     cloud = top_words(messages, size).select("word")
     per_author = (
         explode_words(messages, "author", "from_bot")
@@ -28,35 +29,26 @@ def word_authors(messages: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
     )
 
 
-def word_companions(messages: DataFrame, size: int = CLOUD_SIZE, n_companions: int = 10) -> DataFrame:
-    """For each cloud word, the words whose sets of messages ``overlap`` most with its own (Jaccard).
+def word_companions(
+    messages: DataFrame, size: int = CLOUD_SIZE, n_companions: int = 10, n_likely: int = 2000
+) -> DataFrame:
+    """For each cloud word, the words whose messages ``overlap`` most with its own (Jaccard).
 
-    A message's words are paired only with the cloud words in it, so the work per message is linear
-    in its length. Pairing them with a null word too counts each one's messages in the same pass.
+    A rare word cannot overlap much with a frequent one. So the ``n_likely`` next most frequent
+    words are tried first, which shuffles next to nothing. Any cloud word for which a rarer word
+    could still make the list is then paired with the whole vocabulary, so the result is exact.
     """
-    cloud = [row.word for row in top_words(messages, size).collect()]
-    anchors = F.array_append(F.filter("words", lambda word: word.isin(cloud)), F.lit(None).cast("string"))
-    pairs = (
-        messages.select(F.array_distinct(split_words("content")).alias("words"))
-        .select("words", anchors.alias("anchors"))
-        .select("words", F.explode_outer("anchors").alias("word"))
-        .select("word", F.explode_outer("words").alias("companion"))
-        .groupBy("word", "companion")
-        .agg(F.count("*").alias("n_shared"))
-    )
-    # A companion has a row per cloud word at most, and the one with the null word is its highest.
-    sized = pairs.withColumn("n_companion", F.max("n_shared").over(Window.partitionBy("companion")))
-    own_sizes = sized.where(F.col("word") == F.col("companion")).select(
-        "word", F.col("n_companion").alias("n_word")
-    )
-    n_either = F.col("n_word") + F.col("n_companion") - F.col("n_shared")
-    overlaps = (
-        sized.where(F.col("word") != F.col("companion"))
-        .join(F.broadcast(own_sizes), "word")
-        .withColumn("overlap", F.col("n_shared") / n_either)
-    )
-    top = top_terms(overlaps, "overlap", n_companions, by=["word"], term="companion")
-    return top.select("word", "companion", "place", "n_shared", "overlap")
+    frequent = top_words(messages, size + n_likely + 1).orderBy("place").collect()
+    likely = [row.word for row in frequent[: size + n_likely]]
+    cloud = likely[:size]
+    best = materialize(_best_overlaps(messages, cloud, likely, n_companions))
+    if len(frequent) > len(likely):
+        beats_all_rarer = F.col("overlap") > frequent[-1].total / F.col("n_word")
+        settled = best.where((F.col("place") == n_companions) & beats_all_rarer).collect()
+        if unsettled := sorted(set(cloud).difference(row.word for row in settled)):
+            redone = _best_overlaps(messages, unsettled, None, n_companions)
+            best = best.where(~F.col("word").isin(unsettled)).union(redone)
+    return best.drop("n_word")
 
 
 def word_examples(messages: DataFrame, size: int = CLOUD_SIZE, n_examples: int = 3) -> DataFrame:
@@ -79,6 +71,42 @@ def word_examples(messages: DataFrame, size: int = CLOUD_SIZE, n_examples: int =
     return examples.select("word", "place", "seq", "message_id", "channel_id", "preview")
 
 
+def _best_overlaps(
+    messages: DataFrame, cloud: list[str], among: list[str] | None, n_companions: int
+) -> DataFrame:
+    """The best companions of some cloud words, among some words or all, and each one's ``n_word``.
+
+    A message's words are paired only with the cloud words in it, so the work per message is linear
+    in its length. Pairing them with a null word too counts each one's messages in the same pass.
+    """
+    texts = messages.select(F.array_distinct(split_words("content")).alias("words"))
+    anchors = F.array_append(_only("words", cloud), F.lit(None).cast("string"))
+    companions = F.col("words") if among is None else _only("words", among)
+    pairs = materialize(
+        texts.select(anchors.alias("anchors"), companions.alias("companions"))
+        .select("companions", F.explode_outer("anchors").alias("word"))
+        .select("word", F.explode_outer("companions").alias("companion"))
+        .groupBy("word", "companion")
+        .agg(F.count("*").alias("n_shared"))
+    )
+    own_sizes = pairs.where("word = companion").select("word", F.col("n_shared").alias("n_word"))
+    # A companion has a row per cloud word at most, and the one with the null word is its highest.
+    n_companion = F.max("n_shared").over(Window.partitionBy("companion"))
+    overlaps = (
+        pairs.withColumn("n_companion", n_companion)
+        .where("word <> companion")
+        .join(F.broadcast(own_sizes), "word")
+        .withColumn("overlap", F.expr("n_shared / (n_word + n_companion - n_shared)"))
+    )
+    top = top_terms(overlaps, "overlap", n_companions, by=["word"], term="companion")
+    return top.select("word", "companion", "place", "n_shared", "overlap", "n_word")
+
+
+def _only(words: str, kept: list[str]) -> Column:
+    """An array column without the words that are not in a list."""
+    return F.expr(f"filter({words}, word -> word IN ({sql_list(kept)}))")
+
+
 def _example_floors(messages: DataFrame, size: int, n_examples: int) -> DataFrame:
     """The cloud words, each with a ``floor`` that its ``n_examples`` highest ``seq`` all reach.
 

@@ -7,7 +7,7 @@ from wordtide.operators.counting import count_neighbours, count_words
 from wordtide.operators.graphs import both_directions, connected_components, find_roots, page_rank
 from wordtide.operators.messages import OWN_ACCOUNT, first_deliveries, is_own
 from wordtide.operators.ranking import leader
-from wordtide.operators.skew import hot_keys, salted_join
+from wordtide.operators.skew import HotKeys
 from wordtide.sources.scratch import materialize
 
 
@@ -50,9 +50,9 @@ def phrase_groups(texts: DataFrame, min_meetings: int = 3, one_in: int = 5) -> D
     ``one_in`` occurrences of either. A group is named after its first word in byte order.
     """
     meetings = both_directions(count_neighbours(texts).where(F.col("strength") >= min_meetings))
-    totals = count_words(texts).withColumnRenamed("word", "node")
-    hot = hot_keys(totals, "node", "total")
-    habits = salted_join(meetings, totals, "node", hot, spread_by="neighbour").where(
+    totals = materialize(count_words(texts).withColumnRenamed("word", "node"))
+    hot = HotKeys.of(totals, "node", "total")
+    habits = hot.join(meetings, totals, "node", spread_by="neighbour").where(
         F.col("strength") * one_in >= F.col("total")
     )
     ends = [F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b")]

@@ -12,7 +12,7 @@ from wordtide.sources.scratch import materialize
 
 def field_census(records: DataFrame) -> DataFrame:
     """How many records carry each top-level field with each JSON type, and the first that does."""
-    typed = records.select("log_offset", DEFAULT_FORMAT.field_types(F.col("payload")).alias("fields"))
+    typed = records.withColumn("fields", DEFAULT_FORMAT.field_types(F.col("payload")))
     fields = typed.select("log_offset", F.inline_outer("fields").alias("field_name", "json_type"))
     return (
         fields.where(F.col("field_name").isNotNull())
@@ -45,7 +45,7 @@ def changes_since(records: DataFrame, offset: int | None) -> DataFrame:
 
 
 def surviving_records(records: DataFrame) -> DataFrame:
-    """Each word's newest valid record, unchanged, with its ``total`` and ``n_dropped`` older ones."""
+    """Each word's newest valid record as it is, with its ``total`` and ``n_dropped`` older ones."""
     valid = parse_updates(records).where(F.col("status") == OK)
     survivors = valid.groupBy("word").agg(
         F.max_by(F.struct("total", *records.columns), "log_offset").alias("newest"),
@@ -148,7 +148,8 @@ def _steps_of_runs(records: DataFrame) -> DataFrame:
         F.struct(F.min("log_offset").alias("offset"), F.lit(False).alias("is_end")),
         F.struct(F.max("log_offset").alias("offset"), F.lit(True).alias("is_end")),
     )
-    marks = records.groupBy("run_no").agg(bounds.alias("bounds")).select("run_no", F.inline("bounds"))
+    runs = records.groupBy("run_no").agg(bounds.alias("bounds"))
+    marks = runs.select("run_no", F.inline("bounds"))
     # These windows see two rows per run, not the records.
     earlier = Window.orderBy("offset", "is_end").rowsBetween(Window.unboundedPreceding, -1)
     after_previous_end = F.max(F.when(F.col("is_end"), F.col("offset"))).over(earlier) + 1

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
 from wordtide.sources.folder import Folder
 from wordtide.sources.schemas import BYTES, CHAT_MESSAGES, TEXT, schema_of
@@ -11,27 +11,31 @@ from wordtide.sources.segments import AppendTable
 REJECTED_LINES = schema_of(line=BYTES, reason=TEXT)
 
 _REQUIRED = ("seq", "message_id", "channel_id", "sent_at", "received_at")
-_DAMAGE = "_damage"
+_ENVELOPE = schema_of(events=ArrayType(CHAT_MESSAGES), damage=TEXT)
+_OPTIONS = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "timeZone": "UTC"}
 
 
 def parse_chat_lines(lines: DataFrame) -> DataFrame:
     """Turn lines of text (``value``) into chat events with a ``reason`` that is null if they fit.
 
-    Works on batches and streams. Rejected rows keep the bytes of their ``line``.
+    Works on batches and streams. Instants follow RFC 3339 and are in UTC if they name no zone.
+    Rejected rows keep the bytes of their ``line``; blank lines are skipped.
     """
-    schema = StructType([*CHAT_MESSAGES, *schema_of(**{_DAMAGE: TEXT})])
-    options = {"columnNameOfCorruptRecord": _DAMAGE, "allowSingleQuotes": "false"}
+    # Parsed on its own, a line would silently lose whatever follows its first object.
+    wrapped = F.concat(F.lit('{"events":['), "value", F.lit("]}"))
     # The generator keeps filters on single fields from each parsing the line again.
-    events = lines.where(F.trim("value") != "").select(
-        "value", F.inline_outer(F.array(F.from_json("value", schema, options)))
+    parsed = lines.where(F.trim("value") != "").select(
+        "value", F.inline_outer(F.array(F.from_json(wrapped, _ENVELOPE, _OPTIONS)))
     )
+    event = F.get("events", 0)
     reason = (
         F.when(~F.is_valid_utf8("value"), "undecodable")
-        .when(F.col(_DAMAGE).isNotNull(), "malformed")
-        .when(F.greatest(*(F.col(name).isNull() for name in _REQUIRED)), "missing_field")
+        .when(F.col("damage").isNotNull() | (F.array_size("events") != 1), "malformed")
+        .when(F.greatest(*(event[name].isNull() for name in _REQUIRED)), "missing_field")
     )
+    fields = [event[name].alias(name) for name in CHAT_MESSAGES.names]
     line = F.when(reason.isNotNull(), F.col("value").cast(BYTES))
-    return events.select(*CHAT_MESSAGES.names, line.alias("line"), reason.alias("reason"))
+    return parsed.select(*fields, line.alias("line"), reason.alias("reason"))
 
 
 def land_export(export: Folder, messages: Folder, rejects: Folder) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -32,6 +31,10 @@ class Folder:
         """The size of everything at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def has_child(self, pattern: str) -> bool:
+        """Whether the name of any direct child matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._location))
+
     def make(self) -> "Folder":
         """Create the folder and its parents unless they exist."""
         self._files.mkdirs(self._location)
@@ -80,5 +83,13 @@ class Folder:
             sink.close()
         draft.move_to(self / name)
 
+    @cached_property
+    def _location(self) -> Any:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> Any:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)

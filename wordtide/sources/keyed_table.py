@@ -36,20 +36,22 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_parts = max_parts
         self._declared_schema = schema
+        self._created_schema: StructType | None = None
         self._segments = Segments(folder)
         self._revision_after: dict[Segment, int] = {}
 
     def exists(self) -> bool:
-        return (self.folder / _SCHEMA_NOTE).exists()
+        if self._created_schema is None and (self.folder / _SCHEMA_NOTE).exists():
+            self._created_schema = StructType.fromJson(self.folder.read_note(_SCHEMA_NOTE))
+        return self._created_schema is not None
 
     @property
     def schema(self) -> StructType:
         """The schema that the table was created with, or is declared to get."""
-        if self.exists():
-            return StructType.fromJson(self.folder.read_note(_SCHEMA_NOTE))
-        if self._declared_schema is None:
+        schema = self._created_schema if self.exists() else self._declared_schema
+        if schema is None:
             raise FileNotFoundError(f"no table at {self.folder}")
-        return self._declared_schema
+        return schema
 
     def create(self, like: DataFrame | None = None) -> "KeyedTable":
         """Create the empty table unless it exists; an existing one keeps its schema and rows."""
@@ -64,14 +66,15 @@ class KeyedTable:
 
         Filters on key columns are applied before the merge, in the Parquet scan.
         """
-        names = self.schema.names
         segments = self._segments.current()
+        if [segment.kind for segment in segments] == [BASE] and not with_revision:
+            return self._segments.read(segments, self.schema)
         rows = self._stored(segments)
         if len(segments) > 1:
-            values = [name for name in [*names, DELETED] if name not in self.keys]
-            newest = [F.max_by(name, REVISION).alias(name) for name in values]
-            rows = rows.groupBy(*self.keys).agg(*newest, F.max(REVISION).alias(REVISION))
-        return rows.where(~F.col(DELETED)).select(*names, *([REVISION] if with_revision else []))
+            values = rows.drop(*self.keys).columns
+            rows = rows.groupBy(*self.keys).agg(*(F.max_by(v, REVISION).alias(v) for v in values))
+        present = rows.where(f"{DELETED} IS NOT TRUE").select(*self.schema.names, REVISION)
+        return present if with_revision else present.drop(REVISION)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert rows or wholly replace those with the same key. ``rows`` has each key once.
@@ -129,9 +132,4 @@ class KeyedTable:
     def _stored(self, segments: list[Segment]) -> DataFrame:
         bookkeeping = schema_of(**{REVISION: LONG, DELETED: FLAG})
         rows = self._segments.read(segments, StructType([*self.schema, *bookkeeping]))
-        return rows.withColumns(
-            {
-                REVISION: F.coalesce(REVISION, F.lit(BASE_REVISION)),
-                DELETED: F.coalesce(DELETED, F.lit(False)),
-            }
-        )
+        return rows.fillna({REVISION: BASE_REVISION})

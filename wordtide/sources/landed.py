@@ -1,7 +1,6 @@
-"""The landed tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""Reading Parquet with declared schemas, and the landed tables: ``<data_dir>/<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.sources.folder import Folder
@@ -12,13 +11,21 @@ MAX_BATCH_BYTES = 256 * 2**30
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    """Where a landed table lies."""
+    """The file or folder of a landed table."""
     return Folder(spark, f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table, read with its declared schema."""
-    return spark.read.schema(LANDED_TABLES[name]).parquet(table_folder(spark, data_dir, name).path)
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A landed table.
+
+    ``spread`` is for tables of long texts: one that is a single file, which Spark may be unable to
+    split, is then dealt out to all cores. A folder of files is always read as it lies.
+    """
+    folder = table_folder(spark, data_dir, name)
+    rows = read_parquet(folder, LANDED_TABLES[name])
+    if spread and folder.is_file():
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,15 +33,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(table_folder(spark, data_dir, name), LANDED_TABLES[name], MAX_BATCH_BYTES)
 
 
+def read_parquet(folder: Folder, schema: StructType) -> DataFrame:
+    """Read a Parquet file, or all files in a folder and its sub-folders or partitions."""
+    reader = folder.spark.read.schema(schema).option("recursiveFileLookup", _is_plain(folder))
+    return reader.parquet(folder.path).select(*schema.names)
+
+
 def stream_parquet(
-    folder: Folder, schema: StructType, max_batch_bytes: int | None = None, nested: bool = False
+    folder: Folder, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or the files that are and will be in a folder.
+    """Like ``read_parquet``, as a stream that also takes the files still to come.
 
-    Without ``max_batch_bytes`` each micro-batch takes every file that has arrived. ``nested`` reads
-    plain sub-folders instead of discovering partition columns.
+    Without ``max_batch_bytes`` each micro-batch takes every file that has arrived.
     """
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", nested)
+    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", _is_plain(folder))
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if folder.is_file():
@@ -46,5 +58,10 @@ def stream_parquet(
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def _is_plain(folder: Folder) -> bool:
+    """Whether sub-folders are just folders rather than ``column=value`` partitions."""
+    return not folder.has_child("*=*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.sources.folder import Folder
-from wordtide.sources.landed import MAX_BATCH_BYTES, stream_parquet, table_folder
+from wordtide.sources.landed import MAX_BATCH_BYTES, read_parquet, stream_parquet, table_folder
 from wordtide.sources.schemas import LANDED_TABLES
 from wordtide.sources.segments import PART, Segments
 
@@ -46,8 +46,7 @@ class FileLog:
         """All records that are in the log now."""
         if not self.folder.exists():
             return self._segments.read([], self.schema)
-        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.path)
+        return read_parquet(self.folder, self.schema)
 
     def end_offset(self) -> int | None:
         """The highest offset, or None for an empty log."""
@@ -63,7 +62,7 @@ class FileLog:
     def stream(self, position: int | None = None) -> DataFrame:
         if not self.folder.exists():
             self.folder.make()
-        records = stream_parquet(self.folder, self.schema, self.max_batch_bytes, nested=True)
+        records = stream_parquet(self.folder, self.schema, self.max_batch_bytes)
         return records if position is None else records.where(F.col("log_offset") > position)
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
@@ -88,8 +87,9 @@ class KafkaLog:
         return _checked(start)
 
     def stream(self, position: Start | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._connection())
-        records = reader.load(subscribe=self.topic, startingOffsets=position or "earliest")
+        records = self.spark.readStream.load(
+            **self._connection(), subscribe=self.topic, startingOffsets=position or "earliest"
+        )
         return records.select(
             F.col("offset").alias("log_offset"),
             F.col("value").alias("payload"),
@@ -100,20 +100,25 @@ class KafkaLog:
         """Send records. Those with the same ``key`` share a partition and so keep their order."""
         key = ["key"] if "key" in records.columns else []
         writer = records.select(*key, F.col("payload").alias("value")).write
-        writer.format("kafka").options(**self._connection()).save(topic=self.topic)
+        writer.save(**self._connection(), topic=self.topic)
 
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+        return {"format": "kafka", "kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def open_log(spark: SparkSession, address: str, schema: StructType) -> Log:
+def open_log(
+    spark: SparkSession,
+    address: str,
+    schema: StructType,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+) -> Log:
     """The log at ``kafka://<servers>/<topic>`` or in a folder."""
     if address.startswith(_KAFKA_SCHEME):
         servers, _, topic = address.removeprefix(_KAFKA_SCHEME).partition("/")
         if not (servers and topic):
             raise ValueError(f"expected {_KAFKA_SCHEME}<servers>/<topic>, not {address!r}")
         return KafkaLog(spark, servers, topic)
-    return FileLog(Folder(spark, address), schema, MAX_BATCH_BYTES)
+    return FileLog(Folder(spark, address), schema, max_batch_bytes)
 
 
 def landed_log(spark: SparkSession, data_dir: str, name: str) -> FileLog:

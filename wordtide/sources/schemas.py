@@ -70,7 +70,8 @@ class SchemaMismatch(ValueError):
 def require_schema(found: StructType, expected: StructType, target: str) -> None:
     """Raise unless both schemas have the same names and types; column order is free."""
     if _types_by_name(found) != _types_by_name(expected):
-        raise SchemaMismatch(f"{target} takes {expected.simpleString()}, not {found.simpleString()}")
+        wanted, given = expected.simpleString(), found.simpleString()
+        raise SchemaMismatch(f"{target} takes {wanted}, not {given}")
 
 
 def _types_by_name(schema: StructType) -> list[tuple[str, str]]:

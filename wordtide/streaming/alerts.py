@@ -14,14 +14,17 @@ from wordtide.sources.schemas import LONG, TEXT, schema_of
 from wordtide.sources.segments import AppendTable
 from wordtide.streaming.job import Batch, StreamJob, computed_once
 
-ALERTS = schema_of(
-    message_id=LONG, word=TEXT, seq=LONG, n_hits=LONG, channel_id=LONG, server_id=LONG
-)
-MILESTONES = schema_of(word=TEXT, milestone=LONG, log_offset=LONG, total=LONG)
-
 _POWERS_OF_TEN = [10**exponent for exponent in range(19)]
 
 
+def alerts_table(folder: Folder) -> AppendTable:
+    """The log that ``watched_word_alerts`` appends to."""
+    schema = schema_of(
+        message_id=LONG, word=TEXT, seq=LONG, n_hits=LONG, channel_id=LONG, server_id=LONG
+    )
+    return AppendTable(folder, schema)
+
+
 def watched_word_alerts(
     messages: DataFrame,
     watched: DataFrame,
@@ -41,12 +44,17 @@ def watched_word_alerts(
             raised = alerts.read().where(F.col("message_id") >= F.lit(lowest_id))
             new = hits.join(raised, ["message_id", "word"], "left_anti")
             located = new.join(channels.select("channel_id", "server_id"), "channel_id", "left")
-            alerts.append(located.select(*ALERTS.names), batch.token)
+            alerts.append(located.select(*alerts.schema.names), batch.token)
 
     deliveries = messages.select("seq", "message_id", "channel_id", "content")
     return StreamJob(deliveries, raise_new, checkpoint)
 
 
+def milestones_table(folder: Folder) -> AppendTable:
+    """The log that ``word_milestones`` appends to."""
+    return AppendTable(folder, schema_of(word=TEXT, milestone=LONG, log_offset=LONG, total=LONG))
+
+
 def word_milestones(texts: DataFrame, events: AppendTable, checkpoint: Folder) -> StreamJob:
     """Append an event for the record with which a word's running total reaches 1, 10, 100, ...
 

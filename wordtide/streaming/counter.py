@@ -74,7 +74,7 @@ def _starting_totals(table: KeyedTable, checkpoint: Folder) -> DataFrame:
     snapshot = Segments(checkpoint / "starting-totals")
     if not snapshot.all():
         snapshot.write(table.read())
-    return stream_parquet(snapshot.folder, COUNT_TABLE, nested=True)
+    return stream_parquet(snapshot.folder, COUNT_TABLE)
 
 
 def _continued_counts(texts: DataFrame, starting_totals: DataFrame) -> DataFrame:

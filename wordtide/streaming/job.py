@@ -1,6 +1,9 @@
 """What all streaming jobs share: a checkpoint, retry-safe writes, and ways to run."""
 
-from collections.abc import Callable, Iterator
+import signal
+import threading
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -67,6 +70,29 @@ class StreamJob:
         self.write(batch_rows, Batch(number, f"{query_id}-{number}"))
 
 
+def run_until_stopped(queries: Sequence[StreamingQuery], poll_seconds: float = 0.2) -> None:
+    """Wait, in the main thread, until a query ends or the process is asked to; then stop them all.
+
+    If a query failed, its error is raised.
+    """
+    asked_to_stop = threading.Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: asked_to_stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not asked_to_stop.is_set() and all(query.isActive for query in queries):
+            time.sleep(poll_seconds)
+        ended = [query for query in queries if not query.isActive]
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+        for query in queries:
+            query.stop()
+    for query in ended:
+        query.awaitTermination()
+
+
 def decide_once(checkpoint: Folder, name: str, decide: Callable[[], Any]) -> Any:
     """Compute a JSON value at a job's first start and return that same value on every restart."""
     note = f"{name}.json"

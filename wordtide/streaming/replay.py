@@ -28,10 +28,10 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows as a stream with one micro-batch per range."""
-        return stream_parquet(self._released.folder, self._schema, nested=True)
+        return stream_parquet(self._released.folder, self._schema)
 
     def run(self, job: StreamJob) -> None:
-        """Release each range and let a job on ``stream()`` resume from its checkpoint to drain it."""
+        """Release each range, and restart a job that reads ``stream()`` to work it off."""
         ranges = [name for name in self._waiting.names() if name.startswith(f"{SLICE}=")]
         for name in sorted(ranges, key=lambda name: int(name.partition("=")[2])):
             self._released.adopt(self._waiting / name)
@@ -40,7 +40,9 @@ class Replay:
             job.drain()
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, order: str, folder: Folder) -> Replay:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, order: str, folder: Folder
+) -> Replay:
     """Replay a landed table in as many ranges as keep a micro-batch bounded, and at least two."""
     n_ranges = math.ceil(table_folder(spark, data_dir, name).n_bytes() / MAX_BATCH_BYTES)
     return Replay(read_table(spark, data_dir, name), order, folder, max(n_ranges, 2))

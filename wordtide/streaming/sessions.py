@@ -93,7 +93,9 @@ def channel_sessions(
     return StreamJob(messages.select("channel_id", "sent_at", "content"), merge, checkpoint)
 
 
-def _changes(stored: DataFrame, pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+def _changes(
+    stored: DataFrame, pieces: DataFrame, keys: Sequence[str], gap: timedelta
+) -> DataFrame:
     within_reach = stored.where(F.col("last_at") >= shifted(_earliest(pieces), -gap))
     return span_changes(within_reach, pieces, keys, gap)
 

@@ -15,7 +15,7 @@ def summary_table(folder: Folder) -> KeyedTable:
 
 
 def frequent_words(
-    texts: DataFrame, table: KeyedTable, checkpoint: Folder, sketch: FrequentWords
+    texts: DataFrame, table: KeyedTable, checkpoint: Folder, sketch: FrequentWords = FrequentWords()
 ) -> StreamJob:
     """Merge each batch's words into a summary, which is all that is carried to the next batch."""
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.helpers import as_dict, frame, rows_of, texts
 from wordtide.models import categories, similarity, topics
-from wordtide.operators.counting import count_words
 from wordtide.plans import models
 from wordtide.plans.inputs import counted_messages
 from wordtide.sources.landed import read_table
@@ -16,7 +15,7 @@ MESSAGES = "channel_id long, content string"
 
 
 def test_categories_beat_the_commonest_guess_on_held_out_channels(spark, sample_dir):
-    evaluation = categories.evaluate(models.channel_category_model(spark, sample_dir))
+    evaluation = models.channel_category_accuracy(spark, sample_dir).first()
     assert evaluation.n_test >= 30
     assert evaluation.accuracy >= evaluation.baseline_accuracy + 0.3
 
@@ -61,7 +60,7 @@ def test_planted_topics_each_get_their_own_cloud(spark):
 
 
 def test_topics_recover_the_categories_that_they_were_never_shown(spark, sample_dir):
-    assigned = topics.channel_topics(count_words(counted_messages(spark, sample_dir), "channel_id"))
+    assigned = models.channel_topics(spark, sample_dir)
     filed = read_table(spark, sample_dir, "channels").where("category IS NOT NULL")
     pairs = Counter(rows_of(assigned.join(filed, "channel_id").select("topic", "category")))
     majorities = {topic: n for (topic, _), n in reversed(pairs.most_common())}
@@ -80,8 +79,8 @@ def test_a_single_channel_is_one_topic(spark):
 
 
 def test_words_with_the_same_neighbours_are_nearest(spark):
-    pets = [f"{verb} {pet} now" for verb in ("feed", "walk") for pet in ("cat", "dog")]
-    drinks = [f"{verb} {drink} now" for verb in ("brew", "sip") for drink in ("tea", "mate")]
+    pets = [f"we {verb} {pet} now" for verb in ("feed", "walk") for pet in ("cat", "dog")]
+    drinks = [f"we {verb} {drink} now" for verb in ("brew", "sip") for drink in ("tea", "mate")]
     nearest = similarity.similar_to_cloud_words(texts(spark, *(pets + drinks) * 2))
     best = as_dict(nearest.where("place = 1").select("word", "similar_word"))
     assert (best["cat"], best["tea"], best["feed"]) == ("dog", "mate", "walk")

@@ -29,4 +29,9 @@ def test_query_matches_its_sql_on_empty_tables(spark, query, empty_dir):
 def test_only_estimates_and_models_lack_sql():
     without_sql = set(named_queries()) - set(WITH_SQL)
     learned = {name for name in without_sql if not name.startswith("approx_")}
-    assert learned == {"channel_category_model", "chat_topics"}
+    assert learned == {
+        "channel_category_accuracy",
+        "channel_category_model",
+        "channel_topics",
+        "chat_topics",
+    }

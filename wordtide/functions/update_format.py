@@ -1,6 +1,7 @@
 """The wire format of a count update: a JSON object with a word and its new total."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ class UpdateFormat:
         """An update as JSON text, without white space."""
         return F.to_json(F.struct(word.alias(self.word_field), total.alias(self.total_field)))
 
-    def decode(self, payload: Column) -> Column:
-        """A payload as ``struct<status, word, total>``; word and total are null unless ``ok``.
+    @cached_property
+    def decoded(self) -> Column:
+        """The ``payload`` as ``struct<status, word, total>``, with values only if it is ``ok``.
 
         The status is the first that applies:
 
@@ -34,8 +36,8 @@ class UpdateFormat:
         * ``missing_count``: the total is absent or null;
         * ``ok``.
         """
-        text = from_strict_utf8(payload)
-        plain = payload.cast("string")
+        text = from_strict_utf8(F.col("payload"))
+        plain = F.col("payload").cast("string")
         word = F.substring_index(F.substring_index(plain, '"', 4), '"', -1)
         total = F.substring_index(F.substring_index(plain, ":", -1), "}", 1).try_cast("long")
         return (
@@ -44,9 +46,10 @@ class UpdateFormat:
             .otherwise(bind(bind(object_fields(text), self._pick), _validate))
         )
 
-    def field_types(self, payload: Column) -> Column:
-        """A payload's top-level fields as ``array<struct<name, type>>``; null for a non-object."""
-        text = from_strict_utf8(payload)
+    @cached_property
+    def field_types(self) -> Column:
+        """The ``payload``'s fields as ``array<struct<name, type>>``; null if it is no object."""
+        text = from_strict_utf8(F.col("payload"))
         usual = F.array(
             _typed(F.lit(self.word_field), F.lit("string")),
             _typed(F.lit(self.total_field), F.lit("number")),

@@ -6,8 +6,6 @@ unseen pairs equal for all categories, and prediction needs only a join on the w
 whole numbers, so sums, and with them predictions, do not depend on the order of rows.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +18,6 @@ _SMOOTHING = 10.0
 _FIXED_POINT = 1000
 
 
-class Evaluation(NamedTuple):
-    """Shares of right answers on the test channels; None if there are none."""
-
-    n_test: int
-    accuracy: float | None
-    baseline_accuracy: float | None
-
-
 def channel_features(messages: DataFrame) -> DataFrame:
     """``(channel_id, word, use)``, with counts damped so that one spammed word does not decide."""
     counts = count_words(messages, "channel_id")
@@ -80,11 +70,14 @@ def suggest_categories(messages: DataFrame, channels: DataFrame, test_one_in: in
     return suggestions.withColumn("predicted", F.coalesce("predicted", _commonest(suggestions)))
 
 
-def evaluate(suggestions: DataFrame) -> Evaluation:
-    """Score ``suggest_categories`` on its test channels, against always guessing the commonest."""
+def evaluate(suggestions: DataFrame) -> DataFrame:
+    """One row with the accuracy on test channels, and that of always guessing the commonest."""
     tests = suggestions.where(F.col("split") == "test").withColumn("guess", _commonest(suggestions))
-    shares = [F.expr(f"avg(int({answer} = category))") for answer in ("predicted", "guess")]
-    return Evaluation(*tests.agg(F.count("*"), *shares).first())
+    return tests.selectExpr(
+        "count(*) AS n_test",
+        "avg(int(predicted = category)) AS accuracy",
+        "avg(int(guess = category)) AS baseline_accuracy",
+    )
 
 
 def _commonest(channels: DataFrame) -> Column:

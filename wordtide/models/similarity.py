@@ -4,9 +4,12 @@ A word's vector holds its positive pointwise mutual information with each neighb
 Goldberg, 2014). Vectors stay sparse table rows, so the search is exact over the whole vocabulary.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.literals import sql_list
 from wordtide.operators.counting import count_neighbours
 from wordtide.operators.graphs import both_directions
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms
@@ -38,39 +41,40 @@ def word_vectors(texts: DataFrame, min_meetings: int = 2) -> DataFrame:
     return pairs.select("word", "context", affinity.alias("affinity")).where(F.col("affinity") > 0)
 
 
-def nearest_words(vectors: DataFrame, words: DataFrame, size: int = 10) -> DataFrame:
-    """For each of some words, the others with the highest cosine ``similarity`` of their vectors.
+def nearest_words(
+    vectors: DataFrame, words: Sequence[str], size: int = 10, min_contexts: int = 3
+) -> DataFrame:
+    """For each of a few words, the others with the highest cosine ``similarity`` of their vectors.
 
-    The work grows with the number of ``words`` times the vectors that share a context with them.
+    Two words must share ``min_contexts`` contexts, or rare words would be near by accident.
     """
-    lengths = vectors.groupBy("word").agg(
-        F.sqrt(F.sum(F.col("affinity") * F.col("affinity"))).alias("length"),
-        F.count("*").alias("n_contexts"),
+    lengths = materialize(
+        vectors.groupBy("word")
+        .agg(F.expr("sqrt(sum(affinity * affinity)) AS length"), F.count("*").alias("n_contexts"))
+        .where(F.col("n_contexts") >= min_contexts)
     )
     # Affinity is symmetric, so a word's number of contexts is also its number of rows as a context.
     hot = HotKeys.of(lengths, "word", "n_contexts")
-    wanted = vectors.join(words, "word", "left_semi")
-    others = vectors.toDF("similar_word", "context", "other_affinity")
-    products = (
+    measured = hot.join(vectors, lengths, "word", spread_by="context").select(
+        "word", "context", "affinity", "length"
+    )
+    wanted = measured.where(f"word IN ({sql_list(words)})")
+    others = measured.toDF("similar_word", "context", "other_affinity", "other_length")
+    cosines = (
         hot.join(others, wanted, "context", spread_by="similar_word")
-        .where(F.col("word") != F.col("similar_word"))
+        .where("word <> similar_word")
         .groupBy("word", "similar_word")
         .agg(
-            F.sum(F.col("affinity") * F.col("other_affinity")).alias("product"),
+            F.expr("sum(affinity * other_affinity) / max(length * other_length) AS similarity"),
             F.count("*").alias("n_shared_contexts"),
         )
+        .where(F.col("n_shared_contexts") >= min_contexts)
     )
-    other_lengths = lengths.select("word", "length").toDF("similar_word", "other_length")
-    scored = (
-        products.join(other_lengths, "similar_word")
-        .join(materialize(lengths.join(words, "word", "left_semi")), "word")
-        .withColumn("similarity", F.col("product") / (F.col("length") * F.col("other_length")))
-    )
-    top = top_terms(scored, "similarity", size, by=["word"], term="similar_word")
+    top = top_terms(cosines, "similarity", size, by=["word"], term="similar_word")
     return top.select("word", "similar_word", "place", "similarity", "n_shared_contexts")
 
 
 def similar_to_cloud_words(messages: DataFrame, cloud_size: int = CLOUD_SIZE) -> DataFrame:
     """The nearest words of every word in the cloud."""
-    cloud = materialize(top_words(messages, cloud_size).select("word"))
+    cloud = [row.word for row in top_words(messages, cloud_size).collect()]
     return nearest_words(materialize(word_vectors(messages)), cloud)

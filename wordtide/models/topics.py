@@ -26,12 +26,12 @@ _MASS_PRIOR = 20
 
 
 def channel_topics(
-    counts: DataFrame, n_topics: int = N_TOPICS, n_features: int = 1000, seed: int = 0
+    counts: DataFrame, n_topics: int = N_TOPICS, n_features: int = 1000, n_starts: int = 3
 ) -> DataFrame:
     """Assign each channel of ``(channel_id, word, total)`` rows a ``topic``, numbered from 1.
 
     Only the square matrix of the ``n_features`` words leaves the executors. A channel that uses
-    none of these words gets no topic.
+    none of these words gets no topic. The tightest of ``n_starts`` clusterings is kept.
     """
     profiles = materialize(_profiles(counts, n_features))
     if profiles.isEmpty():
@@ -47,7 +47,8 @@ def channel_topics(
     directions = materialize(normalized.drop("point").sortWithinPartitions("channel_id"))
     if len(directions.select("features").distinct().take(2)) == 1:
         return directions.select("channel_id", F.lit(1).alias("topic"))
-    clustered = KMeans(k=n_topics, seed=seed).fit(directions).transform(directions)
+    fits = (KMeans(k=n_topics, seed=seed).fit(directions) for seed in range(n_starts))
+    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(directions)
     return clustered.select("channel_id", (F.col("prediction") + 1).alias("topic"))
 
 
@@ -57,8 +58,8 @@ def topic_clouds(
     """A weighted cloud per topic, of the words that most set its channels apart from the others.
 
     ``n_channels`` of the topic's channels use a word, ``total`` times in all. Its ``score`` is
-    ``n_channels`` times the logarithm of how many times more that is than expected, so neither
-    words that are common everywhere nor one channel's pet words stand out.
+    ``n_channels`` times the logarithm of how far that total exceeds the topic's share of the word's
+    use, so neither words that are common everywhere nor one channel's pet words stand out.
     """
     counts = materialize(count_words(messages, "channel_id"))
     uses = materialize(
@@ -66,12 +67,12 @@ def topic_clouds(
         .groupBy("topic", "word")
         .agg(F.count("*").alias("n_channels"), F.sum("total").alias("total"))
     )
-    sizes = uses.groupBy("topic").agg(F.sum("n_channels").alias("size"))
+    sizes = uses.groupBy("topic").agg(F.sum("total").alias("size"))
     share = F.col("size") / F.sum("size").over(Window.partitionBy())
-    expected = F.col("share") * F.sum("n_channels").over(Window.partitionBy("word"))
+    expected = F.col("share") * F.sum("total").over(Window.partitionBy("word"))
     shares = sizes.select("topic", share.alias("share"))
     scored = uses.join(F.broadcast(shares), "topic").withColumn(
-        "score", F.col("n_channels") * F.log(F.col("n_channels") / expected)
+        "score", F.col("n_channels") * F.log(F.col("total") / expected)
     )
     clouds = with_weights(top_terms(scored, "score", size, by=["topic"]), "score", by=["topic"])
     return clouds.select("topic", "word", "place", "n_channels", "total", "score", "weight")

@@ -34,10 +34,15 @@ def count_words(texts: DataFrame, *by: Column | str) -> DataFrame:
 
 def count_phrases(texts: DataFrame, lengths: Sequence[int] = (2, 3)) -> DataFrame:
     """The occurrences of each run of consecutive words: ``(n_words, phrase, total)``."""
-    runs = _word_positions(texts).withColumn("n_words", F.explode(F.lit(list(lengths))))
-    complete = runs.where(F.col("position") + F.col("n_words") <= F.size("words"))
-    phrase = F.concat_ws(" ", F.slice("words", F.col("position") + 1, F.col("n_words")))
-    return complete.groupBy("n_words", phrase.alias("phrase")).agg(F.count("*").alias("total"))
+    runs = _runs_of_words(texts, max(lengths))
+
+    def phrase_of(n_words: int) -> Column:
+        words = runs.columns[:n_words]
+        phrase = F.when(F.col(words[-1]).isNotNull(), F.concat_ws(" ", *words))
+        return F.struct(F.lit(n_words).alias("n_words"), phrase.alias("phrase"))
+
+    phrases = runs.select(F.inline(F.array(*map(phrase_of, lengths)))).where("phrase IS NOT NULL")
+    return phrases.groupBy("n_words", "phrase").agg(F.count("*").alias("total"))
 
 
 def count_neighbours(texts: DataFrame) -> DataFrame:
@@ -45,11 +50,9 @@ def count_neighbours(texts: DataFrame) -> DataFrame:
 
     Each pair comes once, with ``a`` before ``b`` in byte order.
     """
-    following = F.get("words", F.col("position") + 1)
-    pairs = _word_positions(texts).where(F.col("word") != following)
-    return pairs.groupBy(
-        F.least("word", following).alias("a"), F.greatest("word", following).alias("b")
-    ).agg(F.count("*").alias("strength"))
+    pairs = _runs_of_words(texts, 2).toDF("word", "next").where("word <> next")
+    ends = [F.least("word", "next").alias("a"), F.greatest("word", "next").alias("b")]
+    return pairs.groupBy(*ends).agg(F.count("*").alias("strength"))
 
 
 def listed_words(word_lists: DataFrame, list_name: str) -> DataFrame:
@@ -58,7 +61,9 @@ def listed_words(word_lists: DataFrame, list_name: str) -> DataFrame:
     return entries.select("word").distinct()
 
 
-def _word_positions(texts: DataFrame) -> DataFrame:
-    words = texts.select(split_words("content").alias("words"))
-    # For the inner form the optimizer adds a size check that splits every text a second time.
-    return words.select("words", F.posexplode_outer("words").alias("position", "word"))
+def _runs_of_words(texts: DataFrame, length: int) -> DataFrame:
+    """One row per occurrence, with that word and the next in a column each; null past the end."""
+    shifted = [F.slice("words", i + 1, F.size("words")).alias(f"word_{i}") for i in range(length)]
+    return texts.select(split_words("content").alias("words")).select(
+        F.inline(F.arrays_zip(*shifted))
+    )

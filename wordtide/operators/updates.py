@@ -25,7 +25,7 @@ def encode_updates(
 
 def parse_updates(records: DataFrame, wire: UpdateFormat = DEFAULT_FORMAT) -> DataFrame:
     """Add ``status``, ``word`` and ``total`` to every record. Also works on streams."""
-    parsed = records.withColumn("_update", wire.decode(F.col("payload")))
+    parsed = records.withColumn("_update", wire.decoded)
     # Filters cannot sink below a generator, where each would parse the payload again.
     return parsed.select(*records.columns, F.inline(F.array("_update")))
 

@@ -21,6 +21,20 @@ SELECT word, place, total FROM top
 """
 
 
+def archive_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent words of the document archive, as a look ahead of importing it."""
+    documents = read_table(spark, data_dir, "documents", spread=True)
+    return clouds.top_words(documents.withColumnRenamed("text", "content"))
+
+
+ARCHIVE_TOP_WORDS_SQL = f"""
+WITH pieces AS (SELECT unnest(string_split(text, ' ')) AS word FROM documents),
+counts AS (SELECT word, count(*) AS total FROM pieces WHERE word <> '' GROUP BY word),
+{top("counts")}
+SELECT word, place, total FROM top
+"""
+
+
 def channel_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 50-word cloud for every channel."""
     channels = read_table(spark, data_dir, "channels")

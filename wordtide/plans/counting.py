@@ -71,7 +71,8 @@ def stream_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark)
     message_log = FileLog(work / "message-log", MESSAGE_LOG)
     table = CountStore(work / "counts").table()
-    replay = replay_table(spark, data_dir, "chat_messages", "seq", work / "replay")
+    columns = ["seq", "message_id", "author", "content"]
+    replay = replay_table(spark, data_dir, "chat_messages", columns, work / "replay")
     unsent, checkpoint = work / "unsent", work / "collector"
     replay.run(collector(replay.stream(), message_log, unsent, checkpoint, each_message_once=True))
     table_counter(message_log, table, work / "counter", start="earliest").drain()

@@ -5,22 +5,33 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.models import categories, similarity, topics
+from wordtide.operators.counting import count_words
 from wordtide.plans.inputs import counted_messages
 from wordtide.plans.sql_parts import CHAT, CHAT_CLOUD, neighbours, top
 from wordtide.sources.landed import read_table
+from wordtide.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
 def channel_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a category for every channel from its words, and log the held-out accuracy."""
-    channels = read_table(spark, data_dir, "channels")
-    messages = counted_messages(spark, data_dir)
-    suggestions = categories.suggest_categories(messages, channels)
-    logger.info("channel categories: %s", categories.evaluate(suggestions))
+    suggestions = _suggestions(spark, data_dir)
+    logger.info("channel categories: %s", categories.evaluate(suggestions).first().asDict())
     return suggestions
 
 
+def channel_category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the category model is right on held-out channels, against a plain guess."""
+    return categories.evaluate(_suggestions(spark, data_dir))
+
+
+def channel_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic, one of eight learned from word counts, that each channel belongs to."""
+    counts = materialize(count_words(counted_messages(spark, data_dir), "channel_id"))
+    return topics.channel_topics(counts)
+
+
 def chat_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the channels into eight topics by their words and draw a cloud for each topic."""
     return topics.topic_clouds(counted_messages(spark, data_dir))
@@ -45,7 +56,13 @@ cosines AS (
     SELECT own.word, other.word AS similar_word, count(*) AS n_shared_contexts,
            sum(own.affinity * other.affinity) / (own.norm * other.norm) AS similarity
     FROM vectors own JOIN cloud USING (word) JOIN vectors other USING (context)
-    WHERE own.word <> other.word GROUP BY own.word, other.word, own.norm, other.norm),
+    WHERE own.word <> other.word GROUP BY own.word, other.word, own.norm, other.norm
+    HAVING count(*) >= 3),
 {top("cosines", "similarity", 10, by="word", term="similar_word")}
 SELECT word, similar_word, place, similarity, n_shared_contexts FROM top
 """
+
+
+def _suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    channels = read_table(spark, data_dir, "channels")
+    return categories.suggest_categories(counted_messages(spark, data_dir), channels)

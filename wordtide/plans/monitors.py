@@ -106,7 +106,8 @@ def stream_word_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record with which each word's running total reached 1, 10, 100 and so on."""
     work = new_workspace(spark)
     events = alerts.milestones_table(work / "milestones")
-    replay = replay_table(spark, data_dir, "message_log", "log_offset", work / "replay")
+    columns = ["log_offset", "payload"]
+    replay = replay_table(spark, data_dir, "message_log", columns, work / "replay")
     texts = decode_messages(replay.stream())
     replay.run(alerts.word_milestones(texts, events, work / "checkpoint"))
     return events.read()
@@ -130,7 +131,8 @@ def stream_watched_words(spark: SparkSession, data_dir: str) -> DataFrame:
     raised = alerts.alerts_table(work / "alerts")
     watched = listed_words(read_table(spark, data_dir, "word_lists"), "watched")
     channels = read_table(spark, data_dir, "channels")
-    replay = replay_table(spark, data_dir, "chat_messages", "seq", work / "replay")
+    columns = ["seq", "message_id", "channel_id", "author", "content"]
+    replay = replay_table(spark, data_dir, "chat_messages", columns, work / "replay")
     messages = without_own(replay.stream())
     replay.run(alerts.watched_word_alerts(messages, watched, channels, raised, work / "checkpoint"))
     return raised.read()

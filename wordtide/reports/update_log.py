@@ -12,7 +12,7 @@ from wordtide.sources.scratch import materialize
 
 def field_census(records: DataFrame) -> DataFrame:
     """How many records carry each top-level field with each JSON type, and the first that does."""
-    typed = records.withColumn("fields", DEFAULT_FORMAT.field_types(F.col("payload")))
+    typed = records.withColumn("fields", DEFAULT_FORMAT.field_types)
     fields = typed.select("log_offset", F.inline_outer("fields").alias("field_name", "json_type"))
     return (
         fields.where(F.col("field_name").isNotNull())

@@ -49,7 +49,7 @@ class CountStore:
         All tables are written in one pass over the rows; each then switches over in one step.
         """
         require_schema(rows.schema, STORED_COUNTS, self.folder.path)
-        draft = self.folder.draft()
+        draft = self.folder.make_scratch("_draft") / "tables"
         # Hex digits make a valid folder name of any table name, the empty one included.
         label = F.concat(F.lit("x"), F.hex("table_name")).alias("table")
         rows.select(label, "word", "total").write.partitionBy("table").parquet(draft.path)

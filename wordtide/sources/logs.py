@@ -50,11 +50,11 @@ class FileLog:
 
     def end_offset(self) -> int | None:
         """The highest offset, or None for an empty log."""
-        segments = self._segments.all()
-        if not segments:
-            return _highest_offset(self.read()) if self.folder.names() else None
-        ends = (_highest_offset(self._segments.read([s], self.schema)) for s in reversed(segments))
-        return next((end for end in ends if end is not None), None)
+        for segment in reversed(self._segments.all()):
+            if (end := _highest_offset(self._segments.read([segment], self.schema))) is not None:
+                return end
+        # Files that something else wrote are in no known order.
+        return _highest_offset(self.read()) if self.folder.names() else None
 
     def position(self, start: Start) -> int | None:
         return self.end_offset() if _checked(start) == "latest" else None

@@ -34,7 +34,8 @@ def collector(
     def publish(deliveries: DataFrame, batch: Batch) -> None:
         message_log.append(encode_messages(deliveries.where(has_body)), batch.token)
         failures = deliveries.where(~has_body).withColumn("reason", F.lit("no_content"))
-        unsent_table.append(failures.select(*UNSENT.names), batch.token)
+        if not failures.isEmpty():
+            unsent_table.append(failures.select(*UNSENT.names), batch.token)
 
     def publish_first_deliveries(rows: DataFrame, batch: Batch) -> None:
         with computed_once(first_arrivals(rows, ["message_id"], "seq")) as deliveries:

@@ -34,8 +34,9 @@ def loader(
 
     def apply(parsed: DataFrame, batch: Batch) -> None:
         with computed_once(parsed):
-            rejects_table.append(rejected_updates(parsed), batch.token)
             newest = newest_updates(valid_updates(parsed))
             table.upsert(newest.withColumnRenamed("log_offset", REVISION), batch.token)
+            if not (rejected := rejected_updates(parsed)).isEmpty():
+                rejects_table.append(rejected, batch.token)
 
     return StreamJob(screen_updates(update_log.stream(), wire), apply, checkpoint)

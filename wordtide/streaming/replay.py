@@ -1,6 +1,7 @@
 """Backfilling jobs that need their input in order, from tables whose files are in no order."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +42,12 @@ class Replay:
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, order: str, folder: Folder
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], folder: Folder
 ) -> Replay:
-    """Replay a landed table in as many ranges as keep a micro-batch bounded, and at least two."""
+    """Replay some columns of a landed table in the order of the first.
+
+    There are as many ranges as keep a micro-batch bounded, and at least two.
+    """
     n_ranges = math.ceil(table_folder(spark, data_dir, name).n_bytes() / MAX_BATCH_BYTES)
-    return Replay(read_table(spark, data_dir, name), order, folder, max(n_ranges, 2))
+    rows = read_table(spark, data_dir, name).select(*columns)
+    return Replay(rows, columns[0], folder, max(n_ranges, 2))

@@ -30,6 +30,13 @@ def test_roots_are_found_in_chains_stars_and_random_trees(spark):
     assert rows_of(found) == [(node, *top) for node, top in expected.items()]
 
 
+def test_roots_are_found_when_a_task_holds_more_than_it_takes_in_at_once(spark):
+    chain = spark.range(1, 1000).selectExpr("id AS node", "id - 1 AS parent")
+    one_row_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}
+    with settings(spark, {**one_row_batches, "spark.sql.shuffle.partitions": "1"}):
+        assert rows_of(find_roots(chain)) == [(node, 0, node) for node in range(1, 1000)]
+
+
 def test_components_are_found_along_long_paths_and_around_hubs(spark):
     rng = random.Random(0)
     shuffled_path = rng.sample([f"p{n}" for n in range(300)], 300)

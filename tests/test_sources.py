@@ -54,14 +54,19 @@ def test_the_highest_revision_wins_in_any_order_and_after_compaction(spark, fold
     assert as_dict(table.read()) == {"red": 3}
 
 
-def test_upserts_are_folded_by_themselves_and_nothing_is_removed(spark, folder):
-    table = KeyedTable(folder, ["word"], max_parts=2)
-    table.upsert(counts(spark, {"red": 1, "blue": 1}))
-    table.upsert(counts(spark, {"red": 2}).withColumn(DELETED, F.lit(True)))
-    assert as_dict(table.read()) == {"blue": 1}
-    table.upsert(counts(spark, {"green": 3}))
-    assert as_dict(table.read()) == {"blue": 1, "green": 3}
-    assert [Path(path).is_dir() for path in table.superseded_paths()] == [True] * 3
+def test_upserts_and_deletions_survive_folding_and_nothing_is_removed(spark, folder, table):
+    expected = {}
+    for step in range(26):
+        changes = counts(spark, {f"w{step}": step, "hot": step, f"w{step - 9}": None})
+        table.upsert(changes.withColumn(DELETED, F.isnull("total")).coalesce(1), token=str(step))
+        expected |= {f"w{step}": step, "hot": step}
+        expected.pop(f"w{step - 9}", None)
+        assert len(table.segments.current()) < 10
+        if step % 8 == 1:
+            assert as_dict(table.read()) == expected
+    table.upsert(counts(spark, {"hot": -1}), token="3")
+    assert as_dict(CountStore(folder).read_family("words").drop("table_name")) == expected
+    assert sum(Path(path).is_dir() for path in table.superseded_paths()) > 20
 
 
 def test_a_failed_write_leaves_no_trace(spark, table):

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,16 @@ from pyspark import cloudpickle
 # Tasks get this module's code along with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCHES_PER_CHUNK = 200
+
 
 def climb_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow the ``(node, parent)`` rows of a range of nodes as far as they lead within the range.
+    """Follow sorted ``(node, parent)`` rows as far as they lead within a range of nodes.
 
     Yields ``(node, root, depth, arrived)``. A node has arrived if the end that it reached lies in
     the range, where a parent of that end would have been seen.
     """
-    for rows in _as_one_table(batches):
+    for rows in _in_chunks(batches):
         parent_row = pc.index_in(rows["parent"], rows["node"]).fill_null(-1).to_numpy()
         has_parent_row = parent_row >= 0
         top = np.where(has_parent_row, parent_row, np.arange(len(rows)))
@@ -33,7 +36,7 @@ def climb_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def attach_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn ``(a, b)`` links into ``(node, parent)``, the parent being the smallest reachable."""
-    for links in _as_one_table(batches):
+    for links in _in_chunks(batches):
         nodes = pa.chunked_array([*links["a"].chunks, *links["b"].chunks]).unique().sort()
         a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("a", "b"))
         smallest = np.arange(len(nodes))
@@ -46,7 +49,8 @@ def attach_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from attached.filter(smallest != np.arange(len(nodes))).to_batches()
 
 
-def _as_one_table(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
-    """A task's rows as one table, or no table if it has none."""
-    filled = [batch for batch in batches if batch.num_rows]
-    return [pa.Table.from_batches(filled)] if filled else []
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows, in their order, as tables that are small enough for memory."""
+    filled = (batch for batch in batches if batch.num_rows)
+    while chunk := list(islice(filled, _BATCHES_PER_CHUNK)):
+        yield pa.Table.from_batches(chunk)

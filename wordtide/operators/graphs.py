@@ -36,10 +36,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
     still under way and those that they point at.
     """
     node_type = parents.schema["node"].dataType.simpleString()
-    climbed = parents.repartitionByRange("node").mapInArrow(
-        climb_range, f"node {node_type}, root {node_type}, depth long, arrived boolean"
-    )
-    pointers = materialize(climbed)
+    schema = f"node {node_type}, root {node_type}, depth long, arrived boolean"
+    ranges = parents.repartitionByRange("node").sortWithinPartitions("node")
+    pointers = materialize(ranges.mapInArrow(climb_range, schema))
     arrivals = [pointers.where("arrived")]
     while not (under_way := pointers.where("NOT arrived")).isEmpty():
         targets = under_way.select(F.col("root").alias("node")).distinct()

@@ -4,15 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Spark's legacy timestamp encoding has no statistics, so filters on time could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def open_session(
     app_name: str = "wordtide", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the running session or start one; sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

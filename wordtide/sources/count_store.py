@@ -1,13 +1,12 @@
 """Named count tables under one root, and the families that a name prefix selects."""
 
-from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.sources.folder import Folder
-from wordtide.sources.keyed_table import KeyedTable
+from wordtide.sources.keyed_table import KeyedTable, newest_rows, stored_schema, without_deleted
 from wordtide.sources.landed import no_rows
 from wordtide.sources.schemas import COUNT_TABLE, STORED_COUNTS, require_schema
 
@@ -37,11 +36,13 @@ class CountStore:
 
         No other table is opened. A word that several tables hold comes once for each.
         """
-        members = [
-            self.table(name).read().select(F.lit(name).alias("table_name"), "word", "total")
-            for name in self.names(prefix)
-        ]
-        return reduce(DataFrame.union, members, no_rows(self.folder.spark, STORED_COUNTS))
+        tables = [self.table(name).segments for name in self.names(prefix)]
+        paths = [segments.paths(segments.current()) for segments in tables]
+        # Two scans serve any number of tables, and those that need no merge are not shuffled.
+        whole = self._scan([own[0] for own in paths if len(own) == 1])
+        upserted = self._scan([path for own in paths if len(own) > 1 for path in own])
+        rows = whole.unionByName(newest_rows(upserted, ["table_name", "word"]))
+        return without_deleted(rows).select(*STORED_COUNTS.names)
 
     def replace_tables(self, rows: DataFrame) -> list[str]:
         """Replace each table named in ``(table_name, word, total)`` rows and return the names.
@@ -67,3 +68,14 @@ class CountStore:
         written = self.replace_tables(rows)
         for name in set(self.names(prefix)).difference(written):
             self.table(name).replace(no_rows(self.folder.spark, COUNT_TABLE))
+
+    def _scan(self, segment_paths: list[str]) -> DataFrame:
+        """The stored rows of some segments, each with the name of its table."""
+        spark, schema = self.folder.spark, stored_schema(COUNT_TABLE)
+        if not segment_paths:
+            return no_rows(spark, stored_schema(STORED_COUNTS))
+        # In <table>/<segment>/<file> the name is escaped twice: by ``table`` and as part of a URI.
+        from_table_on = "substring_index(_metadata.file_path, '/', -3)"
+        name = f"url_decode(url_decode(substring_index({from_table_on}, '{_SUFFIX}/', 1)))"
+        rows = spark.read.schema(schema).parquet(*segment_paths)
+        return rows.selectExpr(f"{name} AS table_name", "*")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.sources.folder import Folder
 from wordtide.sources.schemas import FLAG, LONG, require_schema, schema_of
-from wordtide.sources.segments import BASE, PART, Segment, Segments
+from wordtide.sources.segments import Segment, Segments
 
 REVISION = "revision"
 DELETED = "deleted"
@@ -21,23 +21,15 @@ _SCHEMA_NOTE = "_schema.json"
 class KeyedTable:
     """A table with one row per key.
 
-    Without a declared ``schema`` the table takes that of the first rows written to it. Once more
-    than ``max_parts`` upserts have piled up they are folded into one base, so reads stay cheap.
+    Without a declared ``schema`` the table takes that of the first rows written to it.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        keys: Sequence[str],
-        schema: StructType | None = None,
-        max_parts: int = 30,
-    ):
+    def __init__(self, folder: Folder, keys: Sequence[str], schema: StructType | None = None):
         self.folder = folder
         self.keys = list(keys)
-        self.max_parts = max_parts
+        self.segments = Segments(folder)
         self._declared_schema = schema
         self._created_schema: StructType | None = None
-        self._segments = Segments(folder)
         self._revision_after: dict[Segment, int] = {}
 
     def exists(self) -> bool:
@@ -53,28 +45,20 @@ class KeyedTable:
             raise FileNotFoundError(f"no table at {self.folder}")
         return schema
 
-    def create(self, like: DataFrame | None = None) -> "KeyedTable":
+    def create(self, like: DataFrame | None = None) -> None:
         """Create the empty table unless it exists; an existing one keeps its schema and rows."""
         if not self.exists():
             takes_like = like is not None and self._declared_schema is None
             schema = like.schema if takes_like else self.schema
             self.folder.write_note(_SCHEMA_NOTE, schema.jsonValue())
-        return self
 
     def read(self, with_revision: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not change the result.
 
         Filters on key columns are applied before the merge, in the Parquet scan.
         """
-        segments = self._segments.current()
-        if [segment.kind for segment in segments] == [BASE] and not with_revision:
-            return self._segments.read(segments, self.schema)
-        rows = self._stored(segments)
-        if len(segments) > 1:
-            values = rows.drop(*self.keys).columns
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(v, REVISION).alias(v) for v in values))
-        present = rows.where(f"{DELETED} IS NOT TRUE").select(*self.schema.names, REVISION)
-        return present if with_revision else present.drop(REVISION)
+        rows = without_deleted(self._merged(self.segments.current()))
+        return rows.select(*self.schema.names, *([REVISION] if with_revision else []))
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert rows or wholly replace those with the same key. ``rows`` has each key once.
@@ -85,32 +69,30 @@ class KeyedTable:
         """
         self._admit(rows.drop(REVISION, DELETED))
         if REVISION in rows.columns:
-            self._segments.write(rows, PART, token)
+            self.segments.write(rows.withColumn(REVISION, F.col(REVISION).cast(LONG)), token)
         else:
             revision = max(self.last_revision() + 1, 0)
-            stamped = rows.withColumn(REVISION, F.lit(revision).cast(LONG))
-            self._segments.write(stamped, PART, token)
-            self._note_revision(revision)
-        if len(self._segments.current()) > self.max_parts:
-            self.compact()
+            self.segments.write(rows.withColumn(REVISION, F.lit(revision).cast(LONG)), token)
+            self._revision_after = {self.segments.all()[-1]: revision}
+        self.segments.fold_if_due(self._folded)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows``, which has each key once, the whole content of the table, in one step."""
         self._admit(rows)
-        self._segments.write(rows, BASE, token)
+        self.segments.write(rows, token, first=0)
 
     def adopt(self, draft: Folder) -> None:
         """Like ``replace``, for rows that already lie in a folder on the same file system."""
         self.create()
-        self._segments.adopt(draft, BASE)
+        self.segments.adopt(draft, first=0)
 
     def compact(self) -> None:
-        """Fold all upserts into one base without changing what the table holds."""
-        self._segments.write(self.read(with_revision=True), BASE)
+        """Fold all segments into one, so that reads need no merge until the next upsert."""
+        self.segments.write(self.read(with_revision=True), first=0)
 
     def last_revision(self) -> int:
         """A revision that no stored row exceeds and that the next plain upsert will."""
-        segments = self._segments.current()
+        segments = self.segments.current()
         if not segments:
             return BASE_REVISION
         if segments[-1] not in self._revision_after:
@@ -119,17 +101,43 @@ class KeyedTable:
         return self._revision_after[segments[-1]]
 
     def superseded_paths(self) -> list[str]:
-        """The folders that new reads no longer use, for a retention job to expire."""
-        current = set(self._segments.current())
-        return [f"{self.folder}/{s.name}" for s in self._segments.all() if s not in current]
+        """The folders that new reads no longer use, for a retention job to expire.
 
-    def _admit(self, rows: DataFrame) -> None:
-        require_schema(rows.schema, self.create(like=rows).schema, self.folder.path)
+        The newest of them is held back, as a restarted job may still look for its token.
+        """
+        segments, current = self.segments.all(), self.segments.current()
+        return self.segments.paths([s for s in segments if s not in current][:-1])
 
-    def _note_revision(self, revision: int) -> None:
-        self._revision_after = {self._segments.all()[-1]: revision}
+    def _admit(self, rows: DataFrame) -> None:
+        self.create(like=rows)
+        require_schema(rows.schema, self.schema, self.folder.path)
 
     def _stored(self, segments: list[Segment]) -> DataFrame:
-        bookkeeping = schema_of(**{REVISION: LONG, DELETED: FLAG})
-        rows = self._segments.read(segments, StructType([*self.schema, *bookkeeping]))
+        rows = self.segments.read(segments, stored_schema(self.schema))
         return rows.fillna({REVISION: BASE_REVISION})
+
+    def _merged(self, segments: list[Segment]) -> DataFrame:
+        rows = self._stored(segments)
+        return newest_rows(rows, self.keys) if len(segments) > 1 else rows
+
+    def _folded(self, segments: list[Segment]) -> DataFrame:
+        """Deletions are kept for as long as there are older segments that they apply to."""
+        rows = self._merged(segments)
+        return without_deleted(rows) if segments[0].first == 0 else rows
+
+
+def stored_schema(schema: StructType) -> StructType:
+    """The columns of a table's files; those that a file lacks are read as null."""
+    return StructType([*schema, *schema_of(**{REVISION: LONG, DELETED: FLAG})])
+
+
+def newest_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the stored rows of each key, the one with the highest revision."""
+    revision = F.coalesce(REVISION, F.lit(BASE_REVISION))
+    values = stored.drop(*keys).columns
+    return stored.groupBy(*keys).agg(*(F.max_by(name, revision).alias(name) for name in values))
+
+
+def without_deleted(rows: DataFrame) -> DataFrame:
+    """Drop the rows that only record a deletion."""
+    return rows.where(f"{DELETED} IS NOT TRUE")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from wordtide.sources.folder import Folder
 from wordtide.sources.landed import MAX_BATCH_BYTES, read_parquet, stream_parquet, table_folder
 from wordtide.sources.schemas import LANDED_TABLES
-from wordtide.sources.segments import PART, Segments
+from wordtide.sources.segments import Segments
 
 Start = Literal["earliest", "latest"]
 
@@ -70,7 +70,7 @@ class FileLog:
         if "log_offset" not in records.columns:
             end = self.end_offset()
             records = records.withColumn("log_offset", _offsets_from(0 if end is None else end + 1))
-        self._segments.write(records.select(*self.schema.names), PART, token)
+        self._segments.write(records.select(*self.schema.names), token)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ with atomic renames.
 
 import re
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,21 +18,24 @@ from wordtide.sources.folder import Folder
 from wordtide.sources.landed import no_rows
 from wordtide.sources.schemas import require_schema
 
-BASE = "base"
-PART = "part"
-_SEGMENT_NAME = re.compile(rf"(\d{{12}})-({BASE}|{PART})-(.+)")
+_SEGMENT_NAME = re.compile(r"(\d{12})-from(\d+)-(.+)")
+_FOLD_WIDTH = 8
 
 
 class Segment(NamedTuple):
-    """A ``part`` adds to the segments before it; a ``base`` takes the place of them all."""
+    """A write's files. They take the place of the earlier segments from number ``first`` on."""
 
     number: int
-    kind: str
+    first: int
     token: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.token}"
+        return f"{self.number:012d}-from{self.first}-{self.token}"
+
+    @property
+    def n_writes(self) -> int:
+        return self.number - self.first + 1
 
 
 class Segments:
@@ -43,39 +47,56 @@ class Segments:
     def all(self) -> list[Segment]:
         """Every segment, oldest first."""
         matches = filter(None, map(_SEGMENT_NAME.fullmatch, self.folder.names()))
-        return [Segment(int(match[1]), match[2], match[3]) for match in matches]
+        return [Segment(int(match[1]), int(match[2]), match[3]) for match in matches]
 
     def current(self) -> list[Segment]:
-        """The newest base and the parts after it."""
-        segments = self.all()
-        start = max((i for i, segment in enumerate(segments) if segment.kind == BASE), default=0)
-        return segments[start:]
+        """The segments whose place no later one has taken, oldest first."""
+        kept: list[Segment] = []
+        for segment in reversed(self.all()):
+            if not kept or segment.number < kept[-1].first:
+                kept.append(segment)
+        return kept[::-1]
+
+    def paths(self, segments: list[Segment]) -> list[str]:
+        return [f"{self.folder}/{segment.name}" for segment in segments]
 
     def read(self, segments: list[Segment], schema: StructType) -> DataFrame:
         """The rows of some segments. Later writes do not change what the result holds."""
         if not segments:
             return no_rows(self.folder.spark, schema)
-        paths = [f"{self.folder}/{segment.name}" for segment in segments]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        return self.folder.spark.read.schema(schema).parquet(*self.paths(segments))
 
-    def write(self, rows: DataFrame, kind: str = PART, token: str | None = None) -> None:
-        """Add rows as a new segment, unless a segment was already written with this token."""
-        if any(segment.token == token for segment in self.all()):
+    def write(self, rows: DataFrame, token: str | None = None, first: int | None = None) -> None:
+        """Add rows as a new segment, unless a segment was already written with this token.
+
+        With ``first``, the rows take the place of all segments from that number on.
+        """
+        if token is not None and any(segment.token == token for segment in self.all()):
             # A stateful stream saves a batch's state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
         draft = self.folder.draft()
         rows.write.parquet(draft.path)
-        self.adopt(draft, kind, token)
+        self.adopt(draft, token, first)
 
-    def adopt(self, draft: Folder, kind: str = PART, token: str | None = None) -> None:
+    def adopt(self, draft: Folder, token: str | None = None, first: int | None = None) -> None:
         """Turn a finished folder of Parquet files into the next segment."""
         number = max((segment.number for segment in self.all()), default=-1) + 1
-        draft.move_to(self.folder / Segment(number, kind, token or uuid.uuid4().hex).name)
+        segment = Segment(number, number if first is None else first, token or uuid.uuid4().hex)
+        draft.move_to(self.folder / segment.name)
+
+    def fold_if_due(self, merge: Callable[[list[Segment]], DataFrame]) -> None:
+        """Replace the newest few segments by their merger once they weigh as much as their oldest.
+
+        So after n writes about log n segments are current, and no row was rewritten more often.
+        """
+        newest = self.current()[-_FOLD_WIDTH:]
+        if len(newest) == _FOLD_WIDTH and newest[0].n_writes <= sum(s.n_writes for s in newest[1:]):
+            self.write(merge(newest), first=newest[0].first)
 
 
 class AppendTable:
-    """An append-only table in which a retried write lands once."""
+    """An append-only table in which a retried write lands once. Any Parquet reader can read it."""
 
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
@@ -84,7 +105,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         require_schema(rows.schema, self.schema, self.folder.path)
-        self._segments.write(rows, PART, token)
+        self._segments.write(rows, token)
 
     def read(self) -> DataFrame:
         return self._segments.read(self._segments.all(), self.schema)

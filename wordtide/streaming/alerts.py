@@ -13,6 +13,7 @@ from wordtide.sources.folder import Folder
 from wordtide.sources.schemas import LONG, TEXT, schema_of
 from wordtide.sources.segments import AppendTable
 from wordtide.streaming.job import Batch, StreamJob, computed_once
+from wordtide.streaming.tallies import first_arrivals, with_tallies
 
 _POWERS_OF_TEN = [10**exponent for exponent in range(19)]
 
@@ -34,20 +35,23 @@ def watched_word_alerts(
 ) -> StreamJob:
     """Append one alert per message and ``watched`` word, from the first delivery that has the word.
 
-    The alert log is its own memory: a batch is checked against the part of it that lies at or above
-    the batch's lowest ``message_id``.
+    The state is one number per alert.
     """
+    keys = ["message_id", "word"]
 
     def raise_new(rows: DataFrame, batch: Batch) -> None:
-        with computed_once(_first_hits(rows, watched)) as hits:
-            lowest_id = hits.agg(F.min("message_id")).first()[0]
-            raised = alerts.read().where(F.col("message_id") >= F.lit(lowest_id))
-            new = hits.join(raised, ["message_id", "word"], "left_anti")
-            located = new.join(channels.select("channel_id", "server_id"), "channel_id", "left")
-            alerts.append(located.select(*alerts.schema.names), batch.token)
-
-    deliveries = messages.select("seq", "message_id", "channel_id", "content")
-    return StreamJob(deliveries, raise_new, checkpoint)
+        servers = channels.select("channel_id", "server_id")
+        located = first_arrivals(rows, keys, "seq").join(servers, "channel_id", "left")
+        alerts.append(located.select(*alerts.schema.names), batch.token)
+
+    n_hits = F.size("words") - F.size(F.array_remove("words", F.col("word")))
+    hits = (
+        messages.withColumn("words", split_words("content"))
+        .withColumn("word", F.explode(F.array_distinct("words")))
+        .join(watched, "word", "left_semi")
+        .select(*keys, "seq", n_hits.cast(LONG).alias("n_hits"), "channel_id")
+    )
+    return StreamJob(with_tallies(hits, keys), raise_new, checkpoint)
 
 
 def milestones_table(folder: Folder) -> AppendTable:
@@ -73,25 +77,6 @@ def word_milestones(texts: DataFrame, events: AppendTable, checkpoint: Folder) -
     return StreamJob(both, raise_new, checkpoint)
 
 
-def _first_hits(deliveries: DataFrame, watched: DataFrame) -> DataFrame:
-    """Per message and watched word, its lowest ``seq`` with the word and its occurrences there."""
-    words = deliveries.select(
-        "seq",
-        "message_id",
-        "channel_id",
-        F.posexplode(split_words("content")).alias("position", "word"),
-    )
-    # Counting positions rather than rows takes a delivery that was landed twice only once.
-    per_delivery = (
-        words.join(watched, "word", "left_semi")
-        .groupBy("message_id", "word", "seq", "channel_id")
-        .agg(F.count_distinct("position").alias("n_hits"))
-    )
-    return per_delivery.groupBy("message_id", "word").agg(
-        *(F.min_by(name, "seq").alias(name) for name in ("seq", "n_hits", "channel_id"))
-    )
-
-
 def _milestones_passed(records: DataFrame, totals: DataFrame) -> DataFrame:
     """Locate the milestones in a batch, given each word's total at the end of it.
 

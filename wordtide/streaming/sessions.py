@@ -18,7 +18,7 @@ from wordtide.operators.spans import span_changes, span_pieces
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import DELETED, KeyedTable
 from wordtide.sources.schemas import INSTANT, LONG, TEXT, schema_of
-from wordtide.sources.segments import AppendTable
+from wordtide.sources.segments import Segment, Segments
 from wordtide.streaming.job import Batch, StreamJob, computed_once
 
 _PERIOD_COUNTS = schema_of(channel_id=LONG, period=LONG, word=TEXT, total=LONG)
@@ -76,18 +76,24 @@ def channel_sessions(
     Word counts per channel and period are kept beside the table, and from them the leading word is
     found anew for just the sessions that a batch touches.
     """
-    period_counts = AppendTable(table.folder / "_period-counts", _PERIOD_COUNTS)
+    period_counts = Segments(table.folder / "_period-counts")
     period = period_number("sent_at", gap).alias("period")
     amounts = {"n_rows": F.lit(1), "n_occurrences": word_count("content")}
 
+    def added_up(segments: list[Segment]) -> DataFrame:
+        counts = period_counts.read(segments, _PERIOD_COUNTS)
+        return counts.groupBy("channel_id", "period", "word").agg(F.sum("total").alias("total"))
+
     def merge(rows: DataFrame, batch: Batch) -> None:
-        period_counts.append(count_words(rows, "channel_id", period), batch.token)
+        period_counts.write(count_words(rows, "channel_id", period), batch.token)
+        period_counts.fold_if_due(added_up)
+        counts = period_counts.read(period_counts.current(), _PERIOD_COUNTS)
         stored = table.read().drop("top_word")
         with (
             computed_once(span_pieces(rows, ["channel_id"], "sent_at", gap, amounts)) as pieces,
             computed_once(_changes(stored, pieces, ["channel_id"], gap)) as changes,
         ):
-            leaders = _leading_words(changes.where(~F.col(DELETED)), period_counts.read(), gap)
+            leaders = _leading_words(changes.where(~F.col(DELETED)), counts, gap)
             table.upsert(changes.join(leaders, table.keys, "left"), batch.token)
 
     return StreamJob(messages.select("channel_id", "sent_at", "content"), merge, checkpoint)
@@ -97,7 +103,7 @@ def _changes(
     stored: DataFrame, pieces: DataFrame, keys: Sequence[str], gap: timedelta
 ) -> DataFrame:
     within_reach = stored.where(F.col("last_at") >= shifted(_earliest(pieces), -gap))
-    return span_changes(within_reach, pieces, keys, gap)
+    return span_changes(within_reach.join(pieces, list(keys), "left_semi"), pieces, keys, gap)
 
 
 def _leading_words(sessions: DataFrame, period_counts: DataFrame, gap: timedelta) -> DataFrame:

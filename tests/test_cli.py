@@ -96,6 +96,17 @@ def test_the_other_streams_write_their_output(spark, run, awkward_dir, tmp_path,
     assert not spark.read.parquet(f"{tmp_path}/output", recursiveFileLookup=True).isEmpty()
 
 
+def test_a_table_is_compacted_and_exported_by_its_folder(spark, run, landed, tmp_path, capsys):
+    run("rebuild --messages ~/chat --store ~/store --own-account me")
+    run("rebuild --messages ~/chat --store ~/store")
+    run("compact-table --folder ~/store/words.table")
+    run("export-table --folder ~/store/words.table --output ~/plain")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plain")) == [("blue", 4), ("red", 2)]
+    assert main(["list-superseded", "--folder", f"{tmp_path}/store/words.table"]) == 0
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert rows_of(spark.read.parquet(listed)) == [("blue", 1), ("red", 3)]
+
+
 def test_a_named_query_is_written_to_a_new_folder_only(spark, run, awkward_dir, tmp_path):
     line = f"query --name chat_top_words --data-dir {awkward_dir} --output ~/result"
     run(line)

@@ -85,6 +85,13 @@ def test_alerts_are_raised_once_over_many_batches(spark, awkward_dir, folder, ch
     assert_matches_sql(raised.read(), monitors.STREAM_WATCHED_WORDS_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("max_listed", [1, 2])
+def test_short_and_long_watch_lists_find_the_same_hits(spark, max_listed):
+    messages = chat(spark, {"seq": 7, "content": "red Red red blue,"}, {"seq": 8, "content": None})
+    watched = frame(spark, "word string", [("red",), ("blue",)])
+    assert rows_of(alerts.watched_hits(messages, watched, max_listed)) == [(7, "red", 7, 2, 1)]
+
+
 def test_a_roomy_summary_stays_exact_over_many_batches(spark, awkward_dir, folder, log_replay):
     table = summaries.summary_table(folder / "summary")
     job = summaries.frequent_words(decode_messages(log_replay.stream()), table, folder / "state")

@@ -12,6 +12,7 @@ from tests.helpers import (
     as_dict,
     assert_matches_sql,
     counts,
+    executed_plan,
     frame,
     rows_of,
     settings,
@@ -20,7 +21,7 @@ from tests.helpers import (
 from wordtide.operators.counting import count_neighbours, count_phrases, count_words
 from wordtide.operators.ordered import SLICE, with_previous, with_slice, with_sums_from_top
 from wordtide.operators.ranking import leader, top_terms, top_terms_per_step, word_cloud
-from wordtide.operators.skew import HotKeys
+from wordtide.operators.skew import lookup_join
 from wordtide.plans.clouds import CLOUD_WORD_COMPANIONS_SQL
 from wordtide.plans.inputs import counted_messages
 from wordtide.reports.drill_down import word_companions
@@ -107,14 +108,17 @@ def test_previous_rows_and_sums_carry_across_slices(spark, skewed_rows, n_slices
     }
 
 
-def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(spark):
-    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 'hot', string(id % 999)) AS word")
-    totals = rows.groupBy("word").count()
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_too_large_to_broadcast_keeps_every_row_and_spreads_the_hot_key(spark, how):
+    numbers = spark.range(30_000, numPartitions=32)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 'hot', string(id % 999)) AS word")
+    table = rows.groupBy("word").count().where("word NOT LIKE '1%'")
     with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
-        joined = HotKeys.of(totals, "word", "count").join(rows, totals, "word", spread_by="id")
-        found = rows_of(joined.select("id", "count", F.spark_partition_id()))
-    assert [row[:2] for row in found] == rows_of(rows.join(totals, "word").select("id", "count"))
-    assert max(Counter(task for _, _, task in found).values()) < 30_000 / 10
+        joined = lookup_join(rows, table, ["word"], spread_by="word", how=how)
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+        assert "Broadcast" not in executed_plan(joined)
+    assert [row[:-1] for row in found] == rows_of(rows.join(table, "word", how))
+    assert max(Counter(row[-1] for row in found).values()) < 30_000 / 10
 
 
 @pytest.mark.parametrize("n_likely", [0, 100])

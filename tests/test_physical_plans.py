@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from tests.helpers import AS_IF_LARGE, executed_plan, settings
-from wordtide.operators.counting import count_words
+from tests.helpers import executed_plan
 from wordtide.plans import clouds, count_tables, dashboards, ingest, relations, trends, updates
 from wordtide.plans.catalog import named_queries
 
@@ -64,19 +63,3 @@ def test_page_rank_shuffles_the_edges_once_per_pass(spark, awkward_dir):
 def test_no_cross_join_and_no_python(spark, awkward_dir, name):
     plan = executed_plan(named_queries()[name](spark, awkward_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
-
-
-def test_a_hot_channel_is_split_when_channels_are_too_many_to_broadcast(spark):
-    # Made-up messages, half of them in one channel.
-    messages = spark.range(0, 40_000, 1, 16).selectExpr(
-        "IF(id % 2 = 0, 0, id) AS channel_id", "sha1(string(id)) AS content"
-    )
-    channels = spark.range(40_000).selectExpr("id * 1 AS channel_id", "id % 7 AS server_id")
-    small_tasks = {
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, AS_IF_LARGE | small_tasks):
-        plan = executed_plan(count_words(messages.join(channels, "channel_id"), "server_id"))
-    assert "skew=true" in plan

@@ -66,7 +66,7 @@ def test_upserts_and_deletions_survive_folding_and_nothing_is_removed(spark, fol
             assert as_dict(table.read()) == expected
     table.upsert(counts(spark, {"hot": -1}), token="3")
     assert as_dict(CountStore(folder).read_family("words").drop("table_name")) == expected
-    assert sum(Path(path).is_dir() for path in table.superseded_paths()) > 20
+    assert len(table.segments.superseded()) > 20
 
 
 def test_a_failed_write_leaves_no_trace(spark, table):

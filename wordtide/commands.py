@@ -21,8 +21,10 @@ from wordtide.sources import schemas
 from wordtide.sources.chat_export import land_export
 from wordtide.sources.count_store import MAIN_TABLE, CountStore
 from wordtide.sources.folder import Folder
-from wordtide.sources.landed import read_parquet, stream_parquet
+from wordtide.sources.keyed_table import KeyedTable
+from wordtide.sources.landed import MAX_BATCH_BYTES, read_parquet, stream_parquet
 from wordtide.sources.logs import FileLog, Start, open_log
+from wordtide.sources.segments import Segments
 from wordtide.streaming import alerts, sessions, summaries, windows
 from wordtide.streaming.collector import collector
 from wordtide.streaming.counter import counter, table_counter
@@ -60,7 +62,7 @@ def collect(
 ) -> None:
     """Stream the bodies of chat messages to a message log."""
     job = collector(
-        _stream_chat(spark, messages),
+        _stream_chat(spark, messages, in_order=each_message_once),
         open_log(spark, message_log, schemas.MESSAGE_LOG),
         Folder(spark, unsent),
         Folder(spark, checkpoint),
@@ -180,7 +182,7 @@ def watch_words(
 ) -> None:
     """Append an alert for every chat message that uses a word of the list 'watched'."""
     job = alerts.watched_word_alerts(
-        without_own(_stream_chat(spark, messages), own_account),
+        without_own(_stream_chat(spark, messages, in_order=True), own_account),
         listed_words(read_parquet(Folder(spark, word_lists), schemas.WORD_LISTS), "watched"),
         read_parquet(Folder(spark, channels), schemas.CHANNELS),
         alerts.alerts_table(Folder(spark, output)),
@@ -273,9 +275,20 @@ def compact_log(spark: SparkSession, update_log: str, output: str) -> None:
     maintenance.compact_log(records, FileLog(Folder(spark, output), schemas.UPDATE_LOG))
 
 
-def list_superseded(spark: SparkSession, store: str, table: str = MAIN_TABLE) -> None:
-    """Print the folders of a count table that new reads no longer use."""
-    for path in _store(spark, store).table(table).superseded_paths():
+def export_table(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the current rows of a count table or a monitor's table to a new Parquet folder."""
+    KeyedTable.open(Folder(spark, folder)).read().write.parquet(output)
+
+
+def compact_table(spark: SparkSession, folder: str) -> None:
+    """Fold a table's upserts into one segment. Its writer must be stopped meanwhile."""
+    KeyedTable.open(Folder(spark, folder)).compact()
+
+
+def list_superseded(spark: SparkSession, folder: str) -> None:
+    """Print the sub-folders of a table that new reads no longer use."""
+    segments = Segments(Folder(spark, folder))
+    for path in segments.paths(segments.superseded()):
         print(path)
 
 
@@ -310,6 +323,8 @@ COMMANDS = (
     recover,
     republish,
     compact_log,
+    export_table,
+    compact_table,
     list_superseded,
     query,
 )
@@ -323,8 +338,10 @@ def _read_chat(spark: SparkSession, path: str, own_account: str) -> DataFrame:
     return without_own(read_parquet(Folder(spark, path), schemas.CHAT_MESSAGES), own_account)
 
 
-def _stream_chat(spark: SparkSession, path: str) -> DataFrame:
-    return stream_parquet(Folder(spark, path), schemas.CHAT_MESSAGES)
+def _stream_chat(spark: SparkSession, path: str, in_order: bool = False) -> DataFrame:
+    """Stream a message table. Cutting batches by size could put a later row in an earlier batch."""
+    max_batch_bytes = None if in_order else MAX_BATCH_BYTES
+    return stream_parquet(Folder(spark, path), schemas.CHAT_MESSAGES, max_batch_bytes)
 
 
 def _run(job: StreamJob, drain: bool) -> None:

@@ -6,7 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.ranking import CLOUD_SIZE, word_cloud
+from wordtide.operators.ranking import CLOUD_SIZE, top_terms, with_weights, word_cloud
+from wordtide.operators.skew import lookup_join
 from wordtide.reports.count_tables import family, term_metrics
 from wordtide.sources.count_store import MAIN_TABLE, CountStore
 from wordtide.sources.keyed_table import KeyedTable
@@ -120,13 +121,16 @@ def draw_clouds(definitions: DataFrame, stored: DataFrame) -> DataFrame:
     metric = F.coalesce(
         *(F.when(F.col("metric_name") == key, F.col(column)) for key, column in METRICS.items())
     )
+    members = lookup_join(stored, memberships, ["table_name"], spread_by="word")
+    metrics = term_metrics(members, "table_prefix")
     scored = (
-        term_metrics(stored.join(memberships, "table_name"), "table_prefix")
-        .join(definitions, "table_prefix")
+        lookup_join(metrics, definitions, ["table_prefix"], spread_by="word")
         .select("cloud_name", "top_n", "word", metric.alias("metric"))
         .where(F.col("metric").isNotNull())
     )
-    return word_cloud(scored, "metric", F.col("top_n"), by=["cloud_name"])
+    largest = definitions.agg(F.max("top_n")).first()[0] or 1
+    top = top_terms(scored, "metric", largest, by=["cloud_name"]).where("place <= top_n")
+    return with_weights(top, "metric", by=["cloud_name"]).select("cloud_name", *CLOUD.names)
 
 
 def set_up_when_ready(

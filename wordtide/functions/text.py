@@ -1,8 +1,13 @@
 """What a word is, and how text travels as bytes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordtide.functions.literals import sql_list
+
+# The longest term that a cloud shows, and the length of a message preview, in code points.
 MAX_TERM_CHARS = 256
 PREVIEW_CHARS = 20
 
@@ -16,6 +21,11 @@ def split_words(text: Column | str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def only_words(words: str, kept: Iterable[str]) -> Column:
+    """An array column without the words that are not in a short list."""
+    return F.expr(f"filter({words}, word -> word IN ({sql_list(kept)}))")
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words in a text; null text has none."""
     return F.coalesce(F.array_size(split_words(text)), F.lit(0)).cast("long")

@@ -16,6 +16,7 @@ OK = "ok"
 class UpdateFormat:
     """Encodes and decodes updates such as ``{"palavra":"red","count":3}``."""
 
+    # The names of the two JSON fields.
     word_field: str = "palavra"
     total_field: str = "count"
 

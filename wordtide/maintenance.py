@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_words, explode_words
+from wordtide.operators.skew import lookup_join
 from wordtide.operators.updates import (
     REJECTED_UPDATES,
     encode_updates,
@@ -37,7 +38,8 @@ def rebuild_category_tables(
 
     Messages of channels that are unknown or have no category count as ``unfiled``.
     """
-    filed = messages.join(channels.select("channel_id", "category"), "channel_id", "left")
+    categories = channels.select("channel_id", "category")
+    filed = lookup_join(messages, categories, ["channel_id"], spread_by="content", how="left")
     table_name = F.concat(F.lit(prefix), F.coalesce("category", F.lit(UNFILED)))
     store.replace_family(prefix, count_words(filed, table_name.alias("table_name")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import leader
-from wordtide.operators.skew import HotKeys
+from wordtide.operators.skew import lookup_join
 from wordtide.sources.scratch import materialize
 
 _SMOOTHING = 10.0
@@ -27,22 +27,21 @@ def channel_features(messages: DataFrame) -> DataFrame:
 def train(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn ``(word, category, evidence)`` from the channels in ``(channel_id, category)`` rows."""
     uses = materialize(
-        features.join(labels, "channel_id")
+        lookup_join(features, labels, ["channel_id"], spread_by="word")
         .groupBy("word", "category")
         .agg(F.sum("use").alias("use"))
     )
     sizes = materialize(uses.groupBy("category").agg(F.sum("use").alias("size")))
     share = F.col("size") / sizes.agg(F.sum("size")).scalar()
     evidence = F.log1p(F.col("use") / (share * _SMOOTHING * _FIXED_POINT))
-    weighed = uses.join(sizes, "category")
-    return weighed.select("word", "category", _fixed(evidence).alias("evidence"), "use")
+    weighed = lookup_join(uses, sizes, ["category"], spread_by="word")
+    return materialize(weighed.select("word", "category", _fixed(evidence).alias("evidence")))
 
 
 def predict(features: DataFrame, model: DataFrame) -> DataFrame:
     """``(channel_id, predicted)`` for each channel that has a word known to the model."""
-    hot = HotKeys.of(model.groupBy("word").agg(F.sum("use").alias("use")), "word", "use")
     return (
-        hot.join(features, model.drop("use"), "word", spread_by="channel_id")
+        lookup_join(features, model, ["word"], spread_by="channel_id")
         .groupBy("channel_id", "category")
         .agg(F.sum(F.col("use") * F.col("evidence")).alias("score"))
         .groupBy("channel_id")

@@ -13,7 +13,7 @@ from wordtide.functions.literals import sql_list
 from wordtide.operators.counting import count_neighbours
 from wordtide.operators.graphs import both_directions
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms
-from wordtide.operators.skew import HotKeys
+from wordtide.operators.skew import lookup_join
 from wordtide.reports.clouds import top_words
 from wordtide.sources.scratch import materialize
 
@@ -30,11 +30,10 @@ def word_vectors(texts: DataFrame, min_meetings: int = 2) -> DataFrame:
     links = materialize(count_neighbours(texts))
     edges = both_directions(links).toDF("word", "context", "strength")
     margins = materialize(edges.groupBy("word").agg(F.sum("strength").alias("word_strength")))
-    hot = HotKeys.of(margins, "word", "word_strength")
     pairs = edges.where(F.col("strength") >= min_meetings)
-    pairs = hot.join(pairs, margins, "word", spread_by="context")
+    pairs = lookup_join(pairs, margins, ["word"], spread_by="context")
     contexts = margins.toDF("context", "context_strength")
-    pairs = hot.join(pairs, contexts, "context", spread_by="word")
+    pairs = lookup_join(pairs, contexts, ["context"], spread_by="word")
     all_strength = margins.agg(F.sum("word_strength")).scalar()
     by_chance = F.col("word_strength") / all_strength * F.col("context_strength")
     affinity = F.floor(F.log(F.col("strength") / by_chance) * _FIXED_POINT + 0.5)
@@ -53,15 +52,11 @@ def nearest_words(
         .agg(F.expr("sqrt(sum(affinity * affinity)) AS length"), F.count("*").alias("n_contexts"))
         .where(F.col("n_contexts") >= min_contexts)
     )
-    # Affinity is symmetric, so a word's number of contexts is also its number of rows as a context.
-    hot = HotKeys.of(lengths, "word", "n_contexts")
-    measured = hot.join(vectors, lengths, "word", spread_by="context").select(
-        "word", "context", "affinity", "length"
-    )
-    wanted = measured.where(f"word IN ({sql_list(words)})")
+    measured = lookup_join(vectors, lengths.drop("n_contexts"), ["word"], spread_by="context")
+    wanted = materialize(measured.where(f"word IN ({sql_list(words)})"))
     others = measured.toDF("similar_word", "context", "other_affinity", "other_length")
     cosines = (
-        hot.join(others, wanted, "context", spread_by="similar_word")
+        lookup_join(others, wanted, ["context"], spread_by="similar_word")
         .where("word <> similar_word")
         .groupBy("word", "similar_word")
         .agg(

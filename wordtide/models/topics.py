@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, with_weights
+from wordtide.operators.skew import lookup_join
 from wordtide.sources.scratch import materialize
 
 N_TOPICS = 8
@@ -63,7 +64,7 @@ def topic_clouds(
     """
     counts = materialize(count_words(messages, "channel_id"))
     uses = materialize(
-        counts.join(channel_topics(counts, n_topics), "channel_id")
+        lookup_join(counts, channel_topics(counts, n_topics), ["channel_id"], spread_by="word")
         .groupBy("topic", "word")
         .agg(F.count("*").alias("n_channels"), F.sum("total").alias("total"))
     )

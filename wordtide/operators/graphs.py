@@ -1,23 +1,26 @@
 """Graph algorithms as joins. Links are ``(a, b)`` rows, each undirected link once, ``a < b``.
 
-Every pass is written to the shared folder. That keeps plans short, lets a job go on after losing
-executors, and leaves plain shuffle joins whose skewed partitions adaptive execution can split, as
-it must when one tree or component holds much of the graph.
+Every pass is written to the shared folder, which keeps plans short and lets a job go on after
+losing executors. One tree, component or hub may hold much of the graph.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.graph_shortcuts import attach_locally, climb_range
-from wordtide.operators.skew import HotKeys, every_salt, one_salt
+from wordtide.operators.skew import every_salt, lookup_join, one_salt, salts_needed
 from wordtide.sources.scratch import materialize
 
-_JUMPS_PER_PASS = 3
 _ITERATIONS_PER_PASS = 5
 
 
+def link_between(one: str, other: str) -> list[Column]:
+    """The columns ``a`` and ``b`` of the link between the nodes in two columns."""
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link as two ``(node, neighbour)`` rows; other columns are kept."""
     ends = F.array(
@@ -32,7 +35,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
     Nodes are first sorted into ranges and followed within each, which settles nearly all whose
     parents are near. Each of the others then repeatedly takes over the pointer of the ancestor
-    that it points at, so the ranges crossed grow fourfold per pass. A pass works only on the nodes
+    that it points at, so the ranges crossed double with every pass. A pass works only on the nodes
     still under way and those that they point at.
     """
     node_type = parents.schema["node"].dataType.simpleString()
@@ -43,9 +46,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     while not (under_way := pointers.where("NOT arrived")).isEmpty():
         targets = under_way.select(F.col("root").alias("node")).distinct()
         signposts = pointers.where("arrived").join(targets, "node", "left_semi")
-        for _ in range(_JUMPS_PER_PASS):
-            under_way = _jump(under_way, pointers)
-        moved = under_way.withColumn("moved", F.lit(True))
+        moved = _jump(under_way, pointers).withColumn("moved", F.lit(True))
         written = materialize(moved.unionByName(signposts, allowMissingColumns=True))
         arrivals.append(written.where("moved AND arrived").drop("moved"))
         pointers = written.drop("moved")
@@ -81,16 +82,14 @@ def page_rank(links: DataFrame, n_iterations: int = 10, damping: float = 0.85) -
     Scores start at 1 and keep adding up to the number of nodes. The edges are shuffled once per
     pass, a hub's to many tasks, and what is sent to a hub is added up before it is shuffled.
     """
-    edges = both_directions(materialize(links))
-    degree = [F.count("*").alias("n_neighbours"), F.sum("strength").alias("node_strength")]
-    nodes = materialize(edges.groupBy("node").agg(*degree))
-    n_salts = HotKeys.of(nodes, "node", "n_neighbours").n_salts("node")
     # Left to the optimizer, the null checks would differ by iteration and defeat shuffle reuse.
-    known_ends = edges.where("node IS NOT NULL AND neighbour IS NOT NULL")
-    salted_edges = known_ends.withColumn("salt", one_salt(n_salts, "neighbour"))
+    edges = both_directions(materialize(links)).where("node IS NOT NULL AND neighbour IS NOT NULL")
+    n_salts = salts_needed(edges, ["node"])
+    salted_edges = edges.withColumn("salt", one_salt(n_salts, "neighbour"))
+    degree = [F.count("*").alias("n_neighbours"), F.sum("strength").alias("node_strength")]
     offer = [every_salt(n_salts).alias("salt"), F.expr("score / node_strength AS rate")]
     new_score = (F.expr("sum(rate * strength)") * damping + (1 - damping)).alias("score")
-    scores = nodes.withColumn("score", F.lit(1.0))
+    scores = edges.groupBy("node").agg(*degree, F.lit(1.0).alias("score"))
     for iteration in range(n_iterations):
         if iteration and iteration % _ITERATIONS_PER_PASS == 0:
             scores = materialize(scores)
@@ -103,7 +102,7 @@ def page_rank(links: DataFrame, n_iterations: int = 10, damping: float = 0.85) -
 
 def _jump(nodes: DataFrame, pointers: DataFrame) -> DataFrame:
     onward = pointers.toDF("root", "next_root", "next_depth", "next_arrived")
-    return nodes.join(onward, "root", "left").selectExpr(
+    return lookup_join(nodes, onward, ["root"], spread_by="node", how="left").selectExpr(
         "node",
         "coalesce(next_root, root) AS root",
         "depth + coalesce(next_depth, 0) AS depth",
@@ -112,9 +111,7 @@ def _jump(nodes: DataFrame, pointers: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame, roots: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        moved = links.join(roots.withColumnRenamed("node", end), end, "left")
+    for end, other_end in [("a", "b"), ("b", "a")]:
+        moved = lookup_join(links, roots.toDF(end, "root"), [end], spread_by=other_end, how="left")
         links = moved.withColumn(end, F.coalesce("root", end)).drop("root")
-    between_trees = links.where(F.col("a") != F.col("b"))
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return between_trees.select(*ends).distinct()
+    return links.where("a <> b").select(*link_between("a", "b")).distinct()

@@ -7,30 +7,28 @@ a key and slice, and a second window, over a row or two per slice, carries value
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.literals import array_of
+from wordtide.operators.skew import sample_values
 from wordtide.session import shuffle_partitions
 
 SLICE = "slice"
 
-_MAX_SKETCH_SIZE = 2**16 - 1
-
 
 def with_slice(rows: DataFrame, order: str, n_slices: int | None = None) -> DataFrame:
     """Add ``slice``, a number that never falls as an integer ordering column rises.
 
-    This scans that column once to find the boundaries, so call it on rows that are cheap to read.
-    The boundaries affect only how evenly work is shared, never a result.
+    The boundaries come from a sample of that column, so call this on rows that are cheap to read.
+    They affect only how evenly work is shared, never a result.
     """
     n_slices = max(n_slices or shuffle_partitions(rows.sparkSession), 2)
-    shares = array_of(i / n_slices for i in range(1, n_slices))
-    # Unlike ``percentile_approx``, this sketch keeps all 64 bits of a value.
-    sketch = F.kll_sketch_agg_bigint(order, min(100 * n_slices, _MAX_SKETCH_SIZE))
-    quantiles = F.when(F.count(order) > 0, F.kll_sketch_get_quantile_bigint(sketch, shares))
-    bounds = rows.agg(quantiles).first()[0] or [0]
-    return rows.withColumn(SLICE, _n_bounds_reached(F.col(order), sorted(set(bounds))))
+    sample = np.sort(sample_values(rows, F.col(order), n_slices))
+    positions = np.arange(1, n_slices) * len(sample) // n_slices
+    bounds = np.unique(sample[positions]).tolist() if len(sample) else [0]
+    return rows.withColumn(SLICE, _n_bounds_reached(F.col(order), bounds))
 
 
 def with_previous(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import fits_cloud
 from wordtide.session import shuffle_partitions
 
+# The number of words in a cloud, and the font sizes of its lightest and heaviest word.
 CLOUD_SIZE = 50
 MIN_WEIGHT = 18
 MAX_WEIGHT = 72
@@ -19,20 +20,20 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 def top_terms(
     rows: DataFrame,
     metric: str = "total",
-    size: int | Column = CLOUD_SIZE,
+    size: int = CLOUD_SIZE,
     by: Sequence[str] = (),
     term: str = "word",
 ) -> DataFrame:
     """Keep the ``size`` terms with the highest metric, overall or per group, and add ``place``.
 
-    Terms too long for a cloud are left out. With groups, ``size`` may be a column that is constant
-    within each. No task ever receives a whole group, only the other tasks' best candidates.
+    Terms too long for a cloud are left out. No task ever receives a whole group, only the other
+    tasks' best candidates.
     """
     order = [F.desc(metric), F.asc(term)]
     rows = rows.where(fits_cloud(term))
     if not by:
         rows = rows.orderBy(*order).limit(size)
-    elif isinstance(size, Column) or size > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    elif size > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         share = F.pmod(F.xxhash64(term), F.lit(shuffle_partitions(rows.sparkSession)))
         rows = _first_places(rows, [*by, share], order, size).drop("place")
     return _first_places(rows, by, order, size)
@@ -53,10 +54,7 @@ def with_weights(
 
 
 def word_cloud(
-    counts: DataFrame,
-    metric: str = "total",
-    size: int | Column = CLOUD_SIZE,
-    by: Sequence[str] = (),
+    counts: DataFrame, metric: str = "total", size: int = CLOUD_SIZE, by: Sequence[str] = ()
 ) -> DataFrame:
     """The top words with their ``place``, metric and ``weight``, overall or per group."""
     cloud = with_weights(top_terms(counts, metric, size, by), metric, by)
@@ -102,7 +100,7 @@ def top_terms_per_step(
 
 
 def _first_places(
-    rows: DataFrame, by: Sequence[Column | str], order: list[Column], size: int | Column
+    rows: DataFrame, by: Sequence[Column | str], order: list[Column], size: int
 ) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)

@@ -1,60 +1,68 @@
-"""Joins on a key, such as a word, of which a few values hold much of the data."""
-
-import math
-from dataclasses import dataclass
+"""Joins on a key, such as a word or a channel, of which a few values hold much of the data."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.literals import sql_list
 from wordtide.session import shuffle_partitions
 
+_SAMPLES_PER_PART = 200
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the most frequent keys, hottest first, and the number of tasks to share.
-
-    The key in place r holds at most 1/r of the rows, so with P tasks P/r salts bring it down to one
-    task's fair share, and keys past place P need none. So P numbers describe any amount of data.
-    """
 
-    hashes: tuple[int, ...]
-    n_tasks: int
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which any share may have the same key, to a table with few rows per key.
 
-    @classmethod
-    def of(cls, table: DataFrame, key: str, frequency: str) -> "HotKeys":
-        """Find the hot keys in a table with one row per key. This reads the table."""
-        n_tasks = shuffle_partitions(table.sparkSession)
-        hashed = table.select(F.xxhash64(key), frequency)
-        hottest = hashed.orderBy(F.desc(frequency)).take(n_tasks)
-        return cls(tuple(row[0] for row in hottest), n_tasks)
+    A table within the session's broadcast limit is broadcast. Beyond it the join is salted: the
+    rows of each hot key are spread by the column ``spread_by``, and only that key's rows of the
+    table are copied. Finding the hot keys reads the keys of ``rows`` again, so both sides should be
+    stored tables. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    n_salts = salts_needed(rows, keys)
+    # The reading task's number splits even identical rows, and is the same when a task is rerun.
+    spread = rows.withColumn("_salt", one_salt(n_salts, spread_by, F.spark_partition_id()))
+    copied = table.withColumn("_salt", every_salt(n_salts))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def n_salts(self, key: str) -> Column:
-        """Over how many tasks a row's key is spread, looked up in tiers of doubling size."""
-        tiers = []
-        for tier in range(len(self.hashes).bit_length()):
-            first_place = 2**tier
-            hashes = sql_list(self.hashes[first_place - 1 : 2 * first_place - 1])
-            n_salts = math.ceil(self.n_tasks / first_place)
-            tiers.append(f"WHEN xxhash64(`{key}`) IN ({hashes}) THEN {n_salts}")
-        return F.expr(f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else "1")
 
-    def join(self, rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-        """Inner join in which the ``rows`` of each hot key are spread by another column's hash.
+def salts_needed(rows: DataFrame, keys: list[str]) -> Column:
+    """Find the hot keys in a sample and return an expression for a key's number of salts.
 
-        Only the hot keys' rows of ``table`` are copied, once per salt.
-        """
-        n_salts = self.n_salts(key)
-        spread = rows.withColumn("_salt", one_salt(n_salts, spread_by))
-        copied = table.withColumn("_salt", every_salt(n_salts))
-        return spread.join(copied, [key, "_salt"]).drop("_salt")
+    No salt is left with much more than half of a task's fair share. So with P shuffle partitions
+    fewer than 2P keys get several, however large the data.
+    """
+    n_shares = 2 * shuffle_partitions(rows.sparkSession)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes, n_rows = np.unique(sample_values(rows, F.expr(key_hash), n_shares), return_counts=True)
+    # Salt counts are powers of two, so that a row is checked against only a few sets of hashes.
+    doublings = np.ceil(np.log2(n_rows * n_shares / n_rows.sum())).astype(int)
+    cases = [
+        f"WHEN {key_hash} IN ({sql_list(hashes[doublings == n].tolist())}) THEN {2**n}"
+        for n in np.unique(doublings[doublings > 0])
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
 
-def one_salt(n_salts: Column, spread_by: str) -> Column:
-    """A row's salt. It depends on the row alone, so a task that is run again picks the same."""
-    return F.pmod(F.xxhash64(spread_by), n_salts).cast("int")
+def one_salt(n_salts: Column, *spread_by: Column | str) -> Column:
+    """A row's salt."""
+    return F.pmod(F.xxhash64(*spread_by), n_salts).cast("int")
 
 
 def every_salt(n_salts: Column) -> Column:
     """A generator of one row per salt."""
     return F.explode(F.sequence(F.lit(0), n_salts - 1))
+
+
+def sample_values(rows: DataFrame, number: Column, n_parts: int) -> np.ndarray:
+    """Collect just enough non-null values of a number to cut the rows into equal parts by."""
+    fraction = min(1.0, _SAMPLES_PER_PART * n_parts / max(rows.count(), 1))
+    return rows.select(number.alias("n")).dropna().sample(fraction, 0).toArrow()["n"].to_numpy()
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.spelling import base_form, split_at_white_space
 from wordtide.operators.counting import count_phrases, count_words
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, word_cloud
-from wordtide.operators.skew import HotKeys
+from wordtide.operators.skew import lookup_join
 from wordtide.sources.scratch import materialize
 
 
@@ -54,10 +54,10 @@ def top_phrases(
 def keywords_per_server(messages: DataFrame, channels: DataFrame, size: int = 10) -> DataFrame:
     """Each server's words with the highest ``score``: use there times that server's share of it."""
     servers = channels.where(F.col("server_id").isNotNull()).select("channel_id", "server_id")
-    counts = materialize(count_words(messages.join(servers, "channel_id"), "server_id"))
+    placed = lookup_join(messages, servers, ["channel_id"], spread_by="content")
+    counts = materialize(count_words(placed, "server_id"))
     overall = materialize(counts.groupBy("word").agg(F.sum("total").alias("overall_total")))
-    hot = HotKeys.of(overall, "word", "overall_total")
-    scored = hot.join(counts, overall, "word", spread_by="server_id").withColumn(
+    scored = lookup_join(counts, overall, ["word"], spread_by="server_id").withColumn(
         "score", F.col("total").cast("double") * F.col("total") / F.col("overall_total")
     )
     top = top_terms(scored, "score", size, by=["server_id"])

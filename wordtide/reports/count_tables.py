@@ -13,7 +13,9 @@ from wordtide.functions.spelling import base_form
 from wordtide.functions.text import fits_cloud
 from wordtide.operators.ordered import SLICE, with_slice, with_sums_from_top
 from wordtide.operators.ranking import leader
+from wordtide.operators.skew import lookup_join
 from wordtide.sources.keyed_table import REVISION
+from wordtide.sources.scratch import materialize
 
 
 def one_table(stored: DataFrame, name: str) -> DataFrame:
@@ -62,10 +64,10 @@ def hidden_words(stored: DataFrame) -> DataFrame:
         .agg(F.count_if(fits_cloud("word")).alias("n_words"))
     )
     ranked = with_sums_from_top(levels, ["table_name"], "total", {"n_at_least": F.col("n_words")})
-    standing = ranked.select(
-        "table_name", "total", (F.col("n_at_least") - F.col("n_words")).alias("n_higher")
-    )
-    hidden = stored.where(~fits_cloud("word")).join(standing, ["table_name", "total"], "left")
+    n_higher = F.col("n_at_least") - F.col("n_words")
+    standing = materialize(ranked.select("table_name", "total", n_higher.alias("n_higher")))
+    too_long = stored.where(~fits_cloud("word"))
+    hidden = lookup_join(too_long, standing, ["table_name", "total"], spread_by="word", how="left")
     n_chars = F.length("word").alias("n_chars")
     return hidden.select("table_name", "word", n_chars, "total", "n_higher")
 

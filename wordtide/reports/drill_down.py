@@ -1,10 +1,9 @@
 """What lies behind the words of the cloud: who uses them, with what, and in which messages."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.literals import sql_list
-from wordtide.functions.text import preview, split_words
+from wordtide.functions.text import only_words, preview, split_words
 from wordtide.operators.counting import explode_words
 from wordtide.operators.ranking import CLOUD_SIZE, leader, top_terms
 from wordtide.reports.clouds import top_words
@@ -80,8 +79,8 @@ def _best_overlaps(
     in its length. Pairing them with a null word too counts each one's messages in the same pass.
     """
     texts = messages.select(F.array_distinct(split_words("content")).alias("words"))
-    anchors = F.array_append(_only("words", cloud), F.lit(None).cast("string"))
-    companions = F.col("words") if among is None else _only("words", among)
+    anchors = F.array_append(only_words("words", cloud), F.lit(None).cast("string"))
+    companions = F.col("words") if among is None else only_words("words", among)
     pairs = materialize(
         texts.select(anchors.alias("anchors"), companions.alias("companions"))
         .select("companions", F.explode_outer("anchors").alias("word"))
@@ -102,11 +101,6 @@ def _best_overlaps(
     return top.select("word", "companion", "place", "n_shared", "overlap", "n_word")
 
 
-def _only(words: str, kept: list[str]) -> Column:
-    """An array column without the words that are not in a list."""
-    return F.expr(f"filter({words}, word -> word IN ({sql_list(kept)}))")
-
-
 def _example_floors(messages: DataFrame, size: int, n_examples: int) -> DataFrame:
     """The cloud words, each with a ``floor`` that its ``n_examples`` highest ``seq`` all reach.
 

@@ -14,7 +14,7 @@ from wordtide.operators.messages import OWN_ACCOUNT, first_deliveries, is_own, w
 LATE_AFTER = timedelta(minutes=10)
 
 # An estimated percentile is off by at most one part in this many of the rows.
-_PERCENTILE_ACCURACY = 2000
+_PERCENTILE_ACCURACY = 1000
 
 
 def published_previews(messages: DataFrame, own_account: str = OWN_ACCOUNT) -> DataFrame:

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_neighbours, count_words
-from wordtide.operators.graphs import both_directions, connected_components, find_roots, page_rank
+from wordtide.operators.graphs import (
+    both_directions,
+    connected_components,
+    find_roots,
+    link_between,
+    page_rank,
+)
 from wordtide.operators.messages import OWN_ACCOUNT, first_deliveries, is_own
 from wordtide.operators.ranking import leader
-from wordtide.operators.skew import HotKeys
+from wordtide.operators.skew import lookup_join
 from wordtide.sources.scratch import materialize
 
 
@@ -17,10 +23,10 @@ def reply_threads(messages: DataFrame, own_account: str = OWN_ACCOUNT) -> DataFr
     A message counts once, as first delivered. It is a reply only if it answers an earlier message
     that is present, so there are no cycles. The collector's own messages link but have no words.
     """
-    answers = first_deliveries(messages, "reply_to_id").toDF("node", "parent")
-    present = messages.select(F.col("message_id").alias("parent"))
-    replies = answers.where(F.col("parent") < F.col("node"))
-    rooted = find_roots(replies.join(materialize(present.distinct()), "parent", "left_semi"))
+    answers = materialize(first_deliveries(messages, "reply_to_id").toDF("node", "parent"))
+    present = answers.select(F.col("node").alias("parent"))
+    backward = answers.where("parent < node")
+    rooted = find_roots(lookup_join(backward, present, ["parent"], spread_by="node"))
     threads = rooted.groupBy(F.col("root").alias("root_id")).agg(
         (F.count("*") + 1).alias("n_messages"), F.max("depth").alias("depth")
     )
@@ -49,14 +55,12 @@ def phrase_groups(texts: DataFrame, min_meetings: int = 3, one_in: int = 5) -> D
     Two words are linked if they meet at least ``min_meetings`` times and at least once for every
     ``one_in`` occurrences of either. A group is named after its first word in byte order.
     """
-    meetings = both_directions(count_neighbours(texts).where(F.col("strength") >= min_meetings))
+    pairs = materialize(count_neighbours(texts).where(F.col("strength") >= min_meetings))
     totals = materialize(count_words(texts).withColumnRenamed("word", "node"))
-    hot = HotKeys.of(totals, "node", "total")
-    habits = hot.join(meetings, totals, "node", spread_by="neighbour").where(
-        F.col("strength") * one_in >= F.col("total")
-    )
-    ends = [F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b")]
-    mutual = habits.groupBy(*ends).count().where(F.col("count") == 2).drop("count")
-    members = connected_components(mutual).toDF("word", "group_word")
-    sizes = materialize(members.groupBy("group_word").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_word").select("word", "group_word", "group_size")
+    meetings = lookup_join(both_directions(pairs), totals, ["node"], spread_by="neighbour")
+    habits = meetings.where(F.col("strength") * one_in >= F.col("total"))
+    mutual = habits.groupBy(*link_between("node", "neighbour")).count().where("count = 2")
+    members = connected_components(mutual.drop("count")).toDF("word", "group_word")
+    sizes = members.groupBy("group_word").agg(F.count("*").alias("group_size"))
+    sized = lookup_join(members, sizes, ["group_word"], spread_by="word")
+    return sized.select("word", "group_word", "group_size")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.update_format import DEFAULT_FORMAT, OK
 from wordtide.operators.ordered import SLICE, with_previous, with_slice
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms_per_step
+from wordtide.operators.skew import lookup_join
 from wordtide.operators.updates import parse_updates, valid_updates
 from wordtide.sources.scratch import materialize
 
@@ -127,10 +128,9 @@ def clouds_at_run_ends(records: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
     runs = materialize(_steps_of_runs(records))
     offset = F.col("log_offset")
     is_in_step = offset.between(F.col("step_first_offset"), F.col("step_last_offset"))
+    placed = lookup_join(records, runs, ["run_no"], spread_by="log_offset").where(is_in_step)
     per_step = (
-        valid_updates(parse_updates(records))
-        .join(runs, "run_no")
-        .where(is_in_step)
+        valid_updates(parse_updates(placed))
         .groupBy("word", F.col("step").alias("first_step"), "n_steps")
         .agg(F.max_by("total", offset).alias("total"), F.max_by("run_no", offset).alias("writer"))
     )

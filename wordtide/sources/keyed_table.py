@@ -1,6 +1,7 @@
 """Upserts on plain Parquet: a write adds only the changed rows, a read keeps each key's newest."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ DELETED = "deleted"
 # The revision of rows that were loaded by ``replace``: any upsert wins over them.
 BASE_REVISION = -(2**63)
 
-_SCHEMA_NOTE = "_schema.json"
+_DEFINITION = "_table.json"
 
 
 class KeyedTable:
@@ -32,9 +33,14 @@ class KeyedTable:
         self._created_schema: StructType | None = None
         self._revision_after: dict[Segment, int] = {}
 
+    @classmethod
+    def open(cls, folder: Folder) -> Self:
+        """The existing table in a folder, with the keys that it was created with."""
+        return cls(folder, folder.read_note(_DEFINITION)["keys"])
+
     def exists(self) -> bool:
-        if self._created_schema is None and (self.folder / _SCHEMA_NOTE).exists():
-            self._created_schema = StructType.fromJson(self.folder.read_note(_SCHEMA_NOTE))
+        if self._created_schema is None and (self.folder / _DEFINITION).exists():
+            self._created_schema = StructType.fromJson(self.folder.read_note(_DEFINITION)["schema"])
         return self._created_schema is not None
 
     @property
@@ -50,7 +56,7 @@ class KeyedTable:
         if not self.exists():
             takes_like = like is not None and self._declared_schema is None
             schema = like.schema if takes_like else self.schema
-            self.folder.write_note(_SCHEMA_NOTE, schema.jsonValue())
+            self.folder.write_note(_DEFINITION, {"keys": self.keys, "schema": schema.jsonValue()})
 
     def read(self, with_revision: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not change the result.
@@ -100,14 +106,6 @@ class KeyedTable:
             self._revision_after = {segments[-1]: BASE_REVISION if highest is None else highest}
         return self._revision_after[segments[-1]]
 
-    def superseded_paths(self) -> list[str]:
-        """The folders that new reads no longer use, for a retention job to expire.
-
-        The newest of them is held back, as a restarted job may still look for its token.
-        """
-        segments, current = self.segments.all(), self.segments.current()
-        return self.segments.paths([s for s in segments if s not in current][:-1])
-
     def _admit(self, rows: DataFrame) -> None:
         self.create(like=rows)
         require_schema(rows.schema, self.schema, self.folder.path)

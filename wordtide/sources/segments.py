@@ -57,6 +57,14 @@ class Segments:
                 kept.append(segment)
         return kept[::-1]
 
+    def superseded(self) -> list[Segment]:
+        """The segments that new reads no longer use, for a retention job to expire.
+
+        The newest of them is held back, as a restarted job may still look for its token.
+        """
+        segments, current = self.all(), set(self.current())
+        return [segment for segment in segments if segment not in current][:-1]
+
     def paths(self, segments: list[Segment]) -> list[str]:
         return [f"{self.folder}/{segment.name}" for segment in segments]
 

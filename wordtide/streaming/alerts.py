@@ -6,9 +6,10 @@ Both jobs take their input in order from batch to batch; within a batch any orde
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import split_words
+from wordtide.functions.text import only_words, split_words
 from wordtide.operators.counting import count_words, explode_words
 from wordtide.operators.ordered import SLICE, with_slice
+from wordtide.operators.skew import lookup_join
 from wordtide.sources.folder import Folder
 from wordtide.sources.schemas import LONG, TEXT, schema_of
 from wordtide.sources.segments import AppendTable
@@ -38,20 +39,30 @@ def watched_word_alerts(
     The state is one number per alert.
     """
     keys = ["message_id", "word"]
+    servers = channels.select("channel_id", "server_id")
 
     def raise_new(rows: DataFrame, batch: Batch) -> None:
-        servers = channels.select("channel_id", "server_id")
-        located = first_arrivals(rows, keys, "seq").join(servers, "channel_id", "left")
-        alerts.append(located.select(*alerts.schema.names), batch.token)
+        with computed_once(first_arrivals(rows, keys, "seq")) as new:
+            located = lookup_join(new, servers, ["channel_id"], spread_by="seq", how="left")
+            alerts.append(located.select(*alerts.schema.names), batch.token)
 
+    return StreamJob(with_tallies(watched_hits(messages, watched), keys), raise_new, checkpoint)
+
+
+def watched_hits(messages: DataFrame, watched: DataFrame, max_listed: int = 10_000) -> DataFrame:
+    """One row per delivery and watched word in it, with its ``n_hits``. Also works on streams.
+
+    Up to ``max_listed`` watched words are picked out within each row; a longer list is joined.
+    """
+    listed = [row.word for row in watched.take(max_listed + 1)]
+    is_short = len(listed) <= max_listed
+    texts = messages.withColumn("words", split_words("content"))
+    if is_short:
+        texts = texts.withColumn("words", only_words("words", listed))
+    found = texts.withColumn("word", F.explode_outer(F.array_distinct("words")))
+    hits = found.where("word IS NOT NULL") if is_short else found.join(watched, "word", "left_semi")
     n_hits = F.size("words") - F.size(F.array_remove("words", F.col("word")))
-    hits = (
-        messages.withColumn("words", split_words("content"))
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .join(watched, "word", "left_semi")
-        .select(*keys, "seq", n_hits.cast(LONG).alias("n_hits"), "channel_id")
-    )
-    return StreamJob(with_tallies(hits, keys), raise_new, checkpoint)
+    return hits.select("message_id", "word", "seq", n_hits.cast(LONG).alias("n_hits"), "channel_id")
 
 
 def milestones_table(folder: Folder) -> AppendTable:

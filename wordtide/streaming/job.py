@@ -1,9 +1,10 @@
 """What all streaming jobs share: a checkpoint, retry-safe writes, and ways to run."""
 
+import logging
 import signal
 import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -24,6 +25,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Lets a small cached batch shrink to a few partitions, and so be written as a few files.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+logger = logging.getLogger(__name__)
 
 
 class Batch(NamedTuple):
@@ -55,7 +60,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         elif interval is not None:
             writer = writer.trigger(processingTime=interval)
-        with _state_defaults(self.rows.sparkSession):
+        with _unless_set(self.rows.sparkSession, _state_settings(self.rows.sparkSession)):
             return writer.start()
 
     def drain(self) -> None:
@@ -68,6 +73,14 @@ class StreamJob:
         # batch to the caller's session, where joins are sized and their skew is split at run time.
         batch_rows = no_rows(self.rows.sparkSession, rows.schema).union(rows)
         self.write(batch_rows, Batch(number, f"{query_id}-{number}"))
+        logger.info("wrote batch %d of the job at %s", number, self.checkpoint)
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has worked off the input that is there now."""
+    # The first wait may be ended by a poll that began before the newest input arrived.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 def run_until_stopped(queries: Sequence[StreamingQuery], poll_seconds: float = 0.2) -> None:
@@ -104,21 +117,27 @@ def decide_once(checkpoint: Folder, name: str, decide: Callable[[], Any]) -> Any
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch while it is used several times. Lost blocks are computed again."""
+    with _unless_set(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    n_cores = spark.sparkContext.defaultParallelism
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_cores)}
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Set defaults while a query starts and copies them, leaving the caller's session as it was."""
-    wanted = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [key for key in wanted if spark.conf.get(key, None) is None]
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks while Spark copies them, then take them back."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, wanted[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

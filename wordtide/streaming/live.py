@@ -14,6 +14,7 @@ from wordtide.sources.logs import FileLog
 from wordtide.sources.schemas import MESSAGE_LOG, UPDATE_LOG
 from wordtide.streaming.collector import collector
 from wordtide.streaming.counter import counter
+from wordtide.streaming.job import catch_up
 from wordtide.streaming.loader import loader
 
 
@@ -66,9 +67,7 @@ class LiveCloud:
     def catch_up(self) -> None:
         """Wait until the events that have arrived have passed through all running stages."""
         for query in filter(None, map(self.queries.get, self.stages)):
-            # The first wait may be ended by a poll that began before the previous stage wrote.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            catch_up(query)
 
     def cloud(self) -> DataFrame:
         """What the saved cloud shows now."""

@@ -14,6 +14,7 @@ from wordtide.functions.clock import DAY, period_number, shifted
 from wordtide.functions.text import word_count
 from wordtide.operators.counting import count_words, explode_words
 from wordtide.operators.ranking import leader
+from wordtide.operators.skew import lookup_join
 from wordtide.operators.spans import span_changes, span_pieces
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import DELETED, KeyedTable
@@ -110,9 +111,9 @@ def _leading_words(sessions: DataFrame, period_counts: DataFrame, gap: timedelta
     """The top word of each session. No period of the gap's length touches two of a channel's."""
     periods = F.sequence(period_number("first_at", gap), period_number("last_at", gap))
     covered = sessions.select("channel_id", "last_at", F.explode(periods).alias("period"))
+    recent = period_counts.where(F.col("period") >= period_number(_earliest(sessions), gap))
     return (
-        period_counts.where(F.col("period") >= period_number(_earliest(sessions), gap))
-        .join(covered, ["channel_id", "period"])
+        lookup_join(recent, covered, ["channel_id", "period"], spread_by="word")
         .groupBy("channel_id", "last_at", "word")
         .agg(F.sum("total").alias("total"))
         .groupBy("channel_id", "last_at")

@@ -33,8 +33,10 @@ def landed(run, tmp_path):
         {"seq": seq, "message_id": seq, "author": author, "content": content, **usual}
         for seq, (author, content) in enumerate(CONTENTS.items())
     ]
-    (tmp_path / "export.jsonl").write_text("\n".join(map(json.dumps, events)))
-    run("land --export ~/export.jsonl --messages ~/chat --rejects ~/unfit")
+    (tmp_path / "exports").mkdir()
+    for event in events:
+        (tmp_path / f"exports/{event['seq']}.jsonl").write_text(json.dumps(event))
+        run("land --exports ~/exports --messages ~/chat --rejects ~/unfit --checkpoint ~/l --drain")
 
 
 def metrics(cloud):

@@ -2,13 +2,15 @@
 
 import pytest
 
-from tests.helpers import as_dict, chat, counts, crash, frame, rows_of, texts
+from tests.helpers import as_dict, assert_matches_sql, chat, counts, crash, frame, rows_of, texts
 from wordtide.operators.messages import encode_messages
 from wordtide.operators.updates import REJECTED_UPDATES, latest_totals
+from wordtide.plans.counting import COUNT_WORDS_STREAM_SQL
+from wordtide.plans.updates import LOAD_COUNT_TABLE_SQL
 from wordtide.reports.count_tables import merge_outcomes, stale_words
 from wordtide.reports.update_log import change_feed, changes_since
 from wordtide.sources.count_store import CountStore
-from wordtide.sources.landed import read_parquet, stream_parquet
+from wordtide.sources.landed import read_parquet, stream_parquet, table_folder
 from wordtide.sources.logs import FileLog
 from wordtide.sources.schemas import CHAT_MESSAGES, MESSAGE_LOG, UPDATE_LOG
 from wordtide.sources.segments import AppendTable
@@ -168,6 +170,19 @@ def test_the_loader_merges_into_a_table_despite_a_crash(
     assert rows_of(read_parquet(folder / "rejects", REJECTED_UPDATES)) == [(2, b"{", "malformed")]
 
 
+def test_logs_read_file_by_file_in_no_order_give_the_same_totals(
+    spark, awkward_dir, folder, update_log, table
+):
+    def file_by_file(name, schema):
+        return FileLog(table_folder(spark, awkward_dir, name), schema, max_batch_bytes=1)
+
+    counter(file_by_file("message_log", MESSAGE_LOG), update_log, folder / "a", "earliest").drain()
+    assert update_log.read().select("batch_no").distinct().count() == 3
+    assert_matches_sql(latest_totals(update_log.read()), COUNT_WORDS_STREAM_SQL, awkward_dir)
+    loader(file_by_file("update_log", UPDATE_LOG), table, folder / "rejects", folder / "b").drain()
+    assert_matches_sql(table.read(), LOAD_COUNT_TABLE_SQL, awkward_dir)
+
+
 def test_the_live_cloud_follows_the_chat_while_stages_come_and_go(spark, folder, landing, events):
     def cloud_after(live, seq, content):
         landing.append(chat(spark, {"seq": seq, "content": content}))

@@ -9,6 +9,39 @@ from typing import Any, Literal, get_args, get_origin
 from wordtide.commands import COMMANDS
 from wordtide.session import open_session
 
+_MEANINGS = {
+    "channels": "Parquet table of channels",
+    "checkpoint": "folder in which the job keeps its position and state",
+    "cloud": "name of the saved cloud",
+    "data_dir": "folder that holds <table>.parquet for each table",
+    "drain": "stop once the input that is there now is worked off",
+    "each_message_once": "publish only the first delivery of each message",
+    "exports": "folder of JSON-lines files",
+    "folder": "folder of the table, such as STORE/words.table",
+    "from_stored_totals": "let a new checkpoint go on from the table's totals",
+    "home": "folder for all logs, checkpoints and tables",
+    "in_advance": "do not wait for data",
+    "kind": "what to keep up to date",
+    "message_log": "folder or kafka://<servers>/<topic>",
+    "messages": "Parquet table of chat events",
+    "metric": "what words are ranked by",
+    "name": "name of the query",
+    "output": "folder for the result",
+    "own_account": "author whose messages are left out",
+    "prefix": "beginning of the names of the count tables to read",
+    "rejects": "folder for the input that cannot be used",
+    "replace": "overwrite a cloud of the same name",
+    "size": "number of words",
+    "start": "where in the log a new checkpoint begins",
+    "store": "folder of count tables and saved clouds",
+    "table": "name of the count table",
+    "unsent": "folder for the events that have no body",
+    "update_log": "folder or, for streams and republishing, kafka://<servers>/<topic>",
+    "wait_seconds": "how long to wait for the first row",
+    "word_field": "JSON field of an update that holds the word",
+    "word_lists": "Parquet table of word lists",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -47,14 +80,15 @@ def _settings_of(command: Callable[..., None]) -> list[inspect.Parameter]:
 
 
 def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
+    meaning = _MEANINGS[parameter.name]
     if parameter.annotation is bool:
-        return {"action": "store_true"}
-    option: dict[str, Any] = {"type": int if parameter.annotation is int else str}
+        return {"help": meaning, "action": "store_true"}
+    option: dict[str, Any] = {"help": meaning, "type": int if parameter.annotation is int else str}
     if get_origin(parameter.annotation) is Literal:
         option["choices"] = get_args(parameter.annotation)
     if parameter.default is parameter.empty:
         return {**option, "required": True}
-    return {**option, "default": parameter.default, "help": "default: %(default)s"}
+    return {**option, "default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
 
 
 def _dashed(name: str) -> str:

@@ -18,7 +18,6 @@ from wordtide.operators.ranking import CLOUD_SIZE
 from wordtide.plans.catalog import named_queries
 from wordtide.reports import clouds
 from wordtide.sources import schemas
-from wordtide.sources.chat_export import land_export
 from wordtide.sources.count_store import MAIN_TABLE, CountStore
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import KeyedTable
@@ -29,6 +28,7 @@ from wordtide.streaming import alerts, sessions, summaries, windows
 from wordtide.streaming.collector import collector
 from wordtide.streaming.counter import counter, table_counter
 from wordtide.streaming.job import StreamJob, run_until_stopped
+from wordtide.streaming.lander import lander
 from wordtide.streaming.live import LiveCloud
 from wordtide.streaming.loader import loader
 
@@ -45,9 +45,16 @@ _LOG_MONITORS = {
 }
 
 
-def land(spark: SparkSession, export: str, messages: str, rejects: str) -> None:
-    """Append a JSON-lines export of chat events to a message table."""
-    land_export(Folder(spark, export), Folder(spark, messages), Folder(spark, rejects))
+def land(
+    spark: SparkSession,
+    exports: str,
+    messages: str,
+    rejects: str,
+    checkpoint: str,
+    drain: bool = False,
+) -> None:
+    """Stream JSON-lines files of chat events into a message table."""
+    _run(lander(*(Folder(spark, path) for path in (exports, messages, rejects, checkpoint))), drain)
 
 
 def collect(

@@ -38,11 +38,18 @@ def parse_chat_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*fields, line.alias("line"), reason.alias("reason"))
 
 
+def land_lines(
+    lines: DataFrame, messages: Folder, rejects: Folder, token: str | None = None
+) -> None:
+    """Append the lines that fit to a message table and set the others aside."""
+    parsed = parse_chat_lines(lines)
+    fitting, unfit = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+    AppendTable(messages, CHAT_MESSAGES).append(fitting.select(*CHAT_MESSAGES.names), token)
+    if not unfit.isEmpty():
+        AppendTable(rejects, REJECTED_LINES).append(unfit.select(*REJECTED_LINES.names), token)
+
+
 def land_export(export: Folder, messages: Folder, rejects: Folder) -> DataFrame:
-    """Append an export to a message table, set unfit lines aside, and return the table."""
-    parsed = parse_chat_lines(export.spark.read.text(export.path))
-    fits = F.col("reason").isNull()
-    table = AppendTable(messages, CHAT_MESSAGES)
-    table.append(parsed.where(fits).select(*CHAT_MESSAGES.names))
-    AppendTable(rejects, REJECTED_LINES).append(parsed.where(~fits).select(*REJECTED_LINES.names))
-    return table.read()
+    """Land a whole export, a file or a folder of files, and return the message table."""
+    land_lines(export.spark.read.text(export.path), messages, rejects)
+    return AppendTable(messages, CHAT_MESSAGES).read()

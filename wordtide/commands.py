@@ -32,6 +32,9 @@ from wordtide.streaming.lander import lander
 from wordtide.streaming.live import LiveCloud
 from wordtide.streaming.loader import loader
 
+# Without a pause between batches, an idle stream would list its folder a hundred times a second.
+_BATCH_INTERVAL = "1 second"
+
 # Each monitor as the function that opens its table and the job that keeps that table.
 _CHAT_MONITORS = {
     "hourly-counts": (windows.hourly_counts_table, windows.hourly_counter),
@@ -139,7 +142,8 @@ def live(
     drain: bool = False,
 ) -> None:
     """Run collector, counter and loader together; the count store is HOME/counts."""
-    with LiveCloud(_stream_chat(spark, messages), Folder(spark, home), own_account) as stages:
+    events = _stream_chat(spark, messages)
+    with LiveCloud(events, Folder(spark, home), own_account, _BATCH_INTERVAL) as stages:
         if drain:
             stages.catch_up()
         else:
@@ -352,7 +356,7 @@ def _stream_chat(spark: SparkSession, path: str, in_order: bool = False) -> Data
 
 
 def _run(job: StreamJob, drain: bool) -> None:
-    run_until_stopped([job.start(until_drained=drain)])
+    run_until_stopped([job.start(until_drained=drain, interval=_BATCH_INTERVAL)])
 
 
 def _print_ranking(ranking: DataFrame) -> None:

@@ -26,7 +26,14 @@ class LiveCloud:
     stages and stops them at the end.
     """
 
-    def __init__(self, events: DataFrame, home: Folder, own_account: str = OWN_ACCOUNT):
+    def __init__(
+        self,
+        events: DataFrame,
+        home: Folder,
+        own_account: str = OWN_ACCOUNT,
+        interval: str | None = None,
+    ):
+        self.interval = interval
         self.message_log = FileLog(home / "message-log", MESSAGE_LOG, MAX_BATCH_BYTES)
         self.update_log = FileLog(home / "update-log", UPDATE_LOG, MAX_BATCH_BYTES)
         self.store = CountStore(home / "counts")
@@ -52,11 +59,11 @@ class LiveCloud:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
-    def start(self, *names: str, interval: str | None = None) -> None:
+    def start(self, *names: str) -> None:
         """Start the named stages, or all of them, readers before the writers that feed them."""
         for name in names or reversed(self.stages):
             if name not in self.queries:
-                self.queries[name] = self.stages[name].start(interval=interval)
+                self.queries[name] = self.stages[name].start(interval=self.interval)
 
     def stop(self, *names: str) -> None:
         """Stop the named stages, or all of them."""

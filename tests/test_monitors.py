@@ -72,6 +72,16 @@ def test_log_monitors_over_many_batches(awkward_dir, folder, log_replay, open_ta
     assert_matches_sql(table.read(), sql, awkward_dir)
 
 
+def test_state_stays_right_when_a_cached_batch_is_lost_and_computed_again(
+    awkward_dir, folder, log_replay, monkeypatch
+):
+    texts = decode_messages(log_replay.stream())
+    monkeypatch.setattr(type(texts), "persist", lambda rows: rows)
+    events = alerts.milestones_table(folder / "milestones")
+    log_replay.run(alerts.word_milestones(texts, events, folder / "checkpoint"))
+    assert_matches_sql(events.read(), monitors.STREAM_WORD_MILESTONES_SQL, awkward_dir)
+
+
 def test_alerts_are_raised_once_over_many_batches(spark, awkward_dir, folder, chat_replay):
     raised = alerts.alerts_table(folder / "alerts")
     job = alerts.watched_word_alerts(
@@ -100,6 +110,14 @@ def test_a_roomy_summary_stays_exact_over_many_batches(spark, awkward_dir, folde
     assert as_dict(table.read()) == {**exact, None: sum(exact.values())}
 
 
+def test_sessions_stay_right_once_their_tables_are_folded(spark, awkward_dir, folder):
+    replay = Replay(read_table(spark, awkward_dir, "chat_messages"), "seq", folder / "replay", 13)
+    table = sessions.sessions_table(folder / "sessions")
+    replay.run(sessions.channel_sessions(without_own(replay.stream()), table, folder / "state"))
+    assert table.segments.superseded() != []
+    assert_matches_sql(table.read(), monitors.STREAM_CHANNEL_SESSIONS_SQL, awkward_dir)
+
+
 def test_a_late_record_joins_two_spells(spark, folder):
     landing = AppendTable((folder / "log").make(), schema_of(logged_at=INSTANT, content=TEXT))
     table = sessions.spells_table(folder / "spells")

@@ -38,6 +38,7 @@ class UpdateFormat:
         * ``ok``.
         """
         text = from_strict_utf8(F.col("payload"))
+        # In a plain record the word ends at the fourth quote and the total follows the last colon.
         plain = F.col("payload").cast("string")
         word = F.substring_index(F.substring_index(plain, '"', 4), '"', -1)
         total = F.substring_index(F.substring_index(plain, ":", -1), "}", 1).try_cast("long")

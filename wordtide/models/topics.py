@@ -26,31 +26,11 @@ N_TOPICS = 8
 _MASS_PRIOR = 20
 
 
-def channel_topics(
-    counts: DataFrame, n_topics: int = N_TOPICS, n_features: int = 1000, n_starts: int = 3
-) -> DataFrame:
-    """Assign each channel of ``(channel_id, word, total)`` rows a ``topic``, numbered from 1.
-
-    Only the square matrix of the ``n_features`` words leaves the executors. A channel that uses
-    none of these words gets no topic. The tightest of ``n_starts`` clusterings is kept.
-    """
-    profiles = materialize(_profiles(counts, n_features))
-    if profiles.isEmpty():
-        return profiles.select("channel_id", F.lit(1).alias("topic"))
-    loadings = _principal_directions(profiles, n_features, n_topics)
-    coordinates = [F.sum(F.col("value") * F.col("loadings")[i]) for i in range(n_topics)]
-    points = (
-        profiles.join(F.broadcast(loadings), "feature")
-        .groupBy("channel_id")
-        .agg(array_to_vector(F.array(*coordinates)).alias("point"))
-    )
-    normalized = Normalizer(inputCol="point", outputCol="features").transform(points)
-    directions = materialize(normalized.drop("point").sortWithinPartitions("channel_id"))
-    if len(directions.select("features").distinct().take(2)) == 1:
-        return directions.select("channel_id", F.lit(1).alias("topic"))
-    fits = (KMeans(k=n_topics, seed=seed).fit(directions) for seed in range(n_starts))
-    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(directions)
-    return clustered.select("channel_id", (F.col("prediction") + 1).alias("topic"))
+def channel_topics(messages: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
+    """The ``topic`` of every channel with words; null if they are all too rare to tell by."""
+    counts = materialize(count_words(messages, "channel_id"))
+    channels = counts.select("channel_id").distinct()
+    return channels.join(cluster_channels(counts, n_topics), "channel_id", "left")
 
 
 def topic_clouds(
@@ -64,7 +44,7 @@ def topic_clouds(
     """
     counts = materialize(count_words(messages, "channel_id"))
     uses = materialize(
-        lookup_join(counts, channel_topics(counts, n_topics), ["channel_id"], spread_by="word")
+        lookup_join(counts, cluster_channels(counts, n_topics), ["channel_id"], spread_by="word")
         .groupBy("topic", "word")
         .agg(F.count("*").alias("n_channels"), F.sum("total").alias("total"))
     )
@@ -79,6 +59,33 @@ def topic_clouds(
     return clouds.select("topic", "word", "place", "n_channels", "total", "score", "weight")
 
 
+def cluster_channels(
+    counts: DataFrame, n_topics: int = N_TOPICS, n_features: int = 1000, n_starts: int = 3
+) -> DataFrame:
+    """Assign each channel of ``(channel_id, word, total)`` rows a ``topic``, numbered from 1.
+
+    Only the square matrix of the ``n_features`` words leaves the executors. A channel that uses
+    none of these words gets no topic. The tightest of ``n_starts`` clusterings is kept.
+    """
+    profiles = materialize(_profiles(counts, n_features))
+    if profiles.isEmpty():
+        return profiles.select("channel_id", F.lit(1).alias("topic"))
+    loadings = _principal_directions(profiles, n_features, n_topics)
+    coordinates = [F.sum(F.col("value") * F.col("loadings")[i]) for i in range(n_topics)]
+    points = (
+        profiles.join(F.broadcast(loadings), "feature")
+        .groupBy("channel_id")
+        .agg(array_to_vector(F.array(*coordinates)).alias("point"))
+    )
+    normalized = Normalizer(inputCol="point", outputCol="features").transform(points)
+    directions = materialize(normalized.drop("point").sortWithinPartitions("channel_id"))
+    if len(directions.select("features").distinct().take(2)) == 1:
+        return directions.select("channel_id", F.lit(1).alias("topic"))
+    fits = (KMeans(k=n_topics, seed=seed).fit(directions) for seed in range(n_starts))
+    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(directions)
+    return clustered.select("channel_id", (F.col("prediction") + 1).alias("topic"))
+
+
 def _profiles(counts: DataFrame, n_features: int) -> DataFrame:
     """``(channel_id, feature, value)``: damped counts, scaled by the mass of row and column."""
     damped = counts.select("channel_id", "word", F.sqrt("total").alias("use"))

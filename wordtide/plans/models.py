@@ -5,11 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.models import categories, similarity, topics
-from wordtide.operators.counting import count_words
 from wordtide.plans.inputs import counted_messages
 from wordtide.plans.sql_parts import CHAT, CHAT_CLOUD, neighbours, top
 from wordtide.sources.landed import read_table
-from wordtide.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +26,7 @@ def channel_category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic, one of eight learned from word counts, that each channel belongs to."""
-    counts = materialize(count_words(counted_messages(spark, data_dir), "channel_id"))
-    return topics.channel_topics(counts)
+    return topics.channel_topics(counted_messages(spark, data_dir))
 
 
 def chat_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,8 +93,9 @@ def channel_sessions(
         with (
             computed_once(span_pieces(rows, ["channel_id"], "sent_at", gap, amounts)) as pieces,
             computed_once(_changes(stored, pieces, ["channel_id"], gap)) as changes,
+            computed_once(_periods_of(changes.where(~F.col(DELETED)), gap)) as periods,
         ):
-            leaders = _leading_words(changes.where(~F.col(DELETED)), counts, gap)
+            leaders = _leading_words(periods, counts)
             table.upsert(changes.join(leaders, table.keys, "left"), batch.token)
 
     return StreamJob(messages.select("channel_id", "sent_at", "content"), merge, checkpoint)
@@ -107,13 +108,18 @@ def _changes(
     return span_changes(within_reach.join(pieces, list(keys), "left_semi"), pieces, keys, gap)
 
 
-def _leading_words(sessions: DataFrame, period_counts: DataFrame, gap: timedelta) -> DataFrame:
-    """The top word of each session. No period of the gap's length touches two of a channel's."""
+def _periods_of(sessions: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per session and period in it. No period touches two sessions of a channel."""
     periods = F.sequence(period_number("first_at", gap), period_number("last_at", gap))
-    covered = sessions.select("channel_id", "last_at", F.explode(periods).alias("period"))
-    recent = period_counts.where(F.col("period") >= period_number(_earliest(sessions), gap))
+    return sessions.select("channel_id", "last_at", F.explode(periods).alias("period"))
+
+
+def _leading_words(periods: DataFrame, period_counts: DataFrame) -> DataFrame:
+    """The top word of each session, from its periods' word counts."""
+    first_period = periods.agg(F.min("period")).first()[0]
+    recent = period_counts.where(F.col("period") >= F.lit(first_period))
     return (
-        lookup_join(recent, covered, ["channel_id", "period"], spread_by="word")
+        lookup_join(recent, periods, ["channel_id", "period"], spread_by="word")
         .groupBy("channel_id", "last_at", "word")
         .agg(F.sum("total").alias("total"))
         .groupBy("channel_id", "last_at")

@@ -35,7 +35,8 @@ def some_labels(spark):
 
 def test_unlabelled_junk_goes_and_prose_stays(spark):
     long, again = prose(60_000, "long", vocabulary=300), prose(40, "again", vocabulary=300)
-    odd = [(None, long), (500, again), (500, again), (501, None), (502, " \n"), (0, "W1!! W2!! W3!!")]
+    odd = [(None, long), (500, again), (500, again), (501, None), (502, " \n")]
+    odd += [(200, "W1!! W2!! W3!!")]
     docs = with_clashing(documents(spark, mixed_corpus() + odd), "key", "is_good", "kept", "slice")
     kept = ImportanceResampler().select(docs, some_labels(spark))
     assert kept.columns == docs.columns

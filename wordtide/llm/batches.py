@@ -90,6 +90,8 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
 
 def unpack(packed: pa.BinaryArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """Read bytes as numbers: those of all rows, and the positions where rows begin and end."""
+    if len(packed) == 0:
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
     _, bounds, data = packed.buffers()
     bounds = np.frombuffer(bounds, np.int32, len(packed) + 1, 4 * packed.offset).astype(np.int64)
     numbers = np.frombuffer(data[bounds[0] : bounds[-1]], dtype)

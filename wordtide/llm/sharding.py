@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.literals import array_of
 from wordtide.sources.folder import Folder
 
 N_SLOTS = 4096
@@ -135,4 +134,6 @@ def _slot(keys: Sequence[str], n_slots: int) -> Column:
 
 
 def _by_slot(values: Sequence[int]) -> Column:
-    return F.get(array_of(values), F.col("virtual_slot"))
+    # One text is planned far faster than thousands of literals, and is folded into a constant.
+    table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+    return F.get(table, F.col("virtual_slot"))

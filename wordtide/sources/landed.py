@@ -1,6 +1,7 @@
 """Reading Parquet with declared schemas, and the landed tables: ``<data_dir>/<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wordtide.sources.folder import Folder
@@ -9,6 +10,9 @@ from wordtide.sources.schemas import LANDED_TABLES
 # A backlog is worked off in micro-batches of at most this size, so a failure repeats little work.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# Spark's default would silently skip a file that is dated a week before the newest one it has seen.
+_MAX_FILE_AGE = "365000d"
+
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """The file or folder of a landed table."""
@@ -46,9 +50,8 @@ def stream_parquet(
 
     Without ``max_batch_bytes`` each micro-batch takes every file that has arrived.
     """
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", _is_plain(folder))
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = file_stream(folder.spark, max_batch_bytes).schema(schema)
+    reader = reader.option("recursiveFileLookup", _is_plain(folder))
     if folder.is_file():
         # The file source refuses the path of a file but takes a pattern that matches only it.
         parent, slash, name = folder.path.rpartition("/")
@@ -56,6 +59,14 @@ def stream_parquet(
     return reader.parquet(folder.path)
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    """A reader that takes every file of a folder exactly once, however old its date is."""
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

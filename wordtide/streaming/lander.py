@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wordtide.sources.chat_export import land_lines
 from wordtide.sources.folder import Folder
-from wordtide.sources.landed import MAX_BATCH_BYTES
+from wordtide.sources.landed import MAX_BATCH_BYTES, file_stream
 from wordtide.streaming.job import Batch, StreamJob
 
 
@@ -14,5 +14,5 @@ def lander(exports: Folder, messages: Folder, rejects: Folder, checkpoint: Folde
     def land(lines: DataFrame, batch: Batch) -> None:
         land_lines(lines, messages, rejects, batch.token)
 
-    reader = exports.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = file_stream(exports.spark, MAX_BATCH_BYTES)
     return StreamJob(reader.text(exports.path), land, checkpoint)

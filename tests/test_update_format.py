@@ -11,6 +11,7 @@ from tests.helpers import as_dict, counts, frame, rows_of
 from tests.made_up_tables import ODD_UPDATES
 from wordtide.functions.update_format import UpdateFormat
 from wordtide.operators.updates import encode_updates, parse_updates
+from wordtide.reports.update_log import field_census
 
 OUTCOMES = {
     b'{"palavra":"a","count":1}': ("ok", "a", 1),
@@ -18,6 +19,10 @@ OUTCOMES = {
     b'{"palavra":-5,"count":-1,"x":{"count":"2"}}': ("ok", "-5", -1),
     b'{"palavra":"\\ud83d\\ude00 \\\\ud800","count":0}': ("ok", "😀 \\ud800", 0),
     b'{"palavra":[],"count":1,"palavra":"last"}': ("ok", "last", 1),
+    b'{"palavra":"a","count":1,"note":"\\ud83d","\\ude00":2}': ("ok", "a", 1),
+    b'{"palavra":"a","count":1,"note":[1%s.5]}' % (b"0" * 1200): ("ok", "a", 1),
+    b'{"palavra":%s,"count":1}' % (b"7" * 1200): ("ok", "7" * 1200, 1),
+    b'{"palavra":"a","count":1,"note":{1:2}}': ("malformed", None, None),
     b'{"count":3}': ("missing_word", None, None),
     b'{"palavra":null}': ("missing_word", None, None),
     b'{"palavra":"b","Count":1}': ("missing_count", None, None),
@@ -70,6 +75,12 @@ def test_each_kind_of_payload_gets_its_status(spark):
     assert decoded(spark, OUTCOMES) == OUTCOMES
 
 
+def test_the_census_counts_records_whatever_their_fields(spark):
+    payloads = [b'{"note":"\\ud83d"}', b'{"note":-%se-9}' % (b"9" * 1200)]
+    records = frame(spark, "log_offset long, payload binary", list(enumerate(payloads)))
+    assert rows_of(field_census(records)) == [("note", "number", 1, 1), ("note", "string", 1, 0)]
+
+
 def test_decoding_agrees_with_python_on_damaged_payloads(spark):
     rng = random.Random(0)
     payloads = set()

@@ -1,48 +1,45 @@
 """Reading JSON objects strictly, with the type of every field, in built-in expressions.
 
 ``from_json`` alone forgives too much: it ignores text after the object and reads ``7`` and ``"7"``
-as the same string. So every string of the input first gets a tag letter, which keeps strings apart
-from other values, and the input is parsed as the first element of an array that is closed by an
-untagged marker. Input cannot forge that marker, so it is reached in second place only if the input
-was exactly one value.
+as the same string. It also refuses very long numbers. So every string of the input first gets a tag
+in front and every number becomes a string with a tag behind, and the input is parsed as the first
+element of an array that is closed by an untagged marker. Input cannot forge that marker, so it is
+reached in second place only if the input was exactly one value.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRING_TAG = "s"
+from wordtide.functions.binding import bind
+
+# Group 1 is a string up to its first lone surrogate, which is no character and has no UTF-8 form.
+# Group 2 is the rest from there on, and 3 the "u" of that escape. Group 4 is a number.
+_TOKEN = (
+    r'(?s)"((?:[^"\\]++|\\u(?i:d[89ab]\p{XDigit}{2})\\u(?i:d[c-f])|\\(?!u(?i:d[89a-f])).)*+)'
+    r'(\\(u)(?:[^"\\]++|\\.)*+)?"?'
+    r"|(?<=[:,\[\s])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}])"
+)
+# So a string starts with "s", one with a lone surrogate with "us", and a number ends with "s".
+_TAGGED_TOKEN = '"$4$3s$1$2"'
 _ENVELOPE = "items array<map<string, string>>, damage string"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-# Half of a surrogate pair is no character and has no UTF-8 form.
-_SURROGATES_PAIRED = (
-    r"(?is)^(?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+\z"
-)
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as ``array<struct<name, type, value>>``.
 
     ``type`` is ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``. ``value`` is
-    the unescaped text of a string or the text of a number; integers keep all their digits and other
-    numbers never look like integers. Of a repeated name only the last field is kept. The result is
-    null unless the text is one standard JSON object and nothing more.
+    the unescaped text of a string, or null if it has a lone surrogate, or else the spelling of a
+    number or boolean. Of a repeated name only the last field is kept. The result is null unless the
+    text is one standard JSON object, nested less than about 1,000 deep, and nothing more.
     """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_TAG}$1')
+    tagged = F.regexp_replace(text, _TOKEN, _TAGGED_TOKEN)
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
-    envelope = F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON)
-    return F.when(text.rlike(_SURROGATES_PAIRED), bind(envelope, _unwrap))
+    return bind(F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON), _unwrap)
 
 
 def field_named(fields: Column, name: str) -> Column:
@@ -68,20 +65,24 @@ def _unwrap(envelope: Column) -> Column:
 
 def _describe(entry: Column) -> Column:
     text = entry["value"]
-    is_string = text.startswith(_STRING_TAG)
     json_type = (
         F.when(text.isNull(), "null")
-        .when(is_string, "string")
+        .when(text.startswith("s") | text.startswith("us"), "string")
         .when(text.startswith("{"), "object")
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
         .otherwise("number")
     )
-    value = F.when(is_string, _untagged(text)).when(json_type == "number", text)
+    value = (
+        F.when(text.startswith("s"), _untagged(text))
+        .when(text == "-0s", "0")
+        .when(json_type == "number", F.substring_index(text, "s", 1))
+        .when(json_type == "boolean", text)
+    )
     return F.struct(
         _untagged(entry["key"]).alias("name"), json_type.alias("type"), value.alias("value")
     )
 
 
-def _untagged(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_TAG) + 1))
+def _untagged(string: Column) -> Column:
+    return F.substr(string, F.instr(string, "s") + 1)

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordtide.functions.binding import bind
 from wordtide.functions.literals import sql_list
 
 # The longest term that a cloud shows, and the length of a message preview, in code points.
@@ -26,6 +27,25 @@ def only_words(words: str, kept: Iterable[str]) -> Column:
     return F.expr(f"filter({words}, word -> word IN ({sql_list(kept)}))")
 
 
+def word_tallies(text: Column | str) -> Column:
+    """A text's distinct words, each with how often it occurs there, as an array of structs."""
+
+    def runs(words: Column) -> Column:
+        def start_of_run(word: Column, i: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(words, i - 1)), i)
+
+        def measured(starts: Column) -> Column:
+            def run(start: Column, i: Column) -> Column:
+                end = F.coalesce(F.get(starts, i + 1), F.size(words))
+                return F.struct(words[start].alias("word"), (end - start).alias("n"))
+
+            return F.transform(starts, run)
+
+        return bind(F.array_compact(F.transform(words, start_of_run)), measured)
+
+    return bind(F.sort_array(split_words(text)), runs)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words in a text; null text has none."""
     return F.coalesce(F.array_size(split_words(text)), F.lit(0)).cast("long")

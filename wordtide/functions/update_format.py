@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordtide.functions.strict_json import bind, field_named, object_fields
+from wordtide.functions.binding import bind
+from wordtide.functions.strict_json import field_named, object_fields
 from wordtide.functions.text import from_strict_utf8
 
 OK = "ok"
@@ -31,8 +32,8 @@ class UpdateFormat:
         The status is the first that applies:
 
         * ``undecodable``: the payload is null or not UTF-8;
-        * ``malformed``: it is not exactly one JSON object, the word is neither a string nor an
-          integer, or the total is not a 64-bit integer;
+        * ``malformed``: it is not exactly one JSON object, the word is neither an integer nor a
+          string of whole characters, or the total is not a 64-bit integer;
         * ``missing_word``: the word is absent, null or empty;
         * ``missing_count``: the total is absent or null;
         * ``ok``.

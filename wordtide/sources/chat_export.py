@@ -1,41 +1,53 @@
 """Landing chat events that were exported as JSON lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import DataType
 
+from wordtide.functions.binding import bind
+from wordtide.functions.strict_json import object_fields
 from wordtide.sources.folder import Folder
-from wordtide.sources.schemas import BYTES, CHAT_MESSAGES, TEXT, schema_of
+from wordtide.sources.schemas import BYTES, CHAT_MESSAGES, FLAG, INSTANT, LONG, TEXT, schema_of
 from wordtide.sources.segments import AppendTable
 
 REJECTED_LINES = schema_of(line=BYTES, reason=TEXT)
 
 _REQUIRED = ("seq", "message_id", "channel_id", "sent_at", "received_at")
-_ENVELOPE = schema_of(events=ArrayType(CHAT_MESSAGES), damage=TEXT)
-_OPTIONS = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "timeZone": "UTC"}
+# For each column type: the JSON type that it takes, and how exporters usually spell that.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{XDigit}{4})*+"'
+_JSON_FORMS = {
+    LONG: ("number", r"0|-?[1-9]\d{0,18}"),
+    FLAG: ("boolean", "true|false"),
+    TEXT: ("string", _STRING),
+    INSTANT: ("string", _STRING),
+}
+_LOCAL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[-+]\d\d:\d\d)"
 
 
 def parse_chat_lines(lines: DataFrame) -> DataFrame:
     """Turn lines of text (``value``) into chat events with a ``reason`` that is null if they fit.
 
-    Works on batches and streams. Instants follow RFC 3339 and are in UTC if they name no zone.
-    Rejected rows keep the bytes of their ``line``; blank lines are skipped.
+    Works on batches and streams. A line fits if it is one JSON object and nothing more, in which
+    each known field has its column's type or is null; other fields are ignored. Instants follow
+    RFC 3339 and are in UTC if they name no zone. Rejected rows keep the bytes of their ``line``;
+    blank lines are skipped.
     """
-    # Parsed on its own, a line would silently lose whatever follows its first object.
-    wrapped = F.concat(F.lit('{"events":['), "value", F.lit("]}"))
-    # The generator keeps filters on single fields from each parsing the line again.
-    parsed = lines.where(F.trim("value") != "").select(
-        "value", F.inline_outer(F.array(F.from_json(wrapped, _ENVELOPE, _OPTIONS)))
-    )
-    event = F.get("events", 0)
+    line = F.col("value")
+    plain = F.from_json(line, "map<string, string>")
+    texts = F.when(line.rlike(_plain_line()), plain).otherwise(bind(object_fields(line), _texts))
+    # The generators keep filters on single fields from each parsing the line again.
+    spelled = lines.where(F.trim(line) != "").select(line, F.explode_outer(F.array(texts)))
+    values = [_typed(F.col("col")[f.name], f.dataType).alias(f.name) for f in CHAT_MESSAGES]
+    typed = spelled.select("*", F.inline_outer(F.array(F.struct(*values))))
+    is_unfit = [F.col("col")[name].isNotNull() & F.isnull(name) for name in CHAT_MESSAGES.names]
     reason = (
-        F.when(~F.is_valid_utf8("value"), "undecodable")
-        .when(F.col("damage").isNotNull() | (F.array_size("events") != 1), "malformed")
-        .when(F.greatest(*(event[name].isNull() for name in _REQUIRED)), "missing_field")
+        F.when(~F.is_valid_utf8(line), "undecodable")
+        .when(F.greatest(F.isnull("col"), *is_unfit), "malformed")
+        .when(F.greatest(*map(F.isnull, _REQUIRED)), "missing_field")
     )
-    fields = [event[name].alias(name) for name in CHAT_MESSAGES.names]
-    line = F.when(reason.isNotNull(), F.col("value").cast(BYTES))
-    return parsed.select(*fields, line.alias("line"), reason.alias("reason"))
+    kept_line = F.when(reason.isNotNull(), line.cast(BYTES))
+    return typed.select(*CHAT_MESSAGES.names, kept_line.alias("line"), reason.alias("reason"))
 
 
 def land_lines(
@@ -53,3 +65,31 @@ def land_export(export: Folder, messages: Folder, rejects: Folder) -> DataFrame:
     """Land a whole export, a file or a folder of files, and return the message table."""
     land_lines(export.spark.read.text(export.path), messages, rejects)
     return AppendTable(messages, CHAT_MESSAGES).read()
+
+
+def _plain_line() -> str:
+    """A pattern for lines with only known fields, in order and well typed: they need no checks."""
+    members = (
+        rf'(?:"{field.name}": ?(?:null|{_JSON_FORMS[field.dataType][1]})(?:, ?(?=")|(?=\}})))?'
+        for field in CHAT_MESSAGES
+    )
+    return rf"^\{{{''.join(members)}\}}\z"
+
+
+def _texts(fields: Column) -> Column:
+    """The known fields' values by name, or null if one of them has the wrong JSON type."""
+    forms = (f"'{field.name}', '{_JSON_FORMS[field.dataType][0]}'" for field in CHAT_MESSAGES)
+    wanted = F.expr(f"map({', '.join(forms)})")
+    known = F.filter(fields, lambda f: wanted[f["name"]].isNotNull() & (f["type"] != "null"))
+    fit = F.forall(known, lambda f: (f["type"] == wanted[f["name"]]) & f["value"].isNotNull())
+    return F.when(fit, F.map_from_arrays(known["name"], known["value"]))
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    """The value that a text spells, or null if it spells none."""
+    if data_type == INSTANT:
+        text = F.upper(text)
+        text = F.when(text.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), text).when(
+            text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
+        )
+    return text.try_cast(data_type)

@@ -59,6 +59,18 @@ def test_planted_topics_each_get_their_own_cloud(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, subjects))
 
 
+def test_topics_are_found_beside_thousands_of_more_widespread_words(spark):
+    rng = random.Random(0)
+    common = [f"the{n}" for n in range(2000)]
+    on_topic = [(n, [f"topic{n % 3}-{rng.randrange(30)}" for _ in range(60)]) for n in range(66)]
+    talk = on_topic + [(n, rng.sample(common, 1200)) for n in range(60)] + [(99, ["alone"])]
+    messages = frame(spark, MESSAGES, [(channel, " ".join(words)) for channel, words in talk])
+    found = as_dict(topics.channel_topics(messages, n_topics=3))
+    assert found.pop(99) is not None
+    assert len(set(found.values())) == 3
+    assert found == {channel: found[channel % 3] for channel in range(66)}
+
+
 def test_topics_recover_the_categories_that_they_were_never_shown(spark, sample_dir):
     assigned = models.channel_topics(spark, sample_dir)
     filed = read_table(spark, sample_dir, "channels").where("category IS NOT NULL")
@@ -84,3 +96,12 @@ def test_words_with_the_same_neighbours_are_nearest(spark):
     nearest = similarity.similar_to_cloud_words(texts(spark, *(pets + drinks) * 2))
     best = as_dict(nearest.where("place = 1").select("word", "similar_word"))
     assert (best["cat"], best["tea"], best["feed"]) == ("dog", "mate", "walk")
+
+
+def test_interchangeable_words_are_found_even_if_each_meeting_happened_once(spark):
+    rng = random.Random(0)
+    noise = [" ".join(f"w{rng.randrange(50)}" for _ in range(10)) for _ in range(200)]
+    planted = [f"w{n} {word} w{n + 1}" for word in ("sofa", "couch") for n in (3, 11)]
+    vectors = similarity.word_vectors(texts(spark, *noise, *planted, "w3 stray"))
+    nearest = similarity.nearest_words(vectors, ["sofa"], size=1)
+    assert rows_of(nearest.select("word", "similar_word")) == [("sofa", "couch")]

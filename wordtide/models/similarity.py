@@ -2,11 +2,12 @@
 
 A word's vector holds its positive pointwise mutual information with each neighbour (Levy and
 Goldberg, 2014). Vectors stay sparse table rows, so the search is exact over the whole vocabulary.
+Weak evidence is damped, never dropped: every pair of neighbours and every word takes part.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.literals import sql_list
@@ -21,38 +22,37 @@ from wordtide.sources.scratch import materialize
 _FIXED_POINT = 1000
 
 
-def word_vectors(texts: DataFrame, min_meetings: int = 2) -> DataFrame:
+def word_vectors(texts: DataFrame) -> DataFrame:
     """``(word, context, affinity)`` for words that are neighbours more often than by chance.
 
-    A pair seen fewer than ``min_meetings`` times is no evidence: for two rare words a single
-    meeting would look like the strongest tie of all.
+    For two rare words a single meeting would look like the strongest tie of all, so affinities are
+    discounted by the number of meetings and by the rarer word's use (Pantel and Lin, 2002).
     """
     links = materialize(count_neighbours(texts))
     edges = both_directions(links).toDF("word", "context", "strength")
     margins = materialize(edges.groupBy("word").agg(F.sum("strength").alias("word_strength")))
-    pairs = edges.where(F.col("strength") >= min_meetings)
-    pairs = lookup_join(pairs, margins, ["word"], spread_by="context")
+    pairs = lookup_join(edges, margins, ["word"], spread_by="context")
     contexts = margins.toDF("context", "context_strength")
     pairs = lookup_join(pairs, contexts, ["context"], spread_by="word")
     all_strength = margins.agg(F.sum("word_strength")).scalar()
     by_chance = F.col("word_strength") / all_strength * F.col("context_strength")
-    affinity = F.floor(F.log(F.col("strength") / by_chance) * _FIXED_POINT + 0.5)
+    rarer_strength = F.least("word_strength", "context_strength")
+    discount = _trust(F.col("strength"), 1) * _trust(rarer_strength, 1)
+    affinity = F.floor(F.log(F.col("strength") / by_chance) * discount * _FIXED_POINT + 0.5)
     return pairs.select("word", "context", affinity.alias("affinity")).where(F.col("affinity") > 0)
 
 
 def nearest_words(
-    vectors: DataFrame, words: Sequence[str], size: int = 10, min_contexts: int = 3
+    vectors: DataFrame, words: Sequence[str], size: int = 10, half_trust: int = 3
 ) -> DataFrame:
-    """For each of a few words, the others with the highest cosine ``similarity`` of their vectors.
+    """For each of a few words, the others with the highest ``similarity`` of their vectors.
 
-    Two words must share ``min_contexts`` contexts, or rare words would be near by accident.
+    That is the cosine, damped for words that share few contexts and so may be near by accident:
+    with ``half_trust`` shared contexts it counts half.
     """
-    lengths = materialize(
-        vectors.groupBy("word")
-        .agg(F.expr("sqrt(sum(affinity * affinity)) AS length"), F.count("*").alias("n_contexts"))
-        .where(F.col("n_contexts") >= min_contexts)
-    )
-    measured = lookup_join(vectors, lengths.drop("n_contexts"), ["word"], spread_by="context")
+    length = F.expr("sqrt(sum(affinity * affinity)) AS length")
+    lengths = materialize(vectors.groupBy("word").agg(length))
+    measured = lookup_join(vectors, lengths, ["word"], spread_by="context")
     wanted = materialize(measured.where(f"word IN ({sql_list(words)})"))
     others = measured.toDF("similar_word", "context", "other_affinity", "other_length")
     cosines = (
@@ -60,10 +60,10 @@ def nearest_words(
         .where("word <> similar_word")
         .groupBy("word", "similar_word")
         .agg(
-            F.expr("sum(affinity * other_affinity) / max(length * other_length) AS similarity"),
+            F.expr("sum(affinity * other_affinity) / max(length * other_length) AS cosine"),
             F.count("*").alias("n_shared_contexts"),
         )
-        .where(F.col("n_shared_contexts") >= min_contexts)
+        .withColumn("similarity", F.col("cosine") * _trust(F.col("n_shared_contexts"), half_trust))
     )
     top = top_terms(cosines, "similarity", size, by=["word"], term="similar_word")
     return top.select("word", "similar_word", "place", "similarity", "n_shared_contexts")
@@ -73,3 +73,7 @@ def similar_to_cloud_words(messages: DataFrame, cloud_size: int = CLOUD_SIZE) ->
     """The nearest words of every word in the cloud."""
     cloud = [row.word for row in top_words(messages, cloud_size).collect()]
     return nearest_words(materialize(word_vectors(messages)), cloud)
+
+
+def _trust(n_observations: Column, half_trust: int) -> Column:
+    return n_observations / (n_observations + half_trust)

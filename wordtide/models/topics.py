@@ -1,36 +1,33 @@
 """Finding the chat's topics by grouping channels that favour the same words.
 
-Each channel is described by how its use of the most widespread words departs from the average
-(the residuals of correspondence analysis). Those profiles are reduced to a few principal directions
-and clustered with k-means. The clouds of the topics are then drawn from all words.
+Two channels are alike as far as they share words, each word weighed by how rare it is (the scaling
+of correspondence analysis). The strongest directions of that likeness are found by subspace
+iteration over the sparse ``(channel, word)`` rows, so every word of the vocabulary has its say.
+Channels are then clustered along those directions with k-means.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, with_weights
-from wordtide.operators.skew import lookup_join
+from wordtide.operators.skew import lookup_join, salted_join, salts_needed
 from wordtide.sources.scratch import materialize
 
 N_TOPICS = 8
 
-# Added to a channel's mass, so that channels with a handful of words pull less on the directions.
-_MASS_PRIOR = 20
+# Added to the masses, so that tiny channels and very rare words pull less on the directions.
+_CHANNEL_PRIOR = 20
+_WORD_PRIOR = 5
 
 
 def channel_topics(messages: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
-    """The ``topic`` of every channel with words; null if they are all too rare to tell by."""
-    counts = materialize(count_words(messages, "channel_id"))
-    channels = counts.select("channel_id").distinct()
-    return channels.join(cluster_channels(counts, n_topics), "channel_id", "left")
+    """The ``topic`` of every channel with words."""
+    return cluster_channels(materialize(count_words(messages, "channel_id")), n_topics)
 
 
 def topic_clouds(
@@ -43,8 +40,9 @@ def topic_clouds(
     use, so neither words that are common everywhere nor one channel's pet words stand out.
     """
     counts = materialize(count_words(messages, "channel_id"))
+    topics = materialize(cluster_channels(counts, n_topics))
     uses = materialize(
-        lookup_join(counts, cluster_channels(counts, n_topics), ["channel_id"], spread_by="word")
+        lookup_join(counts, topics, ["channel_id"], spread_by="word")
         .groupBy("topic", "word")
         .agg(F.count("*").alias("n_channels"), F.sum("total").alias("total"))
     )
@@ -60,66 +58,77 @@ def topic_clouds(
 
 
 def cluster_channels(
-    counts: DataFrame, n_topics: int = N_TOPICS, n_features: int = 1000, n_starts: int = 3
+    counts: DataFrame, n_topics: int = N_TOPICS, n_iterations: int = 5, n_starts: int = 3
 ) -> DataFrame:
-    """Assign each channel of ``(channel_id, word, total)`` rows a ``topic``, numbered from 1.
+    """Assign each channel of stored ``(channel_id, word, total)`` rows a ``topic``, from 1.
 
-    Only the square matrix of the ``n_features`` words leaves the executors. A channel that uses
-    none of these words gets no topic. The tightest of ``n_starts`` clusterings is kept.
+    Only square matrices of twice as many rows as there are topics leave the executors. A channel
+    that shares no word with any other joins the loosest topic. The tightest of ``n_starts``
+    clusterings is kept.
     """
-    profiles = materialize(_profiles(counts, n_features))
-    if profiles.isEmpty():
-        return profiles.select("channel_id", F.lit(1).alias("topic"))
-    loadings = _principal_directions(profiles, n_features, n_topics)
-    coordinates = [F.sum(F.col("value") * F.col("loadings")[i]) for i in range(n_topics)]
-    points = (
-        profiles.join(F.broadcast(loadings), "feature")
-        .groupBy("channel_id")
-        .agg(array_to_vector(F.array(*coordinates)).alias("point"))
-    )
-    normalized = Normalizer(inputCol="point", outputCol="features").transform(points)
-    directions = materialize(normalized.drop("point").sortWithinPartitions("channel_id"))
-    if len(directions.select("features").distinct().take(2)) == 1:
+    basis = _principal_directions(materialize(_profiles(counts)), 2 * n_topics, n_iterations)
+    # The strongest direction is the average profile, which all channels share.
+    point = array_to_vector(F.array(*basis.columns[2 : max(n_topics, 2) + 1])).alias("point")
+    normalizer = Normalizer(inputCol="point", outputCol="features")
+    normalized = normalizer.transform(basis.select("channel_id", point)).drop("point")
+    directions = materialize(normalized.sortWithinPartitions("channel_id"))
+    if n_topics == 1 or len(directions.select("features").distinct().take(2)) < 2:
         return directions.select("channel_id", F.lit(1).alias("topic"))
-    fits = (KMeans(k=n_topics, seed=seed).fit(directions) for seed in range(n_starts))
+    fits = (KMeans(k=n_topics, seed=seed, tol=0.01).fit(directions) for seed in range(n_starts))
     clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(directions)
     return clustered.select("channel_id", (F.col("prediction") + 1).alias("topic"))
 
 
-def _profiles(counts: DataFrame, n_features: int) -> DataFrame:
-    """``(channel_id, feature, value)``: damped counts, scaled by the mass of row and column."""
-    damped = counts.select("channel_id", "word", F.sqrt("total").alias("use"))
-    spread = damped.groupBy("word").agg(
-        F.count("*").alias("n_channels"), F.sum("use").alias("mass")
-    )
-    features = top_terms(spread, "n_channels", n_features)
-    channel_mass = F.sum("use").over(Window.partitionBy("channel_id")) + _MASS_PRIOR
-    return damped.join(F.broadcast(features), "word").select(
-        "channel_id",
-        (F.col("place") - 1).alias("feature"),
-        (F.col("use") / F.sqrt(channel_mass * F.col("mass"))).alias("value"),
-    )
-
-
-def _principal_directions(profiles: DataFrame, n_features: int, n_directions: int) -> DataFrame:
-    """Each ``feature``'s ``loadings`` on the directions along which channels differ most."""
-    entries = F.sort_array(F.collect_list(F.struct("feature", "value")))
-    vectors = profiles.groupBy("channel_id").agg(entries.alias("entries"))
-    dense = vectors.select(array_to_vector(_dense(F.col("entries"), n_features)).alias("row"))
-    products = RowMatrix(MLUtils.convertVectorColumnsFromML(dense)).computeGramianMatrix()
-    _, ascending = np.linalg.eigh(products.toArray())
-    # The strongest direction is the average profile, which all channels share.
-    directions = ascending[:, ::-1][:, 1 : n_directions + 1]
-    loadings = pa.table({"feature": np.arange(n_features), "loadings": directions.tolist()})
-    return profiles.sparkSession.createDataFrame(loadings)
+def _profiles(counts: DataFrame) -> DataFrame:
+    """``(channel_id, word, value)``: damped counts, scaled by the mass of row and column."""
+    damped = counts.select("channel_id", "word", F.sqrt("total").alias("value"))
+    scaled = damped
+    for key, other, prior in [
+        ("channel_id", "word", _CHANNEL_PRIOR),
+        ("word", "channel_id", _WORD_PRIOR),
+    ]:
+        masses = materialize(damped.groupBy(key).agg((F.sum("value") + prior).alias("mass")))
+        weighed = lookup_join(scaled, masses, [key], spread_by=other)
+        scaled = weighed.selectExpr("channel_id", "word", "value / sqrt(mass) AS value")
+    return scaled
 
 
-def _dense(entries: Column, length: int) -> Column:
-    """Sorted ``(feature, value)`` entries as an array of all features, with zeros in between."""
+def _principal_directions(profiles: DataFrame, width: int, n_iterations: int) -> DataFrame:
+    """``channel_id`` and its coordinates on so many orthonormal directions, the strongest first.
 
-    def up_to(entry: Column, i: Column) -> Column:
-        start = F.coalesce(F.get(entries, i - 1)["feature"] + 1, F.lit(0))
-        return F.array_append(F.array_repeat(F.lit(0.0), entry["feature"] - start), entry["value"])
-
-    n_trailing = length - 1 - F.element_at(entries, -1)["feature"]
-    return F.concat(F.flatten(F.transform(entries, up_to)), F.array_repeat(F.lit(0.0), n_trailing))
+    An iteration sends the coordinates to the words and back. What a channel would get back from
+    itself is taken off, or its private words alone would make a direction.
+    """
+    names = [f"x{number}" for number in range(width)]
+    per_channel, per_word = (salts_needed(profiles, [key]) for key in ("channel_id", "word"))
+    signs = [f"sign(xxhash64(channel_id, '{name}')) AS {name}" for name in names]
+    own = profiles.groupBy("channel_id").agg(F.expr("sum(value * value) AS own"))
+    basis = own.selectExpr("channel_id", "own", *signs)
+    sums = [F.expr(f"sum(value * {name}) AS {name}") for name in names]
+    for _ in range(n_iterations):
+        sent = salted_join(profiles, basis, ["channel_id"], "word", per_channel)
+        at_words = sent.groupBy("word").agg(*sums)
+        returned = salted_join(profiles, at_words, ["word"], "channel_id", per_word).unionByName(
+            basis.withColumn("value", -F.col("own")), allowMissingColumns=True
+        )
+        moved = returned.groupBy("channel_id").agg(F.max("own").alias("own"), *sums)
+        basis = _orthonormal(materialize(moved), names)
+    return basis.drop("own")
+
+
+def _orthonormal(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Rotate and scale some columns so that they are orthonormal, the one of most spread first."""
+    vector = F.array(*names)
+    entries = rows.select(F.posexplode(vector).alias("position", "entry"), *names)
+    products = np.zeros((len(names), len(names)))
+    sums = (F.expr(f"sum(entry * {name})") for name in names)
+    for position, *row in entries.groupBy("position").agg(*sums).collect():
+        products[position] = row
+    spreads, axes = np.linalg.eigh(products)
+    is_real = spreads > 1e-12 * max(spreads[-1], 1e-12)
+    rotation = axes * is_real / np.sqrt(np.where(is_real, spreads, 1))
+    rotated = [
+        " + ".join(f"{weight!r}D * {name}" for weight, name in zip(axis, names)) + f" AS {new_name}"
+        for axis, new_name in zip(rotation.T[::-1].tolist(), names)
+    ]
+    return rows.selectExpr(*rows.drop(*names).columns, *rotated)

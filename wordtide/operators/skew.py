@@ -1,13 +1,19 @@
 """Joins on a key, such as a word or a channel, of which a few values hold much of the data."""
 
+import re
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wordtide.functions.literals import sql_list
 from wordtide.session import shuffle_partitions
 
 _SAMPLES_PER_PART = 200
+_MAX_STREAM_SALTS = 64
+_SIEVE_WORDS = 2**20
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def lookup_join(
@@ -17,18 +23,54 @@ def lookup_join(
 
     A table within the session's broadcast limit is broadcast. Beyond it the join is salted: the
     rows of each hot key are spread by the column ``spread_by``, and only that key's rows of the
-    table are copied. Finding the hot keys reads the keys of ``rows`` again, so both sides should be
-    stored tables. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    table are copied. Measuring the table and finding the hot keys read both sides again, so they
+    should be stored. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    n_salts = salts_needed(rows, keys)
+    return salted_join(rows, table, keys, spread_by, salts_needed(rows, keys), how)
+
+
+def stream_lookup_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup_join``, for rows whose hot keys cannot be known in advance: all are salted.
+
+    Spark still broadcasts the table if it is small.
+    """
+    n_salts = min(shuffle_partitions(rows.sparkSession), _MAX_STREAM_SALTS)
+    return salted_join(rows, table, keys, spread_by, F.lit(n_salts), how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    spread_by: str,
+    n_salts: Column,
+    how: str = "inner",
+) -> DataFrame:
+    """A join in which ``n_salts``, an expression of the keys, tasks share each key's rows."""
     # The reading task's number splits even identical rows, and is the same when a task is rerun.
     spread = rows.withColumn("_salt", one_salt(n_salts, spread_by, F.spark_partition_id()))
     copied = table.withColumn("_salt", every_salt(n_salts))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep, without a shuffle, the rows whose key is in ``wanted`` and a few others.
+
+    The wanted keys set bits in a bitmap of a fixed size, which is broadcast. It thins out wide rows
+    ahead of an exact step; with tens of millions of keys it lets more and more through.
+    """
+    hashed = f"xxhash64({key})"
+    cell = F.expr(f"pmod(shiftright({hashed}, 6), {_SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(pmod({hashed}, 64)))")
+    bitmap = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    looked_up = rows.withColumn("_cell", cell).join(F.broadcast(bitmap), "_cell")
+    return looked_up.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_cell", "_bits")
+
+
 def salts_needed(rows: DataFrame, keys: list[str]) -> Column:
     """Find the hot keys in a sample and return an expression for a key's number of salts.
 
@@ -64,5 +106,12 @@ def sample_values(rows: DataFrame, number: Column, n_parts: int) -> np.ndarray:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table's rows, as measured, are within the session's limit."""
+    setting = table.sparkSession.conf.get(_BROADCAST_SETTING).strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    if int(amount) <= 0:
+        return False
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    spelled = F.concat_ws("", *(table[name].cast("string") for name in varying))
+    n_bytes = table.agg(F.sum(F.octet_length(spelled) + 8 * len(table.columns))).first()[0] or 0
+    return n_bytes <= int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

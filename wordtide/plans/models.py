@@ -41,20 +41,24 @@ def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIMILAR_WORDS_SQL = f"""
 WITH {CHAT}, {CHAT_CLOUD}, {neighbours("chat")},
-affinities AS (
-    SELECT a AS word, b AS context, strength,
-           (1000 * ln(strength * sum(strength) OVER () / sum(strength) OVER (PARTITION BY a)
-                      / sum(strength) OVER (PARTITION BY b)))::BIGINT AS affinity
+margins AS (
+    SELECT *, sum(strength) OVER () AS of_all, sum(strength) OVER (PARTITION BY a) AS of_a,
+           sum(strength) OVER (PARTITION BY b) AS of_b
     FROM edges),
+affinities AS (
+    SELECT a AS word, b AS context,
+           (1000 * ln(strength * of_all / of_a / of_b) * strength / (strength + 1)
+                 * least(of_a, of_b) / (least(of_a, of_b) + 1))::BIGINT AS affinity
+    FROM margins),
 vectors AS (
     SELECT *, sqrt(sum(affinity * affinity) OVER (PARTITION BY word)) AS norm
-    FROM affinities WHERE strength >= 2 AND affinity > 0),
+    FROM affinities WHERE affinity > 0),
 cosines AS (
     SELECT own.word, other.word AS similar_word, count(*) AS n_shared_contexts,
-           sum(own.affinity * other.affinity) / (own.norm * other.norm) AS similarity
+           sum(own.affinity * other.affinity) / (own.norm * other.norm)
+               * (count(*) / (count(*) + 3)) AS similarity
     FROM vectors own JOIN cloud USING (word) JOIN vectors other USING (context)
-    WHERE own.word <> other.word GROUP BY own.word, other.word, own.norm, other.norm
-    HAVING count(*) >= 3),
+    WHERE own.word <> other.word GROUP BY own.word, other.word, own.norm, other.norm),
 {top("cosines", "similarity", 10, by="word", term="similar_word")}
 SELECT word, similar_word, place, similarity, n_shared_contexts FROM top
 """

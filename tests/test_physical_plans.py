@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from tests.helpers import executed_plan
+from tests.helpers import AS_IF_LARGE, executed_plan, frame, settings
+from wordtide.dashboards import draw_clouds
+from wordtide.operators.skew import sieve
 from wordtide.plans import clouds, count_tables, dashboards, ingest, relations, trends, updates
 from wordtide.plans.catalog import named_queries
+from wordtide.sources.landed import read_table
 
 BUILT_IN_ONLY = [
     "approx_word_lookup",
@@ -63,3 +66,21 @@ def test_page_rank_shuffles_the_edges_once_per_pass(spark, awkward_dir):
 def test_no_cross_join_and_no_python(spark, awkward_dir, name):
     plan = executed_plan(named_queries()[name](spark, awkward_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
+
+
+def test_only_the_bodies_of_repeated_messages_are_shuffled(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(ingest.redelivery_overcount(spark, sample_dir))
+    assert "SortMergeJoin" not in plan and plan.count("partial_min_by(content") == 1
+    assert "BroadcastHashJoin" in plan.partition("partial_min_by")[2].partition("FileScan")[0]
+    passed = sieve(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    assert passed.where("id % 100 = 0").count() == 1000 and passed.count() < 1020
+
+
+def test_each_cloud_is_cut_to_its_own_size_before_it_meets_in_one_task(spark, sample_dir):
+    schema = "cloud_name string, table_prefix string, metric_name string, top_n int"
+    definitions = frame(spark, schema, [("small", "", "sum", 3), ("huge", "none", "sum", 10**9)])
+    drawn = draw_clouds(definitions, read_table(spark, sample_dir, "stored_counts"))
+    below_last_shuffle = executed_plan(drawn).partition("Exchange")[2]
+    assert re.search(r"Filter .*place#\d+ <= top_n", below_last_shuffle)
+    assert drawn.count() == 3

@@ -128,8 +128,7 @@ def draw_clouds(definitions: DataFrame, stored: DataFrame) -> DataFrame:
         .select("cloud_name", "top_n", "word", metric.alias("metric"))
         .where(F.col("metric").isNotNull())
     )
-    largest = definitions.agg(F.max("top_n")).first()[0] or 1
-    top = top_terms(scored, "metric", largest, by=["cloud_name"]).where("place <= top_n")
+    top = top_terms(scored, "metric", F.col("top_n"), by=["cloud_name"])
     return with_weights(top, "metric", by=["cloud_name"]).select("cloud_name", *CLOUD.names)
 
 

@@ -20,20 +20,20 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 def top_terms(
     rows: DataFrame,
     metric: str = "total",
-    size: int = CLOUD_SIZE,
+    size: int | Column = CLOUD_SIZE,
     by: Sequence[str] = (),
     term: str = "word",
 ) -> DataFrame:
     """Keep the ``size`` terms with the highest metric, overall or per group, and add ``place``.
 
     Terms too long for a cloud are left out. No task ever receives a whole group, only the other
-    tasks' best candidates.
+    tasks' best candidates. With groups, ``size`` may be a column that gives each its own.
     """
     order = [F.desc(metric), F.asc(term)]
     rows = rows.where(fits_cloud(term))
     if not by:
         rows = rows.orderBy(*order).limit(size)
-    elif size > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    elif isinstance(size, Column) or size > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         share = F.pmod(F.xxhash64(term), F.lit(shuffle_partitions(rows.sparkSession)))
         rows = _first_places(rows, [*by, share], order, size).drop("place")
     return _first_places(rows, by, order, size)
@@ -100,7 +100,7 @@ def top_terms_per_step(
 
 
 def _first_places(
-    rows: DataFrame, by: Sequence[Column | str], order: list[Column], size: int
+    rows: DataFrame, by: Sequence[Column | str], order: list[Column], size: int | Column
 ) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)

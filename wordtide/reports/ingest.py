@@ -10,6 +10,7 @@ from wordtide.functions.clock import shifted, utc_date, utc_hour
 from wordtide.functions.text import from_strict_utf8, from_utf8, preview, word_count
 from wordtide.operators.counting import explode_words
 from wordtide.operators.messages import OWN_ACCOUNT, first_deliveries, is_own, without_own
+from wordtide.operators.skew import sieve
 
 LATE_AFTER = timedelta(minutes=10)
 
@@ -74,16 +75,23 @@ def daily_percentiles(messages: DataFrame, pcts: Sequence[int] = (50, 90, 99)) -
 
 
 def overcounted_words(messages: DataFrame) -> DataFrame:
-    """The words that occur more often in all deliveries than if each message counted once."""
-    delivered = messages.select("content", F.lit(False).alias("is_once"))
-    once = first_deliveries(messages, "content").select("content", F.lit(True).alias("is_once"))
+    """The words that occur more often in all deliveries than if each message counted once.
+
+    Only messages that came again have any excess. They are found by their ids, so the other bodies
+    are counted where they are read and never shuffled.
+    """
+    repeated_ids = messages.groupBy("message_id").count().where("count > 1")
+    repeated = sieve(messages, repeated_ids, "message_id")
+    shares = (
+        messages.selectExpr("content", "1 AS delivered", "0 AS extra")
+        .union(repeated.selectExpr("content", "0", "1"))
+        .union(first_deliveries(repeated, "content").selectExpr("content", "0", "-1"))
+    )
     totals = (
-        explode_words(delivered.union(once), "is_once")
+        explode_words(shares, "delivered", "extra")
         .groupBy("word")
-        .agg(
-            F.count_if(~F.col("is_once")).alias("delivered_total"),
-            F.count_if("is_once").alias("once_total"),
-        )
+        .agg(F.sum("delivered").alias("delivered_total"), F.sum("extra").alias("excess"))
+    )
+    return totals.where("excess > 0").selectExpr(
+        "word", "delivered_total", "delivered_total - excess AS once_total", "excess"
     )
-    excess = F.col("delivered_total") - F.col("once_total")
-    return totals.where(excess > 0).withColumn("excess", excess)

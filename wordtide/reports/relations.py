@@ -13,7 +13,7 @@ from wordtide.operators.graphs import (
 )
 from wordtide.operators.messages import OWN_ACCOUNT, first_deliveries, is_own
 from wordtide.operators.ranking import leader
-from wordtide.operators.skew import lookup_join
+from wordtide.operators.skew import lookup_join, sieve
 from wordtide.sources.scratch import materialize
 
 
@@ -35,7 +35,8 @@ def reply_threads(messages: DataFrame, own_account: str = OWN_ACCOUNT) -> DataFr
         .union(threads.select("root_id", "root_id"))
         .toDF("message_id", "root_id")
     )
-    silenced = messages.withColumn("content", F.when(~is_own(own_account), F.col("content")))
+    threaded = sieve(messages, members, "message_id")
+    silenced = threaded.withColumn("content", F.when(~is_own(own_account), F.col("content")))
     words = (
         count_words(first_deliveries(silenced, "content").join(members, "message_id"), "root_id")
         .groupBy("root_id")

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.helpers import as_dict, counts, rows_of, texts
+from tests.helpers import as_dict, counts, frame, rows_of, texts
 from wordtide import maintenance
+from wordtide.functions.update_format import UpdateFormat
 from wordtide.operators.updates import REJECTED_UPDATES, latest_totals
 from wordtide.sources.count_store import CountStore
 from wordtide.sources.landed import read_parquet, read_table
@@ -44,7 +45,7 @@ def test_republished_counts_override_what_the_log_held(spark, folder):
 def test_rejects_are_kept_with_their_bytes_and_reason(records, folder):
     statuses = as_dict(maintenance.screen_log(records, folder).select("log_offset", "status"))
     assert rows_of(read_parquet(folder, REJECTED_UPDATES)) == [
-        (offset, payload, statuses[offset])
+        (offset, payload, statuses[offset], None)
         for offset, _, _, payload in rows_of(records)
         if statuses[offset] != "ok"
     ]
@@ -54,3 +55,23 @@ def test_recovered_totals_become_a_count_table(records, folder):
     table = CountStore(folder).table("recovered")
     report = maintenance.recover_table(records, table)
     assert as_dict(table.read()) == as_dict(report.select("word", "recovered_total"))
+
+
+def test_a_repair_publishes_only_corrections_and_needs_the_right_word_field(spark, folder):
+    updates = [(500, 1, "red", 5), (501, 1, "blue", 2), (502, 2, "red", 1)]
+    rows = [(o, run, 0, f'{{"term":"{w}","count":{n}}}'.encode()) for o, run, w, n in updates]
+    records, table = frame(spark, UPDATE_LOG, rows), CountStore(folder).table()
+    stored = {"red": 1, "blue": 2, "other": 7}
+    table.upsert(counts(spark, stored).selectExpr("*", "502 AS revision"))
+
+    def corrections(name, wire):
+        log = FileLog(folder / name, UPDATE_LOG)
+        maintenance.repair_table(records, table, log, wire)
+        return as_dict(latest_totals(log.read(), wire))
+
+    maintenance.recover_table(records, table)
+    assert corrections("wrong", UpdateFormat()) == {}
+    assert as_dict(table.read()) == stored
+    assert corrections("first", UpdateFormat("term")) == {"red": 6}
+    assert corrections("again", UpdateFormat("term")) == {}
+    assert as_dict(table.read()) == stored | {"red": 6}

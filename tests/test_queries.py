@@ -26,7 +26,7 @@ def test_query_matches_its_sql_on_empty_tables(spark, query, empty_dir):
     assert_matches_sql(query(spark, empty_dir), sql_of(query), empty_dir)
 
 
-def test_only_estimates_and_models_lack_sql():
+def test_only_estimates_models_and_hashed_layouts_lack_sql():
     without_sql = set(named_queries()) - set(WITH_SQL)
     learned = {name for name in without_sql if not name.startswith("approx_")}
     assert learned == {
@@ -34,4 +34,5 @@ def test_only_estimates_and_models_lack_sql():
         "channel_category_model",
         "channel_topics",
         "chat_topics",
+        "partition_update_log",
     }

@@ -13,6 +13,7 @@ from tests.helpers import as_dict, counts, frame, rows_of
 from tests.made_up_tables import NAMES, START, at
 from wordtide.sources.chat_export import REJECTED_LINES, land_export
 from wordtide.sources.count_store import CountStore
+from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import DELETED, REVISION, KeyedTable
 from wordtide.sources.landed import read_parquet
 from wordtide.sources.logs import FileLog, KafkaLog, open_log
@@ -22,6 +23,7 @@ from wordtide.sources.schemas import (
     STORED_COUNTS,
     UPDATE_LOG,
     SchemaMismatch,
+    partitioned,
 )
 from wordtide.sources.scratch import materialize, shared_folder
 
@@ -94,7 +96,9 @@ def test_an_undeclared_table_keeps_the_schema_of_its_first_rows(spark, folder):
 
 def test_any_text_names_a_table_and_a_family_opens_no_other(spark, folder):
     store = CountStore(folder)
-    rows = sorted((name, "red", 1) for name in [*NAMES, "..", "a,b", "words", "wordsets", "Words"])
+    names = [*NAMES, "..", "a,b", "words", "wordsets", "Words"]
+    names += ["@a", "c" * 129, "é" * 50, "語" * 999]
+    rows = sorted((name, "red", 1) for name in names)
     store.replace_tables(frame(spark, STORED_COUNTS, rows))
     assert rows_of(store.read_family("")) == rows
     opened = {Path(path).parents[1].name for path in store.read_family("words").inputFiles()}
@@ -119,6 +123,33 @@ def test_log_offsets_are_unique_and_rise_from_write_to_write(spark, folder):
     assert log.position("latest") == max(payloads)
 
 
+def test_offsets_that_do_not_rise_are_refused_unless_the_write_is_a_retry(spark, folder):
+    log = FileLog(folder / "log", MESSAGE_LOG)
+    records = frame(spark, MESSAGE_LOG, [(5, b"red", START)])
+    log.append(records, token="first")
+    log.append(records, token="first")
+    with pytest.raises(ValueError, match="must lie above"):
+        log.append(records)
+    assert log.read().count() == 1
+
+
+def test_a_write_lists_its_folder_once(spark, folder, table, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.append(self.path) or names(self))
+    log = FileLog(folder / "log", MESSAGE_LOG)
+    for step in range(9):
+        table.upsert(counts(spark, {"red": step}), token=str(step))
+        log.append(frame(spark, MESSAGE_LOG[1:], [(b"red", START)]), token=str(step))
+    assert listed == [table.folder.path, log.folder.path] * 9
+
+
+def test_a_table_with_64_bit_revisions_stays_readable_and_takes_upserts(spark, table):
+    table.create()
+    table.segments.write(counts(spark, {"red": 1, "blue": 2}).withColumn(REVISION, F.lit(2**62)))
+    table.upsert(counts(spark, {"red": 5}))
+    assert as_dict(table.read()) == {"red": 5, "blue": 2}
+
+
 def test_partition_columns_are_read_from_folder_names(spark, folder):
     rows = [("words", "red", 1)]
     frame(spark, STORED_COUNTS, rows).write.partitionBy("table_name").parquet(f"{folder}/table")
@@ -127,12 +158,13 @@ def test_partition_columns_are_read_from_folder_names(spark, folder):
 
 def test_a_kafka_log_subscribes_and_sends_keyed_values(spark, monkeypatch):
     calls = []
-    received = frame(spark, "offset long, value binary, timestamp timestamp", [(7, b"hi", START)])
+    columns = "partition int, offset long, value binary, timestamp timestamp"
+    received = frame(spark, columns, [(2, 7, b"hi", START)])
     monkeypatch.setattr(DataStreamReader, "load", lambda _, **kw: calls.append(kw) or received)
     monkeypatch.setattr(DataFrameWriter, "save", lambda w, **kw: calls.append((kw, w._df.columns)))
     log = open_log(spark, "kafka://a.invalid:9092,b.invalid:9092/counts", UPDATE_LOG)
     assert log == KafkaLog(spark, "a.invalid:9092,b.invalid:9092", "counts")
-    assert log.stream(log.position("latest")).schema == MESSAGE_LOG
+    assert log.stream(log.position("latest")).schema == partitioned(MESSAGE_LOG)
     log.append(frame(spark, "key string, run_no long, payload binary", []))
     connection = {"format": "kafka", "kafka.bootstrap.servers": log.servers}
     assert calls == [
@@ -145,15 +177,31 @@ def test_lines_that_do_not_fit_are_set_aside(folder, tmp_path):
     event = {"seq": 2**62 + 1, "message_id": 2, "channel_id": 3, "content": 'a\n"b" \x00'}
     times = {"sent_at": "2025-03-03T00:00:00.000001Z", "received_at": "2025-03-03T00:00:00"}
     good = json.dumps(event | times, ensure_ascii=False).encode()
+
+    def changed(**fields):
+        return json.dumps(event | times | fields).encode()
+
+    unusual = changed(sent_at="2025-03-03t02:00:00.000001+02:00", extra=[10**1200, "\ud800"])
     unfit = {
         good[:-9]: "malformed",
         good.replace(b": 2,", b': "two",'): "malformed",
         good + good: "malformed",
+        good + b"]} junk": "malformed",
         b"[1]": "malformed",
+        changed(content={"a": 1}): "malformed",
+        changed(author=[1, 2]): "malformed",
+        changed(author=7): "malformed",
+        changed(author="\ud800"): "malformed",
+        changed(from_bot="true"): "malformed",
+        changed(seq=2**63): "malformed",
+        changed(seq=1.5): "malformed",
+        changed(sent_at=1741000000000): "malformed",
+        changed(sent_at="2025"): "malformed",
+        changed(sent_at="2025-02-30T00:00:00Z"): "malformed",
         good.replace(b'"a', b'"\xff'): "undecodable",
         json.dumps(event).encode(): "missing_field",
     }
-    (tmp_path / "export.jsonl").write_bytes(b"\n".join([good, *unfit, b"", good]))
+    (tmp_path / "export.jsonl").write_bytes(b"\n".join([good, *unfit, b"", unusual]))
     messages = land_export(folder / "export.jsonl", folder / "messages", folder / "rejects")
     landed = (2**62 + 1, 2, 3, None, None, event["content"], None, at(microseconds=1), START)
     assert rows_of(messages) == [landed, landed]

@@ -1,8 +1,13 @@
 """Collector, counter and loader through stops, crashes and restarts. All chat here is made up."""
 
+import json
+import os
+import time
+
 import pytest
 
 from tests.helpers import as_dict, assert_matches_sql, chat, counts, crash, frame, rows_of, texts
+from tests.made_up_tables import START
 from wordtide.operators.messages import encode_messages
 from wordtide.operators.updates import REJECTED_UPDATES, latest_totals
 from wordtide.plans.counting import COUNT_WORDS_STREAM_SQL
@@ -16,7 +21,8 @@ from wordtide.sources.schemas import CHAT_MESSAGES, MESSAGE_LOG, UPDATE_LOG
 from wordtide.sources.segments import AppendTable
 from wordtide.streaming.collector import UNSENT, collector
 from wordtide.streaming.counter import counter, table_counter
-from wordtide.streaming.live import LiveCloud
+from wordtide.streaming.lander import lander
+from wordtide.streaming.live import Installation, LiveCloud
 from wordtide.streaming.loader import loader
 
 
@@ -167,7 +173,44 @@ def test_the_loader_merges_into_a_table_despite_a_crash(
         ("red", 1, 9, "replaced"),
         ("same", 4, 4, "replaced"),
     ]
-    assert rows_of(read_parquet(folder / "rejects", REJECTED_UPDATES)) == [(2, b"{", "malformed")]
+    rejects = read_parquet(folder / "rejects", REJECTED_UPDATES)
+    assert rows_of(rejects) == [(2, b"{", "malformed", None)]
+
+
+def test_the_log_that_was_loaded_last_wins_whatever_its_offsets(spark, folder, table):
+    def load(name, offset, total):
+        log = FileLog(folder / name, UPDATE_LOG)
+        payload = b'{"palavra":"red","count":%d}' % total
+        log.append(frame(spark, UPDATE_LOG, [(offset, 0, 0, payload)]))
+        loader(log, table, folder / "rejects", folder / f"{name}-checkpoint").drain()
+        return as_dict(table.read())
+
+    assert load("old", 2**62, 3) == {"red": 3}
+    assert load("fresh", -(2**62), 99) == {"red": 99}
+    assert load("old", 2**62 + 1, 4) == {"red": 4}
+
+
+def test_every_stage_takes_a_file_with_an_old_date_once(
+    tmp_path, folder, landing, events, message_log, update_log, table
+):
+    stages = [
+        lander((folder / "exports").make(), landing.folder, folder / "unfit", folder / "a"),
+        collector(events, message_log, folder / "unsent", folder / "b"),
+        counter(message_log, update_log, folder / "c", start="earliest"),
+        loader(update_log, table, folder / "rejects", folder / "d"),
+    ]
+    usual = {"channel_id": 1, "sent_at": START.isoformat(), "received_at": START.isoformat()}
+    for seq, days_back in enumerate([0, 30]):
+        earlier_files, date = set(tmp_path.rglob("*")), time.time() - days_back * 86_400
+        event = {"seq": seq, "message_id": seq, "content": "red", **usual}
+        (tmp_path / f"exports/{seq}.jsonl").write_text(json.dumps(event))
+        for stage in stages:
+            for path in set(tmp_path.rglob("*")) - earlier_files:
+                os.utime(path, (date, date))
+            stage.drain()
+    for stage in stages:
+        stage.drain()
+    assert as_dict(table.read()) == {"red": 2}
 
 
 def test_logs_read_file_by_file_in_no_order_give_the_same_totals(
@@ -200,6 +243,22 @@ def test_the_live_cloud_follows_the_chat_while_stages_come_and_go(spark, folder,
     assert spark.streams.active == []
 
 
+def test_one_installation_stops_without_disturbing_another(spark, folder, landing, events):
+    def installation(name):
+        setup = Installation(store=f"{folder}/store", table=name, cloud=name, word_field=name)
+        return LiveCloud(events, folder / name, setup=setup)
+
+    with installation("left") as left, installation("right") as right:
+        left.stop()
+        landing.append(chat(spark, {"seq": 1, "content": "red"}))
+        right.catch_up()
+        assert (left.cloud().count(), right.cloud().count()) == (0, 1)
+        left.start()
+        left.catch_up()
+    assert payloads(left.update_log) == [b'{"left":"red","count":1}']
+    assert rows_of(left.store.read_family("")) == [("left", "red", 1), ("right", "red", 1)]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, folder, say, message_log, table):
     say("red")
     job = table_counter(message_log, table, folder / "checkpoint", "earliest")

@@ -1,16 +1,20 @@
 """Batch jobs that build, repair and shrink count tables and update logs."""
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.update_format import DEFAULT_FORMAT, UpdateFormat
 from wordtide.operators.counting import count_words, explode_words
+from wordtide.operators.ordered import with_ordinal
 from wordtide.operators.skew import lookup_join
 from wordtide.operators.updates import (
     REJECTED_UPDATES,
     encode_updates,
+    parse_updates,
     rejected_updates,
     screen_updates,
 )
@@ -18,13 +22,17 @@ from wordtide.reports.update_log import recovered_totals, surviving_records
 from wordtide.sources.count_store import CountStore
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import KeyedTable
-from wordtide.sources.logs import FileLog, Log
-from wordtide.sources.scratch import materialize
+from wordtide.sources.logs import FileLog, Log, PartitionedFileLog
+from wordtide.sources.schemas import PARTITION
+from wordtide.sources.scratch import materialize, new_workspace
 from wordtide.sources.segments import AppendTable
+from wordtide.streaming.loader import loader
 
 UNFILED = "unfiled"
 CATEGORY_PREFIX = "category-"
 
+logger = logging.getLogger(__name__)
+
 
 def rebuild_table(messages: DataFrame, table: KeyedTable) -> None:
     """Replace whatever a count table holds with a recount of the messages."""
@@ -64,9 +72,11 @@ def import_archives(archives: Mapping[str, DataFrame], table: KeyedTable) -> Non
     table.replace(words.groupBy("word").agg(*per_archive, F.count("*").alias("total")))
 
 
-def republish_counts(counts: DataFrame, update_log: Log) -> DataFrame:
+def republish_counts(
+    counts: DataFrame, update_log: Log, wire: UpdateFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Append the known totals to an update log and return their rows with each ``payload``."""
-    records = encode_updates(counts.where(F.col("total").isNotNull()))
+    records = encode_updates(counts.where(F.col("total").isNotNull()), wire=wire)
     update_log.append(records)
     return records.select(*counts.columns, F.col("payload").cast("string"))
 
@@ -78,17 +88,63 @@ def screen_log(records: DataFrame, rejects: Folder) -> DataFrame:
     return screened.drop("payload")
 
 
-def compact_log(records: DataFrame, target: FileLog) -> DataFrame:
+def compact_log(
+    records: DataFrame, target: FileLog, wire: UpdateFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Write each word's newest valid record to a new log; return them with their ``n_dropped``."""
-    if target.end_offset() is not None:
-        raise FileExistsError(f"{target.folder} already holds records")
-    survivors = materialize(surviving_records(records))
+    _require_empty(target)
+    survivors = materialize(surviving_records(records, wire))
     target.append(survivors)
     return survivors.drop("payload")
 
 
-def recover_table(records: DataFrame, table: KeyedTable) -> DataFrame:
-    """Fill a count table with an update log's totals summed over runs, and report on each word."""
-    recovered = materialize(recovered_totals(records))
-    table.replace(recovered.select("word", F.col("recovered_total").alias("total")))
+def partition_log(
+    records: DataFrame, target: PartitionedFileLog, wire: UpdateFormat = DEFAULT_FORMAT
+) -> None:
+    """Copy every record to a new log in which all updates of a word share a partition.
+
+    Each partition numbers its records from 0, without gaps, in their old order. If the target's
+    schema has them, ``key`` holds a valid update's word and ``source_offset`` the old offset.
+    """
+    _require_empty(target)
+    keyed = parse_updates(records, wire).withColumnsRenamed(
+        {"word": "key", "log_offset": "source_offset"}
+    )
+    partition = target.partition_of(F.col("key"), otherwise=F.col("source_offset"))
+    placed = materialize(keyed.withColumn(PARTITION, partition).drop("status", "total"))
+    target.append(with_ordinal(placed, [PARTITION], "source_offset", "log_offset"))
+
+
+def recover_table(
+    records: DataFrame, table: KeyedTable, wire: UpdateFormat = DEFAULT_FORMAT
+) -> DataFrame:
+    """Fill a count table with an update log's totals summed over runs, and report on each word.
+
+    A log without any valid update, as under the wrong word field, leaves the table as it is.
+    """
+    recovered = materialize(recovered_totals(records, wire))
+    if recovered.isEmpty():
+        logger.warning("no update has the field %r; %s is unchanged", wire.word_field, table.folder)
+    else:
+        table.replace(recovered.select("word", F.col("recovered_total").alias("total")))
     return recovered
+
+
+def repair_table(
+    records: DataFrame, table: KeyedTable, corrections: FileLog, wire: UpdateFormat = DEFAULT_FORMAT
+) -> None:
+    """Correct a count table after lost checkpoints, leaving the rows that are right untouched.
+
+    The recovered totals that differ from the stored ones go to the fresh log ``corrections``, from
+    which this table is loaded and copies of it can be. Words that the old log lacks stay.
+    """
+    _require_empty(corrections)
+    right = recovered_totals(records, wire).selectExpr("word", "recovered_total AS total")
+    republish_counts(right.join(table.read(), ["word", "total"], "left_anti"), corrections, wire)
+    work = new_workspace(records.sparkSession)
+    loader(corrections, table, work / "rejects", work / "checkpoint", wire).drain()
+
+
+def _require_empty(log: FileLog) -> None:
+    if log.end_offset() is not None:
+        raise FileExistsError(f"{log.folder} already holds records")

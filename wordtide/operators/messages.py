@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import from_utf8, to_utf8
+from wordtide.operators.skew import stream_lookup_join
 
 OWN_ACCOUNT = "bot"
 
@@ -20,6 +21,13 @@ def without_own(
     return messages.where(~is_own(own_account, author))
 
 
+def split_by_server(messages: DataFrame, channels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages of channels that belong to a server, and all others. Also works on streams."""
+    servers = channels.select("channel_id", "server_id")
+    placed = stream_lookup_join(messages, servers, ["channel_id"], spread_by="seq", how="left")
+    return placed.where("server_id IS NOT NULL"), placed.where("server_id IS NULL")
+
+
 def encode_messages(messages: DataFrame) -> DataFrame:
     """Message log records: the bytes of each body and the time of sending, nothing else."""
     return messages.select(

@@ -6,6 +6,7 @@ a key and slice, and a second window, over a row or two per slice, carries value
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from wordtide.session import shuffle_partitions
 
 SLICE = "slice"
 
+_LOWEST = -(2**63)
+
 
 def with_slice(rows: DataFrame, order: str, n_slices: int | None = None) -> DataFrame:
     """Add ``slice``, a number that never falls as an integer ordering column rises.
@@ -75,6 +78,24 @@ def with_sums_from_top(
     )
 
 
+def with_ordinal(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number each key's rows from 0, without gaps, by an integer column with no value twice."""
+    sliced = with_slice(rows.withColumn("_falling", F.bitwise_not(order)), "_falling")
+    counted = with_sums_from_top(sliced, keys, "_falling", {"_n_so_far": F.lit(1)})
+    return counted.withColumn(name, F.col("_n_so_far") - 1).drop("_falling", "_n_so_far", SLICE)
+
+
+def running_max(sliced: DataFrame, order: str, value: str) -> Column:
+    """The highest value of an integer column among all rows up to a row's own ``order``.
+
+    One number per slice is collected, to be carried into the later slices.
+    """
+    highest = dict(sliced.groupBy(SLICE).max(value).collect())
+    in_order = (highest.get(number, _LOWEST) for number in range(max(highest, default=0)))
+    carried = F.get(array_of(accumulate(in_order, max, initial=_LOWEST)), F.col(SLICE))
+    return F.greatest(carried, F.max(value).over(Window.partitionBy(SLICE).orderBy(order)))
+
+
 def _n_bounds_reached(value: Column, bounds: list[int]) -> Column:
     """How many of the sorted bounds are at most a value, by binary search."""
     bound_array = array_of(bounds)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import to_utf8
 from wordtide.functions.update_format import DEFAULT_FORMAT, OK, UpdateFormat
-from wordtide.sources.schemas import BYTES, LONG, TEXT, schema_of
+from wordtide.sources.schemas import BYTES, INT, LONG, PARTITION, TEXT, schema_of
 
-REJECTED_UPDATES = schema_of(log_offset=LONG, payload=BYTES, reason=TEXT)
+# The partition is null for a log that has none.
+REJECTED_UPDATES = schema_of(log_offset=LONG, payload=BYTES, reason=TEXT, partition_no=INT)
 
 
 def encode_updates(
@@ -31,8 +32,9 @@ def parse_updates(records: DataFrame, wire: UpdateFormat = DEFAULT_FORMAT) -> Da
 
 
 def screen_updates(records: DataFrame, wire: UpdateFormat = DEFAULT_FORMAT) -> DataFrame:
-    """A slim ``parse_updates`` for keeping: offsets, outcomes, and the bytes of rejects only."""
-    parsed = parse_updates(records.select("log_offset", "payload"), wire)
+    """A slim ``parse_updates`` for keeping: positions, outcomes, and the bytes of rejects only."""
+    slim = records if PARTITION in records.columns else records.select("log_offset", "payload")
+    parsed = parse_updates(slim, wire)
     return parsed.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
 
 
@@ -44,7 +46,8 @@ def valid_updates(parsed: DataFrame) -> DataFrame:
 def rejected_updates(parsed: DataFrame) -> DataFrame:
     """The unusable records of ``parse_updates``, with their bytes and the reason."""
     rejected = parsed.where(F.col("status") != OK)
-    return rejected.select("log_offset", "payload", F.col("status").alias("reason"))
+    partition = PARTITION if PARTITION in parsed.columns else f"int(NULL) AS {PARTITION}"
+    return rejected.selectExpr("log_offset", "payload", "status AS reason", partition)
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
@@ -54,6 +57,6 @@ def newest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def latest_totals(records: DataFrame) -> DataFrame:
+def latest_totals(records: DataFrame, wire: UpdateFormat = DEFAULT_FORMAT) -> DataFrame:
     """The ``(word, total)`` rows that loading raw update records would leave in a count table."""
-    return newest_updates(valid_updates(parse_updates(records))).select("word", "total")
+    return newest_updates(valid_updates(parse_updates(records, wire))).select("word", "total")

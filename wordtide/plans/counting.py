@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide import maintenance
-from wordtide.operators.messages import without_own
+from wordtide.dashboards import Cloud, SavedClouds
+from wordtide.operators.messages import split_by_server, without_own
 from wordtide.operators.updates import latest_totals
 from wordtide.plans.inputs import counted_messages, main_counts
 from wordtide.plans.sql_parts import CHAT, LOG, MAIN_COUNTS, top
@@ -15,7 +16,7 @@ from wordtide.sources.schemas import MESSAGE_LOG, UPDATE_LOG
 from wordtide.sources.scratch import new_workspace
 from wordtide.streaming.collector import collector
 from wordtide.streaming.counter import counter, table_counter
-from wordtide.streaming.live import LiveCloud
+from wordtide.streaming.live import Installation, LiveCloud
 from wordtide.streaming.replay import replay_table
 
 
@@ -48,6 +49,43 @@ SELECT word, place, total, weight FROM top
 """
 
 
+def live_clouds_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one installation for the servers' channels and one for the rest, on a shared store.
+
+    Returns the cloud of each, and that of their family.
+    """
+    work = new_workspace(spark)
+    store = CountStore(work / "counts")
+
+    def installation(events: DataFrame, table: str, field: str) -> LiveCloud:
+        setup = Installation(store=store.folder.path, table=table, cloud=table, word_field=field)
+        return LiveCloud(events, work / table, setup=setup)
+
+    chat = stream_table(spark, data_dir, "chat_messages")
+    on_servers, elsewhere = split_by_server(chat, read_table(spark, data_dir, "channels"))
+    with (
+        installation(on_servers, "words-servers", "palavra") as first,
+        installation(elsewhere, "words-other", "term") as second,
+    ):
+        first.catch_up()
+        second.catch_up()
+    clouds = SavedClouds(store)
+    clouds.save("words*", Cloud("words", "sum"))
+    return clouds.show_all().selectExpr("cloud_name", "word", "place", "metric AS total")
+
+
+LIVE_CLOUDS_SIDE_BY_SIDE_SQL = f"""
+WITH {CHAT},
+routed AS (
+    SELECT word, unnest([if(server_id IS NULL, 'words-other', 'words-servers'), 'words*'])
+               AS cloud_name
+    FROM chat_words LEFT JOIN channels USING (channel_id)),
+counts AS (SELECT cloud_name, word, count(*) AS total FROM routed GROUP BY ALL),
+{top("counts", by="cloud_name")}
+SELECT cloud_name, word, place, total FROM top
+"""
+
+
 def stream_from_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a new counter go on from a copy of the main count table, and return that table."""
     work = new_workspace(spark)

@@ -7,8 +7,8 @@ from wordtide.plans.sql_parts import UPDATES, top
 from wordtide.reports import update_log
 from wordtide.sources.count_store import CountStore
 from wordtide.sources.landed import read_table
-from wordtide.sources.logs import FileLog, landed_log
-from wordtide.sources.schemas import UPDATE_LOG
+from wordtide.sources.logs import FileLog, PartitionedFileLog, landed_log
+from wordtide.sources.schemas import MIGRATED_UPDATE_LOG, UPDATE_LOG
 from wordtide.sources.scratch import new_workspace
 from wordtide.streaming.loader import loader
 
@@ -82,6 +82,19 @@ FROM updates QUALIFY log_offset = max(log_offset) OVER (PARTITION BY word)
 """
 
 
+def partition_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the update log to eight partitions keyed by word and tell where each record now lies."""
+    target = PartitionedFileLog(new_workspace(spark), MIGRATED_UPDATE_LOG, n_partitions=8)
+    maintenance.partition_log(read_table(spark, data_dir, "update_log"), target)
+    return target.read().selectExpr(
+        "source_offset AS log_offset",
+        "key AS record_key",
+        "partition_no",
+        "log_offset AS partition_offset",
+        "bigint(octet_length(payload)) AS n_bytes",
+    )
+
+
 def count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that lower a total, as counter resets or records out of order."""
     return update_log.regressions(read_table(spark, data_dir, "update_log"))

@@ -1,13 +1,14 @@
-"""What an update log tells about the counter that wrote it. Every function takes raw records."""
+"""What an update log tells about the counter that wrote it. ``records`` are always raw."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.update_format import DEFAULT_FORMAT, OK
+from wordtide.functions.update_format import DEFAULT_FORMAT, OK, UpdateFormat
 from wordtide.operators.ordered import SLICE, with_previous, with_slice
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms_per_step
 from wordtide.operators.skew import lookup_join
 from wordtide.operators.updates import parse_updates, valid_updates
+from wordtide.sources.schemas import PARTITION
 from wordtide.sources.scratch import materialize
 
 
@@ -45,9 +46,18 @@ def changes_since(records: DataFrame, offset: int | None) -> DataFrame:
     return words.where("is_changed").drop("is_changed")
 
 
-def surviving_records(records: DataFrame) -> DataFrame:
+def load_outcomes(counts: DataFrame, positions: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Trace a loader's work to its records: one row per ``stored`` word and ``rejected`` record."""
+    record = [PARTITION, "log_offset AS partition_offset"]
+    traced = counts.join(positions, "word")
+    stored = traced.selectExpr(*record, "'stored' AS outcome", "word", "total")
+    rejected = rejects.selectExpr(*record, "'rejected' AS outcome")
+    return stored.unionByName(rejected, allowMissingColumns=True)
+
+
+def surviving_records(records: DataFrame, wire: UpdateFormat = DEFAULT_FORMAT) -> DataFrame:
     """Each word's newest valid record as it is, with its ``total`` and ``n_dropped`` older ones."""
-    valid = parse_updates(records).where(F.col("status") == OK)
+    valid = parse_updates(records, wire).where(F.col("status") == OK)
     survivors = valid.groupBy("word").agg(
         F.max_by(F.struct("total", *records.columns), "log_offset").alias("newest"),
         (F.count("*") - 1).alias("n_dropped"),
@@ -78,14 +88,14 @@ def increments(records: DataFrame) -> DataFrame:
     return steps.select("run_no", "batch_no", "word", "total", added.alias("added"))
 
 
-def recovered_totals(records: DataFrame) -> DataFrame:
+def recovered_totals(records: DataFrame, wire: UpdateFormat = DEFAULT_FORMAT) -> DataFrame:
     """Add up the highest total that each run reached for a word, as every run began at zero.
 
     ``last_total`` is what a count table would hold instead, and ``stale`` marks the words that the
     newest run has not seen.
     """
     per_run = (
-        valid_updates(parse_updates(records))
+        valid_updates(parse_updates(records, wire))
         .groupBy("word", "run_no")
         .agg(
             F.max("total").alias("highest_total"),

@@ -1,5 +1,6 @@
 """Named count tables under one root, and the families that a name prefix selects."""
 
+import hashlib
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,10 @@ from wordtide.sources.schemas import COUNT_TABLE, STORED_COUNTS, require_schema
 MAIN_TABLE = "words"
 
 _SUFFIX = ".table"
+# A name that is longer when escaped would not fit a folder name. Its folder is labelled with a
+# digest behind a mark that no escaped name has, and a note holds the name itself.
+_MAX_LABEL_CHARS = 240
+_DIGEST_MARK = "@"
 
 
 class CountStore:
@@ -20,15 +25,19 @@ class CountStore:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._long_names = folder / "_long-names"
 
     def table(self, name: str = MAIN_TABLE) -> KeyedTable:
         """The count table with this name, which may be any text. It need not exist yet."""
-        return KeyedTable(self.folder / (quote(name, safe="") + _SUFFIX), ["word"], COUNT_TABLE)
+        label = _label(name)
+        if label.startswith(_DIGEST_MARK) and not (self._long_names / label).exists():
+            self._long_names.write_note(label, name)
+        return KeyedTable(self.folder / (label + _SUFFIX), ["word"], COUNT_TABLE)
 
     def names(self, prefix: str = "") -> list[str]:
         """The tables whose name starts with a literal, case-sensitive prefix."""
         entries = (entry for entry in self.folder.names() if entry.endswith(_SUFFIX))
-        names = (unquote(entry.removesuffix(_SUFFIX)) for entry in entries)
+        names = (self._name(entry.removesuffix(_SUFFIX)) for entry in entries)
         return [name for name in names if name.startswith(prefix)]
 
     def read_family(self, prefix: str) -> DataFrame:
@@ -36,12 +45,16 @@ class CountStore:
 
         No other table is opened. A word that several tables hold comes once for each.
         """
-        tables = [self.table(name).segments for name in self.names(prefix)]
+        names = self.names(prefix)
+        tables = [self.table(name).segments for name in names]
         paths = [segments.paths(segments.current()) for segments in tables]
         # Two scans serve any number of tables, and those that need no merge are not shuffled.
         whole = self._scan([own[0] for own in paths if len(own) == 1])
         upserted = self._scan([path for own in paths if len(own) > 1 for path in own])
         rows = whole.unionByName(newest_rows(upserted, ["table_name", "word"]))
+        labels = [F.lit(text) for name in names for text in (_label(name), name)]
+        if labels:
+            rows = rows.withColumn("table_name", F.create_map(*labels)[F.col("table_name")])
         return without_deleted(rows).select(*STORED_COUNTS.names)
 
     def replace_tables(self, rows: DataFrame) -> list[str]:
@@ -51,14 +64,13 @@ class CountStore:
         """
         require_schema(rows.schema, STORED_COUNTS, self.folder.path)
         draft = self.folder.make_scratch("_draft") / "tables"
-        # Hex digits make a valid folder name of any table name, the empty one included.
-        label = F.concat(F.lit("x"), F.hex("table_name")).alias("table")
-        rows.select(label, "word", "total").write.partitionBy("table").parquet(draft.path)
-        written = {
-            bytes.fromhex(entry.removeprefix("table=x")).decode(): draft / entry
-            for entry in draft.names()
-            if entry.startswith("table=x")
-        }
+        # Hex digits make a valid folder name of any short table name, the empty one included.
+        is_short = F.octet_length("table_name") <= _MAX_LABEL_CHARS // 2
+        spelled = F.when(is_short, F.concat(F.lit("x"), F.hex("table_name")))
+        label = spelled.otherwise(F.sha2("table_name", 256)).alias("table")
+        rows.select(label, "*").write.partitionBy("table").parquet(draft.path)
+        drafts = (draft / entry for entry in draft.names() if entry.startswith("table="))
+        written = {_drafted_name(folder): folder for folder in drafts}
         for name, folder in written.items():
             self.table(name).adopt(folder)
         return list(written)
@@ -69,13 +81,32 @@ class CountStore:
         for name in set(self.names(prefix)).difference(written):
             self.table(name).replace(no_rows(self.folder.spark, COUNT_TABLE))
 
+    def _name(self, label: str) -> str:
+        is_digest = label.startswith(_DIGEST_MARK)
+        return self._long_names.read_note(label) if is_digest else unquote(label)
+
     def _scan(self, segment_paths: list[str]) -> DataFrame:
-        """The stored rows of some segments, each with the name of its table."""
+        """The stored rows of some segments, each with its table's label as ``table_name``."""
         spark, schema = self.folder.spark, stored_schema(COUNT_TABLE)
         if not segment_paths:
             return no_rows(spark, stored_schema(STORED_COUNTS))
-        # In <table>/<segment>/<file> the name is escaped twice: by ``table`` and as part of a URI.
+        # The path ends in <label>.table/<segment>/<file> and is escaped as a URI.
         from_table_on = "substring_index(_metadata.file_path, '/', -3)"
-        name = f"url_decode(url_decode(substring_index({from_table_on}, '{_SUFFIX}/', 1)))"
+        name = f"url_decode(substring_index({from_table_on}, '{_SUFFIX}/', 1))"
         rows = spark.read.schema(schema).parquet(*segment_paths)
         return rows.selectExpr(f"{name} AS table_name", "*")
+
+
+def _label(name: str) -> str:
+    escaped = quote(name, safe="")
+    if len(escaped) <= _MAX_LABEL_CHARS:
+        return escaped
+    return _DIGEST_MARK + hashlib.sha256(name.encode()).hexdigest()
+
+
+def _drafted_name(draft: Folder) -> str:
+    """The table that a folder of ``replace_tables`` is for; a long name is read from its rows."""
+    label = draft.path.rpartition("=")[2]
+    if label.startswith("x"):
+        return bytes.fromhex(label[1:]).decode()
+    return draft.spark.read.schema(STORED_COUNTS).parquet(draft.path).first().table_name

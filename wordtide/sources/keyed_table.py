@@ -1,14 +1,15 @@
 """Upserts on plain Parquet: a write adds only the changed rows, a read keeps each key's newest."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from wordtide.sources.folder import Folder
-from wordtide.sources.schemas import FLAG, LONG, require_schema, schema_of
+from wordtide.sources.schemas import FLAG, require_schema, schema_of
 from wordtide.sources.segments import Segment, Segments
 
 REVISION = "revision"
@@ -17,6 +18,9 @@ DELETED = "deleted"
 BASE_REVISION = -(2**63)
 
 _DEFINITION = "_table.json"
+# A revision is an epoch, which rises whenever another writer takes over, and 64 bits within it.
+_REVISION_TYPE = DecimalType(38, 0)
+_EPOCH_SPAN = 2**64
 
 
 class KeyedTable:
@@ -31,7 +35,7 @@ class KeyedTable:
         self.segments = Segments(folder)
         self._declared_schema = schema
         self._created_schema: StructType | None = None
-        self._revision_after: dict[Segment, int] = {}
+        self._epoch = 0
 
     @classmethod
     def open(cls, folder: Folder) -> Self:
@@ -66,21 +70,23 @@ class KeyedTable:
         rows = without_deleted(self._merged(self.segments.current()))
         return rows.select(*self.schema.names, *([REVISION] if with_revision else []))
 
-    def upsert(self, rows: DataFrame, token: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, token: str | None = None, writer: str = "revisions") -> None:
         """Insert rows or wholly replace those with the same key. ``rows`` has each key once.
 
-        The last write wins, unless the rows bring a ``revision`` column, such as a log offset: then
-        the highest revision wins in whatever order the writes come. Rows whose optional ``deleted``
-        column is true remove their key. A write is skipped if its ``token`` was seen before.
+        The last write wins. Only while one ``writer`` brings a ``revision`` column, such as the
+        offsets of its log, does the highest of those win in whatever order its writes come. Rows
+        whose optional ``deleted`` column is true remove their key. A write is skipped if its
+        ``token`` was seen before.
         """
         self._admit(rows.drop(REVISION, DELETED))
-        if REVISION in rows.columns:
-            self.segments.write(rows.withColumn(REVISION, F.col(REVISION).cast(LONG)), token)
-        else:
-            revision = max(self.last_revision() + 1, 0)
-            self.segments.write(rows.withColumn(REVISION, F.lit(revision).cast(LONG)), token)
-            self._revision_after = {self.segments.all()[-1]: revision}
-        self.segments.fold_if_due(self._folded)
+        with self.segments.listed_once():
+            if REVISION in rows.columns:
+                own = F.col(REVISION)
+            else:
+                own, writer = F.lit(self.segments.next_number()), ""
+            revision = F.lit(Decimal(self._epoch_of(writer) * _EPOCH_SPAN)) + own
+            self.segments.write(rows.withColumn(REVISION, revision.cast(_REVISION_TYPE)), token)
+            self.segments.fold_if_due(self._folded)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows``, which has each key once, the whole content of the table, in one step."""
@@ -96,15 +102,20 @@ class KeyedTable:
         """Fold all segments into one, so that reads need no merge until the next upsert."""
         self.segments.write(self.read(with_revision=True), first=0)
 
-    def last_revision(self) -> int:
+    def last_revision(self) -> Decimal:
         """A revision that no stored row exceeds and that the next plain upsert will."""
-        segments = self.segments.current()
-        if not segments:
-            return BASE_REVISION
-        if segments[-1] not in self._revision_after:
-            highest = self._stored(segments).agg(F.max(REVISION)).first()[0]
-            self._revision_after = {segments[-1]: BASE_REVISION if highest is None else highest}
-        return self._revision_after[segments[-1]]
+        highest = self._stored(self.segments.current()).agg(F.max(REVISION)).first()[0]
+        return Decimal(BASE_REVISION) if highest is None else highest
+
+    def _epoch_of(self, writer: str) -> int:
+        """The current epoch if this writer began it, or else a new one that it now begins."""
+        epochs = self.folder / "_epochs"
+        while (epochs / f"{self._epoch + 1}.json").exists():
+            self._epoch += 1
+        if self._epoch == 0 or epochs.read_note(f"{self._epoch}.json") != writer:
+            epochs.write_note(f"{self._epoch + 1}.json", writer)
+            self._epoch += 1
+        return self._epoch
 
     def _admit(self, rows: DataFrame) -> None:
         self.create(like=rows)
@@ -112,7 +123,7 @@ class KeyedTable:
 
     def _stored(self, segments: list[Segment]) -> DataFrame:
         rows = self.segments.read(segments, stored_schema(self.schema))
-        return rows.fillna({REVISION: BASE_REVISION})
+        return rows.withColumn(REVISION, F.coalesce(REVISION, F.lit(BASE_REVISION)))
 
     def _merged(self, segments: list[Segment]) -> DataFrame:
         rows = self._stored(segments)
@@ -126,7 +137,7 @@ class KeyedTable:
 
 def stored_schema(schema: StructType) -> StructType:
     """The columns of a table's files; those that a file lacks are read as null."""
-    return StructType([*schema, *schema_of(**{REVISION: LONG, DELETED: FLAG})])
+    return StructType([*schema, *schema_of(**{REVISION: _REVISION_TYPE, DELETED: FLAG})])
 
 
 def newest_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

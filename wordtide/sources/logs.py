@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from wordtide.sources.folder import Folder
 from wordtide.sources.landed import MAX_BATCH_BYTES, read_parquet, stream_parquet, table_folder
-from wordtide.sources.schemas import LANDED_TABLES
-from wordtide.sources.segments import Segments
+from wordtide.sources.schemas import LANDED_TABLES, PARTITION, partitioned
+from wordtide.sources.segments import Segment, Segments
 
 Start = Literal["earliest", "latest"]
 
 _KAFKA_SCHEME = "kafka://"
+_LAYOUT = "_partitions.json"
 _TASK_BITS = 22
 # ``monotonically_increasing_id`` keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
@@ -27,7 +28,10 @@ class Log(Protocol):
         """Pin down ``earliest`` or ``latest`` as a JSON value that a checkpoint can keep."""
 
     def stream(self, position: Any = None) -> DataFrame:
-        """The records after a position, by default all, with ``log_offset`` and ``payload``."""
+        """The records after a position, by default all, with ``log_offset`` and ``payload``.
+
+        Those of a log with partitions also have ``partition_no``.
+        """
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
         """Add records at the end; ``token`` identifies the write when it is retried."""
@@ -46,7 +50,7 @@ class FileLog:
         """All records that are in the log now."""
         if not self.folder.exists():
             return self._segments.read([], self.schema)
-        return read_parquet(self.folder, self.schema)
+        return self._retained(read_parquet(self.folder, self.schema))
 
     def end_offset(self) -> int | None:
         """The highest offset, or None for an empty log."""
@@ -54,7 +58,7 @@ class FileLog:
             if (end := _highest_offset(self._segments.read([segment], self.schema))) is not None:
                 return end
         # Files that something else wrote are in no known order.
-        return _highest_offset(self.read()) if self.folder.names() else None
+        return _highest_offset(self.read()) if self._has_files() else None
 
     def position(self, start: Start) -> int | None:
         return self.end_offset() if _checked(start) == "latest" else None
@@ -62,15 +66,102 @@ class FileLog:
     def stream(self, position: int | None = None) -> DataFrame:
         if not self.folder.exists():
             self.folder.make()
-        records = stream_parquet(self.folder, self.schema, self.max_batch_bytes)
+        records = self._retained(stream_parquet(self.folder, self.schema, self.max_batch_bytes))
         return records if position is None else records.where(F.col("log_offset") > position)
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
         """Add records. Offsets that they bring are kept, and must lie above those in the log."""
-        if "log_offset" not in records.columns:
-            end = self.end_offset()
-            records = records.withColumn("log_offset", _offsets_from(0 if end is None else end + 1))
-        self._segments.write(records.select(*self.schema.names), token)
+        with self._segments.listed_once():
+            if "log_offset" not in records.columns:
+                end = self.end_offset()
+                offsets = _offsets_from(0 if end is None else end + 1)
+                records = records.withColumn("log_offset", offsets)
+            elif not self._segments.has(token) and self._overlaps(records):
+                raise ValueError(f"new offsets must lie above those in {self.folder}")
+            self._segments.write(records.select(*self.schema.names), token)
+
+    def first_offset(self) -> int | None:
+        """The offset below which records were removed, if any were."""
+        notes = (self.folder / "_starts").names()
+        return max((int(name) for name in notes if not name.startswith("_")), default=None)
+
+    def truncate(self, first_offset: int) -> None:
+        """Remove the records below an offset from all reads and streams that begin from now on.
+
+        No file is rewritten, so running streams see nothing twice. ``expired`` tells which can go.
+        """
+        if (current := self.first_offset()) is None or first_offset > current:
+            (self.folder / "_starts").write_note(str(first_offset), first_offset)
+
+    def expired(self) -> list[Segment]:
+        """The segments before the one with the first remaining record, for a retention job."""
+        segments = self._segments.all()
+        records = self._retained(self._segments.read(segments, self.schema))
+        if not segments or records.isEmpty():
+            return []
+        first_file = records.select("_metadata.file_path").agg(F.min("file_path")).first()[0]
+        return [segment for segment in segments if segment.name < first_file.split("/")[-2]]
+
+    def _has_files(self) -> bool:
+        return self.folder.is_file() or self.folder.has_child("[!_.]*")
+
+    def _retained(self, records: DataFrame) -> DataFrame:
+        first = None if self.folder.is_file() else self.first_offset()
+        return records if first is None else records.where(F.col("log_offset") >= first)
+
+    def _overlaps(self, records: DataFrame) -> bool:
+        end = self.end_offset()
+        return end is not None and not records.where(F.col("log_offset") <= end).isEmpty()
+
+
+class PartitionedFileLog(FileLog):
+    """A file log with partitions, each of which has its own offsets."""
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        n_partitions: int,
+        max_batch_bytes: int | None = None,
+    ):
+        """Open the log, or create it, with so many partitions for records that name none."""
+        super().__init__(folder, partitioned(schema), max_batch_bytes)
+        if not (folder / _LAYOUT).exists():
+            if self._segments.all():
+                raise FileExistsError(f"{folder} is a log without partitions")
+            folder.write_note(_LAYOUT, n_partitions)
+        elif (stored := folder.read_note(_LAYOUT)) != n_partitions:
+            raise ValueError(f"{folder} has {stored} partitions, not {n_partitions}")
+        self.n_partitions = n_partitions
+
+    def partition_of(self, key: Column, otherwise: Column) -> Column:
+        """The partition that a key always goes to; a null key goes by another value."""
+        hashed = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(otherwise))
+        return F.pmod(hashed, F.lit(self.n_partitions)).cast("int")
+
+    def end_offset(self) -> int | None:
+        """The highest offset of any partition."""
+        return _highest_offset(self.read())
+
+    def position(self, start: Start) -> list[list[int]]:
+        """Each partition with the offset after which it is read; any other is read whole."""
+        if _checked(start) == "earliest":
+            return []
+        return [list(end) for end in self.read().groupBy(PARTITION).max("log_offset").collect()]
+
+    def stream(self, position: list[list[int]] | None = None) -> DataFrame:
+        return super().stream().where(_is_after(position or []))
+
+    def append(self, records: DataFrame, token: str | None = None) -> None:
+        """Add records. Unless they bring a partition, those with the same ``key`` share one."""
+        if PARTITION not in records.columns:
+            key = F.col("key") if "key" in records.columns else F.lit(None)
+            records = records.withColumn(PARTITION, self.partition_of(key, F.col("payload")))
+        super().append(records, token)
+
+    def _overlaps(self, records: DataFrame) -> bool:
+        ends = self.position("latest")
+        return bool(ends) and not records.where(~_is_after(ends)).isEmpty()
 
 
 @dataclass(frozen=True)
@@ -91,6 +182,7 @@ class KafkaLog:
             **self._connection(), subscribe=self.topic, startingOffsets=position or "earliest"
         )
         return records.select(
+            F.col("partition").alias(PARTITION),
             F.col("offset").alias("log_offset"),
             F.col("value").alias("payload"),
             F.col("timestamp").alias("logged_at"),
@@ -118,7 +210,18 @@ def open_log(
         if not (servers and topic):
             raise ValueError(f"expected {_KAFKA_SCHEME}<servers>/<topic>, not {address!r}")
         return KafkaLog(spark, servers, topic)
-    return FileLog(Folder(spark, address), schema, max_batch_bytes)
+    folder = Folder(spark, address)
+    if (folder / _LAYOUT).exists():
+        return PartitionedFileLog(folder, schema, folder.read_note(_LAYOUT), max_batch_bytes)
+    return FileLog(folder, schema, max_batch_bytes)
+
+
+def open_ordered_log(spark: SparkSession, address: str, schema: StructType) -> FileLog:
+    """The log in a folder, for jobs that compare any two of its offsets."""
+    log = open_log(spark, address, schema)
+    if type(log) is not FileLog:
+        raise ValueError(f"{address} must be a folder with a log that has no partitions")
+    return log
 
 
 def landed_log(spark: SparkSession, data_dir: str, name: str) -> FileLog:
@@ -132,6 +235,14 @@ def _checked(start: Start) -> Start:
     return start
 
 
+def _is_after(ends: list[list[int]]) -> Column:
+    """Whether a record lies behind the end that is given for its partition, if there is one."""
+    if not ends:
+        return F.lit(True)
+    by_partition = F.create_map(*(F.lit(number) for end in ends for number in end))
+    return F.coalesce(F.col("log_offset") > by_partition[F.col(PARTITION)], F.lit(True))
+
+
 def _highest_offset(records: DataFrame) -> int | None:
     return records.agg(F.max("log_offset")).first()[0]
 

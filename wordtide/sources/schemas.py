@@ -21,12 +21,20 @@ INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()
 
+# In a log that has this column, offsets count within each partition and cannot be compared across.
+PARTITION = "partition_no"
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema with these nullable columns, in this order."""
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def partitioned(log_schema: StructType) -> StructType:
+    """The schema of a log with partitions."""
+    return StructType([StructField(PARTITION, INT), *log_schema])
+
+
 CHAT_MESSAGES = schema_of(
     seq=LONG,
     message_id=LONG,
@@ -40,6 +48,7 @@ CHAT_MESSAGES = schema_of(
 )
 MESSAGE_LOG = schema_of(log_offset=LONG, payload=BYTES, logged_at=INSTANT)
 UPDATE_LOG = schema_of(log_offset=LONG, run_no=LONG, batch_no=LONG, payload=BYTES)
+MIGRATED_UPDATE_LOG = StructType([*UPDATE_LOG, *schema_of(key=TEXT, source_offset=LONG)])
 COUNT_TABLE = schema_of(word=TEXT, total=LONG)
 STORED_COUNTS = schema_of(table_name=TEXT, word=TEXT, total=LONG)
 CHANNELS = schema_of(channel_id=LONG, server_id=LONG, channel_name=TEXT, category=TEXT)

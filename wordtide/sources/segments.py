@@ -8,18 +8,21 @@ with atomic renames.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.sources.folder import Folder
-from wordtide.sources.landed import no_rows
+from wordtide.sources.landed import no_rows, read_parquet, stream_parquet
 from wordtide.sources.schemas import require_schema
 
 _SEGMENT_NAME = re.compile(r"(\d{12})-from(\d+)-(.+)")
 _FOLD_WIDTH = 8
+_REWRITE = "rewrite-"
 
 
 class Segment(NamedTuple):
@@ -43,9 +46,23 @@ class Segments:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._listing: list[Segment] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """List the folder once for all steps of one write; as its only writer we know the rest."""
+        is_outermost = self._listing is None
+        self._listing = self.all()
+        try:
+            yield
+        finally:
+            if is_outermost:
+                self._listing = None
 
     def all(self) -> list[Segment]:
         """Every segment, oldest first."""
+        if (listing := self._listing) is not None:
+            return listing
         matches = filter(None, map(_SEGMENT_NAME.fullmatch, self.folder.names()))
         return [Segment(int(match[1]), int(match[2]), match[3]) for match in matches]
 
@@ -79,19 +96,29 @@ class Segments:
 
         With ``first``, the rows take the place of all segments from that number on.
         """
-        if token is not None and any(segment.token == token for segment in self.all()):
-            # A stateful stream saves a batch's state only when the batch is computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        draft = self.folder.draft()
-        rows.write.parquet(draft.path)
-        self.adopt(draft, token, first)
+        with self.listed_once():
+            if self.has(token):
+                # A stateful stream saves a batch's state only when the batch is computed.
+                rows.write.format("noop").mode("append").save()
+                return
+            draft = self.folder.draft()
+            rows.write.parquet(draft.path)
+            self.adopt(draft, token, first)
+
+    def has(self, token: str | None) -> bool:
+        """Whether a write with this token has landed."""
+        return any(segment.token == token for segment in self.all())
 
     def adopt(self, draft: Folder, token: str | None = None, first: int | None = None) -> None:
         """Turn a finished folder of Parquet files into the next segment."""
-        number = max((segment.number for segment in self.all()), default=-1) + 1
+        number = self.next_number()
         segment = Segment(number, number if first is None else first, token or uuid.uuid4().hex)
         draft.move_to(self.folder / segment.name)
+        if self._listing is not None:
+            self._listing = [*self._listing, segment]
+
+    def next_number(self) -> int:
+        return max((segment.number for segment in self.all()), default=-1) + 1
 
     def fold_if_due(self, merge: Callable[[list[Segment]], DataFrame]) -> None:
         """Replace the newest few segments by their merger once they weigh as much as their oldest.
@@ -104,16 +131,47 @@ class Segments:
 
 
 class AppendTable:
-    """An append-only table in which a retried write lands once. Any Parquet reader can read it."""
+    """A growing table in which a retried write lands once.
+
+    Any Parquet reader can read it, unless it was rewritten and still has its superseded segments.
+    """
 
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
         self.schema = schema
-        self._segments = Segments(folder)
+        self.segments = Segments(folder)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         require_schema(rows.schema, self.schema, self.folder.path)
-        self._segments.write(rows, token)
+        self.segments.write(rows, token)
+
+    def rewrite(self, remaining: DataFrame, label: str) -> None:
+        """Let some of the table's rows take the place of all, in one step."""
+        require_schema(remaining.schema, self.schema, self.folder.path)
+        if not self.segments.all():
+            raise FileNotFoundError(f"{self.folder} has no segments that could be superseded")
+        self.segments.write(remaining, _REWRITE + label, first=0)
+
+    def rewrites(self) -> dict[str, int]:
+        """The label and the segment number of each rewrite, oldest first."""
+        found = (segment for segment in self.segments.all() if segment.token.startswith(_REWRITE))
+        return {segment.token.removeprefix(_REWRITE): segment.number for segment in found}
 
     def read(self) -> DataFrame:
-        return self._segments.read(self._segments.all(), self.schema)
+        """The current rows; in a folder that something else wrote, those of all Parquet files."""
+        current = self.segments.current()
+        if not current and self.folder.exists():
+            return read_parquet(self.folder, self.schema)
+        return self.segments.read(current, self.schema)
+
+    def position(self) -> int:
+        """Where a new stream begins, for its checkpoint to keep."""
+        return max(self.rewrites().values(), default=0)
+
+    def stream(self, position: int, max_batch_bytes: int | None = None) -> DataFrame:
+        """Every row once. Later rewrites are skipped, as they hold nothing new."""
+        name = F.substring_index(F.col("_metadata.file_path"), "/", -2)
+        number = F.regexp_extract(name, f"^{_SEGMENT_NAME.pattern}", 1).try_cast("long")
+        is_new = (number > position) & ~name.contains(f"-{_REWRITE}")
+        rows = stream_parquet(self.folder, self.schema, max_batch_bytes)
+        return rows.where(number.isNull() | (number == position) | is_new)

@@ -32,10 +32,15 @@ logger = logging.getLogger(__name__)
 
 
 class Batch(NamedTuple):
-    """A micro-batch. Its ``token`` is the same on a retry and differs for any other checkpoint."""
+    """A micro-batch of the job whose checkpoint has this id."""
 
+    job_id: str
     number: int
-    token: str
+
+    @property
+    def token(self) -> str:
+        """What is the same on a retry and differs for any other batch or checkpoint."""
+        return f"{self.job_id}-{self.number}"
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,7 @@ class StreamJob:
         # A stateful stream's own session has adaptive execution switched off. The union moves the
         # batch to the caller's session, where joins are sized and their skew is split at run time.
         batch_rows = no_rows(self.rows.sparkSession, rows.schema).union(rows)
-        self.write(batch_rows, Batch(number, f"{query_id}-{number}"))
+        self.write(batch_rows, Batch(query_id, number))
         logger.info("wrote batch %d of the job at %s", number, self.checkpoint)
 
 

@@ -1,16 +1,17 @@
 """Collector, counter and loader together, with a saved cloud that follows the chat."""
 
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.dashboards import MAIN_CLOUD, SavedClouds, set_up_in_advance
+from wordtide.functions.update_format import DEFAULT_FORMAT, UpdateFormat
 from wordtide.operators.messages import OWN_ACCOUNT
-from wordtide.sources.count_store import CountStore
+from wordtide.sources.count_store import MAIN_TABLE, CountStore
 from wordtide.sources.folder import Folder
-from wordtide.sources.landed import MAX_BATCH_BYTES
-from wordtide.sources.logs import FileLog
+from wordtide.sources.logs import open_log
 from wordtide.sources.schemas import MESSAGE_LOG, UPDATE_LOG
 from wordtide.streaming.collector import collector
 from wordtide.streaming.counter import counter
@@ -18,8 +19,25 @@ from wordtide.streaming.job import catch_up
 from wordtide.streaming.loader import loader
 
 
+@dataclass(frozen=True)
+class Installation:
+    """What sets one running system apart from another. A place left out lies in its home folder.
+
+    Logs are folders or ``kafka://<servers>/<topic>``. Installations may share a ``store`` as long
+    as each has its own ``table`` and ``cloud``.
+    """
+
+    message_log: str | None = None
+    update_log: str | None = None
+    store: str | None = None
+    checkpoint: str | None = None
+    table: str = MAIN_TABLE
+    cloud: str = MAIN_CLOUD
+    word_field: str = DEFAULT_FORMAT.word_field
+
+
 class LiveCloud:
-    """The three stages, with their logs, checkpoints and count store under one folder.
+    """The three stages of one installation.
 
     The stages share nothing but the logs, so each can be stopped and resumed on its own. A new
     object on the same folder goes on where the last one was. As a context manager it starts all
@@ -32,22 +50,26 @@ class LiveCloud:
         home: Folder,
         own_account: str = OWN_ACCOUNT,
         interval: str | None = None,
+        setup: Installation = Installation(),
     ):
+        spark, wire = home.spark, UpdateFormat(setup.word_field)
         self.interval = interval
-        self.message_log = FileLog(home / "message-log", MESSAGE_LOG, MAX_BATCH_BYTES)
-        self.update_log = FileLog(home / "update-log", UPDATE_LOG, MAX_BATCH_BYTES)
-        self.store = CountStore(home / "counts")
-        set_up_in_advance(self.store)
-        checkpoints = home / "checkpoints"
+        self.setup = setup
+        self.message_log = open_log(spark, setup.message_log or f"{home}/message-log", MESSAGE_LOG)
+        self.update_log = open_log(spark, setup.update_log or f"{home}/update-log", UPDATE_LOG)
+        self.store = CountStore(Folder(spark, setup.store or f"{home}/counts"))
+        set_up_in_advance(self.store, setup.table, setup.cloud)
+        table = self.store.table(setup.table)
+        checkpoints = Folder(spark, setup.checkpoint or f"{home}/checkpoints")
         self.stages = {
             "collector": collector(
                 events, self.message_log, home / "unsent", checkpoints / "collector", own_account
             ),
             "counter": counter(
-                self.message_log, self.update_log, checkpoints / "counter", start="earliest"
+                self.message_log, self.update_log, checkpoints / "counter", "earliest", wire
             ),
             "loader": loader(
-                self.update_log, self.store.table(), home / "rejects", checkpoints / "loader"
+                self.update_log, table, home / "rejects", checkpoints / "loader", wire, keyed=True
             ),
         }
         self.queries: dict[str, StreamingQuery] = {}
@@ -78,4 +100,4 @@ class LiveCloud:
 
     def cloud(self) -> DataFrame:
         """What the saved cloud shows now."""
-        return SavedClouds(self.store).show(MAIN_CLOUD)
+        return SavedClouds(self.store).show(self.setup.cloud)

@@ -1,6 +1,7 @@
 """The third stage: update log in, count table out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wordtide.functions.update_format import DEFAULT_FORMAT, UpdateFormat
 from wordtide.operators.updates import (
@@ -13,9 +14,14 @@ from wordtide.operators.updates import (
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import REVISION, KeyedTable
 from wordtide.sources.logs import Log
+from wordtide.sources.schemas import PARTITION
 from wordtide.sources.segments import AppendTable
 from wordtide.streaming.job import Batch, StreamJob, computed_once
 
+_WINNERS = "partition-winners"
+# What tells the newer of two updates in different partitions, as far as a log has these columns.
+_RECENCY = ("run_no", "batch_no", "logged_at")
+
 
 def loader(
     update_log: Log,
@@ -23,20 +29,55 @@ def loader(
     rejects: Folder,
     checkpoint: Folder,
     wire: UpdateFormat = DEFAULT_FORMAT,
+    keyed: bool = False,
 ) -> StreamJob:
     """Apply an update log, from its first record, to a count table, which is created if absent.
 
-    A valid update wholly replaces its word's row; other records go to the table ``rejects``. The
-    highest offset wins, so neither batch boundaries nor reading the log again change the result.
+    A valid update wholly replaces its word's row, also one from another log with higher offsets;
+    other records go to the table ``rejects``. Within the log the highest offset wins, so neither
+    batch boundaries nor reading it again change the result.
+
+    With partitions that holds for each, and the most recent of their winners is stored. For that
+    the checkpoint keeps a table of the winners, which every batch looks its words up in. ``keyed``
+    spares this for a log in which all updates of a word share a partition.
     """
     table.create()
     rejects_table = AppendTable(rejects, REJECTED_UPDATES)
+    winners = KeyedTable(checkpoint / _WINNERS, ["word", PARTITION])
 
     def apply(parsed: DataFrame, batch: Batch) -> None:
         with computed_once(parsed):
-            newest = newest_updates(valid_updates(parsed))
-            table.upsert(newest.withColumnRenamed("log_offset", REVISION), batch.token)
+            updates = valid_updates(parsed)
+            if keyed or PARTITION not in parsed.columns:
+                changes = newest_updates(updates).withColumnRenamed("log_offset", REVISION)
+            else:
+                changes = _across_partitions(updates, winners, batch)
+            table.upsert(changes, batch.token, writer=batch.job_id)
             if not (rejected := rejected_updates(parsed)).isEmpty():
                 rejects_table.append(rejected, batch.token)
 
     return StreamJob(screen_updates(update_log.stream(), wire), apply, checkpoint)
+
+
+def _across_partitions(updates: DataFrame, winners: KeyedTable, batch: Batch) -> DataFrame:
+    """Note each partition's newest updates, and return the totals that now hold for their words."""
+    recency = [name for name in _RECENCY if name in updates.columns]
+    newest = updates.groupBy(*winners.keys).agg(
+        *(F.max_by(name, "log_offset").alias(name) for name in ("total", *recency)),
+        F.max("log_offset").alias("log_offset"),
+    )
+    winners.upsert(newest.withColumn(REVISION, F.col("log_offset")), batch.token)
+    touched = winners.read().join(updates.select("word").distinct(), "word", "left_semi")
+    return _most_recent(touched).select("word", "total")
+
+
+def stored_positions(checkpoint: Folder) -> DataFrame:
+    """``(word, partition_no, log_offset)``: whence the loader of an unkeyed log took each total."""
+    winners = KeyedTable.open(checkpoint / _WINNERS)
+    return _most_recent(winners.read()).drop("total")
+
+
+def _most_recent(winners: DataFrame) -> DataFrame:
+    order = F.struct(*(name for name in _RECENCY if name in winners.columns), PARTITION)
+    best = F.max_by(F.struct(PARTITION, "log_offset", "total"), order).alias("best")
+    return winners.groupBy("word").agg(best).select("word", "best.*")

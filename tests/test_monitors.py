@@ -4,15 +4,30 @@ All chat here is made up. The order of arrival of the awkward tables has little
 event times, so many rows are days late.
 """
 
-import pytest
+import re
+from datetime import timedelta
 
-from tests.helpers import as_dict, assert_matches_sql, chat, crash, frame, rows_of
+import pytest
+from pyspark.sql import functions as F
+
+from tests.helpers import (
+    AS_IF_LARGE,
+    as_dict,
+    assert_matches_sql,
+    chat,
+    crash,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+)
 from tests.made_up_tables import at
 from wordtide.operators.counting import count_words, listed_words
 from wordtide.operators.messages import decode_messages, without_own
 from wordtide.plans import monitors
 from wordtide.plans.inputs import logged_texts
 from wordtide.sources.landed import read_table, stream_parquet
+from wordtide.sources.period_counts import PeriodCounts
 from wordtide.sources.schemas import CHAT_MESSAGES, INSTANT, TEXT, schema_of
 from wordtide.sources.segments import AppendTable
 from wordtide.streaming import alerts, sessions, summaries, windows
@@ -95,11 +110,67 @@ def test_alerts_are_raised_once_over_many_batches(spark, awkward_dir, folder, ch
     assert_matches_sql(raised.read(), monitors.STREAM_WATCHED_WORDS_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize("max_listed", [1, 2])
-def test_short_and_long_watch_lists_find_the_same_hits(spark, max_listed):
+def test_hits_are_counted_per_delivery(spark):
     messages = chat(spark, {"seq": 7, "content": "red Red red blue,"}, {"seq": 8, "content": None})
     watched = frame(spark, "word string", [("red",), ("blue",)])
-    assert rows_of(alerts.watched_hits(messages, watched, max_listed)) == [(7, "red", 7, 2, 1)]
+    assert rows_of(alerts.watched_hits(messages, watched)) == [(7, "red", 7, 2, 1)]
+
+
+def test_a_long_watch_list_shuffles_no_array_and_spreads_a_hot_word(spark):
+    ids = [f"id AS {name}" for name in ("seq", "message_id", "channel_id")]
+    messages = spark.range(8000).selectExpr(*ids, "'w7 other w7' AS content")
+    watched = spark.range(11_000).selectExpr("concat('w', id) AS word")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16"}):
+        hits = alerts.watched_hits(messages, watched)
+        plan = executed_plan(hits)
+        per_task = as_dict(hits.groupBy(F.spark_partition_id()).sum("n_hits"))
+    assert "Broadcast" not in plan and not re.search(r"Project \[.*(content|words)#\d+[,\]]", plan)
+    assert sum(per_task.values()) == 16_000 and max(per_task.values()) < 16_000 / 3
+
+
+@pytest.fixture
+def counts_read(monkeypatch):
+    """The number of rows in each read of stored word counts."""
+    sizes, read = [], PeriodCounts.read
+
+    def measured(self, periods):
+        rows = read(self, periods)
+        sizes.append(rows.count())
+        assert re.search(r"PushedFilters: \[.*period", executed_plan(rows))
+        return rows
+
+    monkeypatch.setattr(PeriodCounts, "read", measured)
+    return sizes
+
+
+def test_a_channel_that_never_pauses_brings_back_no_closed_session(spark, folder, counts_read):
+    landing = AppendTable((folder / "chat").make(), CHAT_MESSAGES)
+    table = sessions.sessions_table(folder / "sessions")
+    job = sessions.channel_sessions(landing.stream(0), table, folder / "checkpoint")
+    for hour in range(4):
+        endless = [(1, minute, "again") for minute in (0, 20, 40)]
+        brief = [(100 * hour + n, 40, "one two three") for n in range(2, 52)]
+        messages = (
+            {"seq": 0, "channel_id": id_, "sent_at": at(hours=hour, minutes=m), "content": content}
+            for id_, m, content in endless + brief
+        )
+        landing.append(chat(spark, *messages))
+        job.drain()
+    assert counts_read == [151, 152, 153, 154]
+    assert table.read().where("channel_id = 1").first()[3:] == (12, 12, "again")
+
+
+def test_sliding_clouds_count_per_pane_and_read_only_touched_windows(spark, folder, counts_read):
+    landing = AppendTable((folder / "log").make(), schema_of(logged_at=INSTANT, content=TEXT))
+    table = windows.sliding_clouds_table(folder / "clouds")
+    sizes = {"length": timedelta(minutes=30), "step": timedelta(minutes=20), "size": 1}
+    job = windows.sliding_clouds(landing.stream(0), table, folder / "checkpoint", **sizes)
+    for minute, content in [(5, "red red blue"), (615, "far"), (25, "blue blue")]:
+        landing.append(frame(spark, landing.schema, [(at(minutes=minute), content)]))
+        job.drain()
+    assert counts_read == [2, 1, 3]
+    leaders = [(-20, "red", 2), (0, "blue", 3), (20, "blue", 2), (600, "far", 1)]
+    assert rows_of(table.read()) == [(at(minutes=m), word, 1, n) for m, word, n in leaders]
 
 
 def test_a_roomy_summary_stays_exact_over_many_batches(spark, awkward_dir, folder, log_replay):

@@ -6,17 +6,18 @@ Both jobs take their input in order from batch to batch; within a batch any orde
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import only_words, split_words
+from wordtide.functions.text import word_tallies
 from wordtide.operators.counting import count_words, explode_words
 from wordtide.operators.ordered import SLICE, with_slice
-from wordtide.operators.skew import lookup_join
+from wordtide.operators.skew import lookup_join, stream_lookup_join
 from wordtide.sources.folder import Folder
-from wordtide.sources.schemas import LONG, TEXT, schema_of
+from wordtide.sources.schemas import LONG, PARTITION, TEXT, partitioned, schema_of
 from wordtide.sources.segments import AppendTable
 from wordtide.streaming.job import Batch, StreamJob, computed_once
 from wordtide.streaming.tallies import first_arrivals, with_tallies
 
 _POWERS_OF_TEN = [10**exponent for exponent in range(19)]
+_POSITION = ["arrival", PARTITION, "log_offset"]
 
 
 def alerts_table(folder: Folder) -> AppendTable:
@@ -49,41 +50,44 @@ def watched_word_alerts(
     return StreamJob(with_tallies(watched_hits(messages, watched), keys), raise_new, checkpoint)
 
 
-def watched_hits(messages: DataFrame, watched: DataFrame, max_listed: int = 10_000) -> DataFrame:
+def watched_hits(messages: DataFrame, watched: DataFrame) -> DataFrame:
     """One row per delivery and watched word in it, with its ``n_hits``. Also works on streams.
 
-    Up to ``max_listed`` watched words are picked out within each row; a longer list is joined.
+    Words are counted within their row, so the join carries neither text nor arrays.
     """
-    listed = [row.word for row in watched.take(max_listed + 1)]
-    is_short = len(listed) <= max_listed
-    texts = messages.withColumn("words", split_words("content"))
-    if is_short:
-        texts = texts.withColumn("words", only_words("words", listed))
-    found = texts.withColumn("word", F.explode_outer(F.array_distinct("words")))
-    hits = found.where("word IS NOT NULL") if is_short else found.join(watched, "word", "left_semi")
-    n_hits = F.size("words") - F.size(F.array_remove("words", F.col("word")))
-    return hits.select("message_id", "word", "seq", n_hits.cast(LONG).alias("n_hits"), "channel_id")
+    tallies = F.inline_outer(word_tallies("content")).alias("word", "n_hits")
+    used = messages.select("message_id", "seq", "channel_id", tallies)
+    hits = stream_lookup_join(used, watched, ["word"], spread_by="seq", how="left_semi")
+    return hits.select("message_id", "word", "seq", F.col("n_hits").cast(LONG), "channel_id")
 
 
-def milestones_table(folder: Folder) -> AppendTable:
-    """The log that ``word_milestones`` appends to."""
-    return AppendTable(folder, schema_of(word=TEXT, milestone=LONG, log_offset=LONG, total=LONG))
+def milestones_table(folder: Folder, has_partitions: bool = False) -> AppendTable:
+    """The log that ``word_milestones`` appends to, with partitions if its input has any."""
+    schema = schema_of(word=TEXT, milestone=LONG, log_offset=LONG, total=LONG)
+    return AppendTable(folder, partitioned(schema) if has_partitions else schema)
 
 
 def word_milestones(texts: DataFrame, events: AppendTable, checkpoint: Folder) -> StreamJob:
     """Append an event for the record with which a word's running total reaches 1, 10, 100, ...
 
     Each micro-batch holds its records and, from a streaming count, its words' totals at its end.
+    Offsets of different partitions cannot be compared, so in a log with partitions a batch's
+    records count in the order of ``logged_at``.
     """
 
     def raise_new(rows: DataFrame, batch: Batch) -> None:
         with computed_once(rows):
             is_total = F.col("total").isNotNull()
-            records = rows.where(~is_total).select("log_offset", "content")
+            records = rows.where(~is_total).select(*_POSITION, "content")
             totals = rows.where(is_total).select("word", "total")
-            events.append(_milestones_passed(records, totals), batch.token)
-
-    records = texts.select("log_offset", "content")
+            passed = _milestones_passed(records, totals)
+            events.append(passed.select(*events.schema.names), batch.token)
+
+    if PARTITION in texts.columns:
+        ordered = texts.withColumn("arrival", F.unix_micros("logged_at"))
+    else:
+        ordered = texts.selectExpr("*", "log_offset AS arrival", f"int(NULL) AS {PARTITION}")
+    records = ordered.select(*_POSITION, "content")
     both = records.unionByName(count_words(records), allowMissingColumns=True)
     return StreamJob(both, raise_new, checkpoint)
 
@@ -94,7 +98,7 @@ def _milestones_passed(records: DataFrame, totals: DataFrame) -> DataFrame:
     Counts per slice of offsets show in which few slices a word passes one. Only there are its
     records put in order, so most occurrences of a frequent word are never sorted.
     """
-    occurrences = explode_words(with_slice(records, "log_offset"), SLICE, "log_offset")
+    occurrences = explode_words(with_slice(records, "arrival"), SLICE, *_POSITION)
     from_here_on = Window.partitionBy("word").orderBy(F.desc(SLICE))
     eventful_slices = (
         occurrences.groupBy("word", SLICE)
@@ -104,16 +108,17 @@ def _milestones_passed(records: DataFrame, totals: DataFrame) -> DataFrame:
         .where(_n_reached(F.col("before") + F.col("count")) > _n_reached(F.col("before")))
         .select("word", SLICE, "before")
     )
-    in_slice = Window.partitionBy("word", SLICE).orderBy("log_offset")
+    in_slice = Window.partitionBy("word", SLICE).orderBy(*_POSITION)
     steps = (
         occurrences.join(eventful_slices, ["word", SLICE])
-        .groupBy("word", SLICE, "before", "log_offset")
+        .groupBy("word", SLICE, "before", *_POSITION)
         .count()
         .withColumn("total", F.col("before") + F.sum("count").over(in_slice))
     )
     n_earlier = _n_reached(F.col("total") - F.col("count"))
     passed = F.slice(F.lit(_POWERS_OF_TEN), n_earlier + 1, _n_reached(F.col("total")) - n_earlier)
-    return steps.select("word", F.explode(passed).alias("milestone"), "log_offset", "total")
+    milestone = F.explode(passed).alias("milestone")
+    return steps.select("word", milestone, "log_offset", "total", PARTITION)
 
 
 def _n_reached(total: Column) -> Column:

@@ -1,7 +1,8 @@
 """Spells of a word's use and bursts of talk in a channel.
 
-Neither job keeps state in Spark. Their history lies in tables, of which a batch reads only the part
-that its oldest event can reach, so idle words and channels cost nothing and no event is too late.
+Neither job keeps state in Spark. Their history lies in tables, of which a batch reads only the
+spans that its oldest event can reach and the word counts of the sessions that it touches. So what
+has ended costs nothing, and no event is too late.
 """
 
 from collections.abc import Sequence
@@ -18,12 +19,10 @@ from wordtide.operators.skew import lookup_join
 from wordtide.operators.spans import span_changes, span_pieces
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import DELETED, KeyedTable
+from wordtide.sources.period_counts import PeriodCounts, periods_in
 from wordtide.sources.schemas import INSTANT, LONG, TEXT, schema_of
-from wordtide.sources.segments import Segment, Segments
 from wordtide.streaming.job import Batch, StreamJob, computed_once
 
-_PERIOD_COUNTS = schema_of(channel_id=LONG, period=LONG, word=TEXT, total=LONG)
-
 
 def spells_table(folder: Folder) -> KeyedTable:
     """The table that ``word_spells`` keeps."""
@@ -42,8 +41,9 @@ def word_spells(
     def merge(rows: DataFrame, batch: Batch) -> None:
         words = explode_words(rows, "logged_at")
         pieces = span_pieces(words, ["word"], "logged_at", gap, {"total": F.lit(1)})
-        with computed_once(pieces):
-            table.upsert(_changes(table.read(), pieces, ["word"], gap), batch.token)
+        with table.segments.listed_once(), computed_once(pieces):
+            nearby = _within_reach(table.read(), pieces, ["word"], gap)
+            table.upsert(span_changes(nearby, pieces, ["word"], gap), batch.token)
 
     return StreamJob(texts.select("logged_at", "content"), merge, checkpoint)
 
@@ -74,52 +74,62 @@ def channel_sessions(
 ) -> StreamJob:
     """Cut each channel's messages into sessions at pauses longer than ``gap``, by ``sent_at``.
 
-    Word counts per channel and period are kept beside the table, and from them the leading word is
-    found anew for just the sessions that a batch touches.
+    Each session's word totals are kept beside the table, filed under the period in which it opens.
+    A batch reads only the periods in which its own sessions open. Totals move only when a late
+    message makes a session open earlier or joins it to the one before.
     """
-    period_counts = Segments(table.folder / "_period-counts")
+    totals = PeriodCounts(table.folder / "_session-counts", ["channel_id"])
     period = period_number("sent_at", gap).alias("period")
+    opening = period_number("first_at", gap).alias("period")
     amounts = {"n_rows": F.lit(1), "n_occurrences": word_count("content")}
-
-    def added_up(segments: list[Segment]) -> DataFrame:
-        counts = period_counts.read(segments, _PERIOD_COUNTS)
-        return counts.groupBy("channel_id", "period", "word").agg(F.sum("total").alias("total"))
+    place = ["channel_id", "period"]
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        period_counts.write(count_words(rows, "channel_id", period), batch.token)
-        period_counts.fold_if_due(added_up)
-        counts = period_counts.read(period_counts.current(), _PERIOD_COUNTS)
-        stored = table.read().drop("top_word")
         with (
+            table.segments.listed_once(),
+            totals.segments.listed_once(),
             computed_once(span_pieces(rows, ["channel_id"], "sent_at", gap, amounts)) as pieces,
-            computed_once(_changes(stored, pieces, ["channel_id"], gap)) as changes,
-            computed_once(_periods_of(changes.where(~F.col(DELETED)), gap)) as periods,
         ):
-            leaders = _leading_words(periods, counts)
-            table.upsert(changes.join(leaders, table.keys, "left"), batch.token)
+            nearby = _within_reach(table.read().drop("top_word"), pieces, ["channel_id"], gap)
+            with computed_once(span_changes(nearby, pieces, ["channel_id"], gap)) as changes:
+                sessions = changes.where(~F.col(DELETED))
+                add_words(rows, nearby, _periods_of(sessions, gap), batch)
+                leaders = _leading_words(sessions.select("channel_id", opening, "last_at"), totals)
+                table.upsert(changes.join(leaders, table.keys, "left"), batch.token)
+
+    def add_words(rows: DataFrame, nearby: DataFrame, periods: DataFrame, batch: Batch) -> None:
+        overtaken = nearby.select("channel_id", opening).join(periods, place)
+        overtaken = overtaken.where("period <> opening").select(*place)
+        counts = count_words(rows, "channel_id", period)
+        if old_openings := periods_in(overtaken):
+            moving = lookup_join(totals.read(old_openings), overtaken, place, spread_by="word")
+            counts = counts.unionByName(moving)
+        placed = lookup_join(counts, periods, place, spread_by="word")
+        totals.add(placed.withColumn("period", F.col("opening")), batch.token)
 
     return StreamJob(messages.select("channel_id", "sent_at", "content"), merge, checkpoint)
 
 
-def _changes(
+def _within_reach(
     stored: DataFrame, pieces: DataFrame, keys: Sequence[str], gap: timedelta
 ) -> DataFrame:
-    within_reach = stored.where(F.col("last_at") >= shifted(_earliest(pieces), -gap))
-    return span_changes(within_reach.join(pieces, list(keys), "left_semi"), pieces, keys, gap)
+    """The stored spans that new pieces might extend or join."""
+    recent = stored.where(F.col("last_at") >= shifted(_earliest(pieces), -gap))
+    return recent.join(pieces, list(keys), "left_semi")
 
 
 def _periods_of(sessions: DataFrame, gap: timedelta) -> DataFrame:
-    """One row per session and period in it. No period touches two sessions of a channel."""
-    periods = F.sequence(period_number("first_at", gap), period_number("last_at", gap))
-    return sessions.select("channel_id", "last_at", F.explode(periods).alias("period"))
+    """Each ``period`` of each session, with its ``opening``. None touches two of one channel."""
+    opening = period_number("first_at", gap)
+    periods = F.explode(F.sequence(opening, period_number("last_at", gap)))
+    return sessions.select("channel_id", opening.alias("opening"), periods.alias("period"))
 
 
-def _leading_words(periods: DataFrame, period_counts: DataFrame) -> DataFrame:
-    """The top word of each session, from its periods' word counts."""
-    first_period = periods.agg(F.min("period")).first()[0]
-    recent = period_counts.where(F.col("period") >= F.lit(first_period))
+def _leading_words(sessions: DataFrame, totals: PeriodCounts) -> DataFrame:
+    """The top word of each session, given the ``period`` in which it opens."""
+    filed = totals.read(periods_in(sessions))
     return (
-        lookup_join(recent, periods, ["channel_id", "period"], spread_by="word")
+        lookup_join(filed, sessions, ["channel_id", "period"], spread_by="word")
         .groupBy("channel_id", "last_at", "word")
         .agg(F.sum("total").alias("total"))
         .groupBy("channel_id", "last_at")

@@ -1,19 +1,20 @@
 """Counts by the time of the event, corrected whenever a late event arrives.
 
-By default no event is too late, so the state holds every window. Pass ``max_delay``, such as
-``"3 days"``, to drop later events and forget the windows that can no longer change.
+By default no event is too late.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import HOUR, micros, shifted
-from wordtide.operators.counting import explode_words
+from wordtide.functions.clock import HOUR, micros, period_number, shifted
+from wordtide.operators.counting import count_words, explode_words
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import KeyedTable
+from wordtide.sources.period_counts import PeriodCounts, periods_in
 from wordtide.sources.schemas import INSTANT, INT, LONG, TEXT, schema_of
 from wordtide.streaming.counter import upserting
 from wordtide.streaming.job import Batch, StreamJob, computed_once
@@ -35,9 +36,10 @@ def hourly_counter(
     """Count words per UTC hour of ``sent_at``.
 
     ``late_total`` is the part that was received more than ``late_after`` past the hour's end.
+    The state holds every hour, unless a ``max_delay`` such as ``"3 days"`` drops later events.
     """
-    timely = _watermarked(messages, "sent_at", max_delay)
-    hourly = timely.withColumn("hour", _window("sent_at", HOUR, HOUR))
+    timely = messages if max_delay is None else messages.withWatermark("sent_at", max_delay)
+    hourly = timely.withColumn("hour", F.window("sent_at", "1 hour"))
     is_late = F.col("received_at") > shifted("hour.end", late_after)
     counts = (
         explode_words(hourly, "hour", is_late.alias("is_late"))
@@ -61,36 +63,45 @@ def sliding_clouds(
     length: timedelta = HOUR,
     step: timedelta = timedelta(minutes=15),
     size: int = CLOUD_SIZE,
-    max_delay: str | None = None,
 ) -> StreamJob:
     """Keep the top words of every sliding window of ``logged_at`` ranked in a table.
 
-    Totals only grow, so a window's new cloud is found among its old cloud and the best of the words
-    that the batch changed. No batch has to look at a window's other words.
+    Words are counted once, per pane: the longest period that no window's edge cuts. Panes lie in a
+    table beside the clouds, so Spark holds no state. Totals only grow, so a window's new cloud is
+    found among its old cloud and the words of the batch, whose panes are added up. A batch reads
+    the panes and clouds of only the windows that it touches.
     """
-
-    def rerank(changes: DataFrame, batch: Batch) -> None:
-        with computed_once(top_terms(changes, size=size, by=["window_start"])) as challengers:
-            holders = table.read().join(challengers, "window_start", "left_semi")
-            contenders = (
-                holders.unionByName(challengers)
-                .groupBy("window_start", "word")
-                .agg(F.max("total").alias("total"))
-            )
-            table.upsert(top_terms(contenders, size=size, by=["window_start"]), batch.token)
-
-    counts = (
-        explode_words(_watermarked(texts, "logged_at", max_delay), "logged_at")
-        .groupBy(_window("logged_at", length, step), "word")
-        .agg(F.count("*").alias("total"))
-        .select(F.col("window.start").alias("window_start"), "word", "total")
-    )
-    return StreamJob(counts, rerank, checkpoint)
-
-
-def _watermarked(events: DataFrame, instant: str, max_delay: str | None) -> DataFrame:
-    return events if max_delay is None else events.withWatermark(instant, max_delay)
-
-
-def _window(instant: str, length: timedelta, step: timedelta) -> Column:
-    return F.window(instant, f"{micros(length)} microseconds", f"{micros(step)} microseconds")
+    pane = math.gcd(micros(length), micros(step))
+    n_panes, stride = micros(length) // pane, micros(step) // pane
+    panes = PeriodCounts(table.folder / "_pane-counts")
+    period = period_number("logged_at", timedelta(microseconds=pane)).alias("period")
+    windows_of_pane = f"filter(sequence(period - {n_panes - 1}, period), n -> n % {stride} = 0)"
+
+    def rerank(rows: DataFrame, batch: Batch) -> None:
+        with (
+            table.segments.listed_once(),
+            panes.segments.listed_once(),
+            computed_once(count_words(rows, period)) as counts,
+        ):
+            panes.add(counts, batch.token)
+            reach = {touched - n for touched in periods_in(counts) for n in range(n_panes)}
+            if firsts := sorted(first for first in reach if first % stride == 0):
+                table.upsert(clouds_of(firsts, counts.select("word").distinct()), batch.token)
+
+    def clouds_of(firsts: list[int], words: DataFrame) -> DataFrame:
+        """The clouds of the windows that begin with these panes, now that some words grew."""
+        starts = ", ".join(f"timestamp_micros({first * pane}L)" for first in firsts)
+        is_touched = f"window_start IN ({starts})"
+        challengers = (
+            panes.read({first + n for first in firsts for n in range(n_panes)})
+            .join(words, "word", "left_semi")
+            .withColumn("first", F.explode(F.expr(windows_of_pane)))
+            .withColumn("window_start", F.timestamp_micros(F.col("first") * pane))
+            .where(is_touched)
+            .groupBy("window_start", "word")
+            .agg(F.sum("total").alias("total"))
+        )
+        holders = table.read().where(is_touched).drop("place").join(words, "word", "left_anti")
+        return top_terms(holders.unionByName(challengers), size=size, by=["window_start"])
+
+    return StreamJob(texts.select("logged_at", "content"), rerank, checkpoint)

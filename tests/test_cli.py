@@ -61,6 +61,25 @@ def test_the_stages_one_by_one_then_repairs(run, landed):
     assert metrics(run("show-cloud --store ~/store --cloud repairs")) == [("blue", 5), ("red", 5)]
 
 
+def test_a_custom_installation_and_its_upkeep(spark, run, landed, tmp_path):
+    table, field = "--store ~/store --table mine", "--word-field term"
+    logs = "--message-log ~/log --update-log ~/totals"
+    run(f"live --messages ~/chat --home ~/home {logs} {table} {field} --drain")
+    run(f"recover --update-log ~/totals {table}", status=1)
+    run(f"rebuild --messages ~/misspelled {table}", status=1)
+    run(f"repair --update-log ~/totals --corrections ~/fixes --output ~/short {table} {field}")
+    run(f"recover --update-log ~/short {table} {field}")
+    run(f"republish --update-log ~/copy {table} {field}")
+    run(f"partition-log --update-log ~/copy --output ~/keyed --partitions 2 {field}")
+    loading = "load --update-log ~/keyed --keyed --rejects ~/r --checkpoint ~/c --drain"
+    run(f"{loading} {table}-2 {field}")
+    (tmp_path / "accounts.txt").write_text("me\n")
+    run(f"erase --messages ~/chat --accounts ~/accounts.txt {table}")
+    run("expire-log --message-log ~/log --snapshot ~/snapshot")
+    assert metrics(run("show-cloud --store ~/store")) == [("blue", 5), ("red", 4)]
+    assert run("top-words --messages ~/chat --size 1") == [{"word": "red", "place": 1, "total": 2}]
+
+
 def test_top_words_take_the_own_account_and_size(run, landed):
     assert run("top-words --messages ~/chat --own-account me --size 1") == [
         {"word": "red", "place": 1, "total": 3}

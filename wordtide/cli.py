@@ -10,17 +10,20 @@ from wordtide.commands import COMMANDS
 from wordtide.session import open_session
 
 _MEANINGS = {
+    "accounts": "text file with one account name per line",
     "channels": "Parquet table of channels",
     "checkpoint": "folder in which the job keeps its position and state",
     "cloud": "name of the saved cloud",
+    "corrections": "new folder for the log of corrected totals",
     "data_dir": "folder that holds <table>.parquet for each table",
     "drain": "stop once the input that is there now is worked off",
     "each_message_once": "publish only the first delivery of each message",
     "exports": "folder of JSON-lines files",
     "folder": "folder of the table, such as STORE/words.table",
     "from_stored_totals": "let a new checkpoint go on from the table's totals",
-    "home": "folder for all logs, checkpoints and tables",
+    "home": "folder for rejects and for whatever has no other place",
     "in_advance": "do not wait for data",
+    "keyed": "all updates of a word share a partition, as in logs that 'count' writes",
     "kind": "what to keep up to date",
     "message_log": "folder or kafka://<servers>/<topic>",
     "messages": "Parquet table of chat events",
@@ -28,10 +31,13 @@ _MEANINGS = {
     "name": "name of the query",
     "output": "folder for the result",
     "own_account": "author whose messages are left out",
+    "partitions": "number of partitions",
     "prefix": "beginning of the names of the count tables to read",
     "rejects": "folder for the input that cannot be used",
     "replace": "overwrite a cloud of the same name",
+    "retention_hours": "how long before the newest record the log is kept",
     "size": "number of words",
+    "snapshot": "folder of the count table for expired records",
     "start": "where in the log a new checkpoint begins",
     "store": "folder of count tables and saved clouds",
     "table": "name of the count table",

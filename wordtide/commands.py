@@ -5,11 +5,12 @@ or, with ``drain``, until the input that is there at their start is worked off.
 """
 
 import json
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide import dashboards, maintenance
+from wordtide import dashboards, maintenance, retention
 from wordtide.dashboards import MAIN_CLOUD, Cloud, SavedClouds
 from wordtide.functions.update_format import DEFAULT_FORMAT, UpdateFormat
 from wordtide.operators.counting import listed_words
@@ -21,15 +22,15 @@ from wordtide.sources import schemas
 from wordtide.sources.count_store import MAIN_TABLE, CountStore
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import KeyedTable
-from wordtide.sources.landed import MAX_BATCH_BYTES, read_parquet, stream_parquet
-from wordtide.sources.logs import FileLog, Start, open_log
-from wordtide.sources.segments import Segments
+from wordtide.sources.landed import MAX_BATCH_BYTES, read_parquet
+from wordtide.sources.logs import FileLog, PartitionedFileLog, Start, open_log, open_ordered_log
+from wordtide.sources.segments import AppendTable, Segments
 from wordtide.streaming import alerts, sessions, summaries, windows
 from wordtide.streaming.collector import collector
 from wordtide.streaming.counter import counter, table_counter
-from wordtide.streaming.job import StreamJob, run_until_stopped
+from wordtide.streaming.job import StreamJob, decide_once, run_until_stopped
 from wordtide.streaming.lander import lander
-from wordtide.streaming.live import LiveCloud
+from wordtide.streaming.live import Installation, LiveCloud
 from wordtide.streaming.loader import loader
 
 # Without a pause between batches, an idle stream would list its folder a hundred times a second.
@@ -72,7 +73,7 @@ def collect(
 ) -> None:
     """Stream the bodies of chat messages to a message log."""
     job = collector(
-        _stream_chat(spark, messages, in_order=each_message_once),
+        _stream_chat(spark, messages, checkpoint, in_order=each_message_once),
         open_log(spark, message_log, schemas.MESSAGE_LOG),
         Folder(spark, unsent),
         Folder(spark, checkpoint),
@@ -105,6 +106,7 @@ def load(
     checkpoint: str,
     table: str = MAIN_TABLE,
     word_field: str = DEFAULT_FORMAT.word_field,
+    keyed: bool = False,
     drain: bool = False,
 ) -> None:
     """Stream an update log into a count table."""
@@ -114,6 +116,7 @@ def load(
         Folder(spark, rejects),
         Folder(spark, checkpoint),
         UpdateFormat(word_field),
+        keyed,
     )
     _run(job, drain)
 
@@ -139,11 +142,23 @@ def live(
     messages: str,
     home: str,
     own_account: str = OWN_ACCOUNT,
+    message_log: str | None = None,
+    update_log: str | None = None,
+    store: str | None = None,
+    checkpoint: str | None = None,
+    table: str = MAIN_TABLE,
+    cloud: str = MAIN_CLOUD,
+    word_field: str = DEFAULT_FORMAT.word_field,
     drain: bool = False,
 ) -> None:
-    """Run collector, counter and loader together; the count store is HOME/counts."""
-    events = _stream_chat(spark, messages)
-    with LiveCloud(events, Folder(spark, home), own_account, _BATCH_INTERVAL) as stages:
+    """Run collector, counter and loader together.
+
+    Places that are left out lie in HOME: message-log, update-log, counts and checkpoints.
+    """
+    checkpoint = checkpoint or f"{home}/checkpoints"
+    setup = Installation(message_log, update_log, store, checkpoint, table, cloud, word_field)
+    events = _stream_chat(spark, messages, checkpoint)
+    with LiveCloud(events, Folder(spark, home), own_account, _BATCH_INTERVAL, setup) as stages:
         if drain:
             stages.catch_up()
         else:
@@ -161,7 +176,7 @@ def monitor_chat(
 ) -> None:
     """Keep a table of hourly counts or of channel sessions up to date from the chat."""
     open_table, job = _CHAT_MONITORS[kind]
-    counted = without_own(_stream_chat(spark, messages), own_account)
+    counted = without_own(_stream_chat(spark, messages, checkpoint), own_account)
     _run(job(counted, open_table(Folder(spark, output)), Folder(spark, checkpoint)), drain)
 
 
@@ -175,10 +190,12 @@ def monitor_log(
 ) -> None:
     """Keep sliding clouds, spells, milestones or frequent words up to date from a message log."""
     open_table, job = _LOG_MONITORS[kind]
-    # Batches are not cut by size, as a cut inside one write to the log would break its order.
-    log = open_log(spark, message_log, schemas.MESSAGE_LOG, max_batch_bytes=None)
+    # Milestones need the log's order, which a cut by size inside one write to it would break.
+    max_batch_bytes = None if kind == "milestones" else MAX_BATCH_BYTES
+    log = open_log(spark, message_log, schemas.MESSAGE_LOG, max_batch_bytes)
     texts = decode_messages(log.stream())
-    _run(job(texts, open_table(Folder(spark, output)), Folder(spark, checkpoint)), drain)
+    layout = {"has_partitions": schemas.PARTITION in texts.columns} if kind == "milestones" else {}
+    _run(job(texts, open_table(Folder(spark, output), **layout), Folder(spark, checkpoint)), drain)
 
 
 def watch_words(
@@ -193,7 +210,7 @@ def watch_words(
 ) -> None:
     """Append an alert for every chat message that uses a word of the list 'watched'."""
     job = alerts.watched_word_alerts(
-        without_own(_stream_chat(spark, messages, in_order=True), own_account),
+        without_own(_stream_chat(spark, messages, checkpoint, in_order=True), own_account),
         listed_words(read_parquet(Folder(spark, word_lists), schemas.WORD_LISTS), "watched"),
         read_parquet(Folder(spark, channels), schemas.CHANNELS),
         alerts.alerts_table(Folder(spark, output)),
@@ -268,22 +285,102 @@ def rebuild_categories(
     maintenance.rebuild_category_tables(counted, filed, _store(spark, store))
 
 
-def recover(spark: SparkSession, update_log: str, store: str, table: str) -> None:
+def recover(
+    spark: SparkSession,
+    update_log: str,
+    store: str,
+    table: str,
+    word_field: str = DEFAULT_FORMAT.word_field,
+) -> None:
     """Fill a count table with an update log's totals summed over the counter's runs."""
     records = read_parquet(Folder(spark, update_log), schemas.UPDATE_LOG)
-    maintenance.recover_table(records, _store(spark, store).table(table))
+    target = _store(spark, store).table(table)
+    if maintenance.recover_table(records, target, UpdateFormat(word_field)).isEmpty():
+        raise LookupError(f"{update_log} has no valid update with the field {word_field!r}")
+
+
+def repair(
+    spark: SparkSession,
+    update_log: str,
+    store: str,
+    corrections: str,
+    output: str | None = None,
+    table: str = MAIN_TABLE,
+    word_field: str = DEFAULT_FORMAT.word_field,
+) -> None:
+    """Correct a count table after lost checkpoints, through a fresh log of only the corrections.
+
+    With --output a compacted copy of the old log is written as well.
+    """
+    records, wire = _read_updates(spark, update_log), UpdateFormat(word_field)
+    fresh = open_ordered_log(spark, corrections, schemas.UPDATE_LOG)
+    maintenance.repair_table(records, _store(spark, store).table(table), fresh, wire)
+    if output is not None:
+        compact_log(spark, update_log, output, word_field)
 
 
-def republish(spark: SparkSession, store: str, update_log: str, table: str = MAIN_TABLE) -> None:
+def republish(
+    spark: SparkSession,
+    store: str,
+    update_log: str,
+    table: str = MAIN_TABLE,
+    word_field: str = DEFAULT_FORMAT.word_field,
+) -> None:
     """Append a count table's totals to an update log."""
     counts = _store(spark, store).table(table).read()
-    maintenance.republish_counts(counts, open_log(spark, update_log, schemas.UPDATE_LOG))
+    log = open_log(spark, update_log, schemas.UPDATE_LOG)
+    maintenance.republish_counts(counts, log, UpdateFormat(word_field))
 
 
-def compact_log(spark: SparkSession, update_log: str, output: str) -> None:
+def compact_log(
+    spark: SparkSession, update_log: str, output: str, word_field: str = DEFAULT_FORMAT.word_field
+) -> None:
     """Write the newest record of each word in an update log to a new log."""
-    records = read_parquet(Folder(spark, update_log), schemas.UPDATE_LOG)
-    maintenance.compact_log(records, FileLog(Folder(spark, output), schemas.UPDATE_LOG))
+    target = FileLog(Folder(spark, output), schemas.UPDATE_LOG)
+    maintenance.compact_log(_read_updates(spark, update_log), target, UpdateFormat(word_field))
+
+
+def partition_log(
+    spark: SparkSession,
+    update_log: str,
+    output: str,
+    partitions: int = 8,
+    word_field: str = DEFAULT_FORMAT.word_field,
+) -> None:
+    """Copy an update log to a new one with partitions keyed by word."""
+    target = PartitionedFileLog(Folder(spark, output), schemas.MIGRATED_UPDATE_LOG, partitions)
+    maintenance.partition_log(_read_updates(spark, update_log), target, UpdateFormat(word_field))
+
+
+def expire_log(
+    spark: SparkSession, message_log: str, snapshot: str, retention_hours: int = 168
+) -> None:
+    """Fold a message log's old records into a snapshot of counts and take them out of the log.
+
+    Prints the sub-folders of the log that hold nothing else.
+    """
+    log = open_ordered_log(spark, message_log, schemas.MESSAGE_LOG)
+    counts = KeyedTable(Folder(spark, snapshot), ["word"], schemas.COUNT_TABLE)
+    retention.expire_records(log, counts, timedelta(hours=retention_hours))
+    for path in Segments(log.folder).paths(log.expired()):
+        print(path)
+
+
+def erase(
+    spark: SparkSession,
+    messages: str,
+    store: str,
+    accounts: str,
+    table: str = MAIN_TABLE,
+    own_account: str = OWN_ACCOUNT,
+) -> None:
+    """Remove some accounts' messages from a message table and their words from a count table.
+
+    The writers of both must be stopped meanwhile. Expire what list-superseded then prints.
+    """
+    authors = spark.read.text(accounts).toDF("author").where("author <> ''")
+    target = _store(spark, store).table(table)
+    retention.erase_messages(authors, _chat(spark, messages), target, own_account)
 
 
 def export_table(spark: SparkSession, folder: str, output: str) -> None:
@@ -332,8 +429,12 @@ COMMANDS = (
     rebuild,
     rebuild_categories,
     recover,
+    repair,
     republish,
     compact_log,
+    partition_log,
+    expire_log,
+    erase,
     export_table,
     compact_table,
     list_superseded,
@@ -345,14 +446,32 @@ def _store(spark: SparkSession, path: str) -> CountStore:
     return CountStore(Folder(spark, path))
 
 
+def _existing(spark: SparkSession, path: str) -> Folder:
+    """A job's input. If an absent one passed for empty, the job would wipe its output."""
+    if not (folder := Folder(spark, path)).exists():
+        raise FileNotFoundError(f"there is nothing at {path}")
+    return folder
+
+
+def _read_updates(spark: SparkSession, path: str) -> DataFrame:
+    return open_ordered_log(spark, _existing(spark, path).path, schemas.UPDATE_LOG).read()
+
+
+def _chat(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(_existing(spark, path), schemas.CHAT_MESSAGES)
+
+
 def _read_chat(spark: SparkSession, path: str, own_account: str) -> DataFrame:
-    return without_own(read_parquet(Folder(spark, path), schemas.CHAT_MESSAGES), own_account)
+    return without_own(_chat(spark, path).read(), own_account)
 
 
-def _stream_chat(spark: SparkSession, path: str, in_order: bool = False) -> DataFrame:
+def _stream_chat(
+    spark: SparkSession, path: str, checkpoint: str, in_order: bool = False
+) -> DataFrame:
     """Stream a message table. Cutting batches by size could put a later row in an earlier batch."""
-    max_batch_bytes = None if in_order else MAX_BATCH_BYTES
-    return stream_parquet(Folder(spark, path), schemas.CHAT_MESSAGES, max_batch_bytes)
+    chat = _chat(spark, path)
+    position = decide_once(Folder(spark, checkpoint), "chat_start", chat.position)
+    return chat.stream(position, None if in_order else MAX_BATCH_BYTES)
 
 
 def _run(job: StreamJob, drain: bool) -> None:

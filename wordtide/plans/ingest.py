@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators.counting import numbered_words
-from wordtide.plans.inputs import counted_messages
+from wordtide.plans.inputs import counted_messages, logged_texts
 from wordtide.plans.sql_parts import CHAT, LOG
 from wordtide.reports import ingest
+from wordtide.reports.lateness import losses_by_delay
 from wordtide.sources.landed import read_table, stream_table
 from wordtide.sources.logs import FileLog
 from wordtide.sources.schemas import MESSAGE_LOG
@@ -100,6 +101,34 @@ FROM (SELECT n, unnest(words) AS word FROM numbered) GROUP BY word HAVING excess
 """
 
 
+def late_arrival_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the chat's and the log's words that each of several watermarks would drop."""
+    chat = losses_by_delay(counted_messages(spark, data_dir), "seq", "sent_at")
+    log = losses_by_delay(logged_texts(spark, data_dir), "log_offset", "logged_at")
+    return chat.selectExpr("'chat' AS source", "*").union(log.selectExpr("'log'", "*"))
+
+
+LATE_ARRIVAL_LOSS_SQL = f"""
+WITH {CHAT}, {LOG},
+arrivals AS (
+    SELECT 'chat' AS source, seq AS arrival, sent_at AS instant, len(words) AS n_words FROM chat
+    UNION ALL SELECT 'log', log_offset, logged_at, len(words) FROM log_records),
+lags AS (
+    SELECT *, max(instant) OVER (PARTITION BY source ORDER BY arrival) AS latest FROM arrivals),
+delays AS (
+    SELECT source, unnest([0, 1, 10, 60, 360, 1440, 4320]) AS delay_minutes
+    FROM (VALUES ('chat'), ('log')) sources(source)),
+judged AS (
+    SELECT *, instant < latest - to_minutes(delay_minutes) AS is_dropped
+    FROM delays LEFT JOIN lags USING (source))
+SELECT source, delay_minutes, coalesce(sum(n_words), 0)::BIGINT AS n_occurrences,
+       count(*) FILTER (is_dropped) AS dropped_rows,
+       coalesce(sum(n_words) FILTER (is_dropped), 0)::BIGINT AS dropped_occurrences,
+       coalesce(dropped_occurrences / nullif(n_occurrences, 0), 0) AS dropped_share
+FROM judged GROUP BY source, delay_minutes
+"""
+
+
 def approx_message_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated 50th, 90th and 99th percentile of message length and delivery delay."""
     return ingest.daily_percentiles(counted_messages(spark, data_dir))

@@ -1,12 +1,27 @@
 """Small corpora for the tests. All text here is made up, including the damaged kinds."""
 
 import random
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.helpers import frame
 
+TABLES = {
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "lang": pa.string(),
+        "source": pa.string(),
+        "n_chars": pa.int64(),
+    },
+    "pages": {"page_id": pa.int64(), "url": pa.string()},
+    "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
+    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+}
 ODD_TEXTS = [
     None,
     "",
@@ -15,7 +30,8 @@ ODD_TEXTS = [
     "one",
     "  Padded   and\tTABBED \n\n lines \r\n",
     "it's they'RE 1984... 3.14,15 a-b (x). <|endoftext|> <|ENDOFTEXT|>.",
-    "Café cafe\u0301 \u0301alone ÉTÉ, İstanbul ΟΔΟΣ. straße no\u00a0break\u2003em\u0085next\x1fend",
+    "Café cafe\u0301 \u0301alone ÉTÉ, İstanbul ΟΔΟΣ. straße",
+    "no\u00a0break\u2003em\u0085next\x1fend",
     "日本語のテキスト。🙂👩‍👩‍👧 \x00nul\x7f",
     "a" * 5_000,
 ]
@@ -40,3 +56,11 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns named like an operator's own, and one whose name needs quoting."""
     return rows.withColumns(dict.fromkeys([*names, "a.b c"], F.lit("mine")))
+
+
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """Write all corpus tables, empty unless rows are given, and return their folder."""
+    for name, columns in TABLES.items():
+        rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
+    return str(folder)

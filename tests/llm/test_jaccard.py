@@ -40,7 +40,7 @@ def expected_components(texts, n, percent):
 
 
 def families():
-    """Chains of edits of many lengths, so that plenty of pairs lie on either side of a threshold."""
+    """Chains of edits of many lengths, so that many pairs lie on either side of a threshold."""
     rng, texts = random.Random(7), list(ODD_TEXTS)
     for family in range(30):
         text = words(rng.choice([3, 8, 33, 36, 66, 70, 130, 260, 520]), family)

@@ -28,7 +28,8 @@ def assert_gapless(sharded):
 
 
 def test_shards_are_near_equal_and_numbered_without_gaps_or_python(spark, folder):
-    sharded = shard_by_bytes(records(spark, skewed_sizes(9000)), F.col("size"), 24, SlotMaps(folder))
+    rows = records(spark, skewed_sizes(9000))
+    sharded = shard_by_bytes(rows, F.col("size"), 24, SlotMaps(folder))
     loads = dict(rows_of(sharded.groupBy("shard").sum("size")))
     assert sorted(loads) == list(range(24))
     assert max(loads.values()) < 1.01 * min(loads.values())

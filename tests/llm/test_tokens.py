@@ -3,13 +3,12 @@
 from collections import Counter
 
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import executed_plan, frame, rows_of
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, prose, with_clashing
-from wordtide.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Codec, read_ranks, safe_pieces
+from wordtide.llm.byte_bpe import ByteBpe, Codec, read_ranks, safe_pieces
 from wordtide.llm.queries import BYTE_BPE_FILE, vocabulary_file
 from wordtide.llm.token_counts import RULES, count_field_tokens, count_line_tokens
 
@@ -19,12 +18,6 @@ def bpe():
     return ByteBpe(vocabulary_file(BYTE_BPE_FILE))
 
 
-@pytest.fixture(scope="module")
-def library(bpe):
-    ranks = read_ranks(bpe.rank_file)
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, bpe, library):
     texts = [*ODD_TEXTS, prose(60_000, "long"), "語" * 150_000, "one"]
     docs = with_clashing(documents(spark, list(enumerate(texts))), "token_ids", "c0")
@@ -58,12 +51,13 @@ def test_decoding_gives_raw_bytes_or_null(spark, bpe, library):
 
 def allocate_one_by_one(library, fields, separator, rule):
     parts = [(field or "") + separator for field in fields[:-1]] + [fields[-1] or ""]
-    owners = [(n, i) for n, part in enumerate(parts) for i, c in enumerate(part) for _ in c.encode()]
+    owners = [(n, i) for n, p in enumerate(parts) for i, c in enumerate(p) for _ in c.encode()]
     n_tokens, n_crossing = Counter(), Counter()
     for token in library.decode_tokens_bytes(library.encode_ordinary("".join(parts))):
         shares = Counter(section for section, _ in sorted(set(owners[: len(token)])))
         del owners[: len(token)]
-        choices = {"first": min(shares), "last": max(shares), "largest": max(shares, key=shares.get)}
+        largest = max(shares, key=shares.get)
+        choices = {"first": min(shares), "last": max(shares), "largest": largest}
         n_tokens[choices[rule]] += 1
         n_crossing[choices[rule]] += len(shares) > 1
     return [(n_tokens[n], n_crossing[n], n_tokens.total()) for n in range(len(fields))]

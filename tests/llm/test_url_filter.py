@@ -26,7 +26,7 @@ def test_parts_and_the_longest_rule(spark):
     long_path = "/es/" + "x" * 100_000
     cases = {
         "https://a.example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://X.WWW.Example.com/en/": ("x.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "ws://X.WWW.Example.com/en/": ("x.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://example.com/EN/?q=/en/": ("example.com", "/EN/", "com/", "allow"),
         "http://notexample.com/en/#a?b": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com": ("example.com", "", None, "allow"),

@@ -49,7 +49,7 @@ def count_cells(rows: DataFrame, cells_of: Callable[..., np.ndarray], n_cells: i
     """Count, over all rows, how often ``cells_of`` gives each number below ``n_cells``.
 
     It gets one array per column, for a slice of the rows. Tasks count into a table of their own,
-    and the tables are added up band by band after a shuffle, so only ``n_cells`` sums are collected.
+    and the tables are added up in bands after a shuffle, so only ``n_cells`` sums are collected.
     """
     n_bands = -(-n_cells // _BAND_CELLS)
 

@@ -57,8 +57,8 @@ def find_contamination(
 
     ``items`` has an ``item_id`` and ``text_columns``, such as a question and an answer; no window
     runs from one into the next. A passage of fewer words than a window is one window. A word inside
-    any occurrence of a window is hit. ``item_ids`` are sorted strings, and ``spans`` are the runs of
-    hit words, by word numbers and by character offsets, ends excluded.
+    any occurrence of a window is hit. ``item_ids`` are sorted strings, and ``spans`` are the runs
+    of hit words, by word numbers and by character offsets, ends excluded.
 
     Null texts have no words. Items may repeat; one with a null id hits words but is not listed.
     Items that would not fit ``max_automaton_chars`` are shared out over several scans, with the

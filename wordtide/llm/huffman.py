@@ -66,7 +66,8 @@ class CanonicalCode:
         positions += unpadded[:-1]
         # Each code goes into the 64 bits from its 32-bit word on; the low half spills to the next.
         windows = np.zeros(byte_bounds[-1] // 4 + 2, np.uint64)
-        np.add.at(windows, positions >> 5, self._codes.take(ids) >> (positions & 31).view(np.uint64))
+        shifts = (positions & 31).view(np.uint64)
+        np.add.at(windows, positions >> 5, self._codes.take(ids) >> shifts)
         words = windows >> 32
         words[1:] |= windows[:-1] & 0xFFFFFFFF
         block_bounds, sequence, first_id = self._blocks(n_ids)

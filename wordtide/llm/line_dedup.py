@@ -4,8 +4,8 @@ A line that one site repeats a million times is not boilerplate here; one that f
 Each line's sites go into a HyperLogLog sketch, which merges before the shuffle and has a bounded
 size. Only lines whose estimate is too near the threshold to trust are counted exactly.
 
-Lines end at ``\\n`` and are compared, without outer ASCII white space, by a 64-bit hash. Blank lines
-always stay. A null site is not counted as one, but its documents are cleaned like the others.
+Lines end at ``\\n`` and are compared, without outer ASCII white space, by a 64-bit hash. Blank
+lines always stay. A null site is not counted as one, but its documents are cleaned like the others.
 """
 
 import math

@@ -33,10 +33,10 @@ _CUT_STEPS_PER_UNIT = 200
 class ImportanceResampler:
     """Draws the documents that are most like those labelled good.
 
-    ``labels`` has ``doc_id`` and a boolean ``is_good``, which holds for every row with that id. Null
-    labels are ignored, and an id with contradicting ones is bad. At most ``max_labels`` of them,
-    chosen by hash, are used and broadcast; the raw model, the weights and the draw always cover
-    every document.
+    ``labels`` has ``doc_id`` and a boolean ``is_good``, which holds for every row with that id.
+    Null labels are ignored, and an id with contradicting ones is bad. At most ``max_labels`` of
+    them, chosen by hash, are used and broadcast; the raw model, the weights and the draw always
+    cover every document.
 
     ``n_selected`` is k. Left out, it is the number of documents whose weight lies above the cut
     that best parts the labelled good from the bad; without both kinds, all that have words.

@@ -38,6 +38,9 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 
+# For the DuckDB statements, which state what the queries beside them return.
+_LOWER_ASCII = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary file."""
@@ -73,11 +76,37 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies: 85 % of the 4-word shingles, directly or in a chain."""
+    """Every document's group of near copies: 85 % of 4-word shingles, directly or in a chain."""
     docs = read_corpus_table(spark, data_dir)
     return JaccardJoin(docs, shingle_words=4, threshold=0.85).components()
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, {_LOWER_ASCII}), '[^ \x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1:i + 4], ' '))
+    ) AS shingle
+    FROM worded WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+shared AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
+    FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
+    WHERE 100 * shared.n >= 85 * (one.n + other.n - shared.n)),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT doc_id, b FROM reach JOIN links ON a = reached)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, count(*) AS component_size
+FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule; without one it is allowed."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -86,6 +115,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_LOWER_ASCII}) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT parts.*, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN rules
+  ON ends_with('.' || parts.host, '.' || rules.host) AND starts_with(parts.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -113,6 +156,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_duplicates(read_corpus_table(spark, data_dir))
 
 
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, text_sha256
+FROM (SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[ \x09-\x0D]+', ' ', 'g'))
+                 AS text_sha256
+      FROM documents)
+WINDOW copies AS (PARTITION BY text_sha256)
+"""
+
+
 def token_file_checksums(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -129,6 +182,24 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return remove_boilerplate(docs).select("doc_id", "text", "n_lines_removed")
 
 
+DOCUMENTS_WITHOUT_BOILERPLATE_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)),
+trimmed AS (
+    SELECT *, regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g') AS core FROM lines),
+judged AS (
+    SELECT *, core <> '' AND count(DISTINCT source) OVER (PARTITION BY core) >= 5 AS goes
+    FROM trimmed),
+cleaned AS (
+    SELECT doc_id, count(*) FILTER (goes) AS n_gone,
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') AS text
+    FROM judged GROUP BY doc_id)
+SELECT doc_id, cleaned.text, coalesce(n_gone, 0) AS n_lines_removed
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeness to those labelled good, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir)
@@ -146,3 +217,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), {_LOWER_ASCII}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
+widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND words <> []),
+runs AS (
+    SELECT is_item, id, width, unnest(range(len(words) - width + 1)) AS place,
+           unnest(list_transform(range(len(words) - width + 1),
+                                 lambda i: array_to_string(words[i + 1:i + width], ' '))) AS run
+    FROM texts, widths WHERE NOT is_item OR width = least(len(words), 10)),
+hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.place, doc.place + doc.width)) AS hit
+    FROM runs doc JOIN runs item USING (run) WHERE item.is_item AND NOT doc.is_item)
+SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT hit) AS n_hit,
+       count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY 1, 2
+"""

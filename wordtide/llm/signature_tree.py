@@ -29,7 +29,7 @@ def is_similar(overlap: np.ndarray, summed_sizes: np.ndarray, threshold: Fractio
 
 @dataclass(frozen=True)
 class _Level:
-    """The nodes at one height. ``hidden`` counts tokens that share a bit with another of the set."""
+    """The nodes at one height. ``hidden`` is the most tokens of one set that set no new bit."""
 
     bitmaps: np.ndarray
     hidden: np.ndarray

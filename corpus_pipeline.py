@@ -50,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens, is_lossless)``; the last says that the ids decode to the text."""
+    """``(doc_id, token_ids, n_tokens, is_lossless)``: lossless if the ids decode to the text."""
     encoded = ByteBpe(vocabulary_file(BYTE_BPE_FILE)).round_trip(docs.select("doc_id", "text"))
     return encoded.selectExpr(
         "doc_id",

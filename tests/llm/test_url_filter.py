@@ -54,12 +54,13 @@ def test_empty_tables(spark):
     assert judged(spark, ["x://net/es/"], []) == [("net", "/es/", None, "allow")]
 
 
-def test_a_leaky_first_level_changes_no_verdict(spark):
+@pytest.mark.parametrize("options", [{"first_error_rate": 0.5}, {"max_cascade_bytes": 3000}])
+def test_neither_a_leaky_first_level_nor_several_passes_change_a_verdict(spark, options):
     rng = random.Random(5)
     hosts = [f"site{number}.example" for number in range(3000)]
     blocked = set(rng.sample(hosts, 500))
     rules = [("block", host, "/") for host in blocked]
-    found = judged(spark, [f"http://www.{host}/" for host in hosts], rules, first_error_rate=0.5)
+    found = judged(spark, [f"http://www.{host}/" for host in hosts], rules, **options)
     assert [row[3] == "block" for row in found] == [host in blocked for host in hosts]
 
 

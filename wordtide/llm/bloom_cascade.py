@@ -19,6 +19,8 @@ from wordtide.llm.batches import bounds_of, in_slices, unpack
 from wordtide.sources.scratch import materialize
 
 MAX_CASCADE_BYTES = 256 * 2**20
+# Enough for all levels even if the universe is a trillion times as large as the list.
+MAX_BYTES_PER_KEY = 10
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

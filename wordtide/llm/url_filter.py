@@ -10,8 +10,14 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade, fingerprint
+from wordtide.llm.bloom_cascade import (
+    MAX_BYTES_PER_KEY,
+    MAX_CASCADE_BYTES,
+    build_cascade,
+    fingerprint,
+)
 from wordtide.llm.documents import spare_name
+from wordtide.sources.scratch import materialize
 
 VERDICTS = ("allow", "block")
 
@@ -33,7 +39,8 @@ def judge_urls(
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own; a null path is empty and fits all. The longest rule wins, then
     the longer host, then ``block``. Where none fits, ``rule`` is null and ``default`` holds. Rules
-    may repeat; those without a host or a known verdict are ignored.
+    may repeat; those without a host or a known verdict are ignored. More rules than one cascade of
+    ``max_cascade_bytes`` could hold are shared out over several passes, with the same result.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
@@ -41,19 +48,22 @@ def judge_urls(
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
     located = pages.withColumns({"host": _lower_ascii(host), "path": path})
-    fitting, listed = spare_name(located, "fitting"), spare_name(located, "listed")
-    located = located.withColumn(fitting, _fitting_rules(_shapes(usable)))
+    fitting, listed, best = (spare_name(located, name) for name in ("fitting", "listed", "best"))
+    located = located.withColumns({fitting: _fitting_rules(_shapes(usable)), best: F.lit(None)})
     keys = F.transform(fitting, lambda rule: _key(rule["verdict"], rule["rule"]))
-    cascade = build_cascade(
-        usable.select(_key(F.col("verdict"), F.concat("host", "path")).alias("fingerprint")),
-        located.select(F.explode(keys).alias("fingerprint")),
-        first_error_rate,
-        max_cascade_bytes,
-    )
+    universe = located.select(F.explode(keys).alias("fingerprint"))
+    rule_keys = usable.select(_key(F.col("verdict"), F.concat("host", "path")).alias("fingerprint"))
     winner = F.array_max(F.zip_with(listed, fitting, lambda found, rule: F.when(found, rule)))
-    judgement = {"rule": winner["rule"], "verdict": F.coalesce(winner["verdict"], F.lit(default))}
-    looked_up = located.withColumn(listed, cascade.contains(keys))
-    return looked_up.withColumns(judgement).drop(fitting, listed)
+    n_passes = 1 + rule_keys.count() * MAX_BYTES_PER_KEY // max_cascade_bytes
+    for number in range(n_passes):
+        share = rule_keys.where(F.pmod(F.xxhash64("fingerprint"), F.lit(n_passes)) == number)
+        cascade = build_cascade(share, universe, first_error_rate, max_cascade_bytes)
+        located = materialize(located) if number else located
+        looked_up = located.withColumn(listed, cascade.contains(keys))
+        located = looked_up.withColumn(best, F.greatest(best, winner)).drop(listed)
+    verdict = F.coalesce(F.col(best)["verdict"], F.lit(default))
+    judged = located.withColumns({"rule": F.col(best)["rule"], "verdict": verdict})
+    return judged.drop(fitting, best)
 
 
 def _usable(rules: DataFrame) -> DataFrame:

@@ -64,6 +64,20 @@ def test_only_contaminated_rows_go(spark):
     assert rows_of(kept.select("doc_id", "text")) == [*rows[1:3], *rows[4:]]
 
 
+def test_columns_of_any_type_and_damaged_text_pass_through(spark):
+    docs = spark.range(2).selectExpr(
+        "id AS doc_id",
+        "string(X'61FF62') AS text",
+        "timestamp_micros(id) AS seen_at",
+        "map('k', array(id, NULL)) AS tags",
+        "named_struct('price', 1.5BD, 'day', DATE'2025-03-03') AS details",
+        "NULL AS nothing",
+    )
+    kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, "other")]))
+    assert kept.dtypes == docs.dtypes
+    assert kept.toJSON().collect() == docs.toJSON().collect()
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a")]), frame(spark, ITEMS, [])).count() == 1
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, [(1, "a")])).count() == 0

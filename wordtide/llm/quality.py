@@ -64,9 +64,7 @@ class ImportanceResampler:
         return join_by_key(docs, rejected, "left_anti")
 
     def _draw(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        verdicts = labels.select("doc_id", "is_good").dropna().groupBy("doc_id")
-        shuffled = verdicts.agg(F.every("is_good").alias("is_good")).orderBy(F.xxhash64("doc_id"))
-        known = F.broadcast(materialize(shuffled.limit(self.max_labels)))
+        known = F.broadcast(self._bounded(labels))
         weights = materialize(self._weigh(docs, self._log_ratios(docs, known)))
         weighed = weights.where("log_weight IS NOT NULL")
         k = _n_above_best_cut(weighed, known) if self.n_selected is None else self.n_selected
@@ -77,6 +75,12 @@ class ImportanceResampler:
         everyone = ranked.unionByName(weights.where("log_weight IS NULL"), allowMissingColumns=True)
         return everyone.withColumn("kept", F.coalesce(F.col("draw_rank") <= k, F.lit(False)))
 
+    def _bounded(self, labels: DataFrame) -> DataFrame:
+        usable, hashed = labels.select("doc_id", "is_good").dropna(), F.xxhash64("doc_id")
+        chosen = usable.where(F.pmod(hashed, F.lit(max(usable.count(), 1))) < self.max_labels)
+        verdicts = chosen.groupBy("doc_id").agg(F.every("is_good").alias("is_good"))
+        return materialize(verdicts.orderBy(hashed).limit(self.max_labels))
+
     def _log_ratios(self, docs: DataFrame, known: DataFrame) -> np.ndarray:
         """Per bucket, the log of its probability in target text over that in raw text."""
         labelled = docs.select("doc_id", "text").join(known, "doc_id", "left")

@@ -88,9 +88,8 @@ def shard_by_bytes(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one ``shard=<n>`` folder per shard to a new path; many tasks share a large shard."""
-    ranges = sharded.repartitionByRange("shard", "position")
-    ranges.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
+    """Write one ``shard=<n>`` folder per shard to a new path, with no further shuffle."""
+    sharded.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
 
 
 def rebalance(shards: Sequence[int], n_bytes: Sequence[int], n_shards: int) -> list[int]:

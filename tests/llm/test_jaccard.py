@@ -79,6 +79,21 @@ def test_crowded_neighbourhoods_lose_no_link(spark, monkeypatch):
         assert rows_of(join.class_links()) == sorted((a, b) for a, b in expected if a != b)
 
 
+def test_variants_that_resemble_only_their_original_take_linear_work(spark, monkeypatch):
+    original = words(100, "original")
+    texts = [" ".join(original), *(" ".join(original + words(12, n, 10**9)) for n in range(600))]
+    n_placed, find_links = [], JaccardJoin._links
+
+    def counted(self, tiles):
+        n_placed.append(tiles.count())
+        return find_links(self, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_links", counted)
+    join = JaccardJoin(documents(spark, list(enumerate(texts))), 4, 0.85, chunk_shingles=8000)
+    assert {row[2:] for row in rows_of(join.components())} == {(0, 601)}
+    assert sum(n_placed) < 3 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{kind}{i}" for i in range(n)) for kind, n in zip("aabb", [23, 20, 23, 19])]
     found = JaccardJoin(documents(spark, list(enumerate(texts))), 4, 0.85).components()

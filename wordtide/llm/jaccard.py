@@ -93,8 +93,8 @@ class JaccardJoin:
 
     def class_links(self) -> DataFrame:
         """Every link between two classes, once: ``(class_id, other_class_id)``."""
-        members = self._in_chunks(self._members())
-        tiles = _tiles(members, F.expr("sequence(0, n_chunks - 1)"))
+        members = self._with_chunk_counts(self._members())
+        tiles = _tiles(members, "array(pmod(tag, n_chunks))", "sequence(0, n_chunks - 1)")
         links = self._links(tiles, every_link=True).distinct()
         for end in ("a", "b"):
             ids = self._sets.selectExpr(f"digest AS {end}", f"key AS key_{end}")
@@ -118,22 +118,29 @@ class JaccardJoin:
         )
 
     def _members(self) -> DataFrame:
-        """``(owner, size_class, tag)``: the sets in each neighbourhood of at least two."""
+        """The sets in each neighbourhood of two or more.
+
+        ``n_rarer`` of a set's shingles come before the first that leads there.
+        """
         postings = self._profiles.select(
             _tag(), F.explode("classes").alias("size_class"), "prefix"
-        ).select("tag", "size_class", F.explode("prefix").alias("shingle"))
+        ).select("tag", "size_class", F.posexplode("prefix").alias("n_rarer", "shingle"))
         ends = F.min("tag").alias("owner"), F.max("tag").alias("last")
         shared = postings.groupBy("shingle", "size_class").agg(*ends).where("owner <> last")
         owners = materialize(shared.drop("last"))
         owned = lookup_join(postings, owners, ["shingle", "size_class"], spread_by="tag")
-        return materialize(owned.select(*_NEIGHBOURHOOD, "tag").distinct())
-
-    def _in_chunks(self, members: DataFrame) -> DataFrame:
-        """Add ``chunk`` and ``n_chunks``; a neighbourhood that fits one tile is one chunk."""
-        sizes = members.groupBy(*_NEIGHBOURHOOD).agg(self._n_chunks("count(*)").alias("n_chunks"))
+        members = owned.groupBy(*_NEIGHBOURHOOD, "tag").agg(F.min("n_rarer").alias("n_rarer"))
+        return materialize(members)
+
+    def _with_chunk_counts(self, members: DataFrame) -> DataFrame:
+        """Add ``n_chunks``, which is 1 if a tile will do, and the ``centre`` of a crowd."""
+        # Edits make rare shingles, so the set with the fewest is the likely original.
+        centre = F.min_by("tag", "n_rarer").alias("centre")
+        n_chunks = self._n_chunks("count(*)").alias("n_chunks")
+        sizes = members.groupBy(*_NEIGHBOURHOOD).agg(n_chunks, centre)
         crowded = materialize(sizes.where("n_chunks > 2"))
         found = lookup_join(members, crowded, _NEIGHBOURHOOD, spread_by="tag", how="left")
-        return found.fillna({"n_chunks": 1}).withColumn("chunk", F.pmod("tag", "n_chunks"))
+        return found.fillna({"n_chunks": 1})
 
     def _n_chunks(self, n_sets: str) -> Column:
         room = f"pow(2, size_class) + {_SET_OVERHEAD}"
@@ -142,12 +149,17 @@ class JaccardJoin:
     def _connected(self) -> DataFrame:
         """``(node, component)`` for the digest of every set that has a link.
 
-        Tiles of adjacent chunks already chain a large group of near copies together. In a crowded
-        neighbourhood only the sets outside its largest component must then meet all others.
+        A large group of near copies is tied together by tiles of adjacent chunks, each of which
+        also gets the neighbourhood's centre, the likely original. After that only the sets outside
+        the largest component of a crowded neighbourhood must still meet all others.
         """
-        members = self._in_chunks(self._members())
-        adjacent = F.expr("sequence(greatest(chunk - 1, 0), least(chunk + 1, n_chunks - 1))")
-        components = connected_components(self._links(_tiles(members, adjacent)))
+        members = self._with_chunk_counts(self._members())
+        adjacent = _tiles(
+            members,
+            "if(tag = centre, sequence(0, n_chunks - 1, 2), array(pmod(tag, n_chunks)))",
+            "sequence(greatest(chunk - 1, 0), least(chunk + 1, n_chunks - 1))",
+        )
+        components = connected_components(self._links(adjacent))
         crowded = members.where("n_chunks > 1").select(*_NEIGHBOURHOOD, "tag")
         if crowded.isEmpty():
             return components
@@ -168,21 +180,21 @@ class JaccardJoin:
             self._n_chunks("(sum(n_sets) - max(n_connected))").alias("n_outside"),
         )
         open_plans = materialize(plans.where("n_outside > 0"))
-        planned = lookup_join(labelled, open_plans, _NEIGHBOURHOOD, spread_by="tag").selectExpr(
-            "*",
-            "if(component = core, n_outside + pmod(tag, n_inside), pmod(tag, n_outside)) AS chunk",
-            "n_outside + n_inside AS n_chunks",
+        planned = lookup_join(labelled, open_plans, _NEIGHBOURHOOD, spread_by="tag")
+        return _tiles(
+            planned.selectExpr("*", "n_outside + n_inside AS n_chunks"),
+            "array(if(component = core, n_outside + pmod(tag, n_inside), pmod(tag, n_outside)))",
+            "sequence(0, if(component = core, n_outside, n_chunks) - 1)",
+            in_core="component = core",
         )
-        return _tiles(planned, F.expr("sequence(0, if(component = core, n_outside, n_chunks) - 1)"))
 
     def _links(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
-        """The ``(a, b)`` links between the digests of the sets in ``(tile, tag)`` rows."""
+        """The ``(a, b)`` links between the digests of the sets that share one of some tiles."""
         matcher = self._matcher(every_link=every_link)
         signed = tiles.join(self._sets.select("*", _tag()), "tag")
-        signatures = signed.select("tile", "digest", "n_shingles", "bitmap").repartition("tile")
-        promising = signatures.sortWithinPartitions("tile", "n_shingles").mapInArrow(
-            matcher.screen, "tile long, digest binary"
-        )
+        signatures = signed.select("tile", "n_shingles", "digest", "bitmap", "in_core")
+        by_size = signatures.repartition("tile").sortWithinPartitions("tile", "n_shingles")
+        promising = by_size.mapInArrow(matcher.screen, "tile long, digest binary")
         wanted = materialize(promising.join(self._sets.select("digest", "key"), "digest"))
         texts = join_by_key(self._docs.select("doc_id", "text"), wanted)
         fetched = texts.select("tile", "digest", whole_text().alias("text"))
@@ -213,12 +225,16 @@ def _tag() -> Column:
     return F.xxhash64("digest").alias("tag")
 
 
-def _tiles(members: DataFrame, partner_chunks: Column) -> DataFrame:
-    """``(tile, tag)``: each member in the tile of its chunk with each of the partner chunks.
+def _tiles(members: DataFrame, chunks: str, partners: str, in_core: str = "false") -> DataFrame:
+    """``(tile, tag, in_core)``: each member in the tiles of its chunks with their partner chunks.
 
     A chunk's own pairs are in every tile that it is in, so it pairs with itself only if alone.
     """
-    paired = members.withColumn("partner", F.explode(partner_chunks))
-    chunks = F.least("chunk", "partner"), F.greatest("chunk", "partner")
-    tile = F.xxhash64(*_NEIGHBOURHOOD, *chunks).alias("tile")
-    return paired.where("partner <> chunk OR n_chunks = 1").select(tile, "tag")
+    paired = members.selectExpr("*", f"explode({chunks}) AS chunk").selectExpr(
+        "*", f"explode({partners}) AS partner"
+    )
+    return paired.where("partner <> chunk OR n_chunks = 1").selectExpr(
+        "xxhash64(owner, size_class, least(chunk, partner), greatest(chunk, partner)) AS tile",
+        "tag",
+        f"({in_core}) IS TRUE AS in_core",
+    )

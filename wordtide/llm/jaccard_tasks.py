@@ -21,6 +21,8 @@ _SMALLEST_CLASS = 5
 _STORED_BITS_PER_SHINGLE = 2
 _LOCAL_BITS_PER_SHINGLE = 16
 _ROWS_PER_BATCH = 10_000
+# Labels for sets that need not be compared with each other.
+_CORE, _PROMISING = -1, -2
 
 
 @dataclass(frozen=True)
@@ -59,11 +61,14 @@ class Matcher:
         ]
 
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of ``(tile, digest, n_shingles, bitmap)`` rows keep the sets that may have a partner."""
+        """Of ``(tile, size, digest, bitmap, in_core)`` rows keep the sets that may have a partner.
+
+        Two sets of a tile's core are known to be connected and do not count as partners.
+        """
         kept = (
             (tile[0], digests[member])
-            for tile, digests, sizes, bitmaps in _tiles(batches)
-            for member in self._promising(np.array(sizes), bitmaps)
+            for tile, sizes, digests, bitmaps, in_core in _tiles(batches)
+            for member in self._promising(np.array(sizes), bitmaps, np.array(in_core))
         )
         return _as_batches(kept, ["tile", "digest"])
 
@@ -76,15 +81,20 @@ class Matcher:
         )
         return _as_batches(links, ["a", "b"])
 
-    def _promising(self, sizes: np.ndarray, stored: tuple[bytes, ...]) -> np.ndarray:
+    def _promising(
+        self, sizes: np.ndarray, stored: tuple[bytes, ...], in_core: np.ndarray
+    ) -> np.ndarray:
         # Widths are powers of two, so a wide bitmap folds onto a narrow one.
         n_words = min(map(len, stored)) // 8
         layers = [np.frombuffer(bitmap, np.uint64).reshape(-1, n_words) for bitmap in stored]
         tree = SignatureTree(np.stack([np.bitwise_or.reduce(x) for x in layers]), sizes, sizes)
-        labels = np.arange(len(sizes))
-        for left, right in tree.candidates(self.threshold, labels):
-            labels[left] = labels[right] = -1
-        return np.flatnonzero(labels < 0)
+        labels = np.where(in_core, _CORE, np.arange(len(sizes)))
+        has_partner = np.zeros(len(sizes), bool)
+        for pairs in tree.candidates(self.threshold, labels):
+            found = np.concatenate(pairs)
+            has_partner[found] = True
+            labels[found[~in_core[found]]] = _PROMISING
+        return np.flatnonzero(has_partner)
 
     def _links(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         # Near copies mostly have the same smallest hash, so this order puts them in one subtree.

@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Nulls, repeate
 tables are treated as the operators in ``wordtide.llm`` describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from wordtide.llm.jaccard import JaccardJoin
 from wordtide.llm.line_dedup import remove_boilerplate
 from wordtide.llm.quality import ImportanceResampler
 from wordtide.llm.queries import BYTE_BPE_FILE, quality_labels, vocabulary_file
-from wordtide.sources.scratch import materialize
+from wordtide.session import open_session
+from wordtide.sources.folder import Folder
+from wordtide.sources.scratch import new_workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +73,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result in the shared folder for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the stored result of the one before.
+
+    Results go to ``<output>/<stage>``, by default in the shared scratch folder. A stage that is
+    already there is not run again, so a run that broke off can be taken up.
+    """
+    folder = new_workspace(spark) if output is None else Folder(spark, output)
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            draft = folder.draft()
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.move_to(folder / name)
+        docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the result of every stage")
+    settings = parser.parse_args()
+    run(open_session("wordtide corpus pipeline"), settings.tables, settings.output)
+
+
+if __name__ == "__main__":
+    main()

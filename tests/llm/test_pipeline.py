@@ -43,6 +43,22 @@ def test_each_stage_takes_out_its_cases_and_nothing_else(spark, planted):
     assert docs.where("n_chars <> length(text)").isEmpty()
 
 
+def test_a_run_goes_on_after_its_last_finished_stage(spark, planted, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            return docs.where("raise_error('made-up outage') IS NULL")
+        return docs.limit(calls[-1] - 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.run(spark, planted, f"{tmp_path}/out")
+    assert corpus_pipeline.run(spark, planted, f"{tmp_path}/out").count() == 54
+    assert calls == [56, 55, 55]
+
+
 def test_a_whole_run_encodes_what_is_left_without_loss(spark, corpus_dir):
     n_documents = read_corpus_table(spark, corpus_dir).count()
     encoded = rows_of(corpus_pipeline.run(spark, corpus_dir))

@@ -45,12 +45,13 @@ def test_findings_match_a_plain_search(spark, max_automaton_chars):
 
 def test_spans_point_into_the_original_text(spark):
     schema = "item_id string, question string, answer string"
-    items = frame(spark, schema, [("q1", "Which river runs by Zürich town?", "The Limmat")])
-    text = "🙂 été...  WHICH   river\nruns-by Zürich; nothing. Town: the\tLIMMAT!"
+    asked = [("q1", "Which river runs by Zürich town?", "The Limmat"), ("q2", None, "été")]
+    items = frame(spark, schema, asked)
+    text = "(été) 🙂...  WHICH   river\nruns-by Zürich; nothing. Town: the\tLIMMAT!"
     docs = frame(spark, "doc_id long, text string", [(1, text)])
     found = find_contamination(docs, items, ["question", "answer"], window_words=4)
     passages = [text[span.start : span.end] for span in found.first().spans]
-    assert passages == ["WHICH   river\nruns-by Zürich", "the\tLIMMAT"]
+    assert passages == ["été", "WHICH   river\nruns-by Zürich", "the\tLIMMAT"]
     assert "Exchange" not in executed_plan(found)
 
 

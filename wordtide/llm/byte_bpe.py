@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import as_objects, with_computed
+from wordtide.llm.batches import as_objects, bounds_of, with_computed
 from wordtide.llm.documents import whole_text
 
 # Ranks are merged within each match of this pattern, never across two.
@@ -82,21 +82,18 @@ class Codec:
         self._piece_chars = piece_chars
         self._encoding = self._with_pattern(SPLIT_PATTERN)
 
-    def encode(self, text: str) -> list[int]:
-        ids = []
-        for piece in safe_pieces(text, self._piece_chars):
-            if len(piece) <= 2 * self._piece_chars:
-                ids += self._encoding.encode_ordinary(piece)
-            else:
-                # The library's own matcher runs out of stack on a very long run of white space.
-                for match in regex.finditer(SPLIT_PATTERN, piece):
-                    ids += self._unsplit.encode_ordinary(match[0])
-        return ids
-
-    def decode(self, ids: list[int] | None) -> bytes | None:
+    def encode(self, text: str) -> np.ndarray:
+        """A text's ids. Only one piece's are Python objects at a time."""
+        pieces = safe_pieces(text, self._piece_chars)
+        return np.concatenate([np.array(self._encode_piece(piece), np.int32) for piece in pieces])
+
+    def decode(self, ids: np.ndarray) -> bytes | None:
+        """The bytes of some ids, or None if one of them is not in the vocabulary."""
+        size = self._piece_chars
+        pieces = (ids[start : start + size].tolist() for start in range(0, len(ids), size))
         try:
-            return self._encoding.decode_bytes(ids)
-        except (KeyError, OverflowError, TypeError):
+            return b"".join(map(self._encoding.decode_bytes, pieces))
+        except (KeyError, OverflowError):
             return None
 
     @cached_property
@@ -106,6 +103,13 @@ class Codec:
         lengths[list(self._ranks.values())] = [len(token) for token in self._ranks]
         return lengths
 
+    def _encode_piece(self, piece: str) -> list[int]:
+        if len(piece) <= 2 * self._piece_chars:
+            return self._encoding.encode_ordinary(piece)
+        # The library's own matcher runs out of stack on a very long run of white space.
+        matches = regex.finditer(SPLIT_PATTERN, piece)
+        return [number for match in matches for number in self._unsplit.encode_ordinary(match[0])]
+
     @cached_property
     def _unsplit(self) -> tiktoken.Encoding:
         return self._with_pattern("(?s).+")
@@ -126,18 +130,18 @@ def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
 
 
 def _encode(codec: Codec, texts: pa.Array) -> list[pa.Array]:
-    return [pa.array([codec.encode(text) for text in as_objects(texts)], pa.list_(pa.int32()))]
+    ids = [codec.encode(text) for text in as_objects(texts)]
+    return [pa.ListArray.from_arrays(bounds_of([len(own) for own in ids]), np.concatenate(ids))]
 
 
 def _decode(codec: Codec, arrays: pa.Array) -> list[pa.Array]:
-    lists = (None if ids is None else ids.tolist() for ids in _each_array(arrays))
-    return [pa.array([codec.decode(ids) for ids in lists], pa.binary())]
+    decoded = [
+        codec.decode(row.values.to_numpy()) if row.is_valid and not row.values.null_count else None
+        for row in arrays
+    ]
+    return [pa.array(decoded, pa.binary())]
 
 
 def _round_trip(codec: Codec, texts: pa.Array) -> list[pa.Array]:
     (ids,) = _encode(codec, texts)
     return [ids, *_decode(codec, ids)]
-
-
-def _each_array(arrays: pa.Array) -> Iterator[np.ndarray | None]:
-    return (as_objects(row.values) if row.is_valid else None for row in arrays)

@@ -11,6 +11,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -140,14 +141,15 @@ def _findings(
         words = _words(text)
         runs, item_sets = [], set()
         for first_word, end_word, item_ids in _occurrences(automaton, words):
-            runs.append((first_word, end_word))
+            _extend(runs, first_word, end_word)
             item_sets.add(item_ids)
         if before:
-            runs += [(span["first_word"], span["end_word"]) for span in before["spans"]]
+            both = runs + [(span["first_word"], span["end_word"]) for span in before["spans"]]
+            runs = []
+            for first_word, end_word in sorted(both, key=lambda run: run[1]):
+                _extend(runs, first_word, end_word)
             item_sets.add(frozenset(before["item_ids"]))
-        runs = _merged(runs)
-        offsets = [word.span() for word in _WORD.finditer(text)] if runs else []
-        spans = [(first, end, offsets[first][0], offsets[end - 1][1]) for first, end in runs]
+        spans = list(_with_offsets(text, runs))
         n_hit = sum(end - first for first, end in runs)
         findings.append((len(words), n_hit, sorted(set().union(*item_sets)), spans))
     return [pa.array(findings, _FINDINGS_TYPE)]
@@ -163,11 +165,18 @@ def _occurrences(
         yield n_words - length, n_words, item_ids
 
 
-def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
-    merged = []
-    for first, end in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged
+def _extend(runs: list[tuple[int, int]], first: int, end: int) -> None:
+    """Add a run of words that ends no earlier than the others, merging those that it touches."""
+    while runs and runs[-1][1] >= first:
+        first = min(first, runs.pop()[0])
+    runs.append((first, end))
+
+
+def _with_offsets(text: str, runs: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """Each run of words with where it starts and ends in the original text."""
+    words, n_passed = _WORD.finditer(text), 0
+    for first, end in runs:
+        opening = next(islice(words, first - n_passed, None))
+        closing = next(islice(words, end - first - 2, None)) if end - first > 1 else opening
+        n_passed = end
+        yield first, end, opening.start(), closing.end()

@@ -134,7 +134,8 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
     bpe = ByteBpe(vocabulary_file(BYTE_BPE_FILE, tokenizer_dir))
-    ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    # JSON spells the ids without making a string object of each.
+    ids_as_text = F.substring_index(F.substring_index(F.to_json("token_ids"), "[", -1), "]", 1)
     return bpe.round_trip(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -133,6 +133,8 @@ class PartitionedFileLog(FileLog):
         elif (stored := folder.read_note(_LAYOUT)) != n_partitions:
             raise ValueError(f"{folder} has {stored} partitions, not {n_partitions}")
         self.n_partitions = n_partitions
+        self._n_segments_seen = 0
+        self._end: int | None = None
 
     def partition_of(self, key: Column, otherwise: Column) -> Column:
         """The partition that a key always goes to; a null key goes by another value."""
@@ -140,8 +142,13 @@ class PartitionedFileLog(FileLog):
         return F.pmod(hashed, F.lit(self.n_partitions)).cast("int")
 
     def end_offset(self) -> int | None:
-        """The highest offset of any partition."""
-        return _highest_offset(self.read())
+        """The highest offset of any partition. Each segment is looked at only once."""
+        unseen = [s for s in self._segments.all() if s.number >= self._n_segments_seen]
+        if unseen:
+            end = _highest_offset(self._segments.read(unseen, self.schema))
+            self._end = max((n for n in (self._end, end) if n is not None), default=None)
+            self._n_segments_seen = unseen[-1].number + 1
+        return self._end
 
     def position(self, start: Start) -> list[list[int]]:
         """Each partition with the offset after which it is read; any other is read whole."""

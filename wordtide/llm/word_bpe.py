@@ -2,6 +2,7 @@
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wordtide.llm.batches import as_objects, bounds_of, pack, with_computed
+from wordtide.llm.batches import as_objects, with_computed
 from wordtide.llm.documents import whole_text
 from wordtide.llm.ngrams import map_words
 
@@ -20,7 +21,11 @@ _MAX_REMEMBERED_WORDS = 2**19
 _TEXTS_PER_CALL = 1024
 # Added tokens are matched before normalising; those of this form are never simplified.
 _BRACKETED = re.compile(r"[<\[]\S+[>\]]")
-_PROBE = " The QUICK fox's  den,\tisn't\n\nit?! Café ÉTÉ: 1984... a-b (x). Quick fox. "
+# Latin, Greek and Cyrillic letters in lower case, and punctuation that may be cut off after one.
+_LETTERS = "a-zß-öø-ÿα-ωа-я"
+_MARKS = '!"#$%&()*+,./:;=?@_|~'
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PROBE = " The QUICK fox's  den,\tisn't\n\nit?! Café ÉTÉ: 1984... a-b (x). Quick** größe. σας да! "
 
 
 class WordBpe:
@@ -67,19 +72,21 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._dtype = dtype
+        self._type_code = dtype.char
         self._remembered: dict[str, bytes] = {}
-        probe = pa.array([_PROBE])
+        letters = filter(_PLAIN_WORD.match, map(chr, range(0x80, 0x500)))
+        self._spellings = {ord(letter): self._spelling(letter) for letter in letters}
+        probe = pa.array([_PROBE, "".join(map(chr, self._spellings))])
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         is_alike = self._by_word(probe).equals(self._by_text(probe))
         self._goes_by_word = is_alike and all(map(_BRACKETED.fullmatch, added))
 
     def encode(self, texts: pa.Array, end_id: int) -> list[pa.Array]:
         ids = self._by_word(texts) if self._goes_by_word else self._by_text(texts)
-        return [pc.binary_join_element_wise(ids, np.array(end_id, self._dtype).tobytes(), b"")]
+        return [pc.binary_join_element_wise(ids, self._packed([end_id]), b"")]
 
     def _by_text(self, texts: pa.Array) -> pa.BinaryArray:
-        return self._packed(list(self._through_library(as_objects(texts).tolist())))
+        return pa.array(self._through_library(as_objects(texts).tolist()), pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.BinaryArray:
         return map_words(texts, lambda words: map_words(_simplified(words), self._recall))
@@ -87,32 +94,40 @@ class _Encoder:
     def _recall(self, distinct_words: pa.Array) -> pa.BinaryArray:
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        words, known = as_objects(distinct_words).tolist(), self._remembered
-        plain, others = [], []
-        for word in words:
-            if word not in known:
-                (plain if word.isascii() and word.isalpha() else others).append(word)
-        # Normalising and splitting leave a run of a-z as it is, so it goes straight to the model.
-        tokenize = self._tokenizer.model.tokenize
-        ids = [[token.id for token in tokenize(word)] for word in plain]
-        ids += self._through_library(others)
-        known.update(zip(plain + others, as_objects(self._packed(ids))))
-        return pa.array([known[word] for word in words], pa.binary())
-
-    def _through_library(self, texts: list[str]) -> Iterator[list[int]]:
+        words = as_objects(distinct_words).tolist()
+        found = list(map(self._remembered.get, words))
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            if _PLAIN_WORD.fullmatch(word):
+                # A run of letters is one piece, so it goes straight to the model.
+                tokens = tokenize(word if word.isascii() else word.translate(self._spellings))
+                found[place] = self._remembered[word] = self._packed([t.id for t in tokens])
+            else:
+                others.append(place)
+        for place, ids in zip(others, self._through_library([words[n] for n in others])):
+            found[place] = self._remembered[words[place]] = ids
+        return pa.array(found, pa.binary())
+
+    def _spelling(self, letter: str) -> str:
+        """What normalising and splitting turn a letter into for the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _through_library(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+                yield self._packed(encoding.ids)
 
-    def _packed(self, lists: list[list[int]]) -> pa.BinaryArray:
-        ids = np.array([number for ids in lists for number in ids], self._dtype)
-        return pack(ids, bounds_of(np.array([len(ids) for ids in lists], np.int64)))
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self._type_code, ids).tobytes()
 
 
 def _simplified(words: pa.Array) -> pa.Array:
-    """``Word,`` as ``word ,``, so that a word is remembered once whatever its place in a sentence."""
-    stems = pc.ascii_rtrim(words, ".,;:!?")
-    is_word = pc.utf8_is_alpha(stems)
-    parted = pc.replace_substring_regex(pc.ascii_lower(words), "([a-z])([.,;:!?])", r"\1 \2")
+    """``Word,`` as ``word ,``, so that a word is remembered once wherever it stands."""
+    is_word = pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS))
+    lowered = pc.ascii_lower(words)
+    parted = pc.replace_substring_regex(lowered, f"([{_LETTERS}])([{_MARKS}])", r"\1 \2")
     return pc.if_else(is_word, parted, words)

@@ -27,8 +27,8 @@ def only_words(words: str, kept: Iterable[str]) -> Column:
     return F.expr(f"filter({words}, word -> word IN ({sql_list(kept)}))")
 
 
-def word_tallies(text: Column | str) -> Column:
-    """A text's distinct words, each with how often it occurs there, as an array of structs."""
+def word_tallies(all_words: Column) -> Column:
+    """An array's distinct words, each with how often it occurs there, as an array of structs."""
 
     def runs(words: Column) -> Column:
         def start_of_run(word: Column, i: Column) -> Column:
@@ -43,7 +43,7 @@ def word_tallies(text: Column | str) -> Column:
 
         return bind(F.array_compact(F.transform(words, start_of_run)), measured)
 
-    return bind(F.sort_array(split_words(text)), runs)
+    return bind(F.sort_array(all_words), runs)
 
 
 def word_count(text: Column | str) -> Column:

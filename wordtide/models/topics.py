@@ -58,7 +58,7 @@ def topic_clouds(
 
 
 def cluster_channels(
-    counts: DataFrame, n_topics: int = N_TOPICS, n_iterations: int = 5, n_starts: int = 3
+    counts: DataFrame, n_topics: int = N_TOPICS, n_iterations: int = 4, n_starts: int = 3
 ) -> DataFrame:
     """Assign each channel of stored ``(channel_id, word, total)`` rows a ``topic``, from 1.
 
@@ -80,8 +80,11 @@ def cluster_channels(
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """``(channel_id, word, value)``: damped counts, scaled by the mass of row and column."""
-    damped = counts.select("channel_id", "word", F.sqrt("total").alias("value"))
+    """``(channel_id, word, value)``: damped counts, scaled by the mass of row and column.
+
+    Words are only ever compared from here on, so their hashes stand for them.
+    """
+    damped = counts.selectExpr("channel_id", "xxhash64(word) AS word", "sqrt(total) AS value")
     scaled = damped
     for key, other, prior in [
         ("channel_id", "word", _CHANNEL_PRIOR),
@@ -105,14 +108,18 @@ def _principal_directions(profiles: DataFrame, width: int, n_iterations: int) ->
     own = profiles.groupBy("channel_id").agg(F.expr("sum(value * value) AS own"))
     basis = own.selectExpr("channel_id", "own", *signs)
     sums = [F.expr(f"sum(value * {name}) AS {name}") for name in names]
-    for _ in range(n_iterations):
-        sent = salted_join(profiles, basis, ["channel_id"], "word", per_channel)
-        at_words = sent.groupBy("word").agg(*sums)
+    for n_left in reversed(range(n_iterations)):
+        # Hash joins spare sorting the profiles twice in every iteration.
+        outward = basis.hint("shuffle_hash")
+        sent = salted_join(profiles, outward, ["channel_id"], "word", per_channel)
+        at_words = sent.groupBy("word").agg(*sums).hint("shuffle_hash")
         returned = salted_join(profiles, at_words, ["word"], "channel_id", per_word).unionByName(
             basis.withColumn("value", -F.col("own")), allowMissingColumns=True
         )
-        moved = returned.groupBy("channel_id").agg(F.max("own").alias("own"), *sums)
-        basis = _orthonormal(materialize(moved), names)
+        basis = materialize(returned.groupBy("channel_id").agg(F.max("own").alias("own"), *sums))
+        # Every second iteration is often enough to keep the directions from collapsing into one.
+        if n_left % 2 == 0:
+            basis = _orthonormal(basis, names)
     return basis.drop("own")
 
 

@@ -6,7 +6,7 @@ Both jobs take their input in order from batch to batch; within a batch any orde
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import word_tallies
+from wordtide.functions.text import split_words, word_tallies
 from wordtide.operators.counting import count_words, explode_words
 from wordtide.operators.ordered import SLICE, with_slice
 from wordtide.operators.skew import lookup_join, stream_lookup_join
@@ -17,6 +17,7 @@ from wordtide.streaming.job import Batch, StreamJob, computed_once
 from wordtide.streaming.tallies import first_arrivals, with_tallies
 
 _POWERS_OF_TEN = [10**exponent for exponent in range(19)]
+_N_HASH_CELLS = 2**16
 _POSITION = ["arrival", PARTITION, "log_offset"]
 
 
@@ -55,7 +56,8 @@ def watched_hits(messages: DataFrame, watched: DataFrame) -> DataFrame:
 
     Words are counted within their row, so the join carries neither text nor arrays.
     """
-    tallies = F.inline_outer(word_tallies("content")).alias("word", "n_hits")
+    likely = _likely_watched(split_words("content"), watched)
+    tallies = F.inline_outer(word_tallies(likely)).alias("word", "n_hits")
     used = messages.select("message_id", "seq", "channel_id", tallies)
     hits = stream_lookup_join(used, watched, ["word"], spread_by="seq", how="left_semi")
     return hits.select("message_id", "word", "seq", F.col("n_hits").cast(LONG), "channel_id")
@@ -92,6 +94,18 @@ def word_milestones(texts: DataFrame, events: AppendTable, checkpoint: Folder) -
     return StreamJob(both, raise_new, checkpoint)
 
 
+def _likely_watched(words: Column, watched: DataFrame) -> Column:
+    """The words of an array that hash to the same of a fixed number of cells as a watched word."""
+
+    def cell(word: Column | str) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(_N_HASH_CELLS)).cast("int")
+
+    is_taken = bytearray(_N_HASH_CELLS)
+    for (taken,) in watched.select(cell("word")).distinct().collect():
+        is_taken[taken] = 1
+    return F.filter(words, lambda word: F.substring(F.lit(is_taken), cell(word) + 1, 1) == b"\x01")
+
+
 def _milestones_passed(records: DataFrame, totals: DataFrame) -> DataFrame:
     """Locate the milestones in a batch, given each word's total at the end of it.
 

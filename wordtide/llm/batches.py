@@ -12,6 +12,25 @@ Step = Callable[..., Sequence[pa.Array]]
 
 _SLICE_BYTES = 2 * 2**20
 _BAND_CELLS = 2**14
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with small batches, unless the session has set their size.
+
+    At Spark's default of 64 MB each task holds several such copies of its texts outside the heap.
+    The setting is read when a query runs, so it stays in the session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * _SLICE_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # The worker outlives its task and would sit on this memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def with_computed(
@@ -42,7 +61,7 @@ def with_computed(
             columns = [*batch.columns[:n_kept], *step(*batch.columns[n_kept:])]
             yield pa.record_batch(columns, names=returned.names)
 
-    return sent.mapInArrow(run, returned).toDF(*(rows.columns[n] for n in kept), *added.names)
+    return map_batches(sent, run, returned).toDF(*(rows.columns[n] for n in kept), *added.names)
 
 
 def count_cells(rows: DataFrame, cells_of: Callable[..., np.ndarray], n_cells: int) -> np.ndarray:
@@ -63,7 +82,7 @@ def count_cells(rows: DataFrame, cells_of: Callable[..., np.ndarray], n_cells: i
         return _packed_bands(_band_sums(batches).items())
 
     schema = "band long, counts binary"
-    sums = rows.mapInArrow(count, schema).repartition("band").mapInArrow(add_up, schema)
+    sums = map_batches(map_batches(rows, count, schema).repartition("band"), add_up, schema)
     table = np.zeros((n_bands, _BAND_CELLS), np.int64)
     for band, counts in _band_sums(sums.toArrow().to_batches()).items():
         table[band] = counts
@@ -73,7 +92,8 @@ def count_cells(rows: DataFrame, cells_of: Callable[..., np.ndarray], n_cells: i
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty slices, which bounds the temporary arrays made from them."""
     for batch in batches:
-        n_rows = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+        n_slices = max(1, round(batch.nbytes / _SLICE_BYTES))
+        n_rows = max(1, -(-batch.num_rows // n_slices))
         for start in range(0, batch.num_rows, n_rows):
             yield batch.slice(start, n_rows)
 
@@ -92,6 +112,7 @@ def unpack(packed: pa.BinaryArray, dtype: DTypeLike) -> tuple[np.ndarray, np.nda
     """Read bytes as numbers: those of all rows, and the positions where rows begin and end."""
     if len(packed) == 0:
         return np.zeros(0, dtype), np.zeros(1, np.int64)
+    packed = packed.cast(pa.binary())
     _, bounds, data = packed.buffers()
     bounds = np.frombuffer(bounds, np.int32, len(packed) + 1, 4 * packed.offset).astype(np.int64)
     numbers = np.frombuffer(data[bounds[0] : bounds[-1]], dtype)
@@ -105,7 +126,7 @@ def pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
+def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where pieces of these sizes begin and end when they are laid end to end."""
     bounds = np.zeros(len(sizes) + 1, np.int64)
     np.cumsum(sizes, dtype=np.int64, out=bounds[1:])

@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import count_cells, narrowed, with_computed
+from wordtide.llm.batches import count_cells, map_batches, narrowed, with_computed
 from wordtide.llm.documents import join_by_key, row_key, whole_text
 from wordtide.llm.jaccard_tasks import PROFILE, Matcher
 from wordtide.operators.graphs import connected_components
@@ -194,12 +194,12 @@ class JaccardJoin:
         signed = tiles.join(self._sets.select("*", _tag()), "tag")
         signatures = signed.select("tile", "n_shingles", "digest", "bitmap", "in_core")
         by_size = signatures.repartition("tile").sortWithinPartitions("tile", "n_shingles")
-        promising = by_size.mapInArrow(matcher.screen, "tile long, digest binary")
+        promising = map_batches(by_size, matcher.screen, "tile long, digest binary")
         wanted = materialize(promising.join(self._sets.select("digest", "key"), "digest"))
         texts = join_by_key(self._docs.select("doc_id", "text"), wanted)
         fetched = texts.select("tile", "digest", whole_text().alias("text"))
         by_tile = fetched.dropDuplicates(["tile", "digest"]).repartition("tile")
-        return by_tile.sortWithinPartitions("tile").mapInArrow(matcher.link, "a binary, b binary")
+        return map_batches(by_tile.sortWithinPartitions("tile"), matcher.link, "a binary, b binary")
 
     def _grouped(self) -> DataFrame:
         """Every document's ``key`` with the ``first`` key and the size of its component."""

@@ -7,7 +7,9 @@ import pytest
 
 from tests.helpers import executed_plan, frame, rows_of
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, prose, with_clashing
+from wordtide.llm import decontamination
 from wordtide.llm.decontamination import drop_contaminated, find_contamination
+from wordtide.sources.scratch import materialize
 
 ITEMS = "item_id long, text string"
 
@@ -65,6 +67,24 @@ def test_only_contaminated_rows_go(spark):
     assert rows_of(kept.select("doc_id", "text")) == [*rows[1:3], *rows[4:]]
 
 
+def test_a_benchmark_of_several_automata_stores_only_hits(spark, monkeypatch):
+    stored = []
+
+    def remembered(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", remembered)
+    items = [(n, prose(12, f"item {n}")) for n in range(12)]
+    leaks = [*items, items[0], (None, " ".join(text for _, text in items))]
+    clean = [*((n, prose(30, n)) for n in range(200)), (200, None), (201, "a"), (201, "a")]
+    docs = with_clashing(documents(spark, leaks + clean), "key", "found")
+    kept = drop_contaminated(docs, frame(spark, ITEMS, items), max_automaton_chars=3_000)
+    assert kept.columns == docs.columns
+    assert rows_of(kept.select("doc_id", "text")) == clean
+    assert stored and all("text" not in t.columns and t.count() <= len(leaks) for t in stored)
+
+
 def test_columns_of_any_type_and_damaged_text_pass_through(spark):
     docs = spark.range(2).selectExpr(
         "id AS doc_id",

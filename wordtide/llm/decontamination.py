@@ -3,23 +3,26 @@
 Questions, answers and documents are normalised alike: A-Z in lower case, and words that are the
 runs of ASCII letters, digits and any other characters than ASCII. Every window of consecutive item
 words goes into the automaton, which then reads each text once. Hits are mapped back to offsets in
-the original text. No document is shuffled.
+the original text. No document is shuffled or stored.
+
+A benchmark too large for one worker's memory is cut into shares with an automaton each. All scans
+but the last then store only their hits, which one join hands to the last.
 """
 
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import as_objects, with_computed
-from wordtide.llm.documents import spare_name, whole_text
+from wordtide.llm.batches import Step, as_objects, with_computed
+from wordtide.llm.documents import row_key, spare_name, whole_text
 from wordtide.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -92,21 +95,38 @@ def _scan(
     window_words: int,
     max_automaton_chars: int,
 ) -> DataFrame:
+    *earlier, last = _scanners(items, text_columns, window_words, max_automaton_chars)
+    known = _with_hits(docs, found, earlier) if earlier else docs.withColumn(found, _no_hits())
+    return with_computed(known, [whole_text(), F.col(found)], last, f"{found} {_FINDINGS_SQL}")
+
+
+def _scanners(
+    items: DataFrame, text_columns: Sequence[str], window_words: int, max_automaton_chars: int
+) -> Iterator[Callable[[], Step]]:
+    """For each share of the passages, the function with which a task builds its automaton."""
     passage = F.explode(F.array(*map(whole_text, text_columns))).alias("passage")
     passages = items.select(F.col("item_id").cast("string"), passage).distinct()
     n_bytes = passages.agg(F.sum(F.octet_length("passage") + 1)).first()[0] or 0
-    n_scans = 1 + n_bytes * window_words // max_automaton_chars
-    scanned = docs.withColumn(found, F.lit(None).cast(_FINDINGS_SQL))
-    for number in range(n_scans):
-        share = passages.where(F.pmod(F.xxhash64("passage"), F.lit(n_scans)) == number)
-        sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in share.collect()])
-        scanned = with_computed(
-            materialize(scanned) if number else scanned,
-            [whole_text(), F.col(found)],
-            lambda sent=sent: partial(_findings, _automaton(sent.value, window_words)),
-            f"{found} {_FINDINGS_SQL}",
-        )
-    return scanned
+    n_shares = 1 + n_bytes * window_words // max_automaton_chars
+    for number in range(n_shares):
+        share = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_shares)) == number)
+        sent = items.sparkSession.sparkContext.broadcast([tuple(row) for row in share.collect()])
+        yield lambda sent=sent: partial(_findings, _automaton(sent.value, window_words))
+
+
+def _with_hits(docs: DataFrame, name: str, scanners: list[Callable[[], Step]]) -> DataFrame:
+    """Add an array of the findings of those scanners that hit a document; null if none did."""
+    keyed = docs.select(row_key().alias("key"), "text")
+    inputs, schema = [whole_text(), _no_hits()], f"found {_FINDINGS_SQL}"
+    scans = (with_computed(keyed, inputs, scanner, schema, drop=["text"]) for scanner in scanners)
+    hits = reduce(DataFrame.union, (materialize(scan.where("found.n_hit > 0")) for scan in scans))
+    key = spare_name(docs, "key")
+    by_row = materialize(hits.groupBy("key").agg(F.collect_set("found")).toDF(key, name))
+    return docs.withColumn(key, row_key()).join(by_row, key, "left").drop(key)
+
+
+def _no_hits() -> Column:
+    return F.lit(None).cast(f"array<{_FINDINGS_SQL}>")
 
 
 def _words(text: str) -> list[bytes]:
@@ -144,11 +164,12 @@ def _findings(
             _extend(runs, first_word, end_word)
             item_sets.add(item_ids)
         if before:
-            both = runs + [(span["first_word"], span["end_word"]) for span in before["spans"]]
+            known = [span for scan in before for span in scan["spans"]]
+            both = runs + [(span["first_word"], span["end_word"]) for span in known]
             runs = []
             for first_word, end_word in sorted(both, key=lambda run: run[1]):
                 _extend(runs, first_word, end_word)
-            item_sets.add(frozenset(before["item_ids"]))
+            item_sets.update(frozenset(scan["item_ids"]) for scan in before)
         spans = list(_with_offsets(text, runs))
         n_hit = sum(end - first for first, end in runs)
         findings.append((len(words), n_hit, sorted(set().union(*item_sets)), spans))

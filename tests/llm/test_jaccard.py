@@ -77,6 +77,8 @@ def test_crowded_neighbourhoods_lose_no_link(spark, monkeypatch):
         links = all_links({i: shingles(text, 4) for i, text in enumerate(texts)}, 85)
         expected = {tuple(sorted([classes[a], classes[b]])) for a, b in links}
         assert rows_of(join.class_links()) == sorted((a, b) for a, b in expected if a != b)
+        n_links = Counter(end for link in links for end in link)
+        assert rows_of(join.link_counts()) == [(i, classes[i], n_links[i]) for i in sorted(classes)]
 
 
 def test_variants_that_resemble_only_their_original_take_linear_work(spark, monkeypatch):
@@ -114,8 +116,9 @@ def test_one_row_of_each_group_stays_despite_odd_ids_and_long_texts(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
-    found = JaccardJoin(documents(spark, rows)).components()
-    assert rows_of(found) == [(doc_id, 0, doc_id, 1) for doc_id, _ in rows]
+    join = JaccardJoin(documents(spark, rows))
+    assert rows_of(join.components()) == [(doc_id, 0, doc_id, 1) for doc_id, _ in rows]
+    assert rows_of(join.link_counts()) == [(doc_id, doc_id, 0) for doc_id, _ in rows]
 
 
 def test_the_tree_lets_only_similar_sets_through():

@@ -17,7 +17,7 @@ Shingles are compared by 64-bit hashes.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,17 +93,42 @@ class JaccardJoin:
 
     def class_links(self) -> DataFrame:
         """Every link between two classes, once: ``(class_id, other_class_id)``."""
-        members = self._with_chunk_counts(self._members())
-        tiles = _tiles(members, "array(pmod(tag, n_chunks))", "sequence(0, n_chunks - 1)")
-        links = self._links(tiles, every_link=True).distinct()
-        for end in ("a", "b"):
+        links = self._all_links
+        for end, other_end in ("ab", "ba"):
             ids = self._sets.selectExpr(f"digest AS {end}", f"key AS key_{end}")
-            links = links.join(ids, end)
+            links = lookup_join(links, ids, [end], spread_by=other_end)
         return links.selectExpr(
             "least(key_a, key_b).doc_id AS class_id",
             "greatest(key_a, key_b).doc_id AS other_class_id",
         )
 
+    def link_counts(self) -> DataFrame:
+        """One row per document: ``(doc_id, class_id, n_links)``, the other rows that it links to.
+
+        Copies and repeated rows count as links, from the sizes of classes and without being paired.
+        """
+        both_ways = self._all_links.union(self._all_links.select("b", "a"))
+        sizes = self._sets.selectExpr("digest AS b", "n_docs")
+        partners = lookup_join(both_ways, sizes, ["b"], spread_by="a")
+        outside = partners.groupBy("a").agg(F.sum("n_docs")).toDF("digest", "n_outside")
+        per_class = self._sets.join(outside, "digest", "left").selectExpr(
+            "digest", "key AS first", "n_docs - 1 + coalesce(n_outside, 0) AS n_links"
+        )
+        counts = materialize(per_class.where("n_links > 0"))
+        found = lookup_join(self._profiles, counts, ["digest"], spread_by="key", how="left")
+        return found.selectExpr(
+            "key.doc_id",
+            "coalesce(first, key).doc_id AS class_id",
+            "coalesce(n_links, 0) AS n_links",
+        )
+
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        """Every ``(a, b)`` link between two digests, once and stored."""
+        members = self._with_chunk_counts(self._members())
+        tiles = _tiles(members, "array(pmod(tag, n_chunks))", "sequence(0, n_chunks - 1)")
+        return materialize(self._links(tiles, every_link=True).distinct())
+
     def _profile(self, n_cells: int) -> DataFrame:
         matcher = self._matcher(every_link=False)
         texts = self._docs.select(row_key().alias("key"), whole_text().alias("text"))

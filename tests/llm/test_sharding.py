@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import executed_plan, frame, rows_of
-from tests.llm.made_up_corpus import with_clashing
+from tests.llm.made_up_corpus import with_clashing, write_corpus
+from wordtide.llm.queries import document_shards
 from wordtide.llm.sharding import SlotMaps, rebalance, shard_by_bytes, write_shards
 
 
@@ -70,6 +71,29 @@ def test_nulls_repeats_and_clashing_columns(spark, folder):
     assert_gapless(sharded)
 
 
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_slots(spark, folder):
+    given = [(n if n % 3 else None, size, f"text {n}") for n, size in skewed_sizes(9000)]
+    rows, maps = frame(spark, "doc_id long, size long, text string", given), SlotMaps(folder)
+    sharded = shard_by_bytes(rows, F.col("size"), 24, maps)
+    loads = dict(rows_of(sharded.groupBy("shard").sum("size")))
+    assert max(loads.values()) < 1.01 * min(loads.values())
+    assert max(n for _, n in rows_of(sharded.groupBy("virtual_slot").count())) < 20
+    assert_gapless(sharded)
+    assert rows_of(maps.latest().assign(rows)) == rows_of(sharded.drop("position"))
+    shard_by_bytes(rows, F.col("size"), 24, maps)
+    assert maps.versions() == [1]
+    with pytest.raises(ValueError, match="spreads hot keys by"):
+        shard_by_bytes(rows, F.col("size"), 24, maps, spread_by=["size"])
+
+
+def test_one_row_repeated_as_a_third_of_the_table_leaves_shards_even(spark, tmp_path):
+    given = [(n if n % 3 else 0, "the same text", None, None, None) for n in range(9000)]
+    sharded = document_shards(spark, write_corpus(tmp_path, documents=given))
+    n_rows = dict(rows_of(sharded.groupBy("shard").count()))
+    assert sum(n_rows.values()) == 9000 and max(n_rows.values()) < 1.01 * min(n_rows.values())
+    assert_gapless(sharded.withColumnRenamed("slot", "position"))
+
+
 def test_no_rows_give_an_even_map(spark, folder):
     assert shard_by_bytes(records(spark, []), F.col("size"), 4, SlotMaps(folder)).count() == 0
     assert set(Counter(SlotMaps(folder).latest().shards).values()) == {1024}

@@ -22,7 +22,7 @@ from wordtide.llm.token_counts import count_line_tokens
 from wordtide.llm.token_files import read_token_files, write_token_files
 from wordtide.llm.url_filter import judge_urls
 from wordtide.llm.word_bpe import WordBpe
-from wordtide.sources.scratch import new_workspace
+from wordtide.sources.scratch import materialize, new_workspace
 
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
@@ -57,14 +57,19 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard, among 24 of near equal bytes, and its place (``slot``) in it."""
+    """Every document's shard, among 24 of near equal bytes, and its place (``slot``) in it.
+
+    Texts are read once: their measures are stored, with a number that parts rows of a hot id.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     records = read_corpus_table(spark, data_dir).select(
         "doc_id",
         (F.octet_length(text).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
-    sharded = shard_by_bytes(records, F.col("size"), N_SHARDS, SlotMaps(new_workspace(spark)))
+    numbered = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
+    maps = SlotMaps(new_workspace(spark))
+    sharded = shard_by_bytes(numbered, F.col("size"), N_SHARDS, maps, spread_by=["row_no"])
     return sharded.selectExpr(
         *records.columns,
         "'bytes' AS law",

@@ -1,13 +1,14 @@
 """Sharding by fixed virtual slots.
 
-A record's key decides its slot once and for all. A small, versioned map says which shard holds each
-slot; balancing the shards or changing their number edits that map and moves whole slots. All work
-on rows is done by built-in functions, and only two numbers per slot are collected.
+A record's key decides its slot. A small, versioned map says which shard holds each slot; balancing
+the shards or changing their number edits that map and moves whole slots. A slot that a hot key
+overfills is marked as split in the map, and its rows are hashed again over all slots. All work on
+rows is done by built-in functions, and only two numbers per slot are collected.
 """
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +17,35 @@ from wordtide.sources.folder import Folder
 
 N_SLOTS = 4096
 
+# A slot is split once it has so many times the rows of the average one.
+_HOT_SLOT_FACTOR = 16
+
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the assignment: ``shards[slot]`` is the shard that holds the slot."""
+    """One version of the assignment: ``shards[slot]`` is the shard that holds the slot.
+
+    Rows whose keys lead to one of the ``split_slots`` are placed by ``spread_by`` as well.
+    """
 
     version: int
     keys: list[str]
     n_shards: int
     shards: list[int]
+    spread_by: list[str] = field(default_factory=list)
+    split_slots: list[int] = field(default_factory=list)
+
+    def slot(self) -> Column:
+        """A row's virtual slot."""
+        by_key = _slot(self.keys, len(self.shards))
+        if not self.split_slots:
+            return by_key
+        spread = _slot([*self.keys, *self.spread_by], len(self.shards))
+        return F.when(by_key.isin(self.split_slots), spread).otherwise(by_key)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``virtual_slot`` and ``shard``, without a shuffle; also for rows that came later."""
-        slotted = rows.withColumn("virtual_slot", _slot(self.keys, len(self.shards)))
+        slotted = rows.withColumn("virtual_slot", self.slot())
         return slotted.withColumn("shard", _by_slot(self.shards).cast("int"))
 
 
@@ -59,6 +76,7 @@ def shard_by_bytes(
     maps: SlotMaps,
     keys: Sequence[str] = ("doc_id",),
     n_slots: int = N_SLOTS,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rebalance the stored map for these rows; add ``virtual_slot``, ``shard`` and ``position``.
 
@@ -66,21 +84,29 @@ def shard_by_bytes(
     new version. ``position`` numbers each shard's rows from 0 without gaps, by slot and then key.
 
     A null size is 0. Null is a key like any other, and rows with equal keys share a slot and get
-    consecutive positions, so choose keys that few rows share. No rows give no rows and a valid map.
+    consecutive positions, unless they overfill it. They are then spread by the columns in
+    ``spread_by``, by default ``text`` if there is one; a stored row number parts even repeated
+    rows. No rows give no rows and a valid map.
     """
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"there can be 1 to {n_slots} shards, not {n_shards}")
-    slot_map = maps.latest() or SlotMap(0, list(keys), 0, [-1] * n_slots)
-    if (slot_map.keys, len(slot_map.shards)) != (list(keys), n_slots):
-        raise ValueError(f"{maps.folder} has {len(slot_map.shards)} slots of {slot_map.keys}")
-    n_bytes, n_rows = [0] * n_slots, [0] * n_slots
-    loads = rows.groupBy(_slot(keys, n_slots)).agg(F.sum(size), F.count("*"))
-    for slot, slot_bytes, slot_rows in loads.collect():
-        n_bytes[slot], n_rows[slot] = slot_bytes or 0, slot_rows
+    stored = maps.latest() or SlotMap(0, list(keys), 0, [-1] * n_slots)
+    if (stored.keys, len(stored.shards)) != (list(keys), n_slots):
+        raise ValueError(f"{maps.folder} has {len(stored.shards)} slots of {stored.keys}")
+    if spread_by is None:
+        spread_by = stored.spread_by or [name for name in rows.columns if name == "text"]
+    elif stored.split_slots and stored.spread_by != list(spread_by):
+        raise ValueError(f"{maps.folder} spreads hot keys by {stored.spread_by}")
+    slot_map = stored
+    n_bytes, n_rows = _loads(rows, size, slot_map)
+    while spread_by and (hot := _hot_slots(n_rows) - {*slot_map.split_slots}):
+        split_slots = sorted([*slot_map.split_slots, *hot])
+        slot_map = replace(slot_map, spread_by=list(spread_by), split_slots=split_slots)
+        n_bytes, n_rows = _loads(rows, size, slot_map)
     shards = rebalance(slot_map.shards, n_bytes, n_shards)
-    if (n_shards, shards) != (slot_map.n_shards, slot_map.shards):
-        slot_map = SlotMap(slot_map.version + 1, list(keys), n_shards, shards)
-        maps.save(slot_map)
+    slot_map = replace(slot_map, n_shards=n_shards, shards=shards)
+    if slot_map != stored:
+        maps.save(replace(slot_map, version=stored.version + 1))
     # Rows are numbered within their slot, so no task has to sort a whole shard.
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*keys)) - 1
     first_position = _by_slot(_first_positions(slot_map, n_rows))
@@ -120,6 +146,20 @@ def rebalance(shards: Sequence[int], n_bytes: Sequence[int], n_shards: int) -> l
     return edited
 
 
+def _loads(rows: DataFrame, size: Column, slot_map: SlotMap) -> tuple[list[int], list[int]]:
+    """The bytes and the rows of every slot."""
+    n_bytes, n_rows = [0] * len(slot_map.shards), [0] * len(slot_map.shards)
+    loads = rows.groupBy(slot_map.slot()).agg(F.sum(size), F.count("*"))
+    for slot, slot_bytes, slot_rows in loads.collect():
+        n_bytes[slot], n_rows[slot] = slot_bytes or 0, slot_rows
+    return n_bytes, n_rows
+
+
+def _hot_slots(n_rows: Sequence[int]) -> set[int]:
+    most = _HOT_SLOT_FACTOR * (1 + sum(n_rows) / len(n_rows))
+    return {slot for slot, slot_rows in enumerate(n_rows) if slot_rows > most}
+
+
 def _first_positions(slot_map: SlotMap, n_rows: Sequence[int]) -> list[int]:
     filled, positions = [0] * slot_map.n_shards, []
     for shard, slot_rows in zip(slot_map.shards, n_rows):

@@ -19,6 +19,7 @@ from tests.helpers import (
     texts,
 )
 from wordtide.operators.counting import count_neighbours, count_phrases, count_words
+from wordtide.operators.messages import split_by_server
 from wordtide.operators.ordered import SLICE, with_previous, with_slice, with_sums_from_top
 from wordtide.operators.ranking import leader, top_terms, top_terms_per_step, word_cloud
 from wordtide.operators.skew import lookup_join
@@ -121,6 +122,19 @@ def test_a_lookup_too_large_to_broadcast_keeps_every_row_and_spreads_the_hot_key
     assert max(Counter(row[-1] for row in found).values()) < 30_000 / 10
 
 
+@pytest.mark.parametrize(("limit", "fits"), [("100k", True), ("50k", False)])
+def test_channels_are_either_broadcast_or_copied_but_never_both(spark, folder, limit, fits):
+    # The rows take 80,000 bytes, and their file is within both limits.
+    listed = spark.range(5000).selectExpr("id AS channel_id", "nullif(id % 2, 0) AS server_id")
+    listed.write.parquet(path := (folder / "channels").path)
+    messages = spark.range(20_000).selectExpr("id AS seq", "id % 10000 AS channel_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        parts = split_by_server(messages, spark.read.parquet(path))
+        for plan in map(executed_plan, parts):
+            assert ("BroadcastExchange" in plan, "Generate" in plan) == (fits, not fits)
+        assert [part.count() for part in parts] == [5000, 15_000]
+
+
 @pytest.mark.parametrize("n_likely", [0, 100])
 def test_companions_stay_exact_when_the_likely_words_do_not_suffice(spark, awkward_dir, n_likely):
     companions = word_companions(counted_messages(spark, awkward_dir), n_likely=n_likely)

@@ -36,10 +36,13 @@ def stream_lookup_join(
 ) -> DataFrame:
     """Like ``lookup_join``, for rows whose hot keys cannot be known in advance: all are salted.
 
-    Spark still broadcasts the table if it is small.
+    A table within the broadcast limit is broadcast as it is. The copies of a larger one never are:
+    Spark would take them to be as small as the table and collect them all in one process.
     """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
     n_salts = min(shuffle_partitions(rows.sparkSession), _MAX_STREAM_SALTS)
-    return salted_join(rows, table, keys, spread_by, F.lit(n_salts), how)
+    return salted_join(rows, table.hint("merge"), keys, spread_by, F.lit(n_salts), how)
 
 
 def salted_join(

@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
@@ -92,6 +92,16 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work as if the tables were large, and count the rows in all of its shuffles."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("shuffleRecordsWritten")
+    before = counter.getCount()
+    with settings(spark, AS_IF_LARGE):
+        work()
+    return counter.getCount() - before
+
+
 def crash(job: StreamJob, after_writing: bool) -> None:
     """Run a job into a failure in its next batch, before or just after that batch's writes."""
 

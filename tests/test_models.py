@@ -5,11 +5,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.helpers import as_dict, frame, rows_of, texts
+from tests.helpers import as_dict, assert_matches_sql, frame, rows_of, rows_shuffled, texts
 from wordtide.models import categories, similarity, topics
 from wordtide.plans import models
 from wordtide.plans.inputs import counted_messages
 from wordtide.sources.landed import read_table
+from wordtide.sources.scratch import materialize
 
 MESSAGES = "channel_id long, content string"
 
@@ -105,3 +106,40 @@ def test_interchangeable_words_are_found_even_if_each_meeting_happened_once(spar
     vectors = similarity.word_vectors(texts(spark, *noise, *planted, "w3 stray"))
     nearest = similarity.nearest_words(vectors, ["sofa"], size=1)
     assert rows_of(nearest.select("word", "similar_word")) == [("sofa", "couch")]
+
+
+def test_the_search_shuffles_the_vectors_once_and_none_of_their_products(spark):
+    entries = spark.range(40_000).selectExpr(
+        "concat('w', id div 20) AS word", "string(id % 20) AS context", "1 + id % 7 AS affinity"
+    )
+    vectors, wanted = materialize(entries), [f"w{n}" for n in range(30)]
+    n_shuffled = rows_shuffled(spark, lambda: similarity.nearest_words(vectors, wanted).collect())
+    assert n_shuffled < 1.5 * 40_000
+
+
+def test_the_search_stays_exact_when_vectors_are_split_over_blocks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "tasks_needed", lambda *_: 70)
+    nearest = models.similar_words(spark, sample_dir)
+    assert_matches_sql(nearest, models.SIMILAR_WORDS_SQL, sample_dir)
+
+
+def _wordy_channels(spark):
+    """Sixty made-up channels with 1,000 distinct words each, half of them on one of 3 subjects."""
+    talk = [(n, " ".join(f"the{k} topic{n % 3}-{k}" for k in range(500))) for n in range(60)]
+    return frame(spark, MESSAGES, talk)
+
+
+def test_topic_clouds_do_not_shuffle_the_counts_in_every_iteration(spark):
+    messages = _wordy_channels(spark)
+    assert rows_shuffled(spark, lambda: topics.topic_clouds(messages, 3).collect()) < 6 * 60_000
+
+
+def test_channels_get_their_topics_from_three_shuffles_of_the_counts(spark):
+    messages, found = _wordy_channels(spark), {}
+
+    def assign():
+        found.update(as_dict(topics.channel_topics(messages, n_topics=3)))
+
+    assert rows_shuffled(spark, assign) < 5 * 60_000
+    assert len(set(found.values())) == 3
+    assert found == {channel: found[channel % 3] for channel in range(60)}

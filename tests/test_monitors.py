@@ -19,6 +19,7 @@ from tests.helpers import (
     executed_plan,
     frame,
     rows_of,
+    rows_shuffled,
     settings,
 )
 from tests.made_up_tables import at
@@ -160,6 +161,26 @@ def test_a_channel_that_never_pauses_brings_back_no_closed_session(spark, folder
     assert table.read().where("channel_id = 1").first()[3:] == (12, 12, "again")
 
 
+def test_session_words_are_shuffled_once_to_be_counted_and_once_to_be_ranked(spark, folder):
+    # Channel 0 has half of the messages in one session, and every other message is a session.
+    messages = [
+        {
+            "seq": n,
+            "channel_id": n * (n % 2),
+            "sent_at": at(minutes=n),
+            "content": " ".join([*(f"w{n}-{k}" for k in range(49)), "yes"]),
+        }
+        for n in range(200)
+    ]
+    landing = AppendTable((folder / "chat").make(), CHAT_MESSAGES)
+    landing.append(chat(spark, *messages))
+    table = sessions.sessions_table(folder / "sessions")
+    job = sessions.channel_sessions(landing.stream(0), table, folder / "checkpoint")
+    assert rows_shuffled(spark, job.drain) < 2.5 * 200 * 50
+    leaders = as_dict(table.read().select("channel_id", "top_word"))
+    assert leaders == {0: "yes", **{n: f"w{n}-0" for n in range(1, 200, 2)}}
+
+
 def test_sliding_clouds_count_per_pane_and_read_only_touched_windows(spark, folder, counts_read):
     landing = AppendTable((folder / "log").make(), schema_of(logged_at=INSTANT, content=TEXT))
     table = windows.sliding_clouds_table(folder / "clouds")

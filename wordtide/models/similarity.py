@@ -5,21 +5,37 @@ Goldberg, 2014). Vectors stay sparse table rows, so the search is exact over the
 Weak evidence is damped, never dropped: every pair of neighbours and every word takes part.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wordtide.functions.literals import sql_list
+from wordtide.functions.text import fits_cloud
 from wordtide.operators.counting import count_neighbours
 from wordtide.operators.graphs import both_directions
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms
-from wordtide.operators.skew import lookup_join
+from wordtide.operators.skew import one_salt, salted_join, salts_needed, tasks_needed
 from wordtide.reports.clouds import top_words
 from wordtide.sources.scratch import materialize
 
 # Vector entries are whole multiples of one over this, so sums do not depend on the order of rows.
 _FIXED_POINT = 1000
+# About so many vector entries are compared in a task's memory at a time.
+_BLOCK_ENTRIES = 2**20
+_SUMS = pa.schema(
+    {
+        "target": pa.int32(),
+        "similar_word": pa.binary(),
+        "product": pa.float64(),
+        "squares": pa.float64(),
+        "n_shared": pa.int64(),
+    }
+)
 
 
 def word_vectors(texts: DataFrame) -> DataFrame:
@@ -31,9 +47,17 @@ def word_vectors(texts: DataFrame) -> DataFrame:
     links = materialize(count_neighbours(texts))
     edges = both_directions(links).toDF("word", "context", "strength")
     margins = materialize(edges.groupBy("word").agg(F.sum("strength").alias("word_strength")))
-    pairs = lookup_join(edges, margins, ["word"], spread_by="context")
-    contexts = margins.toDF("context", "context_strength")
-    pairs = lookup_join(pairs, contexts, ["context"], spread_by="word")
+    # Each link meets its margins once, and only then becomes a row for either direction.
+    weighed = links
+    for end, other_end in ("ab", "ba"):
+        own = margins.toDF(end, f"{end}_strength")
+        weighed = salted_join(weighed, own, [end], other_end, salts_needed(links, [end]))
+    directions = ", ".join(
+        f"struct({word} AS word, {context} AS context, "
+        f"{word}_strength AS word_strength, {context}_strength AS context_strength)"
+        for word, context in ("ab", "ba")
+    )
+    pairs = weighed.selectExpr(f"inline(array({directions}))", "strength")
     all_strength = margins.agg(F.sum("word_strength")).scalar()
     by_chance = F.col("word_strength") / all_strength * F.col("context_strength")
     rarer_strength = F.least("word_strength", "context_strength")
@@ -49,20 +73,37 @@ def nearest_words(
 
     That is the cosine, damped for words that share few contexts and so may be near by accident:
     with ``half_trust`` shared contexts it counts half.
+
+    The vectors are dealt into blocks by word. Each block is sent the wanted words' entries for its
+    own contexts and returns only its best words, so the products are never shuffled. The vector of
+    a word with very many contexts is split over several blocks, whose sums are added up.
     """
-    length = F.expr("sqrt(sum(affinity * affinity)) AS length")
-    lengths = materialize(vectors.groupBy("word").agg(length))
-    measured = lookup_join(vectors, lengths, ["word"], spread_by="context")
-    wanted = materialize(measured.where(f"word IN ({sql_list(words)})"))
-    others = measured.toDF("similar_word", "context", "other_affinity", "other_length")
+    wanted = materialize(vectors.where(f"word IN ({sql_list(words)})"))
+    lengths = wanted.groupBy("word").agg(F.expr("sqrt(sum(affinity * affinity)) AS length"))
+    targets = materialize(lengths.selectExpr("row_number() OVER (ORDER BY word) AS target", "*"))
+    listed = targets.selectExpr("target", "binary(word)", "length").collect()
+    compare = _block_search([(n, bytes(word), of) for n, word, of in listed], size, half_trust)
+
+    n_blocks = tasks_needed(vectors, _BLOCK_ENTRIES)
+    n_salts = salts_needed(vectors, ["word"], n_blocks)
+    entries = vectors.where(fits_cloud("word")).select(
+        one_salt(F.lit(n_blocks), "word", one_salt(n_salts, "context")).alias("block"),
+        *(F.col(name).cast("binary") for name in ("word", "context")),
+        "affinity",
+        (n_salts > 1).alias("is_split"),
+    )
+    sent = _sent_to_blocks(wanted.join(F.broadcast(targets), "word"), entries)
+    blocks, parcels = (x.repartition(n_blocks, "block").groupBy("block") for x in (entries, sent))
     cosines = (
-        lookup_join(others, wanted, ["context"], spread_by="similar_word")
-        .where("word <> similar_word")
-        .groupBy("word", "similar_word")
+        blocks.cogroup(parcels)
+        .applyInArrow(compare, from_arrow_schema(_SUMS))
+        .join(F.broadcast(targets), "target")
+        .groupBy("word", F.col("similar_word").cast("string").alias("similar_word"))
         .agg(
-            F.expr("sum(affinity * other_affinity) / max(length * other_length) AS cosine"),
-            F.count("*").alias("n_shared_contexts"),
+            F.expr("sum(product) / (max(length) * sqrt(sum(squares))) AS cosine"),
+            F.sum("n_shared").alias("n_shared_contexts"),
         )
+        .where("n_shared_contexts > 0")
         .withColumn("similarity", F.col("cosine") * _trust(F.col("n_shared_contexts"), half_trust))
     )
     top = top_terms(cosines, "similarity", size, by=["word"], term="similar_word")
@@ -75,5 +116,62 @@ def similar_to_cloud_words(messages: DataFrame, cloud_size: int = CLOUD_SIZE) ->
     return nearest_words(materialize(word_vectors(messages)), cloud)
 
 
+def _sent_to_blocks(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each context as ``key``, with its ``targets`` and ``affinities``, per block that has it."""
+    by_context = wanted.groupBy(F.col("context").cast("binary").alias("context")).agg(
+        F.collect_list("target").alias("targets"), F.collect_list("affinity").alias("affinities")
+    )
+    # A bit stands for a block, so that a context's entries collapse before they are shuffled.
+    users = entries.groupBy("context", F.expr("block - block % 64 AS first_block")).agg(
+        F.expr("bit_or(shiftleft(1L, block % 64)) AS bits")
+    )
+    set_bits = "explode(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)) AS bit"
+    sent = users.join(by_context.hint("merge"), "context").selectExpr("*", set_bits)
+    return sent.selectExpr("first_block + bit AS block", "context AS key", "targets", "affinities")
+
+
+def _block_search(
+    targets: list[tuple[int, bytes, float]], size: int, half_trust: int
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task that compares a block with each ``(target, word, length)``.
+
+    It returns the sums of the ``size`` nearest words that lie wholly in the block, and those of all
+    split words, which cannot be ranked yet.
+    """
+
+    def compare(entries: pa.Table, sent: pa.Table) -> pa.Table:
+        # Words are numbered in byte order, so a stable sort breaks ties as the final ranking does.
+        words = pc.unique(entries["word"]).sort()
+        rows = pc.index_in(entries["word"], words).to_numpy()
+        contexts = pc.index_in(entries["context"], sent["key"]).fill_null(len(sent)).to_numpy()
+        affinities = entries["affinity"].to_numpy().astype(float)
+        squares = np.bincount(rows, affinities**2, len(words))
+        is_split = np.bincount(rows, entries["is_split"].to_numpy(), len(words)) > 0
+        sent_contexts = np.repeat(np.arange(len(sent)), pc.list_value_length(sent["targets"]))
+        sent_targets = pc.list_flatten(sent["targets"]).to_numpy()
+        sent_affinities = pc.list_flatten(sent["affinities"]).to_numpy()
+
+        found = []
+        for target, word, length in targets:
+            is_own = sent_targets == target
+            uses = np.bincount(sent_contexts[is_own], minlength=len(sent) + 1)
+            vector = np.bincount(sent_contexts[is_own], sent_affinities[is_own], len(sent) + 1)
+            met = np.flatnonzero((uses > 0)[contexts])
+            products = np.bincount(rows[met], affinities[met] * vector[contexts[met]], len(words))
+            n_shared = np.bincount(rows[met], uses[contexts[met]], len(words)).astype(int)
+            cosines = products / (length * np.sqrt(squares))
+            is_other = pc.not_equal(words, word).to_numpy(zero_copy_only=False)
+            whole = np.flatnonzero(is_other & ~is_split & (n_shared > 0))
+            damped = cosines[whole] * (n_shared[whole] / (n_shared[whole] + half_trust))
+            best = whole[np.argsort(-damped, kind="stable")[:size]]
+            found += [
+                (target, words[n].as_py(), float(products[n]), squares[n], n_shared[n])
+                for n in (*best, *np.flatnonzero(is_other & is_split))
+            ]
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(list(_SUMS))))
+
+    return compare
+
+
 def _trust(n_observations: Column, half_trust: int) -> Column:
     return n_observations / (n_observations + half_trust)

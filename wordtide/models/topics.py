@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, with_weights
-from wordtide.operators.skew import lookup_join, salted_join, salts_needed
+from wordtide.operators.skew import lookup_join, repeated_join, tasks_needed
 from wordtide.sources.scratch import materialize
 
 N_TOPICS = 8
@@ -24,6 +24,11 @@ N_TOPICS = 8
 _CHANNEL_PRIOR = 20
 _WORD_PRIOR = 5
 
+# A task sends one sum per word or channel that it meets, so a few large tasks send the least. Its
+# counts stream past, while its share of the words or channels is held in memory.
+_COUNTS_PER_TASK = 2**24
+_VECTORS_PER_TASK = 2**19
+
 
 def channel_topics(messages: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """The ``topic`` of every channel with words."""
@@ -66,7 +71,7 @@ def cluster_channels(
     that shares no word with any other joins the loosest topic. The tightest of ``n_starts``
     clusterings is kept.
     """
-    basis = _principal_directions(materialize(_profiles(counts)), 2 * n_topics, n_iterations)
+    basis = _principal_directions(counts, 2 * n_topics, n_iterations)
     # The strongest direction is the average profile, which all channels share.
     point = array_to_vector(F.array(*basis.columns[2 : max(n_topics, 2) + 1])).alias("point")
     normalizer = Normalizer(inputCol="point", outputCol="features")
@@ -79,48 +84,54 @@ def cluster_channels(
     return clustered.select("channel_id", (F.col("prediction") + 1).alias("topic"))
 
 
-def _profiles(counts: DataFrame) -> DataFrame:
-    """``(channel_id, word, value)``: damped counts, scaled by the mass of row and column.
-
-    Words are only ever compared from here on, so their hashes stand for them.
-    """
-    damped = counts.selectExpr("channel_id", "xxhash64(word) AS word", "sqrt(total) AS value")
-    scaled = damped
-    for key, other, prior in [
-        ("channel_id", "word", _CHANNEL_PRIOR),
-        ("word", "channel_id", _WORD_PRIOR),
-    ]:
-        masses = materialize(damped.groupBy(key).agg((F.sum("value") + prior).alias("mass")))
-        weighed = lookup_join(scaled, masses, [key], spread_by=other)
-        scaled = weighed.selectExpr("channel_id", "word", "value / sqrt(mass) AS value")
-    return scaled
-
-
-def _principal_directions(profiles: DataFrame, width: int, n_iterations: int) -> DataFrame:
+def _principal_directions(counts: DataFrame, width: int, n_iterations: int) -> DataFrame:
     """``channel_id`` and its coordinates on so many orthonormal directions, the strongest first.
 
-    An iteration sends the coordinates to the words and back. What a channel would get back from
-    itself is taken off, or its private words alone would make a direction.
+    An iteration sends the coordinates to the words and back, along damped counts that are scaled by
+    the masses of channel and word. What a channel would get back from itself is taken off, or its
+    private words alone would make a direction; so those cancel out and need not make the trip.
+    The counts are shuffled once by word and once by channel, and then only coordinates move.
     """
     names = [f"x{number}" for number in range(width)]
-    per_channel, per_word = (salts_needed(profiles, [key]) for key in ("channel_id", "word"))
     signs = [f"sign(xxhash64(channel_id, '{name}')) AS {name}" for name in names]
-    own = profiles.groupBy("channel_id").agg(F.expr("sum(value * value) AS own"))
-    basis = own.selectExpr("channel_id", "own", *signs)
-    sums = [F.expr(f"sum(value * {name}) AS {name}") for name in names]
-    for n_left in reversed(range(n_iterations)):
-        # Hash joins spare sorting the profiles twice in every iteration.
-        outward = basis.hint("shuffle_hash")
-        sent = salted_join(profiles, outward, ["channel_id"], "word", per_channel)
-        at_words = sent.groupBy("word").agg(*sums).hint("shuffle_hash")
-        returned = salted_join(profiles, at_words, ["word"], "channel_id", per_word).unionByName(
-            basis.withColumn("value", -F.col("own")), allowMissingColumns=True
-        )
-        basis = materialize(returned.groupBy("channel_id").agg(F.max("own").alias("own"), *sums))
-        # Every second iteration is often enough to keep the directions from collapsing into one.
-        if n_left % 2 == 0:
-            basis = _orthonormal(basis, names)
-    return basis.drop("own")
+    outward = [F.expr(f"sum(value * scale * {name}) AS {name}") for name in names]
+    inward = [F.expr(f"sum(value * {name}) * max(scale) AS {name}") for name in names]
+    constants = [F.max(name).alias(name) for name in ("scale", "own")]
+
+    # Words are only ever compared from here on, so their hashes stand for them.
+    damped = counts.selectExpr("channel_id", "xxhash64(word) AS word", "sqrt(total) AS value")
+    profiles = damped.where("channel_id IS NOT NULL")
+    scale = F.expr(f"1 / sqrt(sum(value) + {_CHANNEL_PRIOR}) AS scale")
+    channels = materialize(profiles.groupBy("channel_id").agg(scale))
+    words = materialize(_shared_words(damped))
+    n_tasks = max(
+        tasks_needed(counts, _COUNTS_PER_TASK),
+        *(tasks_needed(table, _VECTORS_PER_TASK) for table in (channels, words)),
+    )
+    with repeated_join(profiles, ["word"], "channel_id", n_tasks) as by_word:
+        shared = by_word(words)
+        own = shared.groupBy("channel_id").agg(F.expr("sum(value * value / mass) AS own"))
+        basis = materialize(channels.join(own, "channel_id", "left").fillna(0, "own"))
+        basis = basis.selectExpr("*", *signs)
+        with repeated_join(shared.drop("mass"), ["channel_id"], "word", n_tasks) as by_channel:
+            for n_left in reversed(range(n_iterations)):
+                at_words = by_channel(basis).groupBy("word").agg(*outward).join(words, "word")
+                returned = by_word(at_words).withColumn("value", F.expr("value / mass"))
+                echoes = basis.withColumn("value", F.expr("-own * scale"))
+                parts = returned.unionByName(echoes, allowMissingColumns=True)
+                basis = materialize(parts.groupBy("channel_id").agg(*constants, *inward))
+                # Every second iteration is often enough to keep the directions apart.
+                if n_left % 2 == 0:
+                    basis = _orthonormal(basis, names)
+    return basis.select("channel_id", *names)
+
+
+def _shared_words(damped: DataFrame) -> DataFrame:
+    """``(word, mass)`` for the words that more than one channel uses."""
+    words = damped.groupBy("word").agg(
+        (F.sum("value") + _WORD_PRIOR).alias("mass"), F.count("channel_id").alias("n_channels")
+    )
+    return words.where("n_channels > 1").drop("n_channels")
 
 
 def _orthonormal(rows: DataFrame, names: list[str]) -> DataFrame:

@@ -1,8 +1,12 @@
 """Joins on a key, such as a word or a channel, of which a few values hold much of the data."""
 
+import math
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -60,6 +64,31 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, keys: list[str], spread_by: str, n_tasks: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle rows once, and give a function that joins a table to them where they then lie.
+
+    Hot keys are salted. The rows wait on the executors' disks, and lost ones are computed again.
+    A task's share of each table must fit its memory.
+    """
+    n_salts = salts_needed(rows, keys, n_tasks)
+    salted = rows.withColumn("_salt", one_salt(n_salts, spread_by))
+    placed = salted.repartition(n_tasks, *keys, "_salt").persist(StorageLevel.DISK_ONLY)
+
+    def join(table: DataFrame) -> DataFrame:
+        copied = table.withColumn("_salt", every_salt(n_salts))
+        return placed.join(copied.hint("shuffle_hash"), [*keys, "_salt"]).drop("_salt")
+
+    try:
+        # The planner relies on the partitioning of cached rows only once they are computed.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Keep, without a shuffle, the rows whose key is in ``wanted`` and a few others.
 
@@ -74,13 +103,19 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return looked_up.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_cell", "_bits")
 
 
-def salts_needed(rows: DataFrame, keys: list[str]) -> Column:
+def tasks_needed(rows: DataFrame, rows_per_task: int) -> int:
+    """The fewest tasks that keep all cores busy and get about so many rows each at most."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(n_cores, math.ceil(rows.count() / rows_per_task))
+
+
+def salts_needed(rows: DataFrame, keys: list[str], n_tasks: int | None = None) -> Column:
     """Find the hot keys in a sample and return an expression for a key's number of salts.
 
-    No salt is left with much more than half of a task's fair share. So with P shuffle partitions
-    fewer than 2P keys get several, however large the data.
+    No salt is left with much more than half of a task's fair share. So with P tasks, by default one
+    per shuffle partition, fewer than 2P keys get several, however large the data.
     """
-    n_shares = 2 * shuffle_partitions(rows.sparkSession)
+    n_shares = 2 * (n_tasks or shuffle_partitions(rows.sparkSession))
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes, n_rows = np.unique(sample_values(rows, F.expr(key_hash), n_shares), return_counts=True)
     # Salt counts are powers of two, so that a row is checked against only a few sets of hashes.

@@ -15,7 +15,7 @@ from wordtide.functions.clock import DAY, period_number, shifted
 from wordtide.functions.text import word_count
 from wordtide.operators.counting import count_words, explode_words
 from wordtide.operators.ranking import leader
-from wordtide.operators.skew import lookup_join
+from wordtide.operators.skew import every_salt, lookup_join, one_salt, salts_needed
 from wordtide.operators.spans import span_changes, span_pieces
 from wordtide.sources.folder import Folder
 from wordtide.sources.keyed_table import DELETED, KeyedTable
@@ -99,13 +99,16 @@ def channel_sessions(
 
     def add_words(rows: DataFrame, nearby: DataFrame, periods: DataFrame, batch: Batch) -> None:
         overtaken = nearby.select("channel_id", opening).join(periods, place)
-        overtaken = overtaken.where("period <> opening").select(*place)
-        counts = count_words(rows, "channel_id", period)
+        overtaken = overtaken.where("period <> opening")
+        filing = F.col("opening").alias("period")
+        # Messages find their session whole, which moves far less than a row for each word.
+        texts = rows.select("channel_id", period, "content")
+        placed = lookup_join(texts, periods, place, spread_by="content")
+        counts = count_words(placed, "channel_id", filing)
         if old_openings := periods_in(overtaken):
             moving = lookup_join(totals.read(old_openings), overtaken, place, spread_by="word")
-            counts = counts.unionByName(moving)
-        placed = lookup_join(counts, periods, place, spread_by="word")
-        totals.add(placed.withColumn("period", F.col("opening")), batch.token)
+            counts = counts.unionByName(moving.select("channel_id", filing, "word", "total"))
+        totals.add(counts, batch.token)
 
     return StreamJob(messages.select("channel_id", "sent_at", "content"), merge, checkpoint)
 
@@ -126,11 +129,18 @@ def _periods_of(sessions: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _leading_words(sessions: DataFrame, totals: PeriodCounts) -> DataFrame:
-    """The top word of each session, given the ``period`` in which it opens."""
+    """The top word of each session, given the ``period`` in which it opens.
+
+    The join brings a session's totals to one task, or those of a very long one to several by word.
+    They are added up there, and only each task's leader is shuffled again.
+    """
     filed = totals.read(periods_in(sessions))
+    place = ["channel_id", "period"]
+    n_salts = salts_needed(filed, place)
     return (
-        lookup_join(filed, sessions, ["channel_id", "period"], spread_by="word")
-        .groupBy("channel_id", "last_at", "word")
+        filed.withColumn("salt", one_salt(n_salts, "word"))
+        .join(sessions.withColumn("salt", every_salt(n_salts)), [*place, "salt"])
+        .groupBy(*place, "salt", "last_at", "word")
         .agg(F.sum("total").alias("total"))
         .groupBy("channel_id", "last_at")
         .agg(leader("word", "total").alias("top_word"))

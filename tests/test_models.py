@@ -123,6 +123,22 @@ def test_the_search_stays_exact_when_vectors_are_split_over_blocks(spark, sample
     assert_matches_sql(nearest, models.SIMILAR_WORDS_SQL, sample_dir)
 
 
+def test_links_between_common_words_are_shuffled_only_to_be_counted(spark):
+    pairs = spark.range(20_000).selectExpr("concat('a', id div 100, ' b', id % 100) AS content")
+    assert rows_shuffled(spark, lambda: similarity.word_vectors(pairs).collect()) < 1.5 * 20_000
+
+
+def test_vectors_do_not_depend_on_which_words_count_as_common(spark, monkeypatch):
+    rng = random.Random(0)
+    words = [*(f"w{n}" for n in range(60)), *["long" * 100] * 30]
+    talk = texts(spark, None, *(" ".join(rng.choices(words, k=10)) for _ in range(200)))
+    all_common = rows_of(similarity.word_vectors(talk))
+    assert len(all_common) > 500
+    for n_common in (0, 20):
+        monkeypatch.setattr(similarity, "_COMMON_WORDS", n_common)
+        assert rows_of(similarity.word_vectors(talk)) == all_common
+
+
 def _wordy_channels(spark):
     """Sixty made-up channels with 1,000 distinct words each, half of them on one of 3 subjects."""
     talk = [(n, " ".join(f"the{k} topic{n % 3}-{k}" for k in range(500))) for n in range(60)]

@@ -25,6 +25,9 @@ from wordtide.sources.scratch import materialize
 
 # Vector entries are whole multiples of one over this, so sums do not depend on the order of rows.
 _FIXED_POINT = 1000
+# The margins of so many of the commonest words, each of so many bytes at most, are broadcast.
+_COMMON_WORDS = 2**17
+_COMMON_WORD_BYTES = 32
 # About so many vector entries are compared in a task's memory at a time.
 _BLOCK_ENTRIES = 2**20
 _SUMS = pa.schema(
@@ -48,10 +51,7 @@ def word_vectors(texts: DataFrame) -> DataFrame:
     edges = both_directions(links).toDF("word", "context", "strength")
     margins = materialize(edges.groupBy("word").agg(F.sum("strength").alias("word_strength")))
     # Each link meets its margins once, and only then becomes a row for either direction.
-    weighed = links
-    for end, other_end in ("ab", "ba"):
-        own = margins.toDF(end, f"{end}_strength")
-        weighed = salted_join(weighed, own, [end], other_end, salts_needed(links, [end]))
+    weighed = _with_margins(links, margins)
     directions = ", ".join(
         f"struct({word} AS word, {context} AS context, "
         f"{word}_strength AS word_strength, {context}_strength AS context_strength)"
@@ -116,6 +116,20 @@ def similar_to_cloud_words(messages: DataFrame, cloud_size: int = CLOUD_SIZE) ->
     return nearest_words(materialize(word_vectors(messages)), cloud)
 
 
+def _with_margins(links: DataFrame, margins: DataFrame) -> DataFrame:
+    """Add ``a_strength`` and ``b_strength``. A link is shuffled only for an end that is rare."""
+    short = margins.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    commonest = materialize(short.orderBy(F.desc("word_strength"), "word").limit(_COMMON_WORDS))
+    weighed = links
+    for end, other_end in ("ab", "ba"):
+        common = F.broadcast(commonest.toDF(end, f"{end}_strength"))
+        every = margins.toDF(end, f"{end}_strength").hint("merge")
+        n_salts = salts_needed(links.join(common, end, "left_anti"), [end])
+        rare = salted_join(weighed.join(common, end, "left_anti"), every, [end], other_end, n_salts)
+        weighed = weighed.join(common, end).unionByName(rare)
+    return weighed
+
+
 def _sent_to_blocks(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     """Each context as ``key``, with its ``targets`` and ``affinities``, per block that has it."""
     by_context = wanted.groupBy(F.col("context").cast("binary").alias("context")).agg(

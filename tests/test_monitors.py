@@ -181,6 +181,26 @@ def test_session_words_are_shuffled_once_to_be_counted_and_once_to_be_ranked(spa
     assert leaders == {0: "yes", **{n: f"w{n}-0" for n in range(1, 200, 2)}}
 
 
+def test_the_words_of_new_sessions_are_counted_and_ranked_without_a_shuffle(spark, folder):
+    words = " ".join(f"w{k}" for k in range(500))
+    messages = [{"seq": n, "channel_id": n, "content": f"{words} w{n}"} for n in range(20)] * 2
+    landing = AppendTable((folder / "chat").make(), CHAT_MESSAGES)
+    landing.append(chat(spark, *messages))
+    table = sessions.sessions_table(folder / "sessions")
+    job = sessions.channel_sessions(landing.stream(0), table, folder / "checkpoint")
+    assert rows_shuffled(spark, job.drain) < 0.1 * 20 * 500
+    assert as_dict(table.read().select("channel_id", "top_word")) == {n: f"w{n}" for n in range(20)}
+
+
+def test_sessions_stay_right_when_cut_into_parts(awkward_dir, folder, chat_replay, monkeypatch):
+    monkeypatch.setattr(sessions, "_WORDS_PER_PART", 8)
+    monkeypatch.setattr(sessions, "_PARTS_PER_TASK", 10_000)
+    table = sessions.sessions_table(folder / "sessions")
+    messages = without_own(chat_replay.stream())
+    chat_replay.run(sessions.channel_sessions(messages, table, folder / "checkpoint"))
+    assert_matches_sql(table.read(), monitors.STREAM_CHANNEL_SESSIONS_SQL, awkward_dir)
+
+
 def test_sliding_clouds_count_per_pane_and_read_only_touched_windows(spark, folder, counts_read):
     landing = AppendTable((folder / "log").make(), schema_of(logged_at=INSTANT, content=TEXT))
     table = windows.sliding_clouds_table(folder / "clouds")

@@ -12,16 +12,25 @@ from wordtide.sources.segments import Segment, Segments
 
 
 class PeriodCounts:
-    """A table of ``(period, <groups>, word, total)`` rows; those with equal keys add up."""
+    """A table of ``(period, <groups>, word, total)`` rows; those with equal keys add up.
 
-    def __init__(self, folder: Folder, groups: Sequence[str] = ()):
+    ``notes`` names text columns that a writer may fill. They turn null when rows are added up.
+    """
+
+    def __init__(self, folder: Folder, groups: Sequence[str] = (), notes: Sequence[str] = ()):
+        keys = {"period": LONG, **dict.fromkeys(groups, LONG), "word": TEXT}
         self.segments = Segments(folder)
-        self.schema = schema_of(period=LONG, **dict.fromkeys(groups, LONG), word=TEXT, total=LONG)
+        self.schema = schema_of(**keys, total=LONG, **dict.fromkeys(notes, TEXT))
+        self._keys = list(keys)
 
     def add(self, counts: DataFrame, token: str) -> None:
         """Add to the totals, unless that was already done with this token."""
+        self.append(self._summed(counts), token)
+
+    def append(self, counts: DataFrame, token: str) -> None:
+        """Like ``add``, without a shuffle: the rows are filed as they are, with their notes."""
         with self.segments.listed_once():
-            self.segments.write(self._filed(counts), token)
+            self.segments.write(counts.sortWithinPartitions("period"), token)
             self.segments.fold_if_due(self._merged)
 
     def read(self, periods: Iterable[int]) -> DataFrame:
@@ -30,12 +39,12 @@ class PeriodCounts:
         return rows.where(f"period IN ({sql_list(periods)})")
 
     def _merged(self, segments: list[Segment]) -> DataFrame:
-        return self._filed(self.segments.read(segments, self.schema))
-
-    def _filed(self, counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*self.schema.names[:-1]).agg(F.sum("total").alias("total"))
+        totals = self._summed(self.segments.read(segments, self.schema))
         return totals.sortWithinPartitions("period")
 
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._keys).agg(F.sum("total").alias("total"))
+
 
 def periods_in(rows: DataFrame, column: str = "period") -> list[int]:
     """The distinct period numbers in a column; the calendar bounds them, not the data."""

@@ -8,7 +8,7 @@ has ended costs nothing, and no event is too late.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import DAY, period_number, shifted
@@ -23,6 +23,10 @@ from wordtide.sources.period_counts import PeriodCounts, periods_in
 from wordtide.sources.schemas import INSTANT, LONG, TEXT, schema_of
 from wordtide.streaming.job import Batch, StreamJob, computed_once
 
+# A task counts a few parts, each of about this many words at most, so its counts fit its memory.
+_WORDS_PER_PART = 2**18
+_PARTS_PER_TASK = 4
+
 
 def spells_table(folder: Folder) -> KeyedTable:
     """The table that ``word_spells`` keeps."""
@@ -76,12 +80,13 @@ def channel_sessions(
 
     Each session's word totals are kept beside the table, filed under the period in which it opens.
     A batch reads only the periods in which its own sessions open. Totals move only when a late
-    message makes a session open earlier or joins it to the one before.
+    message makes a session open earlier or joins it to the one before. Where one task counts all
+    words of a session it also ranks them, and none but the top word is shuffled.
     """
-    totals = PeriodCounts(table.folder / "_session-counts", ["channel_id"])
-    period = period_number("sent_at", gap).alias("period")
+    totals = PeriodCounts(table.folder / "_session-counts", ["channel_id"], notes=["beaten_in"])
     opening = period_number("first_at", gap).alias("period")
-    amounts = {"n_rows": F.lit(1), "n_occurrences": word_count("content")}
+    n_words = word_count("content")
+    amounts = {"n_rows": F.lit(1), "n_occurrences": n_words, "n_new": n_words}
     place = ["channel_id", "period"]
 
     def merge(rows: DataFrame, batch: Batch) -> None:
@@ -90,25 +95,24 @@ def channel_sessions(
             totals.segments.listed_once(),
             computed_once(span_pieces(rows, ["channel_id"], "sent_at", gap, amounts)) as pieces,
         ):
-            nearby = _within_reach(table.read().drop("top_word"), pieces, ["channel_id"], gap)
+            stored = table.read().drop("top_word").withColumn("n_new", F.lit(0))
+            nearby = _within_reach(stored, pieces, ["channel_id"], gap)
             with computed_once(span_changes(nearby, pieces, ["channel_id"], gap)) as changes:
                 sessions = changes.where(~F.col(DELETED))
-                add_words(rows, nearby, _periods_of(sessions, gap), batch)
-                leaders = _leading_words(sessions.select("channel_id", opening, "last_at"), totals)
-                table.upsert(changes.join(leaders, table.keys, "left"), batch.token)
+                add_words(rows, nearby, sessions, batch)
+                touched = sessions.select("channel_id", opening, "last_at")
+                leaders = _leading_words(touched, totals, batch)
+                table.upsert(changes.drop("n_new").join(leaders, table.keys, "left"), batch.token)
 
-    def add_words(rows: DataFrame, nearby: DataFrame, periods: DataFrame, batch: Batch) -> None:
-        overtaken = nearby.select("channel_id", opening).join(periods, place)
+    def add_words(rows: DataFrame, nearby: DataFrame, sessions: DataFrame, batch: Batch) -> None:
+        overtaken = nearby.select("channel_id", opening).join(_periods_of(sessions, gap), place)
         overtaken = overtaken.where("period <> opening")
-        filing = F.col("opening").alias("period")
-        # Messages find their session whole, which moves far less than a row for each word.
-        texts = rows.select("channel_id", period, "content")
-        placed = lookup_join(texts, periods, place, spread_by="content")
-        counts = count_words(placed, "channel_id", filing)
+        counts = _ranked_counts(_dealt_texts(rows, sessions, gap), batch)
         if old_openings := periods_in(overtaken):
             moving = lookup_join(totals.read(old_openings), overtaken, place, spread_by="word")
-            counts = counts.unionByName(moving.select("channel_id", filing, "word", "total"))
-        totals.add(counts, batch.token)
+            moved = moving.selectExpr("channel_id", "opening AS period", "word", "total")
+            counts = counts.unionByName(moved, allowMissingColumns=True)
+        totals.append(counts, batch.token)
 
     return StreamJob(messages.select("channel_id", "sent_at", "content"), merge, checkpoint)
 
@@ -121,20 +125,69 @@ def _within_reach(
     return recent.join(pieces, list(keys), "left_semi")
 
 
-def _periods_of(sessions: DataFrame, gap: timedelta) -> DataFrame:
+def _periods_of(sessions: DataFrame, gap: timedelta, *keep: str) -> DataFrame:
     """Each ``period`` of each session, with its ``opening``. None touches two of one channel."""
     opening = period_number("first_at", gap)
     periods = F.explode(F.sequence(opening, period_number("last_at", gap)))
-    return sessions.select("channel_id", opening.alias("opening"), periods.alias("period"))
+    return sessions.select("channel_id", opening.alias("opening"), periods.alias("period"), *keep)
+
+
+def _dealt_texts(messages: DataFrame, sessions: DataFrame, gap: timedelta) -> DataFrame:
+    """Deal texts out in parts, with their session's ``opening`` and whether it ``is_whole`` there.
+
+    A quiet channel is one part. A busy one has a ``stretch`` per session, and a long session has
+    several parts. A row without text goes to each part of a session, where it tells the texts that
+    follow it in time which session is theirs. So only busy channels are looked up beforehand.
+    """
+    n_parts = (sessions.agg(F.sum("n_new")).first()[0] or 0) // _WORDS_PER_PART + 1
+    n_cores = sessions.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_parts, n_cores), n_parts // _PARTS_PER_TASK)
+    sized = sessions.withColumns(
+        {
+            "is_busy": F.sum("n_new").over(Window.partitionBy("channel_id")) >= _WORDS_PER_PART,
+            "n_parts": F.expr(f"int(n_new div {_WORDS_PER_PART}) + 1"),
+        }
+    )
+    busy = _periods_of(sized.where("is_busy"), gap, "n_parts")
+    texts = messages.select("channel_id", period_number("sent_at", gap).alias("period"), "content")
+    placed = lookup_join(texts, busy, ["channel_id", "period"], "content", "left").select(
+        *texts.columns,
+        F.col("opening").alias("stretch"),
+        one_salt(F.col("n_parts"), "content", F.spark_partition_id()).alias("part"),
+    )
+    opening = period_number("first_at", gap)
+    heads = sized.select(
+        "channel_id",
+        opening.alias("period"),
+        F.when(F.col("is_busy"), opening).alias("stretch"),
+        every_salt(F.col("n_parts")).alias("part"),
+        opening.alias("opening"),
+        F.expr("n_parts = 1 AND n_new = n_occurrences AS is_whole"),
+    )
+    part = ["channel_id", "stretch", "part"]
+    dealt = placed.fillna(0, "part").unionByName(heads, allowMissingColumns=True)
+    so_far = Window.partitionBy(*part).orderBy("period")
+    return dealt.repartition(n_tasks, *part).withColumns(
+        {name: F.last(name, ignorenulls=True).over(so_far) for name in ("opening", "is_whole")}
+    )
+
+
+def _ranked_counts(dealt: DataFrame, batch: Batch) -> DataFrame:
+    """Count each session's words part by part, and note those that cannot lead after this batch."""
+    keys = ["channel_id", "stretch", "part"]
+    counts = count_words(dealt, F.col("opening").alias("period"), *keys, "is_whole")
+    rank = F.row_number().over(Window.partitionBy("period", *keys).orderBy(F.desc("total"), "word"))
+    beaten_in = F.when(F.col("is_whole") & (rank > 1), batch.token).alias("beaten_in")
+    return counts.select("period", "channel_id", "word", "total", beaten_in)
 
 
-def _leading_words(sessions: DataFrame, totals: PeriodCounts) -> DataFrame:
+def _leading_words(sessions: DataFrame, totals: PeriodCounts, batch: Batch) -> DataFrame:
     """The top word of each session, given the ``period`` in which it opens.
 
-    The join brings a session's totals to one task, or those of a very long one to several by word.
-    They are added up there, and only each task's leader is shuffled again.
+    The join brings a session's unbeaten totals to one task, or those of a very long one to several
+    by word. They are added up there, and only each task's leader is shuffled again.
     """
-    filed = totals.read(periods_in(sessions))
+    filed = totals.read(periods_in(sessions)).where(~F.col("beaten_in").eqNullSafe(batch.token))
     place = ["channel_id", "period"]
     n_salts = salts_needed(filed, place)
     return (

@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import as_dict, assert_matches_sql, frame, rows_of, rows_shuffled, texts
-from wordtide.models import categories, similarity, topics
+from wordtide.models import categories, profiles, similarity, topics
 from wordtide.plans import models
 from wordtide.plans.inputs import counted_messages
 from wordtide.sources.landed import read_table
@@ -150,6 +152,34 @@ def test_topic_clouds_do_not_shuffle_the_counts_in_every_iteration(spark):
     assert rows_shuffled(spark, lambda: topics.topic_clouds(messages, 3).collect()) < 6 * 60_000
 
 
+def _many_channels(spark):
+    """Three hundred made-up channels with 200 distinct words each, on one of 3 subjects."""
+    talk = [(n, " ".join(f"the{k} topic{n % 3}-{k}" for k in range(100))) for n in range(300)]
+    return frame(spark, MESSAGES, talk)
+
+
+def test_topic_clouds_shuffle_fewer_rows_than_there_are_counts(spark):
+    messages = _many_channels(spark)
+    assert rows_shuffled(spark, lambda: topics.topic_clouds(messages, 3).collect()) < 60_000
+
+
+@pytest.mark.parametrize("n_common", [0, 15, 40])
+def test_a_round_trip_is_the_exact_product_however_words_are_dealt(spark, monkeypatch, n_common):
+    monkeypatch.setattr(profiles, "_COMMON_WORDS", n_common)
+    monkeypatch.setattr(profiles, "_COUNTS_PER_BLOCK", 300)
+    rng = np.random.default_rng(0)
+    values, points = np.sqrt(rng.integers(0, 4, (90, 40))), rng.normal(size=(90, 2))
+    cells = [(*place, value) for place, value in np.ndenumerate(values) if value]
+    entries = frame(spark, "channel_id long, word long, value double", cells)
+    words = entries.groupBy("word").agg(F.expr("sum(value) mass"), F.expr("count(*) n_channels"))
+    numbered = [(channel, *point) for channel, point in enumerate(points)]
+    with profiles.Profiles(entries, materialize(words)).round_trips() as round_trip:
+        parts = round_trip(frame(spark, "channel_id long, x double, y double", numbered))
+        returned = rows_of(parts.groupBy("channel_id").sum("x", "y"))
+    expected = (values / values.sum(axis=0)) @ values.T @ points
+    np.testing.assert_allclose(np.array(returned)[:, 1:], expected, rtol=0, atol=1e-12)
+
+
 def test_channels_get_their_topics_from_three_shuffles_of_the_counts(spark):
     messages, found = _wordy_channels(spark), {}
 

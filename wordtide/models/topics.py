@@ -13,9 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.counting import count_words
+from wordtide.models.profiles import Profiles
+from wordtide.operators.counting import count_words, count_words_in_place
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, with_weights
-from wordtide.operators.skew import lookup_join, repeated_join, tasks_needed
+from wordtide.operators.skew import lookup_join
 from wordtide.sources.scratch import materialize
 
 N_TOPICS = 8
@@ -24,11 +25,6 @@ N_TOPICS = 8
 _CHANNEL_PRIOR = 20
 _WORD_PRIOR = 5
 
-# A task sends one sum per word or channel that it meets, so a few large tasks send the least. Its
-# counts stream past, while its share of the words or channels is held in memory.
-_COUNTS_PER_TASK = 2**24
-_VECTORS_PER_TASK = 2**19
-
 
 def channel_topics(messages: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """The ``topic`` of every channel with words."""
@@ -44,7 +40,7 @@ def topic_clouds(
     ``n_channels`` times the logarithm of how far that total exceeds the topic's share of the word's
     use, so neither words that are common everywhere nor one channel's pet words stand out.
     """
-    counts = materialize(count_words(messages, "channel_id"))
+    counts = materialize(count_words_in_place(messages, "channel_id"))
     topics = materialize(cluster_channels(counts, n_topics))
     uses = materialize(
         lookup_join(counts, topics, ["channel_id"], spread_by="word")
@@ -67,9 +63,8 @@ def cluster_channels(
 ) -> DataFrame:
     """Assign each channel of stored ``(channel_id, word, total)`` rows a ``topic``, from 1.
 
-    Only square matrices of twice as many rows as there are topics leave the executors. A channel
-    that shares no word with any other joins the loosest topic. The tightest of ``n_starts``
-    clusterings is kept.
+    Only matrices of a fixed size leave the executors. A channel that shares no word with any other
+    joins the loosest topic. The tightest of ``n_starts`` clusterings is kept.
     """
     basis = _principal_directions(counts, 2 * n_topics, n_iterations)
     # The strongest direction is the average profile, which all channels share.
@@ -90,48 +85,40 @@ def _principal_directions(counts: DataFrame, width: int, n_iterations: int) -> D
     An iteration sends the coordinates to the words and back, along damped counts that are scaled by
     the masses of channel and word. What a channel would get back from itself is taken off, or its
     private words alone would make a direction; so those cancel out and need not make the trip.
-    The counts are shuffled once by word and once by channel, and then only coordinates move.
     """
     names = [f"x{number}" for number in range(width)]
     signs = [f"sign(xxhash64(channel_id, '{name}')) AS {name}" for name in names]
-    outward = [F.expr(f"sum(value * scale * {name}) AS {name}") for name in names]
-    inward = [F.expr(f"sum(value * {name}) * max(scale) AS {name}") for name in names]
+    outward = [f"scale * {name} AS {name}" for name in names]
+    echo = [f"-own * scale * {name} AS {name}" for name in names]
+    inward = [F.expr(f"sum({name}) * max(scale) AS {name}") for name in names]
     constants = [F.max(name).alias(name) for name in ("scale", "own")]
 
     # Words are only ever compared from here on, so their hashes stand for them.
     damped = counts.selectExpr("channel_id", "xxhash64(word) AS word", "sqrt(total) AS value")
-    profiles = damped.where("channel_id IS NOT NULL")
+    entries = damped.where("channel_id IS NOT NULL")
     scale = F.expr(f"1 / sqrt(sum(value) + {_CHANNEL_PRIOR}) AS scale")
-    channels = materialize(profiles.groupBy("channel_id").agg(scale))
-    words = materialize(_shared_words(damped))
-    n_tasks = max(
-        tasks_needed(counts, _COUNTS_PER_TASK),
-        *(tasks_needed(table, _VECTORS_PER_TASK) for table in (channels, words)),
-    )
-    with repeated_join(profiles, ["word"], "channel_id", n_tasks) as by_word:
-        shared = by_word(words)
-        own = shared.groupBy("channel_id").agg(F.expr("sum(value * value / mass) AS own"))
-        basis = materialize(channels.join(own, "channel_id", "left").fillna(0, "own"))
-        basis = basis.selectExpr("*", *signs)
-        with repeated_join(shared.drop("mass"), ["channel_id"], "word", n_tasks) as by_channel:
-            for n_left in reversed(range(n_iterations)):
-                at_words = by_channel(basis).groupBy("word").agg(*outward).join(words, "word")
-                returned = by_word(at_words).withColumn("value", F.expr("value / mass"))
-                echoes = basis.withColumn("value", F.expr("-own * scale"))
-                parts = returned.unionByName(echoes, allowMissingColumns=True)
-                basis = materialize(parts.groupBy("channel_id").agg(*constants, *inward))
-                # Every second iteration is often enough to keep the directions apart.
-                if n_left % 2 == 0:
-                    basis = _orthonormal(basis, names)
+    channels = entries.groupBy("channel_id").agg(scale)
+    profiles = Profiles(entries, materialize(_shared_words(damped)))
+    basis = materialize(channels.join(profiles.own_shares(), "channel_id", "left").fillna(0, "own"))
+    basis = basis.selectExpr("*", *signs)
+    with profiles.round_trips() as round_trip:
+        for n_left in reversed(range(n_iterations)):
+            returned = round_trip(basis.selectExpr("channel_id", *outward))
+            echoes = basis.selectExpr("channel_id", "scale", "own", *echo)
+            parts = returned.unionByName(echoes, allowMissingColumns=True)
+            basis = materialize(parts.groupBy("channel_id").agg(*constants, *inward))
+            # Every second iteration is often enough to keep the directions apart.
+            if n_left % 2 == 0:
+                basis = _orthonormal(basis, names)
     return basis.select("channel_id", *names)
 
 
 def _shared_words(damped: DataFrame) -> DataFrame:
-    """``(word, mass)`` for the words that more than one channel uses."""
+    """``(word, mass, n_channels)`` for the words that more than one channel uses."""
     words = damped.groupBy("word").agg(
         (F.sum("value") + _WORD_PRIOR).alias("mass"), F.count("channel_id").alias("n_channels")
     )
-    return words.where("n_channels > 1").drop("n_channels")
+    return words.where("n_channels > 1")
 
 
 def _orthonormal(rows: DataFrame, names: list[str]) -> DataFrame:

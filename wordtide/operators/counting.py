@@ -4,12 +4,17 @@ All counts are plain aggregates, so each task adds up its own rows before the sh
 that fills a third of the chat costs one shuffled row per task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import split_words
+from wordtide.operators.skew import salts_needed
+
+# The counts of this much text fit a task's memory even if no word comes twice.
+_TEXT_BYTES_PER_TASK = 2**23
 
 
 def explode_words(texts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -32,6 +37,22 @@ def count_words(texts: DataFrame, *by: Column | str) -> DataFrame:
     return words.groupBy(*words.columns).agg(F.count("*").alias("total"))
 
 
+def count_words_in_place(texts: DataFrame, key: str) -> DataFrame:
+    """Like ``count_words`` per key, for stored texts with many keys, whose counts barely add up.
+
+    The texts go to their key's task, which moves less than a row for each word, and each task's
+    counts come sorted by key. Only the words of hot keys are shuffled, so that tasks share those.
+    """
+    texts = texts.select(key, "content")
+    n_bytes = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_bytes / _TEXT_BYTES_PER_TASK))
+    is_hot = salts_needed(texts, [key], n_tasks) > 1
+    in_place = count_words(texts.where(~is_hot).repartition(n_tasks, key), key)
+    shared = count_words(texts.where(is_hot), key)
+    return in_place.sortWithinPartitions(key).union(shared.sortWithinPartitions(key))
+
+
 def count_phrases(texts: DataFrame, lengths: Sequence[int] = (2, 3)) -> DataFrame:
     """The occurrences of each run of consecutive words: ``(n_words, phrase, total)``."""
     runs = _runs_of_words(texts, max(lengths))

@@ -189,3 +189,14 @@ def test_channels_get_their_topics_from_three_shuffles_of_the_counts(spark):
     assert rows_shuffled(spark, assign) < 5 * 60_000
     assert len(set(found.values())) == 3
     assert found == {channel: found[channel % 3] for channel in range(60)}
+
+
+def test_channels_get_their_topics_without_a_shuffled_row_per_count(spark):
+    messages, found = _many_channels(spark), {}
+
+    def assign():
+        found.update(as_dict(topics.channel_topics(messages, n_topics=3)))
+
+    assert rows_shuffled(spark, assign) < 60_000
+    assert len(set(found.values())) == 3
+    assert found == {channel: found[channel % 3] for channel in range(300)}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.models.profiles import Profiles
-from wordtide.operators.counting import count_words, count_words_in_place
+from wordtide.operators.counting import count_words_in_place
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, with_weights
 from wordtide.operators.skew import lookup_join
 from wordtide.sources.scratch import materialize
@@ -28,7 +28,7 @@ _WORD_PRIOR = 5
 
 def channel_topics(messages: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """The ``topic`` of every channel with words."""
-    return cluster_channels(materialize(count_words(messages, "channel_id")), n_topics)
+    return cluster_channels(materialize(count_words_in_place(messages, "channel_id")), n_topics)
 
 
 def topic_clouds(

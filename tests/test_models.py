@@ -88,6 +88,17 @@ def test_models_run_on_any_tables(spark, awkward_dir, empty_dir):
         assert rows_of(query(spark, empty_dir)) == []
 
 
+def test_counts_meet_their_topics_in_runs(spark):
+    rows = materialize(spark.range(3000).selectExpr("nullif(id div 700, 1) AS key", "id"))
+    table, found = spark.range(4).selectExpr("id AS key", "id + 1 AS topic"), []
+
+    def join():
+        found.extend(rows_of(topics.packed_lookup_join(rows, table, "key")))
+
+    assert rows_shuffled(spark, join) < 100
+    assert found == [(n // 700, n // 700 + 1, n) for n in range(2800) if n // 700 != 1]
+
+
 def test_a_single_channel_is_one_topic(spark):
     clouds = topics.topic_clouds(frame(spark, MESSAGES, [(1, "only words")]))
     assert rows_of(clouds.select("topic", "word")) == [(1, "only"), (1, "words")]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wordtide.models.profiles import Profiles
 from wordtide.operators.counting import count_words_in_place
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, with_weights
-from wordtide.operators.skew import lookup_join
+from wordtide.operators.skew import packed_lookup_join
 from wordtide.sources.scratch import materialize
 
 N_TOPICS = 8
@@ -43,7 +43,7 @@ def topic_clouds(
     counts = materialize(count_words_in_place(messages, "channel_id"))
     topics = materialize(cluster_channels(counts, n_topics))
     uses = materialize(
-        lookup_join(counts, topics, ["channel_id"], spread_by="word")
+        packed_lookup_join(counts, topics, "channel_id")
         .groupBy("topic", "word")
         .agg(F.count("*").alias("n_channels"), F.sum("total").alias("total"))
     )

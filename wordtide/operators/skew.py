@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from wordtide.session import shuffle_partitions
 _SAMPLES_PER_PART = 200
 _MAX_STREAM_SALTS = 64
 _SIEVE_WORDS = 2**20
+_ROWS_PER_RUN = 2**9
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
@@ -35,6 +37,27 @@ def lookup_join(
     return salted_join(rows, table, keys, spread_by, salts_needed(rows, keys), how)
 
 
+def packed_lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Like ``lookup_join``. If rows must be shuffled, neighbours with one key travel as one row."""
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = np.asarray(batch[key])
+            opens_run = np.arange(len(batch)) % _ROWS_PER_RUN == 0
+            opens_run[1:] |= keys[1:] != keys[:-1]
+            starts = np.flatnonzero(opens_run)
+            offsets = pa.array(np.append(starts, len(batch)), pa.int32())
+            runs = pa.ListArray.from_arrays(offsets, batch["_run"])
+            yield pa.record_batch({key: batch[key].take(starts), "_run": runs})
+
+    keyed = rows.dropna(subset=key).select(key, F.struct(*rows.drop(key).columns).alias("_run"))
+    schema = keyed.withColumn("_run", F.array("_run")).schema.toNullable()
+    joined = lookup_join(keyed.mapInArrow(pack, schema), table, [key], spread_by="_run")
+    return joined.select(*table.columns, F.inline("_run"))
+
+
 def stream_lookup_join(
     rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

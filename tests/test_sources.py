@@ -143,6 +143,22 @@ def test_a_write_lists_its_folder_once(spark, folder, table, monkeypatch):
     assert listed == [table.folder.path, log.folder.path] * 9
 
 
+def test_a_write_takes_away_no_entry_that_a_reader_may_have_listed(spark, folder, monkeypatch):
+    log = FileLog(folder / "log", MESSAGE_LOG)
+    listed, n_visible, move_to = set(), [], Folder.move_to
+
+    def look_then_move(draft, target):
+        listed.update(log.folder.names())
+        n_visible.append(log.read().count())
+        move_to(draft, target)
+
+    monkeypatch.setattr(Folder, "move_to", look_then_move)
+    for _ in range(2):
+        log.append(frame(spark, MESSAGE_LOG[1:], [(b"red", START)]))
+    assert listed <= set(log.folder.names())
+    assert [*n_visible, log.read().count()] == [0, 1, 2]
+
+
 def test_a_table_with_64_bit_revisions_stays_readable_and_takes_upserts(spark, table):
     table.create()
     table.segments.write(counts(spark, {"red": 1, "blue": 2}).withColumn(REVISION, F.lit(2**62)))

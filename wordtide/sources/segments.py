@@ -1,6 +1,6 @@
 """Parquet folders that grow by whole, numbered segments.
 
-A segment is written under a hidden name and then renamed, so readers see all of it or nothing.
+A segment is written in a hidden sub-folder and then moved up, so readers see all of it or nothing.
 Its name carries the token of the write, which lets a repeated write be recognised. Nothing is ever
 changed or removed. Like Spark's own checkpoints, this takes one writer at a time and a file system
 with atomic renames.
@@ -23,6 +23,9 @@ from wordtide.sources.schemas import require_schema
 _SEGMENT_NAME = re.compile(r"(\d{12})-from(\d+)-(.+)")
 _FOLD_WIDTH = 8
 _REWRITE = "rewrite-"
+# Drafts lie a level down, where readers never look. On some file systems a running stream fails if
+# an entry that it has just listed, even a hidden one, is renamed before it has read its status.
+_DRAFTS = "_drafts"
 
 
 class Segment(NamedTuple):
@@ -101,7 +104,7 @@ class Segments:
                 # A stateful stream saves a batch's state only when the batch is computed.
                 rows.write.format("noop").mode("append").save()
                 return
-            draft = self.folder.draft()
+            draft = (self.folder / _DRAFTS).draft()
             rows.write.parquet(draft.path)
             self.adopt(draft, token, first)
 

Count only the phrases that can reach the top in phrase_cloud

Symptom: phrase_cloud spills once a task reads more text than its phrase counts leave room for.
Evidence: Most phrases occur once, so 1.02 million messages made 11.4 million partial counts for 100 result rows, with 185 MB in the largest task and 270 MB shuffled.
Fix: Count a fixed number of hash buckets first, then count phrases only in the buckets full enough to hold a top phrase. A bucket's total bounds its phrases, so the result stays exact.
Effect: at 1 GB of input CPU 981 -> 322 s, shuffle 2.36 -> 0.06 GB, spill 1.25 -> 0.00 GB, read 0.40 -> 0.81 GB, longest task 74 -> 15 s, peak JVM execution memory of a task 885 -> 73 MB; at 6 GB of input CPU 5012 -> 1248 s, shuffle 12.80 -> 0.25 GB, spill 12.16 -> 0.00 GB, read 2.42 -> 4.84 GB, longest task 142 -> 21 s, peak JVM execution memory of a task 885 -> 84 MB; with hot keys, at 1 GB of input CPU 918 -> 330 s, shuffle 2.36 -> 0.06 GB, spill 1.25 -> 0.00 GB, read 0.40 -> 0.81 GB, longest task 68 -> 16 s, peak JVM execution memory of a task 885 -> 73 MB.

@@ -15,6 +15,8 @@ from wordtide.operators.skew import salts_needed
 
 # The counts of this much text fit a task's memory even if no word comes twice.
 _TEXT_BYTES_PER_TASK = 2**23
+# The counts of so many buckets take about 10 MB of a task's memory, however much text it reads.
+_PHRASE_BUCKETS = 2**17
 
 
 def explode_words(texts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -53,19 +55,27 @@ def count_words_in_place(texts: DataFrame, key: str) -> DataFrame:
     return in_place.sortWithinPartitions(key).union(shared.sortWithinPartitions(key))
 
 
-def count_phrases(texts: DataFrame, lengths: Sequence[int] = (2, 3)) -> DataFrame:
-    """The occurrences of each run of consecutive words: ``(n_words, phrase, total)``."""
-    runs = _runs_of_words(texts, max(lengths))
-
-    def phrase_of(n_words: int) -> Column:
-        words = runs.columns[:n_words]
-        phrase = F.when(F.col(words[-1]).isNotNull(), F.concat_ws(" ", *words))
-        return F.struct(F.lit(n_words).alias("n_words"), phrase.alias("phrase"))
+def count_phrases(
+    texts: DataFrame, lengths: Sequence[int] = (2, 3), buckets: DataFrame | None = None
+) -> DataFrame:
+    """The occurrences of each run of consecutive words: ``(n_words, phrase, total)``.
 
-    phrases = runs.select(F.inline(F.array(*map(phrase_of, lengths)))).where("phrase IS NOT NULL")
+    With ``buckets``, some rows of ``count_phrase_buckets``, only the phrases in those are counted.
+    """
+    phrases = _phrases(texts, lengths)
+    if buckets is not None:
+        phrases = phrases.join(F.broadcast(buckets), ["n_words", "bucket"], "left_semi")
     return phrases.groupBy("n_words", "phrase").agg(F.count("*").alias("total"))
 
 
+def count_phrase_buckets(texts: DataFrame, lengths: Sequence[int] = (2, 3)) -> DataFrame:
+    """The occurrences of phrases per hash bucket: ``(n_words, bucket, total)``.
+
+    No phrase is more frequent than its bucket, and there is a fixed number of buckets per length.
+    """
+    return _phrases(texts, lengths).groupBy("n_words", "bucket").agg(F.count("*").alias("total"))
+
+
 def count_neighbours(texts: DataFrame) -> DataFrame:
     """How often two different words are consecutive, in either order: ``(a, b, strength)``.
 
@@ -82,6 +92,19 @@ def listed_words(word_lists: DataFrame, list_name: str) -> DataFrame:
     return entries.select("word").distinct()
 
 
+def _phrases(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """One row per occurrence of a phrase: ``(n_words, phrase, bucket)``."""
+    runs = _runs_of_words(texts, max(lengths))
+
+    def phrase_of(n_words: int) -> Column:
+        words = runs.columns[:n_words]
+        phrase = F.when(F.col(words[-1]).isNotNull(), F.concat_ws(" ", *words))
+        return F.struct(F.lit(n_words).alias("n_words"), phrase.alias("phrase"))
+
+    phrases = runs.select(F.inline(F.array(*map(phrase_of, lengths)))).where("phrase IS NOT NULL")
+    return phrases.withColumn("bucket", F.pmod(F.hash("phrase"), F.lit(_PHRASE_BUCKETS)))
+
+
 def _runs_of_words(texts: DataFrame, length: int) -> DataFrame:
     """One row per occurrence, with that word and the next in a column each; null past the end."""
     shifted = [F.slice("words", i + 1, F.size("words")).alias(f"word_{i}") for i in range(length)]

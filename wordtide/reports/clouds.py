@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.spelling import base_form, split_at_white_space
-from wordtide.operators.counting import count_phrases, count_words
+from wordtide.operators.counting import count_phrase_buckets, count_phrases, count_words
 from wordtide.operators.ranking import CLOUD_SIZE, top_terms, word_cloud
 from wordtide.operators.skew import lookup_join
 from wordtide.sources.scratch import materialize
 
+# So many buckets of phrases are looked into for each place, which seldom leaves a third pass to do.
+_BUCKETS_PER_PLACE = 20
+
 
 def top_words(messages: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent words: ``(word, place, total)``."""
@@ -46,9 +49,31 @@ def cleaned_words_cloud(messages: DataFrame, muted: DataFrame, size: int = CLOUD
 def top_phrases(
     messages: DataFrame, lengths: Sequence[int] = (2, 3), size: int = CLOUD_SIZE
 ) -> DataFrame:
-    """The most frequent phrases of each length: ``(n_words, phrase, place, total)``."""
-    top = top_terms(count_phrases(messages, lengths), size=size, by=["n_words"], term="phrase")
-    return top.select("n_words", "phrase", "place", "total")
+    """The most frequent phrases of each length: ``(n_words, phrase, place, total)``.
+
+    Most phrases occur once, and a count for each would outgrow the tasks' memory. So hash buckets
+    are counted first, and then the phrases of the fullest. The result is exact: if the total of any
+    other bucket reaches that of the last place, a third pass counts its phrases too.
+    """
+
+    def best(counts: DataFrame) -> DataFrame:
+        return top_terms(counts, size=size, by=["n_words"], term="phrase")
+
+    fullest_first = Window.partitionBy("n_words").orderBy(F.desc("total"), "bucket")
+    is_full = F.row_number().over(fullest_first) <= size * _BUCKETS_PER_PLACE
+    buckets = materialize(count_phrase_buckets(messages, lengths).withColumn("is_full", is_full))
+    likely = materialize(best(count_phrases(messages, lengths, buckets.where("is_full"))))
+
+    last_places = likely.where(F.col("place") == size).selectExpr("n_words", "total AS needed")
+    contending = (
+        buckets.where("NOT is_full")
+        .join(F.broadcast(last_places), "n_words", "left")
+        .where("needed IS NULL OR total >= needed")
+    )
+    counts = likely.drop("place")
+    if not contending.isEmpty():
+        counts = counts.unionByName(count_phrases(messages, lengths, contending))
+    return best(counts).select("n_words", "phrase", "place", "total")
 
 
 def keywords_per_server(messages: DataFrame, channels: DataFrame, size: int = 10) -> DataFrame:

@@ -102,6 +102,15 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     return counter.getCount() - before
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work and count the rows in all of its scans. A batch of cached rows counts as one."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("recordsRead")
+    before = counter.getCount()
+    work()
+    return counter.getCount() - before
+
+
 def crash(job: StreamJob, after_writing: bool) -> None:
     """Run a job into a failure in its next batch, before or just after that batch's writes."""
 

Parse the export once in land_chat_export

Symptom: land_chat_export read and parsed the whole export twice, and up to three times if a line was rejected.
Evidence: After writing the messages, a second stage parsed all 1,020,075 lines only to ask whether any was unfit. It took 18 of 52 task seconds and returned no row.
Fix: Count the unfit lines as an observed metric of the write, and go back to the export only when there are lines to set aside.
Effect: at 1 GB of input CPU 741 -> 544 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 4.63 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3541 -> 2318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 46.28 -> 27.79 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 774 -> 531 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 4.67 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,6 @@
 """Landing chat events that were exported as JSON lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -53,11 +53,15 @@ def parse_chat_lines(lines: DataFrame) -> DataFrame:
 def land_lines(
     lines: DataFrame, messages: Folder, rejects: Folder, token: str | None = None
 ) -> None:
-    """Append the lines that fit to a message table and set the others aside."""
-    parsed = parse_chat_lines(lines)
-    fitting, unfit = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+    """Append the lines that fit to a message table and set the others aside.
+
+    The write itself counts the others, so the lines are read again only if there are any.
+    """
+    parsed, seen = parse_chat_lines(lines), Observation()
+    fitting = parsed.observe(seen, F.count("reason").alias("n_unfit")).where("reason IS NULL")
     AppendTable(messages, CHAT_MESSAGES).append(fitting.select(*CHAT_MESSAGES.names), token)
-    if not unfit.isEmpty():
+    if seen.get["n_unfit"]:
+        unfit = parsed.where("reason IS NOT NULL")
         AppendTable(rejects, REJECTED_LINES).append(unfit.select(*REJECTED_LINES.names), token)
 
 

@@ -59,7 +59,7 @@ def live_clouds_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def installation(events: DataFrame, table: str, field: str) -> LiveCloud:
         setup = Installation(store=store.folder.path, table=table, cloud=table, word_field=field)
-        return LiveCloud(events, work / table, setup=setup)
+        return LiveCloud(events, work / table, setup=setup, cache_events=True)
 
     chat = stream_table(spark, data_dir, "chat_messages")
     on_servers, elsewhere = split_by_server(chat, read_table(spark, data_dir, "channels"))

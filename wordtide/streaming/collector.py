@@ -1,5 +1,6 @@
 """The first stage: chat events in, message log out."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +22,16 @@ def collector(
     checkpoint: Folder,
     own_account: str = OWN_ACCOUNT,
     each_message_once: bool = False,
+    cache_events: bool = False,
 ) -> StreamJob:
     """Publish the body of every chat event that the collector's own account did not write.
 
     Events without a body are recorded in the table ``unsent``. Every delivery is published, unless
     ``each_message_once`` is set: then only a message's first is, however late the others come. That
     takes events in ``seq`` order from batch to batch and keeps one number per message as state.
+
+    ``cache_events`` is for events that are costly to compute, such as those of a join: each batch
+    then waits on the executors' disks between the writes. Plain files are cheaper to read again.
     """
     unsent_table = AppendTable(unsent, UNSENT)
     has_body = F.col("content").isNotNull()
@@ -37,6 +42,13 @@ def collector(
         if not failures.isEmpty():
             unsent_table.append(failures.select(*UNSENT.names), batch.token)
 
+    def publish_cached(deliveries: DataFrame, batch: Batch) -> None:
+        deliveries.persist(StorageLevel.DISK_ONLY)
+        try:
+            publish(deliveries, batch)
+        finally:
+            deliveries.unpersist()
+
     def publish_first_deliveries(rows: DataFrame, batch: Batch) -> None:
         with computed_once(first_arrivals(rows, ["message_id"], "seq")) as deliveries:
             publish(deliveries, batch)
@@ -45,4 +57,4 @@ def collector(
     if each_message_once:
         tallied = with_tallies(accepted, ["message_id"])
         return StreamJob(tallied, publish_first_deliveries, checkpoint)
-    return StreamJob(accepted, publish, checkpoint)
+    return StreamJob(accepted, publish_cached if cache_events else publish, checkpoint)

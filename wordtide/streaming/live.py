@@ -41,7 +41,7 @@ class LiveCloud:
 
     The stages share nothing but the logs, so each can be stopped and resumed on its own. A new
     object on the same folder goes on where the last one was. As a context manager it starts all
-    stages and stops them at the end.
+    stages and stops them at the end. ``cache_events`` is passed on to the collector.
     """
 
     def __init__(
@@ -51,6 +51,7 @@ class LiveCloud:
         own_account: str = OWN_ACCOUNT,
         interval: str | None = None,
         setup: Installation = Installation(),
+        cache_events: bool = False,
     ):
         spark, wire = home.spark, UpdateFormat(setup.word_field)
         self.interval = interval
@@ -63,7 +64,12 @@ class LiveCloud:
         checkpoints = Folder(spark, setup.checkpoint or f"{home}/checkpoints")
         self.stages = {
             "collector": collector(
-                events, self.message_log, home / "unsent", checkpoints / "collector", own_account
+                events,
+                self.message_log,
+                home / "unsent",
+                checkpoints / "collector",
+                own_account,
+                cache_events=cache_events,
             ),
             "counter": counter(
                 self.message_log, self.update_log, checkpoints / "counter", "earliest", wire

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.helpers import as_dict, counts, frame, rows_of
+from tests.helpers import as_dict, counts, frame, rows_of, rows_read
+from tests.made_up_tables import NAMES
 from wordtide import dashboards
 from wordtide.dashboards import MAIN_CLOUD, Cloud, SavedClouds
 from wordtide.sources.count_store import CountStore
@@ -73,6 +74,27 @@ def test_requests_respect_clouds_that_were_saved_before(spark, store):
     assert sizes == {"kept": 1, "replaced": 3, "new": 6}
 
 
+def test_showing_all_clouds_reads_the_count_tables_once(spark, store):
+    dashboards.set_up_in_advance(store)
+    for total in (1, 2):
+        store.table().upsert(counts(spark, {f"w{i}": total for i in range(500)}))
+    assert 1000 <= rows_read(spark, lambda: SavedClouds(store).show_all().collect()) < 1100
+
+
+def test_all_clouds_show_what_each_does_on_empty_and_oddly_named_tables(spark, store):
+    clouds = SavedClouds(store)
+    assert rows_of(clouds.show_all()) == []
+    rows = [(name, "red", 1) for name in {*NAMES, "", "words", "語" * 300}]
+    store.replace_tables(frame(spark, STORED_COUNTS, [*rows, ("words", "blue", None)]))
+    store.table("words-empty").create()
+    prefixes = ["", "words", "words-empty", "語"]
+    for prefix in prefixes:
+        clouds.save(prefix, Cloud(prefix, "sum"))
+    each = [(prefix, *row) for prefix in prefixes for row in rows_of(clouds.show(prefix))]
+    assert [row[0] for row in each] == ["", "words", "語"]
+    assert rows_of(clouds.show_all()) == each
+
+
 def test_invalid_and_unknown_clouds_are_errors(store):
     with pytest.raises(ValueError, match="metric"):
         Cloud(metric_name="avg")

@@ -1,6 +1,7 @@
 """Saved word clouds: named definitions that are evaluated on the count tables whenever read."""
 
 import time
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -101,23 +102,27 @@ class SavedClouds:
 
     def show_all(self) -> DataFrame:
         """What every saved cloud shows now, with its ``cloud_name``."""
-        return draw_clouds(self.definitions(), self.store.read_family(""))
+        return draw_clouds(self.definitions(), self.store.read_family(""), self.store.names())
 
 
-def draw_clouds(definitions: DataFrame, stored: DataFrame) -> DataFrame:
+def draw_clouds(
+    definitions: DataFrame, stored: DataFrame, table_names: Sequence[str] | None = None
+) -> DataFrame:
     """Evaluate any number of cloud definitions in one pass over the count tables.
 
     Tables find their clouds through an equi-join on the prefixes of their names, and clouds with
-    the same prefix share one aggregation.
+    the same prefix share one aggregation. Without ``table_names``, which has to list every table in
+    ``stored``, it takes another pass to find the names.
     """
     name = F.col("table_name")
+    if table_names is None:
+        tables = stored.select(name).distinct()
+    else:
+        listed = F.lit(sorted(set(table_names))).cast("array<string>")
+        tables = stored.sparkSession.range(0, 1, 1, 1).select(F.explode(listed).alias("table_name"))
     prefixes = F.transform(F.sequence(F.lit(0), F.length(name)), lambda n: F.left(name, n))
-    memberships = materialize(
-        stored.select(name)
-        .distinct()
-        .select(name, F.explode(prefixes).alias("table_prefix"))
-        .join(definitions, "table_prefix", "left_semi")
-    )
+    by_prefix = tables.withColumn("table_prefix", F.explode(prefixes))
+    memberships = materialize(by_prefix.join(definitions, "table_prefix", "left_semi"))
     metric = F.coalesce(
         *(F.when(F.col("metric_name") == key, F.col(column)) for key, column in METRICS.items())
     )
